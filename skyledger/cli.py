@@ -1,0 +1,257 @@
+"""Collect weather readings, keep them by position and time, and report on them.
+
+A TABLE is a folder, or ``db:NAME`` for a table in the database that SKYLEDGER_JDBC_URL,
+SKYLEDGER_JDBC_USER and SKYLEDGER_JDBC_PASSWORD give access to. The service's access key is read from
+SKYLEDGER_ACCESS_KEY.
+"""
+
+import argparse
+import inspect
+import logging
+import os
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.jobs import summarize
+from skyledger.jobs.catch_up import LEDGER, catch_up
+from skyledger.jobs.ingest import UNREADABLE_LINES, backfill, ingest_readings, ingest_responses
+from skyledger.jobs.poll import NOTIFICATIONS, TEMP_UNIT, poll, poll_and_summarize
+from skyledger.jobs.validate import IMPOSSIBLE_OBSERVATIONS, split_by_rules
+from skyledger.plans.catalog import QUERIES
+from skyledger.schema import LOCATION_SCHEMA, READING_SCHEMA, RESPONSE_SCHEMA, RUN_SCHEMA
+from skyledger.session import build_session
+from skyledger.sources.archive import write_archive
+from skyledger.sources.database import Database, DatabaseTable
+from skyledger.sources.export import write_export
+from skyledger.sources.folder_table import FolderTable
+from skyledger.sources.inputs import read_folder, read_parquet, read_response_files
+from skyledger.sources.landing import Landing
+from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS, REJECTED_RESPONSES, SUMMARY, Layout, Table
+from skyledger.sources.locations import default_locations
+from skyledger.sources.service import ACCESS_KEY_VARIABLE, Client
+from skyledger.streaming import ingest as streams
+from skyledger.streaming.runner import drain
+
+_DATABASE_PREFIX = "db:"
+
+
+def _variable(name: str) -> str:
+    if name not in os.environ:
+        raise SystemExit(f"skyledger: the environment variable {name} is not set")
+    return os.environ[name]
+
+
+def _folder_table(spark: SparkSession, name: str | None, layout: Layout) -> FolderTable | None:
+    if name and name.startswith(_DATABASE_PREFIX):
+        raise SystemExit(f"skyledger: this command needs a folder in place of {name}")
+    return FolderTable(spark, name, layout) if name else None
+
+
+def _table(spark: SparkSession, name: str, layout: Layout) -> Table:
+    if not name.startswith(_DATABASE_PREFIX):
+        return FolderTable(spark, name, layout)
+    login = {"user": os.environ.get("SKYLEDGER_JDBC_USER"), "password": os.environ.get("SKYLEDGER_JDBC_PASSWORD")}
+    database = Database(spark, _variable("SKYLEDGER_JDBC_URL"), {key: value for key, value in login.items() if value})
+    return DatabaseTable(database, name.removeprefix(_DATABASE_PREFIX), layout)
+
+
+def _rows(spark: SparkSession, name: str, layout: Layout) -> DataFrame:
+    return _table(spark, name, layout).read() if name.startswith(_DATABASE_PREFIX) else read_folder(spark, name, layout)
+
+
+def _locations(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_parquet(spark, args.locations, LOCATION_SCHEMA) if args.locations else default_locations(spark)
+
+
+def _given(args: Namespace, *names: str) -> dict:
+    """The options that were given, so that the jobs' own defaults apply to the others."""
+    return {name: value for name in names if (value := getattr(args, name)) is not None}
+
+
+def _client(args: Namespace) -> Client:
+    settings = _given(args, "units", "timeout", "tasks", "threads", "attempts", "pause")
+    return Client(args.endpoint, _variable(ACCESS_KEY_VARIABLE), **settings)
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Poll the service, ingest the answers and rebuild the summary."""
+    poll_and_summarize(
+        _locations(spark, args),
+        _client(args),
+        args.landing,
+        _table(spark, args.observations, OBSERVATIONS),
+        _table(spark, args.summary, SUMMARY),
+        _folder_table(spark, args.quarantine, REJECTED_RESPONSES),
+        _folder_table(spark, args.notifications, NOTIFICATIONS),
+        **_given(args, "on_malformed", "temp_unit"),
+    )
+
+
+def _poll(spark: SparkSession, args: Namespace) -> None:
+    """Poll the service and land the answers as the next run."""
+    poll(_locations(spark, args), _client(args), args.landing, _folder_table(spark, args.notifications, NOTIFICATIONS))
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Upsert responses into the observations, and rebuild the summary if one is named."""
+    observations = _table(spark, args.observations, OBSERVATIONS)
+    quarantine = _folder_table(spark, args.quarantine, REJECTED_RESPONSES)
+    responses = read_response_files(spark, args.responses)
+    ingest_responses(responses, observations, quarantine, **_given(args, "on_malformed"))
+    if args.summary:
+        summary = _table(spark, args.summary, SUMMARY)
+        summarize.rebuild_summary(observations.read(), summary, **_given(args, "temp_unit"))
+
+
+def _summarize(spark: SparkSession, args: Namespace) -> None:
+    """Replace the summary by the daily means of all observations."""
+    observations = _rows(spark, args.observations, OBSERVATIONS)
+    summarize.rebuild_summary(observations, _table(spark, args.summary, SUMMARY), **_given(args, "temp_unit"))
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Replace the observations by an existing history."""
+    _table(spark, args.observations, OBSERVATIONS).replace(_rows(spark, args.history, OBSERVATIONS))
+
+
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Upsert flat readings into the observations."""
+    readings = read_parquet(spark, args.readings, READING_SCHEMA)
+    quarantine = _folder_table(spark, args.quarantine, KEYLESS_READINGS)
+    ingest_readings(readings, _table(spark, args.observations, OBSERVATIONS), quarantine)
+
+
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Load the runs that the ledger does not list yet."""
+    responses = read_response_files(spark, args.responses)
+    catch_up(
+        read_parquet(spark, args.runs, RUN_SCHEMA) if args.runs else responses.limit(0),
+        responses,
+        _folder_table(spark, args.observations, OBSERVATIONS),
+        _table(spark, args.summary, SUMMARY),
+        _folder_table(spark, args.ledger, LEDGER),
+        _folder_table(spark, args.quarantine, REJECTED_RESPONSES),
+        **_given(args, "max_runs", "temp_unit"),
+    )
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Apply the deliveries landed since the checkpoint, refreshing only the days they touch."""
+    writer = streams.upsert_and_refresh(
+        Landing(spark, args.landing, RESPONSE_SCHEMA).stream(),
+        _folder_table(spark, args.observations, OBSERVATIONS),
+        _folder_table(spark, args.summary, SUMMARY),
+        _folder_table(spark, args.quarantine, REJECTED_RESPONSES),
+        **_given(args, "temp_unit"),
+    )
+    drain(writer, args.checkpoint)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add responses to an archive of JSON lines."""
+    write_archive(read_response_files(spark, args.responses), args.archive)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load an archive of JSON lines into the observations."""
+    quarantine = _folder_table(spark, args.quarantine, REJECTED_RESPONSES)
+    unreadable = _folder_table(spark, args.unreadable, UNREADABLE_LINES)
+    backfill(spark, args.archive, _table(spark, args.observations, OBSERVATIONS), quarantine, unreadable)
+
+
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Split the observations into clean rows and physically impossible ones."""
+    clean, quarantine = _table(spark, args.clean, OBSERVATIONS), _table(spark, args.quarantine, IMPOSSIBLE_OBSERVATIONS)
+    split_by_rules(_rows(spark, args.observations, OBSERVATIONS), clean, quarantine)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Export the summary as ordered CSV files in OUTPUT/current."""
+    write_export(_rows(spark, args.summary, SUMMARY), args.output)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query, and show its first rows or write all to a new Parquet folder."""
+    result = QUERIES[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+_OPTIONS = {
+    "archive": {"help": "folder of JSON lines"},
+    "attempts": {"help": "tries per request after passing faults (1)", "type": int},
+    "checkpoint": {"help": "folder for the stream's progress"},
+    "clean": {"help": "TABLE for the rows that break no rule"},
+    "data": {"help": "folder that holds the input tables as NAME.parquet"},
+    "endpoint": {"help": "address of the current-weather service"},
+    "history": {"help": "TABLE or Parquet files with one row per position and time"},
+    "landing": {"help": "folder of landed responses"},
+    "ledger": {"help": "folder for the list of finished runs"},
+    "locations": {"help": "Parquet files of places to poll (twenty financial centres)"},
+    "max-runs": {"help": "stop after this many runs", "type": int},
+    "name": {"help": "one of the queries below", "choices": QUERIES, "metavar": "NAME"},
+    "notifications": {"help": "folder for the requests given up or refused"},
+    "observations": {"help": "TABLE of observations"},
+    "on-malformed": {"help": "what a malformed document costs (void_run)", "choices": ("void_run", "quarantine")},
+    "output": {"help": "folder to write to"},
+    "pause": {"help": "seconds between tries (10)", "type": float},
+    "quarantine": {"help": "folder for the rows that are set aside"},
+    "readings": {"help": "Parquet files of flat readings"},
+    "responses": {"help": "Parquet files of responses, such as a landing folder"},
+    "runs": {"help": "Parquet files of planned runs, to enter missed ones in the ledger"},
+    "summary": {"help": "TABLE of daily means"},
+    "tasks": {"help": "tasks that send requests (4)", "type": int},
+    "temp-unit": {"help": "unit of the stored temperatures (kelvin, or as polled)", "choices": ("kelvin", "celsius")},
+    "threads": {"help": "requests under way in each task (4)", "type": int},
+    "timeout": {"help": "seconds allowed per request (30)", "type": float},
+    "units": {"help": "units to ask the service for (standard)", "choices": TEMP_UNIT},
+    "unreadable": {"help": "folder for damaged archive lines"},
+}
+_POLL_OPTIONS = "locations notifications units timeout tasks threads attempts pause"
+
+# Each command with its required and its optional options.
+_COMMANDS = {
+    "run": (_run, "endpoint landing observations summary", f"quarantine on-malformed temp-unit {_POLL_OPTIONS}"),
+    "poll": (_poll, "endpoint landing", _POLL_OPTIONS),
+    "ingest": (_ingest, "responses observations", "summary quarantine on-malformed temp-unit"),
+    "summarize": (_summarize, "observations summary", "temp-unit"),
+    "load": (_load, "history observations", ""),
+    "upsert": (_upsert, "readings observations", "quarantine"),
+    "catch-up": (_catch_up, "responses observations summary ledger", "runs quarantine max-runs temp-unit"),
+    "stream": (_stream, "landing observations summary checkpoint", "quarantine temp-unit"),
+    "archive": (_archive, "responses archive", ""),
+    "backfill": (_backfill, "archive observations quarantine unreadable", ""),
+    "validate": (_validate, "observations clean quarantine", ""),
+    "export": (_export, "summary output", ""),
+    "query": (_query, "name data", "output"),
+}
+
+
+def _headline(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _parser() -> argparse.ArgumentParser:
+    as_written = argparse.RawDescriptionHelpFormatter
+    parser = argparse.ArgumentParser("skyledger", description=__doc__.replace("``", ""), formatter_class=as_written)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (action, required, optional) in _COMMANDS.items():
+        purpose = _headline(action)
+        command = commands.add_parser(name, help=purpose, description=purpose, formatter_class=as_written)
+        command.set_defaults(action=action)
+        for option in f"{required} {optional}".split():
+            command.add_argument(f"--{option}", required=option in required.split(), **_OPTIONS[option])
+    commands.choices["query"].epilog = "\n".join(f"{name}\n    {_headline(query)}" for name, query in QUERIES.items())
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
+    args.action(build_session(), args)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.session import task_count
 
-BROADCAST_ROWS = 500_000
+# The most rows of one or two numbers each that are ever broadcast: some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
 MAX_HOT_KEYS = 1_000
 
 

@@ -33,7 +33,7 @@ def location_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOCATION_LIST_CHECK_SQL = f"""
     SELECT * EXCLUDE (first_id),
-        CASE WHEN lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) THEN 'missing'
+        CASE WHEN coalesce(isnan(abs(lat) + abs(lon)), true) THEN 'missing'
             WHEN abs(lat) > 90 OR abs(lon) > 180 THEN 'out_of_range'
             WHEN first_id < place_id THEN 'duplicate' ELSE 'ok' END AS status,
         CASE WHEN status = 'duplicate' THEN first_id END AS duplicate_of

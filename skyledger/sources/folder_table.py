@@ -11,11 +11,13 @@ was read from; :meth:`FolderTable.superseded_folders` tells a retention policy w
 import json
 import uuid
 from collections.abc import Callable, Collection
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import BROADCAST_ROWS
 from skyledger.operators.upsert import merge
 from skyledger.session import cached
 from skyledger.sources import files
@@ -37,6 +39,13 @@ def _part(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _sparsest(sizes: dict[int, int], max_rows: int) -> set[int]:
+    """As many of the smallest partitions as hold at most ``max_rows`` rows together."""
+    ascending = sorted(sizes, key=sizes.get)
+    totals = accumulate(sizes[partition] for partition in ascending)
+    return {partition for partition, total in zip(ascending, totals) if total <= max_rows}
+
+
 class FolderTable:
     """A table below ``path``. It is empty until first written.
 
@@ -66,9 +75,9 @@ class FolderTable:
             return self._scan(state.folders)
         return self._scan(state.folders_of(partitions)).where(self._among(partitions))
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong to; the layout bounds their number."""
-        return sorted(row[0] for row in rows.selectExpr(self.layout.partition).distinct().collect())
+    def partitions_of(self, rows: DataFrame) -> dict[int, int]:
+        """How many of ``rows`` belong to each partition. The layout bounds the number of partitions."""
+        return dict(rows.selectExpr(f"{self.layout.partition} AS part").groupBy("part").count().collect())
 
     def partitions(self) -> list[int]:
         """The partitions that may hold rows."""
@@ -91,27 +100,34 @@ class FolderTable:
         self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame], notes: dict | None = None
     ) -> None:
         """Replace the rows of some partitions by ``change`` of them. A partition may end up empty."""
-        if not partitions:
-            return
-        state = self._load()
-        touched = state.folders_of(partitions)
-        stored, among = self._scan(touched), self._among(partitions)
-        changed = change(stored.where(among)).selectExpr(*stored.columns)
-        if state.partitions_per_folder > 1:
-            changed = stored.where(~among).unionByName(changed)
-        written = self._write(state, changed)
-        self._publish(state, [*set(state.folders).difference(touched), *written], notes)
+        among = self._among(partitions)
+        self._rewrite(partitions, lambda stored: (change(stored.where(among)), stored.limit(0)), notes)
 
     def overwrite(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Replace some partitions by those of ``rows`` that belong to them."""
         self.update(partitions, lambda _: rows.where(self._among(partitions)))
 
     def fold(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
-        """Replace the partitions that ``batch`` touches by ``combine(stored, batch)``, and return them."""
+        """Apply ``combine(stored, batch)``, which works key by key, and return the touched partitions.
+
+        A few late rows can touch months of history. The partitions with the fewest incoming rows are
+        therefore sifted through a broadcast of those keys, and their other rows are copied without a
+        shuffle. Only partitions beyond the size limit of that broadcast are shuffled whole.
+        """
+
+        def split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            key_hash, sparse = F.xxhash64(*self.layout.keys), _sparsest(sizes, BROADCAST_ROWS)
+            typed = batch.to(self.layout.schema).where(self._among(sparse))
+            incoming = F.broadcast(typed.select(key_hash.alias("_hash")))
+            sifted, matches = stored.where(self._among(sparse)), key_hash == F.col("_hash")
+            dense = stored.where(self._among(sizes.keys() - sparse))
+            contested = sifted.join(incoming, matches, "left_semi").unionByName(dense)
+            return combine(contested, batch), sifted.join(incoming, matches, "left_anti")
+
         with cached(batch):
-            partitions = self.partitions_of(batch)
-            self.update(partitions, lambda stored: combine(stored, batch))
-        return partitions
+            sizes = self.partitions_of(batch)
+            self._rewrite(sizes, split)
+        return sorted(sizes)
 
     def upsert(self, batch: DataFrame) -> list[int]:
         """Insert or overwrite rows by key and return the touched partitions. ``batch`` holds each key once."""
@@ -157,11 +173,31 @@ class FolderTable:
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, state: _Version, rows: DataFrame) -> list[str]:
+    def _rewrite(
+        self,
+        partitions: Collection[int],
+        split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+        notes: dict | None = None,
+    ) -> None:
+        """Replace the folders of ``partitions``. ``split`` gives those partitions' changed and unchanged rows."""
+        if not partitions:
+            return
+        state = self._load()
+        touched = state.folders_of(partitions)
+        stored = self._scan(touched)
+        changed, unchanged = split(stored)
+        if state.partitions_per_folder > 1:
+            unchanged = unchanged.unionByName(stored.where(~self._among(partitions)))
+        written = self._write(state, changed, unchanged)
+        self._publish(state, [*set(state.folders).difference(touched), *written], notes)
+
+    def _write(self, state: _Version, rows: DataFrame, unchanged: DataFrame | None = None) -> list[str]:
         write = f"data/{uuid.uuid4().hex}"
         part = F.expr(f"floor(({self.layout.partition}) / {state.partitions_per_folder})")
         # Rebalancing joins small partitions into one task and splits large ones over many.
         filed = rows.to(self.layout.schema).withColumn("part", part).hint("rebalance", "part")
+        if unchanged is not None:
+            filed = unchanged.withColumn("part", part).unionByName(filed)
         filed.write.partitionBy("part").parquet(f"{self.path}/{write}")
         return self._folders_in(write)
 

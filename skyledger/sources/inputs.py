@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schema
+from skyledger.sources.folder_table import FolderTable
+from skyledger.sources.layouts import OBSERVATIONS, Layout
 
 
 def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -12,6 +14,21 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
     return spark.read.schema(declared).parquet(path).selectExpr(*declared.names)
 
 
+def read_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read a table that the jobs keep, or else plain Parquet. A wrong path raises and is not taken for empty."""
+    table = FolderTable(spark, path, layout)
+    return table.read() if table.version() else read_parquet(spark, path, layout.schema)
+
+
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read responses so that every core gets some.
+
+    Bodies compress well and are slow to parse, so even a file too small to split is worth sharing out.
+    """
+    responses, cores = read_parquet(spark, path, schema.RESPONSE_SCHEMA), spark.sparkContext.defaultParallelism
+    return responses.repartition(cores, "ingest_seq") if responses.rdd.getNumPartitions() < cores else responses
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -19,12 +36,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history: one row per key."""
-    return read_parquet(spark, table_path(data_dir, "observations"), schema.OBSERVATION_SCHEMA)
+    return read_folder(spark, table_path(data_dir, "observations"), OBSERVATIONS)
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each request brought back; ``ingest_seq`` is unique and gives the arrival order."""
-    return read_parquet(spark, table_path(data_dir, "poll_responses"), schema.RESPONSE_SCHEMA)
+    return read_response_files(spark, table_path(data_dir, "poll_responses"))
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
