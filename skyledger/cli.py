@@ -113,7 +113,7 @@ def _summarize(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the observations by an existing history."""
-    _table(spark, args.observations, OBSERVATIONS).replace(_rows(spark, args.history, OBSERVATIONS))
+    _table(spark, args.observations, OBSERVATIONS).load(_rows(spark, args.history, OBSERVATIONS))
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:

@@ -1,5 +1,7 @@
 """Column expressions. All of them run inside the JVM and ignore the session's time zone and locale."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,3 +9,14 @@ from pyspark.sql import functions as F
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def names_where_sql(conditions: Mapping[str, str]) -> str:
+    """SQL for the names whose SQL condition holds, sorted and joined by commas; '' if there are none."""
+    cases = ", ".join(f"CASE WHEN {conditions[name]} THEN '{name}' END" for name in sorted(conditions))
+    return f"concat_ws(',', {cases})"
+
+
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """:func:`names_where_sql` as a column."""
+    return F.expr(names_where_sql(conditions))

@@ -1,84 +1,112 @@
 """Reading the service's JSON.
 
-Bodies are parsed to Spark's variant type because, unlike a struct, it tells an absent key (which may
-take a default) from an explicit null (which never does). The variant parser stops after the first
-value and would accept ``404 Not Found`` as a number, so a body is parsed inside an array, followed by
-an end mark. The expressions here read that parsed form from the column ``document``.
+A body is read in one of two ways, which agree. Nearly all bodies are *regular*: they hold no null and
+each value has its declared type, so ``from_json`` reads them in one go. The rest are parsed to Spark's
+variant type. That is several times slower, but it lets each value be judged on its own, and it tells
+an absent key (which may take a default) from an explicit null (which never does).
+
+Both parsers stop after the first value and would take ``404 Not Found`` for a number. A body is
+therefore parsed inside an array, followed by an end mark.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions import names_where_sql
 from skyledger.schema import DOUBLE, STRING, Field
 
-DOCUMENT = "document"
-
-# The parts of a document that must be objects. ``rain`` must be one too, unless it is absent.
-SECTIONS = ("coord", "weather[0]", "main", "wind", "clouds", "sys")
+# The parts of a document that must be objects. Of the list ``weather`` only the first element counts.
+REQUIRED_SECTIONS = ("coord", "weather", "main", "wind", "clouds", "sys")
+# A part that may be absent, but must otherwise be an object too.
+OPTIONAL_SECTION = "rain"
 
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"""
 _END_MARK = "end of body"
 # Stricter than a cast, which takes words such as "NaN" and "72F" for numbers.
 _NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
 
-def _get(path: str, sql_type: str) -> str:
-    return f"try_variant_get({DOCUMENT}, '$[0].{path}', '{sql_type}')"
+def read_body(body: str, fields: Sequence[Field]) -> Column:
+    """The columns that the JSON text in column ``body`` gives: ``is_json``, ``bad_sections`` and ``fields``.
 
+    ``bad_sections`` names the missing or misshapen sections, and is '' for a well-formed document. The
+    result is a generator, through which filters are not pushed, so a body is parsed only once.
+    """
+    regular = f"""from_json(
+        CASE WHEN NOT contains({body}, 'null') THEN concat('{{"items":[', {body}, ',null]}}') END,
+        'items array<{_document_type(fields)}>, misfit string', {_STRICT_JSON})"""
+    irregular = f"""try_parse_json(concat('[', {body}, ',"{_END_MARK}"]'))"""
+    return F.inline(
+        F.expr(
+            f"""transform(array({regular}), typed -> IF(
+                typed.misfit IS NULL AND array_size(typed.items) = 2 AND get(typed.items, 1) IS NULL,
+                {_from_typed(fields)},
+                transform(array({irregular}), document -> {_from_variant(fields)})[0]))"""
+        )
+    )
 
-def _is_object(path: str) -> str:
-    return f"{_get(path, 'struct<>')} IS NOT NULL"
 
+def condition_names(body: str) -> Column:
+    """What each element of a body's ``weather`` list calls its condition; null for one that names none."""
 
-def _is_absent(path: str) -> str:
-    return f"{_get(path, 'variant')} IS NULL"
+    def name(element: Column) -> Column:
+        main = F.try_variant_get(element, "$.main", "variant")
+        return F.when(F.schema_of_variant(main) == "STRING", F.nullif(main.cast("string"), F.lit("")))
 
+    return F.transform(F.from_json(body, "weather array<variant>")["weather"], name)
 
-def parse_body(body: Column) -> Column:
-    """The parsed form of a body, for the column ``document``."""
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
 
+def _reading(is_json: str, faults: dict[str, str], values: dict[str, str]) -> str:
+    columns = {"is_json": is_json, "bad_sections": names_where_sql(faults), **values}
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in columns.items())})"
 
-def is_json() -> Column:
-    """True if the body was exactly one JSON value."""
-    return F.expr(f"try_variant_get({DOCUMENT}, '$[1]', 'string') <=> '{_END_MARK}'")
 
+def _document_type(fields: Sequence[Field]) -> str:
+    """The type of a regular document with all its sections, but with no other leaves than ``fields``."""
 
-def json_value() -> Column:
-    """The body's value as a variant; null if it was not JSON."""
-    return F.when(is_json(), F.try_variant_get(DOCUMENT, "$[0]", "variant"))
+    def leaves(section: str) -> list[str]:
+        return [f"`{field.key}`: {field.type.simpleString()}" for field in fields if field.section == section]
 
+    sections = {name: f"struct<{', '.join(leaves(name))}>" for name in (*REQUIRED_SECTIONS, OPTIONAL_SECTION)}
+    sections["weather"] = f"array<{sections['weather']}>"
+    members = leaves("") + [f"{name}: {section_type}" for name, section_type in sections.items()]
+    return f"struct<{', '.join(members)}>"
 
-def section_faults() -> dict[str, str]:
-    """For each section, the SQL condition under which it makes the document malformed."""
-    faults = {path.removesuffix("[0]"): f"NOT ({_is_object(path)})" for path in SECTIONS}
-    return faults | {"rain": f"NOT ({_is_object('rain')} OR {_is_absent('rain')})"}
 
+def _from_typed(fields: Sequence[Field]) -> str:
+    """The reading of a regular body, in which null can only mean absent."""
 
-def is_malformed() -> Column:
-    """True if a section is missing or is no object. Empty objects are well formed."""
-    return F.expr(" OR ".join(section_faults().values()))
+    def section(name: str) -> str:
+        return {"": "typed.items[0]", "weather": "get(typed.items[0].weather, 0)"}.get(name, f"typed.items[0].{name}")
 
+    def value(field: Field) -> str:
+        leaf = f"{section(field.section)}.`{field.key}`"
+        return leaf if field.default is None else f"coalesce({leaf}, {field.default!r})"
 
-def field_value(field: Field) -> Column:
-    """One typed leaf, under its column name. Quoted numbers convert; other text in a number is null."""
-    text = _get(field.path, "string")
-    number = f"try_cast(regexp_extract({text}, r'{_NUMBER}', 0) AS DOUBLE)"
-    if field.type == STRING:
-        value = text
-    elif field.type == DOUBLE:
-        value = number
-    else:
-        value = f"coalesce({_get(field.path, 'bigint')}, try_cast({number} AS BIGINT))"
-    if field.default is not None:
-        value = f"coalesce({value}, CASE WHEN {_is_absent(field.path)} THEN {field.default!r} END)"
-    return F.expr(f"{value} AS `{field.name}`")
+    faults = {name: f"{section(name)} IS NULL" for name in REQUIRED_SECTIONS}
+    return _reading("true", faults, {field.name: value(field) for field in fields})
 
 
-def condition_names() -> Column:
-    """What each element of ``weather`` calls its condition; null for an element that names none."""
+def _from_variant(fields: Sequence[Field]) -> str:
+    """The reading of any body. Quoted numbers convert, and other text in place of a number is null."""
 
-    def name(element: Column) -> Column:
-        main = F.try_variant_get(element, "$.main", "variant")
-        return F.when(F.schema_of_variant(main) == "STRING", F.nullif(main.cast("string"), F.lit("")))
+    def get(path: str, sql_type: str) -> str:
+        return f"try_variant_get(document, '$[0].{path}', '{sql_type}')"
+
+    def is_no_object(section: str) -> str:
+        return f"{get('weather[0]' if section == 'weather' else section, 'struct<>')} IS NULL"
+
+    def value(field: Field) -> str:
+        text = get(field.path, "string")
+        number = f"try_cast(regexp_extract({text}, r'{_NUMBER}', 0) AS DOUBLE)"
+        whole_number = f"coalesce({get(field.path, 'bigint')}, try_cast({number} AS BIGINT))"
+        leaf = {STRING: text, DOUBLE: number}.get(field.type, whole_number)
+        return leaf if field.default is None else f"IF({get(field.path, 'variant')} IS NULL, {field.default!r}, {leaf})"
 
-    return F.transform(F.expr(_get("weather", "array<variant>")), name)
+    faults = {name: is_no_object(name) for name in REQUIRED_SECTIONS}
+    faults[OPTIONAL_SECTION] = f"{get(OPTIONAL_SECTION, 'variant')} IS NOT NULL AND {is_no_object(OPTIONAL_SECTION)}"
+    is_json = f"try_variant_get(document, '$[1]', 'string') <=> '{_END_MARK}'"
+    return _reading(is_json, faults, {field.name: value(field) for field in fields})

@@ -1,10 +1,11 @@
 """When an observation is complete, and when its values are physically possible."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions import names_where
 from skyledger.schema import DOUBLE, FIELD, KEY, REQUIRED
 
 # The possible values of each measure in stored units, both ends included.
@@ -35,12 +36,6 @@ _VIOLATIONS = {
 }
 
 
-def names_where(conditions: Mapping[str, str]) -> Column:
-    """The names whose SQL condition holds, sorted and joined by commas; '' if there are none."""
-    cases = ", ".join(f"CASE WHEN {conditions[name]} THEN '{name}' END" for name in sorted(conditions))
-    return F.expr(f"concat_ws(',', {cases})")
-
-
 def all_present(names: Iterable[str]) -> Column:
     """True if none of these columns is null or NaN. Empty text and impossible values are present."""
     return F.expr(" AND ".join(map(_present, names)))

@@ -1,5 +1,9 @@
 """UTC calendar fields of epoch seconds, by arithmetic, so that the session's zone plays no part."""
 
+from collections.abc import Collection
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +51,25 @@ def utc_hour(seconds: Column | str) -> Column:
 def weekday_name(day: Column | str) -> Column:
     """The full English name of a date's weekday."""
     return F.get(F.lit(WEEKDAYS), F.weekday(day))
+
+
+def day_of_epoch(column: str) -> str:
+    """SQL for the number of the UTC day of epoch seconds, by which tables are partitioned."""
+    return f"floor({column} / {DAY})"
+
+
+def day_of(column: str) -> str:
+    """SQL for the number of a date, or of the date of a zone-less timestamp."""
+    return f"unix_date(CAST({column} AS DATE))"
+
+
+def spanning_days(days: Collection[int], max_gaps: int = 8) -> Column:
+    """True for a ``dt`` on these numbered days or between them, except in their widest gaps.
+
+    It is spelled as a few plain comparisons, by which a Parquet scan can skip whole row groups.
+    """
+    if not days:
+        return F.lit(False)
+    gaps = nlargest(max_gaps, pairwise(sorted(days)), key=lambda gap: gap[1] - gap[0])
+    outside_gaps = [f"(dt < {(before + 1) * DAY} OR dt >= {after * DAY})" for before, after in gaps]
+    return F.expr(" AND ".join([f"dt >= {min(days) * DAY}", f"dt < {(max(days) + 1) * DAY}", *outside_gaps]))

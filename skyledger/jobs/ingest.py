@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from skyledger.functions.quality import has_key
 from skyledger.operators.responses import classify, rejects, run_outcomes
 from skyledger.operators.skew import broadcast_if_small
-from skyledger.operators.upsert import collapse
 from skyledger.schema import RESPONSE_SCHEMA, STORED, STRING, struct_of
 from skyledger.session import cached, materialize
 from skyledger.sources.archive import read_archive
@@ -47,24 +46,28 @@ def triage(responses: DataFrame, quarantine: FolderTable | None, on_malformed: O
     with cached(classified.selectExpr(*RESPONSE_SCHEMA.names, "failure", "reason", *STORED)) as parsed:
         is_void = (F.col("malformed") > 0) & (on_malformed == "void_run")
         runs = materialize(run_outcomes(parsed).withColumn("status", F.when(is_void, "void").otherwise("loaded")))
-        _log_runs(runs)
+        void_runs = _log_runs(runs)
         if quarantine:
             quarantine.append_new(rejects(parsed).dropDuplicates(["ingest_seq"]))
         readings = parsed.where(~rejected).selectExpr("ingest_seq", "run_id", *STORED)
-        if on_malformed == "void_run":
-            readings = readings.join(broadcast_if_small(runs.where(is_void).select("run_id")), "run_id", "left_anti")
+        if void_runs:
+            void_ids = broadcast_if_small(runs.where(is_void).select("run_id"), count=void_runs)
+            readings = readings.join(void_ids, "run_id", "left_anti")
         yield Triage(readings, runs)
 
 
-def _log_runs(runs: DataFrame) -> None:
-    """One line per run, which is a warning if the run is void."""
+def _log_runs(runs: DataFrame) -> int:
+    """Log one line per run, as a warning if the run is void, and return how many are."""
+    void_runs = 0
     for run in runs.toLocalIterator():
+        void_runs += run.status == "void"
         log.log(
             logging.WARNING if run.status == "void" else logging.INFO,
             "run %(run_id)d is %(status)s: %(responses)d responses, %(failed_fetches)d failed fetches, "
             "%(malformed)d malformed, %(null_keys)d without a key",
             run.asDict(),
         )
+    return void_runs
 
 
 def ingest_responses(
@@ -78,23 +81,23 @@ def ingest_responses(
     Running it again with the same responses changes neither the table nor the quarantine.
     """
     with triage(responses, quarantine, on_malformed) as sorted_responses:
-        observations.upsert(collapse(sorted_responses.readings))
+        observations.upsert(sorted_responses.readings, "ingest_seq")
         return sorted_responses.runs
 
 
-def prepare_batch(readings: DataFrame, quarantine: FolderTable | None = None) -> DataFrame:
-    """Report flat readings that lack a key and collapse the others to one row per key."""
+def keyed_readings(readings: DataFrame, quarantine: FolderTable | None = None) -> DataFrame:
+    """Report and set aside the flat readings that lack a key, and return the others."""
     keyless = readings.where(~has_key()).dropDuplicates(["ingest_seq"])
     if count := keyless.count():
         log.warning("%d readings lack a position or a time and are left out", count)
         if quarantine:
             quarantine.append_new(keyless)
-    return collapse(readings.where(has_key()))
+    return readings.where(has_key())
 
 
 def ingest_readings(readings: DataFrame, observations: Table, quarantine: FolderTable | None = None) -> None:
     """Upsert flat readings in ``ingest_seq`` order, all or nothing."""
-    observations.upsert(prepare_batch(readings, quarantine))
+    observations.upsert(keyed_readings(readings, quarantine), "ingest_seq")
 
 
 def backfill(

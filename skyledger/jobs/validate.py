@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from skyledger.functions.quality import broken_rules, is_clean
+from skyledger.functions.times import day_of_epoch
 from skyledger.schema import KEY, STORED, STRING, struct_of, types_of
-from skyledger.sources.layouts import Layout, Table, day_of_epoch
+from skyledger.sources.layouts import Layout, Table
 
 IMPOSSIBLE_OBSERVATIONS = Layout(struct_of(**types_of(STORED), broken_rules=STRING), KEY, day_of_epoch("dt"))
 
@@ -12,4 +13,4 @@ IMPOSSIBLE_OBSERVATIONS = Layout(struct_of(**types_of(STORED), broken_rules=STRI
 def split_by_rules(observations: DataFrame, clean: Table, quarantine: Table) -> None:
     """Write each observation either unchanged to ``clean`` or with its ``broken_rules`` to ``quarantine``."""
     quarantine.replace(observations.where(~is_clean()).withColumn("broken_rules", broken_rules()))
-    clean.replace(observations.where(is_clean()))
+    clean.load(observations.where(is_clean()))

@@ -11,32 +11,33 @@ A response that cannot be stored has a ``reason``, the first of these that appli
 The first three are *failed fetches*. A response without a reason is *storable*.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import documents
+from skyledger.functions.documents import read_body
 from skyledger.functions.quality import has_key
 from skyledger.functions.urls import mask_keys
 from skyledger.schema import FIELD, KEY
 
 
-def decode(responses: DataFrame) -> DataFrame:
-    """Add the parsed ``document``, and ``failure``: the reason for a failed fetch, else null."""
+def decode(responses: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
+    """Add ``failure`` (the reason for a failed fetch), ``bad_sections`` and the named columns of the flat reading."""
     status = F.col("http_status")
-    unanswered = F.when(F.col("error").isNotNull() | status.isNull(), "network").when(status >= 400, "http")
-    document = documents.parse_body(F.when(unanswered.isNull(), F.col("body")))
-    # Filters are not pushed through a generator, so each body is parsed once and not once per use.
-    decoded = responses.select("*", F.explode(F.array(document)).alias(documents.DOCUMENT))
-    return decoded.withColumn("failure", unanswered.when(~documents.is_json(), "not_json"))
+    unanswered = F.when(F.isnotnull("error") | status.isNull(), "network").when(status >= 400, "http")
+    return (
+        responses.withColumn("_answer", F.when(unanswered.isNull(), F.col("body")))
+        .select(*responses.columns, read_body("_answer", [FIELD[name] for name in columns]))
+        .withColumn("failure", unanswered.when(~F.col("is_json"), "not_json"))
+        .drop("is_json")
+    )
 
 
 def classify(responses: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     """Decode responses and add ``reason``, the key, and the named columns of the flat reading."""
-    values = [documents.field_value(FIELD[name]) for name in dict.fromkeys([*KEY, *columns])]
-    fault = F.when(documents.is_malformed(), "malformed").when(~has_key(), "null_key")
-    return decode(responses).select("*", *values).withColumn("reason", F.coalesce("failure", fault))
+    fault = F.when(F.col("bad_sections") != "", "malformed").when(~has_key(), "null_key")
+    return decode(responses, dict.fromkeys([*KEY, *columns])).withColumn("reason", F.coalesce("failure", fault))
 
 
 def storable(responses: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
@@ -44,10 +45,9 @@ def storable(responses: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     return classify(responses, columns).where(F.col("reason").isNull())
 
 
-def flatten(responses: DataFrame, columns: Iterable[str] = tuple(FIELD)) -> DataFrame:
+def flatten(responses: DataFrame, columns: Sequence[str] = tuple(FIELD)) -> DataFrame:
     """``ingest_seq`` and the flat reading of every well-formed document, with or without a key."""
-    well_formed = decode(responses).where(F.col("failure").isNull() & ~documents.is_malformed())
-    return well_formed.select("ingest_seq", *(documents.field_value(FIELD[name]) for name in columns))
+    return decode(responses, columns).where("failure IS NULL AND bad_sections = ''").select("ingest_seq", *columns)
 
 
 def rejects(classified: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ BROADCAST_ROWS = 1_000_000
 MAX_HOT_KEYS = 1_000
 
 
-def broadcast_if_small(ids: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for broadcast if a count shows they are few; more are joined by a shuffle."""
-    return F.broadcast(ids) if ids.count() <= max_rows else ids
+def broadcast_if_small(ids: DataFrame, max_rows: int = BROADCAST_ROWS, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if their ``count`` shows they are few; more are joined by a shuffle."""
+    count = ids.count() if count is None else count
+    return F.broadcast(ids) if count <= max_rows else ids
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

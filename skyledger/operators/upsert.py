@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.quality import has_key
+from skyledger.operators.sieve import KeySieve
 from skyledger.schema import INSERT_ONLY, KEY, STORED, UPDATED
 
 
@@ -15,13 +16,15 @@ def collapse(
     last: Sequence[str] = tuple(UPDATED),
     first: Sequence[str] = tuple(INSERT_ONLY),
     totals: Sequence[Column] = (),
+    order: Column | str = "ingest_seq",
 ) -> DataFrame:
-    """One row per key: the ``last`` columns of its greatest ``ingest_seq``, the ``first`` of its smallest.
+    """One row per key: the ``last`` columns of its last row by ``order``, and the ``first`` of its first.
 
-    This is an aggregation and not a window, so copies of a key merge before the shuffle.
+    This is an aggregation and not a window, so copies of a key merge before the shuffle. Columns are
+    picked together as a struct, so an earlier value never fills a null.
     """
     ends = {"_last": (F.max_by, last), "_first": (F.min_by, first)}
-    picks = {end: pick(F.struct(*names), "ingest_seq").alias(end) for end, (pick, names) in ends.items() if names}
+    picks = {end: pick(F.struct(*names), order).alias(end) for end, (pick, names) in ends.items() if names}
     collapsed = readings.groupBy(*keys).agg(*picks.values(), *totals)
     return collapsed.select("*", *(f"{end}.*" for end in picks)).drop(*picks)
 
@@ -38,20 +41,21 @@ def merge(
     batch: DataFrame,
     keys: Sequence[str] = tuple(KEY),
     insert_only: Sequence[str] = tuple(INSERT_ONLY),
+    order: str | None = "ingest_seq",
 ) -> DataFrame:
-    """``stored`` after an upsert of ``batch``. Both hold a key at most once, so the join has no hot key.
+    """``stored`` after the rows of ``batch`` were applied by ``order``, which unique keys can do without.
 
-    Columns are chosen by which side has the row, not by ``coalesce``: an incoming null must win.
+    A stored row counts as its key's first delivery, so one shuffle both collapses and merges the batch.
     """
-
-    def choose(name: str) -> str:
-        if name in keys:
-            return f"`{name}`"
-        winner, other = ("stored", "batch") if name in insert_only else ("batch", "stored")
-        return f"IF({winner}._present, {winner}.`{name}`, {other}.`{name}`) AS `{name}`"
-
-    def side(rows: DataFrame, alias: str) -> DataFrame:
-        return rows.withColumn("_present", F.lit(True)).alias(alias)
-
-    both = side(stored, "stored").join(side(batch, "batch"), list(keys), "full_outer")
-    return both.selectExpr(*map(choose, stored.columns))
+    arrivals = batch.selectExpr(*stored.columns, f"{order or 0} AS _arrival")
+    both = stored.unionByName(arrivals, allowMissingColumns=True)
+    updated = [name for name in stored.columns if name not in (*keys, *insert_only)]
+    # Inside a struct the stored rows' null comes first; on its own it would be passed over.
+    return collapse(both, keys, updated, insert_only, order=F.struct("_arrival")).selectExpr(*stored.columns)
+
+
+def apply_readings(observations: DataFrame, readings: DataFrame) -> DataFrame:
+    """The observations after an upsert of flat readings. Rows that no reading can match are not shuffled."""
+    keyed = readings.where(has_key())
+    sieve = KeySieve(keyed)
+    return sieve.others(observations).unionByName(merge(sieve.candidates(observations), keyed))

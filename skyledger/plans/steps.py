@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions import documents
-from skyledger.functions.quality import has_key, names_where
 from skyledger.operators import summary
 from skyledger.operators.responses import decode, flatten, storable
-from skyledger.operators.upsert import collapse, merge
+from skyledger.operators.upsert import apply_readings
 from skyledger.plans import sql
 from skyledger.plans.summaries import ENRICH_OBSERVATIONS_SQL
 from skyledger.schema import CITY_DAY, FIELDS, KEY, REQUIRED, STORED, TEMPERATURES
@@ -44,9 +42,8 @@ SKIP_FAILED_FETCHES_SQL = f"""
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted top-level keys of each fetched body; null if the body is no object."""
-    members = documents.json_value().try_cast("map<string, variant>")
     fetched = decode(read_responses(spark, data_dir)).where(F.isnull("failure"))
-    return fetched.select("ingest_seq", F.array_join(F.sort_array(F.map_keys(members)), ",").alias("members"))
+    return fetched.select("ingest_seq", F.array_join(F.sort_array(F.json_object_keys("body")), ",").alias("members"))
 
 
 DECODE_JSON_SQL = f"""
@@ -58,7 +55,7 @@ DECODE_JSON_SQL = f"""
 def validate_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing or misshapen sections of each fetched document; '' if it is well formed."""
     fetched = decode(read_responses(spark, data_dir)).where(F.isnull("failure"))
-    return fetched.select("ingest_seq", "run_id", names_where(documents.section_faults()).alias("bad_sections"))
+    return fetched.select("ingest_seq", "run_id", "bad_sections")
 
 
 VALIDATE_STRUCTURE_SQL = f"""
@@ -99,7 +96,7 @@ PROJECT_STORED_SQL = f"SELECT ingest_seq, {sql.STORED_COLUMNS} FROM {sql.STORABL
 
 def merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations as they would be after upserting the flat readings, without writing them."""
-    return merge(read_observations(spark, data_dir), collapse(read_readings(spark, data_dir).where(has_key())))
+    return apply_readings(read_observations(spark, data_dir), read_readings(spark, data_dir))
 
 
 MERGE_OBSERVATIONS_SQL = f"FROM {sql.upserted(sql.KEYED_READINGS)}"

@@ -30,7 +30,7 @@ class Workspace:
     def copy_observations(self) -> FolderTable:
         """Write a working copy of the stored observations."""
         observations = self.table("observations", OBSERVATIONS)
-        observations.replace(read_observations(self.spark, self.data_dir))
+        observations.load(read_observations(self.spark, self.data_dir))
         return observations
 
     @property

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.quality import has_key, names_where
+from skyledger.functions import names_where
+from skyledger.functions.quality import has_key
 from skyledger.operators.series import accumulate, even_cuts, over_adjacent_rows, with_block
+from skyledger.operators.sieve import observations_near_keys
 from skyledger.operators.upsert import collapse
 from skyledger.schema import KEY, UPDATED
 from skyledger.session import materialize
@@ -16,10 +18,9 @@ def preview_upsert(readings: DataFrame, observations: DataFrame) -> DataFrame:
     It also tells which columns would change, how many values a null would erase, and whether the
     incoming name would be ignored. Null equals only null and NaN only NaN.
     """
-    incoming = collapse(readings.where(has_key()), last=["city_name", *UPDATED], first=[])
-    # Literal bounds let the scan skip the history that no reading can match.
-    oldest, newest = readings.agg(F.min("dt"), F.max("dt")).first()
-    stored = observations.where(F.col("dt").between(oldest, newest)).withColumn("known", F.lit(True))
+    keyed = readings.where(has_key())
+    incoming = collapse(keyed, last=["city_name", *UPDATED], first=[])
+    stored = observations_near_keys(observations, keyed).withColumn("known", F.lit(True))
     differs = {name: f"known AND NOT (new.{name} <=> old.{name})" for name in UPDATED}
     erased = " + ".join(f"int(new.{name} IS NULL AND old.{name} IS NOT NULL)" for name in UPDATED)
     compared = incoming.alias("new").join(stored.alias("old"), KEY, "left")

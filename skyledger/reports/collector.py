@@ -15,7 +15,7 @@ from skyledger.schema import POSITION
 from skyledger.session import materialize
 
 _FAILURE_COUNTS = {"network_errors": "network", "http_errors": "http", "not_json": "not_json"}
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
 def _requests(responses: DataFrame) -> DataFrame:
@@ -132,9 +132,10 @@ def identity_drift(locations: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _shape(body: str) -> Column:
-    """Valid JSON with every string value emptied and every number set to 0, so that most bodies coincide."""
-    emptied = F.regexp_replace(body, rf'({_JSON_STRING}\s*+:)|(")(?:[^"\\]++|\\.)*+(")', "$1$2$3")
-    return F.regexp_replace(emptied, rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)[\d-][\d.eE+-]*+', "$1 0")
+    """Valid JSON with every number set to 0 and every string value to "0", so that most bodies coincide."""
+    up_to_next_value = rf'(?:[^"\d-]++|"{_STRING_CONTENT}"\s*+:)*+'
+    string_or_number = rf'(?:("){_STRING_CONTENT}(")|[\d-][\d.eE+-]*+)'
+    return F.regexp_replace(body, rf"\G({up_to_next_value}){string_or_number}", r"$1$2\0$3")
 
 
 def _typed_paths(text: str) -> list[dict[str, str]]:

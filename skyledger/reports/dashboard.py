@@ -92,7 +92,7 @@ def daily_rankings(observations: DataFrame, places: int = 10) -> DataFrame:
 
 def weather_conditions(responses: DataFrame) -> DataFrame:
     """How many of each city's readings name each condition, anywhere in their list or in first place."""
-    delivered = storable(responses, ["city_name"]).withColumn("names", condition_names())
+    delivered = storable(responses, ["city_name"]).withColumn("names", condition_names("body"))
     readings = collapse(delivered, last=["names"]).where(F.isnotnull("city_name"))
     # Every reading also counts once under the condition null, which gives the city's total.
     named = readings.withColumn("condition", F.explode(F.array_union("names", F.array(F.lit(None).cast("string")))))

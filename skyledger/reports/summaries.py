@@ -37,19 +37,29 @@ def local_daily_means(observations: DataFrame) -> DataFrame:
 def period_means(observations: DataFrame, grains: Sequence[str] = ("week", "month", "quarter", "year")) -> DataFrame:
     """Means per city over each grain's periods, weighted by reading and not by day.
 
-    Daily sums are taken first, so the copy for each grain is made of city-days and not of readings.
+    Every period consists of whole *pieces*: the days that share a week and a month. Sums are taken per
+    piece first, so the copy for each grain is made of those and not of readings.
     """
-    complete = convert_units(drop_incomplete(observations))
-    days = complete.groupBy("city_name", utc_day("dt").alias("day")).agg(
-        F.count("*").alias("day_readings"), *(F.expr(f"sum(double({source})) AS {source}") for source in MEANS.values())
+    day = utc_day("dt")
+    piece = F.greatest(F.trunc(day, "week"), F.trunc(day, "month"))
+    pieces = (
+        convert_units(drop_incomplete(observations))
+        .withColumn("weekday", F.weekday(day))
+        .groupBy("city_name", piece.alias("piece"))
+        .agg(
+            F.count("*").alias("piece_readings"),
+            # One bit per weekday counts the distinct days without a shuffle of its own.
+            F.expr("bit_count(bit_or(shiftleft(1, weekday))) AS piece_days"),
+            *(F.expr(f"sum(double({source})) AS {source}") for source in MEANS.values()),
+        )
     )
-    periods = (F.struct(F.lit(grain).alias("grain"), F.trunc("day", grain).alias("period_start")) for grain in grains)
+    periods = (F.struct(F.lit(grain).alias("grain"), F.trunc("piece", grain).alias("period_start")) for grain in grains)
     return (
-        days.select("*", F.inline(F.array(*periods)))
+        pieces.select("*", F.inline(F.array(*periods)))
         .groupBy("city_name", "grain", "period_start")
         .agg(
-            F.sum("day_readings").alias("readings"),
-            F.count("*").alias("days"),
-            *(F.expr(f"sum({source}) / sum(day_readings) AS {name}") for name, source in MEANS.items()),
+            F.sum("piece_readings").alias("readings"),
+            F.sum("piece_days").alias("days"),
+            *(F.expr(f"sum({source}) / sum(piece_readings) AS {name}") for name, source in MEANS.items()),
         )
     )

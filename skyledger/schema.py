@@ -31,6 +31,16 @@ class Field(NamedTuple):
     path: str
     default: int | str | None = None
 
+    @property
+    def section(self) -> str:
+        """The part of the document that holds the value; '' for the top level."""
+        return self.path.rpartition(".")[0].removesuffix("[0]")
+
+    @property
+    def key(self) -> str:
+        """The value's key within its section."""
+        return self.path.rpartition(".")[2]
+
 
 # The fields of the service's current-weather document.
 FIELDS = (

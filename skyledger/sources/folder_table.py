@@ -11,27 +11,36 @@ was read from; :meth:`FolderTable.superseded_folders` tells a retention policy w
 import json
 import uuid
 from collections.abc import Callable, Collection
-from itertools import accumulate
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import BROADCAST_ROWS
+from skyledger.operators.sieve import KeySieve, in_partitions
 from skyledger.operators.upsert import merge
-from skyledger.session import cached
+from skyledger.schema import require_columns
+from skyledger.session import task_count
 from skyledger.sources import files
 from skyledger.sources.layouts import Layout
 
+# Rows are shuffled by folder before a write only if that cuts the number of files by about this factor.
+_FILES_SAVED_BY_SHUFFLE = 4
+
 
 class _Version(NamedTuple):
+    """What a file below ``versions/`` holds. Each folder's name ends in ``part=<number>``."""
+
     number: int
     partitions_per_folder: int
     folders: list[str]
     notes: dict
 
+    def parts_of(self, partitions: Collection[int]) -> set[int]:
+        return {partition // self.partitions_per_folder for partition in partitions}
+
     def folders_of(self, partitions: Collection[int]) -> list[str]:
-        parts = {partition // self.partitions_per_folder for partition in partitions}
+        parts = self.parts_of(partitions)
         return [folder for folder in self.folders if _part(folder) in parts]
 
 
@@ -39,18 +48,17 @@ def _part(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def _sparsest(sizes: dict[int, int], max_rows: int) -> set[int]:
-    """As many of the smallest partitions as hold at most ``max_rows`` rows together."""
-    ascending = sorted(sizes, key=sizes.get)
-    totals = accumulate(sizes[partition] for partition in ascending)
-    return {partition for partition, total in zip(ascending, totals) if total <= max_rows}
+def _is_scattered(file_count: int, tasks: int, folders: int) -> bool:
+    """Whether a write makes many more files than it would if each task held the rows of few folders."""
+    return file_count > _FILES_SAVED_BY_SHUFFLE * (tasks + folders)
 
 
 class FolderTable:
     """A table below ``path``. It is empty until first written.
 
     ``partitions_per_folder`` lets a small table keep several days in one folder and so avoid tiny
-    files. It is fixed by the first write.
+    files. It is fixed by the first write. The writes that take a ``batch`` read it more than once, so
+    one that is costly to compute should be cached.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, partitions_per_folder: int = 1):
@@ -66,22 +74,11 @@ class FolderTable:
 
     def notes(self) -> dict:
         """What the last write noted beside its rows."""
-        return self._load().notes
-
-    def read(self, partitions: Collection[int] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of some or all partitions, now or at an earlier version."""
-        state = self._load(version)
-        if partitions is None:
-            return self._scan(state.folders)
-        return self._scan(state.folders_of(partitions)).where(self._among(partitions))
-
-    def partitions_of(self, rows: DataFrame) -> dict[int, int]:
-        """How many of ``rows`` belong to each partition. The layout bounds the number of partitions."""
-        return dict(rows.selectExpr(f"{self.layout.partition} AS part").groupBy("part").count().collect())
+        return self._state().notes
 
     def partitions(self) -> list[int]:
         """The partitions that may hold rows."""
-        state = self._load()
+        state = self._state()
         width = state.partitions_per_folder
         return sorted({_part(folder) * width + offset for folder in state.folders for offset in range(width)})
 
@@ -89,68 +86,79 @@ class FolderTable:
         """The data folders that the current version does not use."""
         writes = files.names_in(self.spark, f"{self.path}/data")
         written = {folder for write in writes for folder in self._folders_in(f"data/{write}")}
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(self._load().folders))]
+        return [f"{self.path}/{folder}" for folder in sorted(written - set(self._state().folders))]
+
+    def read(self, partitions: Collection[int] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of some or all partitions, now or at an earlier version."""
+        state = self._state(version)
+        return self._scan(state.folders) if partitions is None else self._rows_of(state, partitions)
+
+    def sieve(self, batch: DataFrame) -> KeySieve:
+        """Tells which partitions and which stored rows ``batch`` may touch."""
+        return KeySieve(self._typed(batch), self.layout.keys, self.layout.partition)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
-        state = self._load()
-        self._publish(state, self._write(state, rows))
+        state = self._state()
+        self._publish(state, self._write(self._filed(state, rows, regroup=True)))
+
+    def load(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, for rows that come straight from a scan.
+
+        A history usually lies in time order already. A pass over its partition column tells whether it
+        does, and if so it is copied without a shuffle.
+        """
+        state = self._state()
+        pieces = self._filed(state, rows, regroup=False).select(F.spark_partition_id().alias("task"), "part").distinct()
+        counts = pieces.selectExpr("count(*)", "approx_count_distinct(task)", "approx_count_distinct(part)").first()
+        self._publish(state, self._write(self._filed(state, rows, regroup=_is_scattered(*counts))))
 
     def update(
         self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame], notes: dict | None = None
     ) -> None:
         """Replace the rows of some partitions by ``change`` of them. A partition may end up empty."""
-        among = self._among(partitions)
-        self._rewrite(partitions, lambda stored: (change(stored.where(among)), stored.limit(0)), notes)
+        if partitions:
+            state = self._state()
+            self._rewrite(state, partitions, change(self._rows_of(state, partitions)), notes=notes)
 
     def overwrite(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Replace some partitions by those of ``rows`` that belong to them."""
-        self.update(partitions, lambda _: rows.where(self._among(partitions)))
+        self.update(partitions, lambda _: rows.where(in_partitions(self.layout.partition, partitions)))
 
     def fold(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
         """Apply ``combine(stored, batch)``, which works key by key, and return the touched partitions.
 
-        A few late rows can touch months of history. The partitions with the fewest incoming rows are
-        therefore sifted through a broadcast of those keys, and their other rows are copied without a
-        shuffle. Only partitions beyond the size limit of that broadcast are shuffled whole.
+        The stored rows of those partitions that the batch cannot match are copied without a shuffle.
         """
+        state, sieve = self._state(), self.sieve(batch)
+        if sieve.partitions:
+            stored = self._scan(state.folders_of(sieve.partitions))
+            self._rewrite(state, sieve.partitions, combine(sieve.candidates(stored), batch), sieve.others(stored))
+        return sieve.partitions
 
-        def split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-            key_hash, sparse = F.xxhash64(*self.layout.keys), _sparsest(sizes, BROADCAST_ROWS)
-            typed = batch.to(self.layout.schema).where(self._among(sparse))
-            incoming = F.broadcast(typed.select(key_hash.alias("_hash")))
-            sifted, matches = stored.where(self._among(sparse)), key_hash == F.col("_hash")
-            dense = stored.where(self._among(sizes.keys() - sparse))
-            contested = sifted.join(incoming, matches, "left_semi").unionByName(dense)
-            return combine(contested, batch), sifted.join(incoming, matches, "left_anti")
-
-        with cached(batch):
-            sizes = self.partitions_of(batch)
-            self._rewrite(sizes, split)
-        return sorted(sizes)
-
-    def upsert(self, batch: DataFrame) -> list[int]:
-        """Insert or overwrite rows by key and return the touched partitions. ``batch`` holds each key once."""
-        return self.fold(batch, lambda stored, rows: merge(stored, rows, self.layout.keys, self.layout.insert_only))
+    def upsert(self, batch: DataFrame, order: str | None = None) -> list[int]:
+        """Insert or overwrite rows by key and return the touched partitions. Repeated keys apply by ``order``."""
+        return self.fold(batch, partial(merge, keys=self.layout.keys, insert_only=self.layout.insert_only, order=order))
 
     def append_new(self, batch: DataFrame) -> None:
         """Add the rows whose key is not stored yet, rewriting no file. ``batch`` holds each key once."""
-        state = self._load()
-        if state.folders:
-            stored = self._scan(state.folders_of(self.partitions_of(batch)))
-            batch = batch.join(stored, list(self.layout.keys), "left_anti")
-        if written := self._write(state, batch):
+        state, sieve = self._state(), self.sieve(batch)
+        if not sieve.partitions:
+            return
+        if touched := state.folders_of(sieve.partitions):
+            batch = batch.join(sieve.candidates(self._scan(touched)), list(self.layout.keys), "left_anti")
+        if written := self._write(self._filed(state, batch, self._would_scatter(state, sieve.partitions))):
             self._publish(state, state.folders + written)
 
     def note(self, notes: dict) -> None:
         """Record ``notes`` without changing any row."""
-        state = self._load()
+        state = self._state()
         self._publish(state, state.folders, notes)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
-    def _load(self, version: int | None = None) -> _Version:
+    def _state(self, version: int | None = None) -> _Version:
         number = self.version() if version is None else version
         if number == 0:
             return self._unwritten
@@ -161,11 +169,6 @@ class FolderTable:
         state = _Version(base.number + 1, base.partitions_per_folder, sorted(folders), notes or {})
         files.publish_text(self.spark, self._version_file(state.number), json.dumps(state._asdict()))
 
-    def _among(self, partitions: Collection[int]) -> Column:
-        if not partitions:
-            return F.lit(False)
-        return F.expr(f"{self.layout.partition} IN ({', '.join(map(str, partitions))})")
-
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self.layout.schema
         if not folders:
@@ -173,31 +176,44 @@ class FolderTable:
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def _rows_of(self, state: _Version, partitions: Collection[int]) -> DataFrame:
+        return self._scan(state.folders_of(partitions)).where(in_partitions(self.layout.partition, partitions))
+
     def _rewrite(
         self,
+        state: _Version,
         partitions: Collection[int],
-        split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+        changed: DataFrame,
+        kept: DataFrame | None = None,
         notes: dict | None = None,
     ) -> None:
-        """Replace the folders of ``partitions``. ``split`` gives those partitions' changed and unchanged rows."""
-        if not partitions:
-            return
-        state = self._load()
+        """Replace the folders of ``partitions``. By default the rows of other partitions in them are ``kept``."""
         touched = state.folders_of(partitions)
-        stored = self._scan(touched)
-        changed, unchanged = split(stored)
-        if state.partitions_per_folder > 1:
-            unchanged = unchanged.unionByName(stored.where(~self._among(partitions)))
-        written = self._write(state, changed, unchanged)
+        if kept is None:
+            shared = touched if state.partitions_per_folder > 1 else []
+            kept = self._scan(shared).where(~in_partitions(self.layout.partition, partitions))
+        new_rows = self._filed(state, changed, self._would_scatter(state, partitions))
+        written = self._write(self._filed(state, kept, regroup=False).unionByName(new_rows))
         self._publish(state, [*set(state.folders).difference(touched), *written], notes)
 
-    def _write(self, state: _Version, rows: DataFrame, unchanged: DataFrame | None = None) -> list[str]:
-        write = f"data/{uuid.uuid4().hex}"
+    def _would_scatter(self, state: _Version, partitions: Collection[int]) -> bool:
+        """Whether it makes too many files if every task writes to the folders of all ``partitions``."""
+        tasks, folders = task_count(self.spark), len(state.parts_of(partitions))
+        return _is_scattered(tasks * folders, tasks, folders)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows.columns, self.layout.schema.names, f"a write to {self.path}")
+        return rows.to(self.layout.schema)
+
+    def _filed(self, state: _Version, rows: DataFrame, regroup: bool) -> DataFrame:
+        """``rows`` with the table's columns and their folder's ``part``."""
         part = F.expr(f"floor(({self.layout.partition}) / {state.partitions_per_folder})")
-        # Rebalancing joins small partitions into one task and splits large ones over many.
-        filed = rows.to(self.layout.schema).withColumn("part", part).hint("rebalance", "part")
-        if unchanged is not None:
-            filed = unchanged.withColumn("part", part).unionByName(filed)
+        filed = self._typed(rows).withColumn("part", part)
+        # Rebalancing joins small folders into one task and splits large ones over many.
+        return filed.hint("rebalance", "part") if regroup else filed
+
+    def _write(self, filed: DataFrame) -> list[str]:
+        write = f"data/{uuid.uuid4().hex}"
         filed.write.partitionBy("part").parquet(f"{self.path}/{write}")
         return self._folders_in(write)
 

@@ -26,7 +26,7 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     Bodies compress well and are slow to parse, so even a file too small to split is worth sharing out.
     """
     responses, cores = read_parquet(spark, path, schema.RESPONSE_SCHEMA), spark.sparkContext.defaultParallelism
-    return responses.repartition(cores, "ingest_seq") if responses.rdd.getNumPartitions() < cores else responses
+    return responses.repartition(cores, "ingest_seq") if responses.rdd.getNumPartitions() * 2 <= cores else responses
 
 
 def table_path(data_dir: str, name: str) -> str:

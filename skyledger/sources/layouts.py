@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from skyledger import schema
-from skyledger.functions.times import DAY
+from skyledger.functions.times import day_of, day_of_epoch
 from skyledger.schema import BIGINT, INT, STRING, TIMESTAMP, struct_of
 
 
@@ -25,6 +25,11 @@ class Layout:
     partition: str = "0"
     insert_only: Sequence[str] = ()
 
+    @property
+    def updated(self) -> list[str]:
+        """The columns that an upsert overwrites."""
+        return [name for name in self.schema.names if name not in (*self.keys, *self.insert_only)]
+
 
 class Table(Protocol):
     """A table in a folder or a database. A write happens whole or not at all, and raises if it fails."""
@@ -35,18 +40,11 @@ class Table(Protocol):
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
 
-    def upsert(self, batch: DataFrame) -> object:
-        """Insert or overwrite rows by key. ``batch`` holds each key once."""
-
-
-def day_of_epoch(column: str) -> str:
-    """A ``partition`` by the UTC day of epoch seconds."""
-    return f"floor({column} / {DAY})"
-
+    def load(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, for rows that come straight from a scan."""
 
-def day_of(column: str) -> str:
-    """A ``partition`` by a date, or by the date of a zone-less timestamp."""
-    return f"unix_date(CAST({column} AS DATE))"
+    def upsert(self, batch: DataFrame, order: str | None = None) -> object:
+        """Insert or overwrite rows by key. If a key can come more than once, its rows apply by ``order``."""
 
 
 OBSERVATIONS = Layout(schema.OBSERVATION_SCHEMA, schema.KEY, day_of_epoch("dt"), schema.INSERT_ONLY)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.functions.documents import DOCUMENT
 from skyledger.functions.urls import KEY_PARAMETER, MASK, mask_keys
 from skyledger.operators.responses import decode
 from skyledger.schema import BIGINT, INT, STRING, TIMESTAMP, struct_of
@@ -137,7 +136,7 @@ def fetch(requests: DataFrame, client: Client) -> DataFrame:
 
     def answers_from(pending: DataFrame, attempt: int) -> DataFrame:
         judged = decode(_send(pending, client, attempt)).withColumn("outcome", outcome)
-        answers = materialize(judged.drop(DOCUMENT, "failure"))
+        answers = materialize(judged.drop("bad_sections", "failure"))
         if attempt == client.attempts or answers.where(unsettled).isEmpty():
             return answers
         time.sleep(client.pause)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.quality import has_key, in_range, is_wet
-from skyledger.functions.times import DAY, SUCCESSIVE_POLLS
+from skyledger.functions.times import DAY, SUCCESSIVE_POLLS, day_of_epoch
 from skyledger.operators.series import over_nearby_readings
 from skyledger.schema import BIGINT, DOUBLE, KEY, POSITION, struct_of, types_of
 from skyledger.session import cached
 from skyledger.sources.folder_table import FolderTable
-from skyledger.sources.layouts import Layout, day_of_epoch
+from skyledger.sources.layouts import Layout
 
 WET_KEYS = Layout(struct_of(**types_of(KEY)), KEY, day_of_epoch("dt"))
 EPISODES = Layout(
@@ -73,9 +73,10 @@ def track_rain_episodes(
 
     def apply(delivery: DataFrame, _: int) -> None:
         with cached(delivery.groupBy(*KEY).agg(F.max("rain_1h").alias("rain_1h"))) as wet:
-            if not (days := wet_keys.partitions_of(wet)):
+            sieve = wet_keys.sieve(wet)
+            if not (days := sieve.partitions):
                 return
-            counted = wet_keys.read(days, episodes.notes().get("counted_version", 0))
+            counted = sieve.candidates(wet_keys.read(days, episodes.notes().get("counted_version", 0)))
             marked = wet.join(counted.withColumn("seen", F.lit(True)), KEY, "left")
             wet_keys.append_new(wet)
             # Episodes are filed by their end, which may lie any time after a reading that joins them.
@@ -114,7 +115,7 @@ def track_pressure_falls(
     """Keep the list of sharp pressure falls, recomputing the days on which a delivery can add or undo one."""
 
     def apply(delivery: DataFrame, _: int) -> None:
-        days = pressures.fold(_last_pressures(delivery), lambda stored, new: _last_pressures(stored.unionByName(new)))
+        days = pressures.fold(delivery, lambda stored, new: _last_pressures(stored.unionByName(new)))
         affected = _days_around(days, after_seconds=within_seconds)
         context = pressures.read(_days_around(affected, before_seconds=within_seconds))
         alerts.overwrite(affected, pressure_falls(context, min_fall, within_seconds))

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.quality import has_key
+from skyledger.functions.times import day_of
 from skyledger.functions.units import celsius, kmph
 from skyledger.operators.responses import decode
 from skyledger.schema import BIGINT, BOOLEAN, DOUBLE, KEY, POSITION, STRING, TIMESTAMP, struct_of, types_of
+from skyledger.session import materialize
 from skyledger.sources.folder_table import FolderTable
-from skyledger.sources.layouts import Layout, day_of
+from skyledger.sources.layouts import Layout
 from skyledger.sources.service import TOO_MANY_REQUESTS
 
 LATEST_READINGS = Layout(
@@ -36,8 +38,8 @@ FAILURE_WINDOWS = Layout(
 
 def _keep_current(aggregated: DataFrame, table: FolderTable) -> DataStreamWriter:
     def apply(changed: DataFrame, _: int) -> None:
-        # This also sheds the aggregation's sort order, with which Spark 4.1 cannot cache rows keyed by doubles.
-        table.upsert(changed.repartition(*table.layout.keys))
+        # Each use of the batch itself would load and commit the stream's state again.
+        table.upsert(materialize(changed))
 
     return aggregated.writeStream.outputMode("update").foreachBatch(apply)
 

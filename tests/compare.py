@@ -1,7 +1,9 @@
 """Comparing DataFrames with each other and with SQL run by DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -52,3 +54,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     found, wanted = ([(field.name, str(field.type)) for field in table.schema] for table in (actual, expected))
     assert found == wanted, f"found {found}\nwanted {wanted}"
     assert_same_rows(actual, expected)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -18,8 +18,11 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "6g",
+            # Thousands of tiny jobs never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn400m",
+            "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.shuffle.partitions": "8",

@@ -2,9 +2,13 @@
 
 import json
 
-from skyledger.operators.responses import classify, flatten, rejects
+from pyspark.sql import functions as F
+
+from skyledger.operators.responses import classify, decode, flatten, rejects, storable
 from skyledger.reports.collector import json_paths
-from skyledger.schema import FIELDS
+from skyledger.schema import FIELD, FIELDS
+from skyledger.sources.inputs import read_responses
+from tests.compare import assert_same_rows, plan_of
 from tests.rows import ABSENT, document, flat, response, responses
 
 
@@ -65,6 +69,33 @@ def test_each_response_gets_the_first_reason_that_applies(spark):
     assert [row.reason for row in reasons] == [reason for reason, _ in cases]
 
 
+def test_regular_bodies_are_read_as_irregular_ones_are(spark, medium_data, odd_data):
+    recorded = read_responses(spark, medium_data).union(read_responses(spark, odd_data))
+    # A null anywhere sends a body the slower way.
+    irregular = recorded.withColumn("body", F.regexp_replace("body", r'^\{(?=\s*")', '{"extra": null,'))
+    assert irregular.where("contains(body, 'extra')").count() > 4_000
+    assert_same_rows(classify(irregular, FIELD).drop("body"), classify(recorded, FIELD).drop("body"))
+
+
+def test_text_that_lenient_parsers_accept_is_not_json(spark):
+    sound = json.dumps(document())
+    bodies = [
+        sound.replace('"', "'"),
+        sound.replace("light rain", "light\nrain"),
+        sound.replace('"all": 75', '"all": 75,'),
+        sound.replace('"all": 75', '"all": 075'),
+        sound.replace('"all": 75', '"all": 75 /* percent */'),
+        *(sound + tail for tail in (",{}", ',"x":1', "]}", ",{}]}", "}")),
+    ]
+    rows = responses(spark, *(response(seq, body=body) for seq, body in enumerate(bodies)))
+    assert [row.failure for row in decode(rows).collect()] == ["not_json"] * len(bodies)
+
+
+def test_a_body_is_parsed_once_however_many_filters_use_it(spark, small_data):
+    plan = plan_of(storable(read_responses(spark, small_data), FIELD).where("temp > 0"))
+    assert plan.count("from_json(") == 1
+
+
 def test_rejects_hold_no_access_key(spark):
     rows = responses(spark, response(1, error="/a?appid=made-up&lat=1 then\nappid=made-up\tand appid=made-up"))
     rejected = rejects(classify(rows))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.jobs.ingest import ingest_readings
+from skyledger.operators import sieve
 from skyledger.schema import KEY, STORED
-from skyledger.sources import files, folder_table
+from skyledger.sources import files
 from skyledger.sources.database import DatabaseTable, embedded_database
 from skyledger.sources.folder_table import FolderTable
 from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS
@@ -34,7 +35,7 @@ def store(request, table, monkeypatch):
     if request.param == "database":
         return DatabaseTable(request.getfixturevalue("database"), "observations", OBSERVATIONS)
     if request.param == "no broadcast":
-        monkeypatch.setattr(folder_table, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(sieve, "FILTER_CAPACITY", 0)
     return table("observations", OBSERVATIONS, partitions_per_folder=16 if request.param == "shared folders" else 1)
 
 
@@ -97,7 +98,7 @@ def test_any_split_into_batches_equals_applying_row_by_row(spark, tmp_path_facto
     expected = {}
     with pytest.MonkeyPatch.context() as patch:
         # With so small a limit, a batch has both days that are sifted and days that are shuffled.
-        patch.setattr(folder_table, "BROADCAST_ROWS", 2)
+        patch.setattr(sieve, "FILTER_CAPACITY", 2)
         for number, batch in enumerate(batches):
             rows = [reading(number * 100 + index, **values) for index, values in enumerate(batch)]
             ingest_readings(readings(spark, *reversed(rows), *rows[:2]), store)
@@ -127,6 +128,27 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, table):
     assert before.where("temp = 1").isEmpty() and store.read(version=1).where("temp = 1").isEmpty()
 
 
+@pytest.mark.parametrize("day", ["id DIV 100", "id % 12"], ids=["in time order", "scattered"])
+def test_a_loaded_history_has_few_files_however_its_rows_lay(spark, table, day):
+    values = [F.lit(value).alias(name) for name, value in observation().items() if name != "dt"]
+    history = spark.range(1200, numPartitions=12).select(*values, F.expr(f"({day}) * {DAY} + id AS dt"))
+    store = table("observations", OBSERVATIONS)
+    store.load(history)
+    assert len(store.read().inputFiles()) == 12
+    assert_same_rows(store.read(), history.select(*STORED))
+
+
+def test_the_smallest_possible_sequence_number_still_follows_the_stored_row(spark, store):
+    store.replace(observations(spark, observation()))
+    ingest_readings(readings(spark, reading(-(2**63), city_name="B", temp=1.0)), store)
+    assert_same_rows(store.read(), values_of([observation(temp=1.0)]))
+
+
+def test_a_write_that_lacks_a_column_is_refused(spark, table):
+    with pytest.raises(ValueError, match="sunset"):
+        table("observations", OBSERVATIONS).replace(observations(spark, observation()).drop("sunset"))
+
+
 def test_written_files_count_only_once_they_are_published(spark, table, monkeypatch):
     store = table("observations", OBSERVATIONS)
     store.replace(observations(spark, observation()))
