@@ -31,11 +31,20 @@ from skyledger.sources.landing import Landing
 from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS, REJECTED_RESPONSES, SUMMARY, Layout, Table
 from skyledger.sources.locations import default_locations
 from skyledger.sources.service import ACCESS_KEY_VARIABLE, Client
+from skyledger.streaming import events, monitors
 from skyledger.streaming import ingest as streams
 from skyledger.streaming.runner import drain
 
 _DATABASE_PREFIX = "db:"
 
+# Each live table with the rows it is made from, the job that keeps it, its layout and that of the job's state.
+_LIVE_TABLES = {
+    "fetch-failures": (RESPONSE_SCHEMA, monitors.track_fetch_failures, monitors.FAILURE_WINDOWS, None),
+    "latest-readings": (READING_SCHEMA, monitors.track_latest_readings, monitors.LATEST_READINGS, None),
+    "pressure-falls": (READING_SCHEMA, events.track_pressure_falls, events.PRESSURE_ALERTS, events.PRESSURES),
+    "rain-episodes": (READING_SCHEMA, events.track_rain_episodes, events.EPISODES, events.WET_KEYS),
+}
+
 
 def _variable(name: str) -> str:
     if name not in os.environ:
@@ -146,7 +155,29 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         _folder_table(spark, args.quarantine, REJECTED_RESPONSES),
         **_given(args, "temp_unit"),
     )
-    drain(writer, args.checkpoint)
+    drain(writer, args.checkpoint, args.every)
+
+
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Add flat readings to a landing folder as its next delivery."""
+    landing = Landing(spark, args.landing, READING_SCHEMA)
+    landing.land(read_parquet(spark, args.readings, READING_SCHEMA), landing.next_number())
+
+
+def _feed(spark: SparkSession, args: Namespace) -> None:
+    """Append each landed reading that is not among the observations to a feed, once."""
+    readings = Landing(spark, args.landing, READING_SCHEMA).stream()
+    known, feed = _rows(spark, args.observations, OBSERVATIONS), _folder_table(spark, args.output, streams.FEED)
+    drain(streams.feed_new_readings(readings, known, feed), args.checkpoint, args.every)
+
+
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Bring a live table up to date with the deliveries landed since the checkpoint."""
+    schema, job, layout, state_layout = _LIVE_TABLES[args.table]
+    tables = [_folder_table(spark, args.output, layout)]
+    if state_layout:
+        tables.append(_folder_table(spark, f"{args.output}/state", state_layout))
+    drain(job(Landing(spark, args.landing, schema).stream(), *tables), args.checkpoint, args.every)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -188,8 +219,9 @@ _OPTIONS = {
     "clean": {"help": "TABLE for the rows that break no rule"},
     "data": {"help": "folder that holds the input tables as NAME.parquet"},
     "endpoint": {"help": "address of the current-weather service"},
+    "every": {"help": "keep running, and look for deliveries after so many seconds", "type": int},
     "history": {"help": "TABLE or Parquet files with one row per position and time"},
-    "landing": {"help": "folder of landed responses"},
+    "landing": {"help": "folder of numbered deliveries"},
     "ledger": {"help": "folder for the list of finished runs"},
     "locations": {"help": "Parquet files of places to poll (twenty financial centres)"},
     "max-runs": {"help": "stop after this many runs", "type": int},
@@ -204,6 +236,7 @@ _OPTIONS = {
     "responses": {"help": "Parquet files of responses, such as a landing folder"},
     "runs": {"help": "Parquet files of planned runs, to enter missed ones in the ledger"},
     "summary": {"help": "TABLE of daily means"},
+    "table": {"help": "fetch-failures reads responses, the others flat readings", "choices": _LIVE_TABLES},
     "tasks": {"help": "tasks that send requests (4)", "type": int},
     "temp-unit": {"help": "unit of the stored temperatures (kelvin, or as polled)", "choices": ("kelvin", "celsius")},
     "threads": {"help": "requests under way in each task (4)", "type": int},
@@ -222,7 +255,10 @@ _COMMANDS = {
     "load": (_load, "history observations", ""),
     "upsert": (_upsert, "readings observations", "quarantine"),
     "catch-up": (_catch_up, "responses observations summary ledger", "runs quarantine max-runs temp-unit"),
-    "stream": (_stream, "landing observations summary checkpoint", "quarantine temp-unit"),
+    "stream": (_stream, "landing observations summary checkpoint", "quarantine temp-unit every"),
+    "land": (_land, "readings landing", ""),
+    "feed": (_feed, "landing observations output checkpoint", "every"),
+    "watch": (_watch, "table landing output checkpoint", "every"),
     "archive": (_archive, "responses archive", ""),
     "backfill": (_backfill, "archive observations quarantine unreadable", ""),
     "validate": (_validate, "observations clean quarantine", ""),

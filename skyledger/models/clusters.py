@@ -19,6 +19,7 @@ MAX_PASSES = 100
 # The search ends when a pass moves at most this share of the cities.
 SETTLED_SHARE = 0.01
 
+_UNASSIGNED = -1
 _SCALED = [f"scaled_{name}" for name in FEATURES]
 
 Centres = dict[int, list[float]]
@@ -42,9 +43,23 @@ def _nearest(centres: Centres) -> Column:
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def _recentre(cities: DataFrame, cluster: Column) -> Centres:
-    means = cities.groupBy(cluster.alias("cluster")).avg(*_SCALED).collect()
-    return {row.cluster: list(row[1:]) for row in means}
+def _recentre(cities: DataFrame, cluster: Column, previous: Column) -> tuple[Centres, int]:
+    """The mean of each ``cluster``, and how many cities were in another ``previous`` one."""
+    totals = (
+        cities.withColumns({"cluster": cluster, "previous": previous})
+        .groupBy("cluster")
+        .agg(F.array(*map(F.avg, _SCALED)).alias("centre"), F.expr("count_if(cluster != previous) AS moved"))
+        .collect()
+    )
+    return {row.cluster: row.centre for row in totals}, sum(row.moved for row in totals)
+
+
+def _band_centres(cities: DataFrame, count: int, clusters: int) -> Centres:
+    """The means of equally large bands of cities, ordered by temperature."""
+    blocked = with_block(cities, "avg_temp_celsius", even_cuts(cities, "avg_temp_celsius"))
+    ranked = accumulate(blocked, [], ["avg_temp_celsius", "city_name"], "rank", F.lit(1).cast("bigint"))
+    band = F.expr(f"(rank - 1) * {clusters} DIV {count}")
+    return _recentre(ranked, band, band)[0]
 
 
 def _with_all_clusters(cities: DataFrame, centres: Centres, clusters: int) -> Centres:
@@ -65,13 +80,11 @@ def cluster_cities(observations: DataFrame, clusters: int = 5, min_readings: int
     scales = [1 / spread if spread > 1e-9 else 0.0 for spread in spreads]
     cities = cities.withColumns({scaled: F.col(name) * scale for scaled, name, scale in zip(_SCALED, FEATURES, scales)})
 
-    blocked = with_block(cities, FEATURES[0], even_cuts(cities, FEATURES[0]))
-    ranked = accumulate(blocked, [], [FEATURES[0], "city_name"], "rank", F.lit(1).cast("bigint"))
-    centres = _recentre(ranked, F.expr(f"(rank - 1) * {clusters} DIV {count}"))
+    centres, assigned = _band_centres(cities, count, clusters), F.lit(_UNASSIGNED)
     for _ in range(MAX_PASSES):
-        assigned = _nearest(_with_all_clusters(cities, centres, min(clusters, count)))["cluster"]
-        previous, centres = centres, _recentre(cities, assigned)
-        misplaced = cities.where(assigned != _nearest(centres)["cluster"]).count()
-        if misplaced <= SETTLED_SHARE * count and len(centres) in (clusters, len(previous)):
+        nearest = _nearest(_with_all_clusters(cities, centres, min(clusters, count)))["cluster"]
+        next_centres, moved = _recentre(cities, nearest, assigned)
+        if moved <= SETTLED_SHARE * count and len(next_centres) <= len(centres):
             break
+        centres, assigned = next_centres, nearest
     return cities.select("city_name", *FEATURES, assigned.alias("cluster_id"))

@@ -40,7 +40,8 @@ def forecast_temperature(observations: DataFrame, holdout_days: int = HOLDOUT_DA
     """
     temp, previous = F.col("temp_celsius"), F.col("previous_celsius")
     pulls = {f"towards_{days}d": F.avg(temp).over(calendar_days(-days, -1)) - previous for days in (2, 7, 30)}
-    days = city_days(observations).select(*CITY_DAY, temp, F.max(temp).over(calendar_days(-1, -1)).alias("previous_celsius"))
+    day_before = F.max(temp).over(calendar_days(-1, -1))
+    days = city_days(observations).select(*CITY_DAY, temp, day_before.alias("previous_celsius"))
     examples = materialize(days.withColumns(pulls).where(previous.isNotNull()))
     held_out = F.unix_date("day") >= holdout_start(observations, holdout_days) // DAY
     model = fit(examples.where(~held_out), list(pulls), temp - previous)

@@ -34,12 +34,11 @@ class LinearModel:
 def fit(examples: DataFrame, features: Sequence[str], label: Column, untrained: float = 0.0) -> LinearModel:
     """Fit ``label`` to finite feature columns. Without examples the model always answers ``untrained``."""
     training = examples.select(*features, label.cast("double").alias("label"))
-    if training.isEmpty():
+    if (first := training.first()) is None:
         return LinearModel(untrained, {})
     # The solver refuses a label that never varies.
-    first = training.first().label
-    if training.where(F.col("label") != first).isEmpty():
-        return LinearModel(first, {})
+    if training.where(F.col("label") != first.label).isEmpty():
+        return LinearModel(first.label, {})
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     fitted = LinearRegression(solver="normal", regParam=RIDGE).fit(vectors)
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

@@ -22,6 +22,10 @@ _INDEX_BITS = 21
 _MAX_DEPTH = 18
 
 
+def _whole_metres(a: Column | str, b: Column | str) -> Column:
+    return F.floor(surface_metres(a, b) + 0.5)
+
+
 def _per_axis(value: Callable[[str], Column]) -> Column:
     return F.struct(*(value(axis).alias(axis) for axis in AXES))
 
@@ -43,9 +47,9 @@ def _search_radii(targets: DataFrame, count: int, max_metres: int) -> DataFrame:
     beside = Window.partitionBy("block").orderBy("place").rowsBetween(-count, count)
     sampled = with_block(on_curve, "place", even_cuts(on_curve, "place"))
     sampled = sampled.withColumn("beside", F.collect_list("point").over(beside))
-    farthest = F.get(F.sort_array(F.transform("beside", lambda other: chord("point", other))), count - 1)
-    # One more metre takes in the targets that tie after rounding.
-    radius = F.least(farthest, F.lit(float(max_metres))) + 1.001
+    farthest = F.get(F.sort_array(F.transform("beside", lambda other: _whole_metres("point", other))), count - 1)
+    # Half a metre more takes in the targets that tie after rounding.
+    radius = F.least(farthest, F.lit(max_metres)) + 0.501
     return sampled.groupBy(*POSITION).agg(F.min(radius).alias("radius"))
 
 
@@ -72,7 +76,7 @@ def nearest_to_positions(places: DataFrame, count: int, max_metres: int) -> Data
     candidates = (
         salted_join(gridded, probes, ["side", "cube"])
         .where(chord("origin", "point") <= F.col("radius"))
-        .select(*POSITION, "neighbour", F.floor(surface_metres("origin", "point") + 0.5).alias("distance_m"))
+        .select(*POSITION, "neighbour", _whole_metres("origin", "point").alias("distance_m"))
         .where(F.col("distance_m") <= max_metres)
     )
     return top_per_group(candidates, POSITION, ["distance_m", "neighbour"], count).drop("rank")

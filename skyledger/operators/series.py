@@ -22,9 +22,9 @@ BLOCK_SECONDS = 64 * DAY
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
-def time_block(seconds: Column | str = "dt") -> Column:
+def time_block(seconds: Column | str = "dt", block_seconds: int = BLOCK_SECONDS) -> Column:
     """The number of the block of time that an epoch second falls in."""
-    return F.floor(as_column(seconds) / BLOCK_SECONDS)
+    return F.floor(as_column(seconds) / block_seconds)
 
 
 def even_cuts(rows: DataFrame, value: Column | str, blocks: int | None = None) -> list[float]:
@@ -46,17 +46,18 @@ def with_block(rows: DataFrame, value: Column | str, cuts: Sequence[float]) -> D
 
 
 def over_nearby_readings(
-    readings: DataFrame, derive: WindowColumns, look_back: int = 0, look_ahead: int = 0
+    readings: DataFrame, derive: WindowColumns, look_back: int = 0, look_ahead: int = 0, block_seconds: int = 16 * DAY
 ) -> DataFrame:
     """Add window columns over each position's readings, in time order, that look a limited time away.
 
-    Readings near a cut are lent to the block across it. A window is certain to see the readings within
-    ``look_back`` and ``look_ahead`` seconds, and the caller must disregard any others.
+    Readings near a cut are lent to the block across it, so shorter blocks spread a series further but
+    copy more of it. A window is certain to see the readings within ``look_back`` and ``look_ahead``
+    seconds, and the caller must disregard any others.
     """
-    dt = F.col("dt")
-    lent = readings.withColumn("_block", F.explode(F.sequence(time_block(dt - look_ahead), time_block(dt + look_back))))
+    first, own, last = (time_block(F.col("dt") + shift, block_seconds) for shift in (-look_ahead, 0, look_back))
+    lent = readings.withColumn("_block", F.explode(F.sequence(first, last)))
     window = Window.partitionBy(*POSITION, "_block").orderBy("dt")
-    return lent.withColumns(derive(window)).where(F.col("_block") == time_block()).drop("_block")
+    return lent.withColumns(derive(window)).where(F.col("_block") == own).drop("_block")
 
 
 def over_adjacent_rows(

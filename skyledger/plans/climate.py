@@ -1,4 +1,8 @@
-"""Queries on each city's climate and its trends."""
+"""Queries on each city's climate and its trends.
+
+They use the readings that have a city and a possible value of the measure in question, complete or not.
+Days and months are in UTC, and a city's daily temperature is the mean of that day's readings.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +12,10 @@ from skyledger.sources.inputs import read_observations
 
 
 def rolling_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily temperature, its 7-day and 30-day means and its change since yesterday."""
+    """Each city's daily temperature, its 7-day and 30-day means and its change since yesterday.
+
+    Missing days are not filled in; ``days_7d`` and ``days_30d`` tell how many days a mean rests on.
+    """
     return trends.rolling_means(read_observations(spark, data_dir))
 
 
@@ -21,7 +28,10 @@ ROLLING_TEMPERATURE_TREND_SQL = f"""
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each city's day was against its own past 30 days."""
+    """How unusual each city's day was against its own past 30 days.
+
+    Every day with ten or more known days in that span gets a ``z_score``, which is null if they did not vary.
+    """
     return trends.anomalies(read_observations(spark, data_dir))
 
 
@@ -35,7 +45,10 @@ TEMPERATURE_ANOMALIES_SQL = f"""
 
 
 def record_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a city broke its own high or low record."""
+    """The days on which a city broke its own high or low record.
+
+    Records count once a city has 30 days of history. Equalling one does not break it.
+    """
     return trends.broken_records(read_observations(spark, data_dir))
 
 
@@ -50,7 +63,10 @@ RECORD_DAYS_SQL = f"WITH days AS {sql.CITY_DAYS}" + " UNION ALL ".join(
 
 
 def heat_and_frost_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's heat waves and frost spells of three days or more."""
+    """Each city's heat waves and frost spells of three days or more.
+
+    A hot day reaches 30 °C and a frosty one falls below 0 °C. A day without readings ends a spell.
+    """
     return trends.spells(read_observations(spark, data_dir))
 
 
@@ -66,7 +82,10 @@ HEAT_AND_FROST_SPELLS_SQL = f"WITH days AS {sql.CITY_DAYS}" + " UNION ALL ".join
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's month against the same month a year before."""
+    """Each city's month against the same month a year before.
+
+    Only the dates known in both years are averaged, so a partly covered month does not bias the change.
+    """
     return trends.against_last_year(read_observations(spark, data_dir))
 
 
@@ -80,7 +99,10 @@ YEAR_OVER_YEAR_SQL = f"""
 
 
 def monthly_city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly report per city: temperature extremes and their times, the median, and degree days."""
+    """A monthly report per city: temperature extremes and their times, the median, and degree days.
+
+    Degree days add up how far each day's mean lies below 18 °C (heating) or above it (cooling).
+    """
     return climate.monthly_climate(read_observations(spark, data_dir))
 
 
@@ -98,7 +120,10 @@ MONTHLY_CITY_CLIMATE_SQL = f"""
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how hard the wind blows from each of sixteen directions in each city."""
+    """How often and how hard the wind blows from each of sixteen directions in each city.
+
+    Sectors run clockwise from 0, which is north. Wind below 0.5 m/s has no direction and counts as sector -1.
+    """
     return climate.wind_sectors(read_observations(spark, data_dir))
 
 
@@ -112,37 +137,49 @@ WIND_ROSE_SQL = f"""
 
 
 def rainfall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rain per city and month: wet days, intensity and the longest dry stretch."""
+    """Rain per city and month: wet days, intensity and the longest dry stretch.
+
+    One wet reading makes a wet day. A day without a usable rain value is neither wet nor dry, and ends a
+    stretch.
+    """
     return climate.monthly_rain(read_observations(spark, data_dir))
 
 
 RAINFALL_SUMMARY_SQL = f"""
     WITH usable AS (
-        SELECT *, {sql.DAY} AS day, {sql.MONTH} AS month, max(rain_1h) OVER (PARTITION BY city_name, {sql.DAY}) = 0 AS is_dry
+        SELECT *, {sql.DAY} AS day, {sql.MONTH} AS month,
+            max(rain_1h) OVER (PARTITION BY city_name, {sql.DAY}) = 0 AS is_dry
         FROM observations WHERE city_name IS NOT NULL AND {sql.possible("rain_1h")}),
     spells AS (
         SELECT city_name, month, count(DISTINCT day) AS days
         FROM (SELECT *, day(day) - dense_rank() OVER (PARTITION BY city_name, month ORDER BY day) AS spell
               FROM usable WHERE is_dry)
         GROUP BY city_name, month, spell)
-    SELECT city_name, month, count(DISTINCT day) FILTER (NOT is_dry) AS wet_days, count(DISTINCT day) FILTER (is_dry) AS dry_days,
+    SELECT city_name, month, count(DISTINCT day) FILTER (NOT is_dry) AS wet_days,
+        count(DISTINCT day) FILTER (is_dry) AS dry_days,
         avg(rain_1h) FILTER (rain_1h > 0) AS avg_wet_rain_1h, max(rain_1h) AS max_rain_1h,
         coalesce(max(longest), 0) AS longest_dry_spell
-    FROM usable LEFT JOIN (SELECT city_name, month, max(days) AS longest FROM spells GROUP BY ALL) USING (city_name, month)
+    FROM usable LEFT JOIN (SELECT city_name, month, max(days) AS longest FROM spells GROUP BY ALL)
+        USING (city_name, month)
     GROUP BY 1, 2"""
 
 
 def daylight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Length of daylight, and day against night temperature, per city and month."""
+    """Length of daylight, and day against night temperature, per city and month.
+
+    Each reading is placed by its own sunrise and sunset.
+    """
     return climate.monthly_daylight(read_observations(spark, data_dir))
 
 
 DAYLIGHT_SUMMARY_SQL = f"""
-    SELECT city_name, month, count(*) FILTER (kind = 'day') AS day_readings, count(*) FILTER (kind = 'night') AS night_readings,
+    SELECT city_name, month, count(*) FILTER (kind = 'day') AS day_readings,
+        count(*) FILTER (kind = 'night') AS night_readings,
         count(*) - count(kind) AS unknown_readings,
         avg((sunset - sunrise) / 3600) FILTER (kind IS NOT NULL) AS avg_daylight_hours,
         avg(temp - 273.15) FILTER (kind = 'day') AS day_temp_celsius,
         avg(temp - 273.15) FILTER (kind = 'night') AS night_temp_celsius
-    FROM (SELECT *, CASE WHEN sunrise > 0 AND sunset > sunrise THEN IF(dt >= sunrise AND dt < sunset, 'day', 'night') END AS kind
+    FROM (SELECT *, CASE WHEN sunrise > 0 AND sunset > sunrise
+              THEN IF(dt >= sunrise AND dt < sunset, 'day', 'night') END AS kind
           FROM {sql.CITY_READINGS})
     GROUP BY 1, 2"""

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import sql
 from skyledger.reports import collector
+from skyledger.reports.json_paths import json_paths
 from skyledger.sources.inputs import read_locations, read_responses, read_runs
 
 
 def poll_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's delay, its failed fetches by kind, and the places it lost, recovered or skipped."""
+    """Each run's delay, its failed fetches by kind, and the places it lost, recovered or skipped.
+
+    A place is lost if all its fetches failed, recovered if a failure was followed by an answer, and skipped if
+    it is on the list but was not asked. Runs that never started are shown too.
+    """
     runs, locations = read_runs(spark, data_dir), read_locations(spark, data_dir)
     return collector.run_health(runs, read_responses(spark, data_dir), locations)
 
@@ -29,7 +34,10 @@ POLL_RUN_HEALTH_SQL = f"""
 
 
 def location_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places whose requests failed in three or more runs in a row, so that someone can be told."""
+    """The places whose requests failed in three or more runs in a row, so that someone can be told.
+
+    One row per streak. It is ``ongoing`` if it includes the last run in which the place was asked.
+    """
     return collector.failure_streaks(read_responses(spark, data_dir))
 
 
@@ -46,7 +54,10 @@ LOCATION_FAILURE_STREAKS_SQL = f"""
 
 
 def failed_fetch_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each place that a run got nothing usable from, its last good reading of the past 48 hours."""
+    """For each place that a run got nothing usable from, its last good reading of the past 48 hours.
+
+    A dashboard can show that reading in place of a blank. Where there is none, its columns are null.
+    """
     return collector.fallback_readings(read_responses(spark, data_dir))
 
 
@@ -60,12 +71,17 @@ FAILED_FETCH_FALLBACK_SQL = f"""
 
 
 def location_identity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed place against the names and positions it is answered with, which decide keys and cities."""
+    """Each listed place against the names and positions it is answered with, which decide keys and cities.
+
+    Several ``positions`` mean that the place's series is split, and ``other_names`` that the summary files it
+    under another city than the list does.
+    """
     return collector.identity_drift(read_locations(spark, data_dir), read_responses(spark, data_dir))
 
 
 LOCATION_IDENTITY_DRIFT_SQL = f"""
-    SELECT place_id, l.city, count(dt) AS answers, count(DISTINCT (latitude, longitude)) FILTER (dt IS NOT NULL) AS positions,
+    SELECT place_id, l.city, count(dt) AS answers,
+        count(DISTINCT (latitude, longitude)) FILTER (dt IS NOT NULL) AS positions,
         count(dt) FILTER (city_name IS DISTINCT FROM l.city) AS other_names,
         max(CASE WHEN dt IS NOT NULL AND isfinite(lat + lon) AND abs(lat) <= 90 AND abs(lon) <= 180
             THEN {sql.metres("lat", "lon", "latitude", "longitude")} / 1000 END) AS max_offset_km
@@ -73,8 +89,11 @@ LOCATION_IDENTITY_DRIFT_SQL = f"""
 
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every JSON path and type in the responses, to catch changes that the fixed flattening would miss."""
-    return collector.json_paths(read_responses(spark, data_dir))
+    """Every JSON path and type in the responses, to catch changes that the fixed flattening would miss.
+
+    Paths look like ``$.weather[].id``. Malformed documents count too, since they are where changes show first.
+    """
+    return json_paths(read_responses(spark, data_dir))
 
 
 RESPONSE_SCHEMA_DRIFT_SQL = f"""
@@ -89,3 +108,36 @@ RESPONSE_SCHEMA_DRIFT_SQL = f"""
             WHEN json_type(node) = 'VARCHAR' THEN 'string' ELSE 'number' END AS json_type,
         count(DISTINCT ingest_seq) AS documents, min(run_id) AS first_run_id, max(run_id) AS last_run_id
     FROM nodes GROUP BY ALL"""
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each run's readings were when fetched, which tells how far back its upsert reaches.
+
+    One row per run with storable responses. A reading is late if it is older than one poll interval, and
+    ``days_touched`` counts the UTC days that the run makes the table and the summary rewrite.
+    """
+    return collector.reading_ages(read_responses(spark, data_dir))
+
+
+LATE_ARRIVALS_SQL = f"""
+    SELECT run_id, count(*) AS readings, count(*) FILTER (age > 43200) AS late_readings,
+        avg(age) AS mean_age_seconds, max(age) AS max_age_seconds, min(day) AS oldest_day,
+        count(DISTINCT day) AS days_touched
+    FROM (SELECT run_id, epoch_us(fetched_at) / 1e6 - dt AS age, {sql.DAY} AS day FROM {sql.STORABLE})
+    GROUP BY run_id"""
+
+
+def redundant_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed places that the service answers with the same position as a place before them.
+
+    Their requests are wasted, because their readings share one key. A place's latest storable answer counts,
+    and ``places`` is the number of listed places that share its position.
+    """
+    return collector.places_answered_alike(read_locations(spark, data_dir), read_responses(spark, data_dir))
+
+
+REDUNDANT_PLACES_SQL = f"""
+    SELECT place_id, l.city, latitude, longitude, min(place_id) OVER alike AS same_as, count(*) OVER alike AS places
+    FROM poll_locations l
+    JOIN (FROM {sql.STORABLE} QUALIFY ingest_seq = max(ingest_seq) OVER (PARTITION BY place_id)) USING (place_id)
+    WINDOW alike AS (PARTITION BY latitude, longitude) QUALIFY place_id != same_as"""

@@ -10,7 +10,11 @@ from skyledger.sources.inputs import read_observations, read_responses
 
 
 def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest usable reading of every city, and how old it is."""
+    """The latest usable reading of every city, and how old it is.
+
+    All values come from one reading, the newest with a possible temperature. Age is measured from the table's
+    newest reading and not from the clock, so the result can be repeated.
+    """
     return dashboard.latest_per_city(read_observations(spark, data_dir))
 
 
@@ -18,36 +22,50 @@ CURRENT_CONDITIONS_SQL = f"""
     SELECT city_name, country, latitude, longitude, make_timestamp(dt * 1000000) AS observed_at,
         temp - 273.15 AS temp_celsius, CASE WHEN NOT isnan(wind_speed) THEN wind_speed * 3.6 END AS wind_speed_kmph,
         pressure, humidity, (SELECT max(dt) FROM observations) - dt AS age_seconds
-    FROM {sql.CITY_READINGS} QUALIFY row_number() OVER (PARTITION BY city_name ORDER BY dt DESC, latitude, longitude) = 1"""
+    FROM {sql.CITY_READINGS}
+    QUALIFY row_number() OVER (PARTITION BY city_name ORDER BY dt DESC, latitude, longitude) = 1"""
 
 
 def country_city_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly temperature for drilling down from the whole network to countries and their cities."""
+    """Monthly temperature for drilling down from the whole network to countries and their cities.
+
+    The columns that a ``level`` sums over are null. Unlike in the summary, namesakes abroad are kept apart.
+    """
     return dashboard.monthly_rollup(read_observations(spark, data_dir))
 
 
 COUNTRY_CITY_ROLLUP_SQL = f"""
     SELECT month, CASE grouping(country, city_name) WHEN 0 THEN 'city' WHEN 1 THEN 'country' ELSE 'all' END AS level,
         country, city_name, count(*) AS readings, count(DISTINCT (latitude, longitude)) AS positions,
-        avg(temp - 273.15) AS avg_temp_celsius, min(temp) - 273.15 AS min_temp_celsius, max(temp) - 273.15 AS max_temp_celsius
-    FROM (SELECT * REPLACE (coalesce(country, '') AS country, coalesce(city_name, '') AS city_name), {sql.MONTH} AS month
+        avg(temp - 273.15) AS avg_temp_celsius, min(temp) - 273.15 AS min_temp_celsius,
+        max(temp) - 273.15 AS max_temp_celsius
+    FROM (SELECT * REPLACE (coalesce(country, '') AS country, coalesce(city_name, '') AS city_name),
+              {sql.MONTH} AS month
           FROM observations WHERE {sql.possible("temp")})
     GROUP BY month, ROLLUP (country, city_name)"""
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical conditions per city by weekday and hour."""
+    """Typical conditions per city by weekday and hour.
+
+    Both are in UTC. Only rows that are complete and break no range rule are averaged.
+    """
     return dashboard.weekly_rhythm(read_observations(spark, data_dir))
 
 
 WEEKDAY_HOUR_PROFILE_SQL = f"""
-    SELECT city_name, dayname({sql.DAY}) AS day_of_week, CAST(dt % 86400 // 3600 AS INTEGER) AS hour, count(*) AS readings,
-        avg(temp - 273.15) AS avg_temp_celsius, avg(humidity) AS avg_humidity, avg(wind_speed * 3.6) AS avg_wind_speed_kmph
+    SELECT city_name, dayname({sql.DAY}) AS day_of_week, CAST(dt % 86400 // 3600 AS INTEGER) AS hour,
+        count(*) AS readings,
+        avg(temp - 273.15) AS avg_temp_celsius, avg(humidity) AS avg_humidity,
+        avg(wind_speed * 3.6) AS avg_wind_speed_kmph
     FROM {sql.CLEAN} WHERE {sql.COMPLETE} GROUP BY ALL"""
 
 
 def daily_city_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten hottest, coldest, windiest and most humid cities."""
+    """Each day's ten hottest, coldest, windiest and most humid cities.
+
+    Impossible readings are dropped first, so a broken sensor wins no place. Ties go by name.
+    """
     return dashboard.daily_rankings(read_observations(spark, data_dir))
 
 
@@ -67,7 +85,11 @@ DAILY_CITY_RANKINGS_SQL = f"WITH summary AS {sql.summarized(sql.CLEAN)}" + " UNI
 
 
 def condition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each city has each weather condition, including the secondary ones that flattening discards."""
+    """How often each city has each weather condition, including the secondary ones that flattening discards.
+
+    A reading counts once, as last delivered. It may name several conditions or none, so a city's shares can add
+    up to more or less than 1.
+    """
     return dashboard.weather_conditions(read_responses(spark, data_dir))
 
 
@@ -85,7 +107,10 @@ CONDITION_SHARES_SQL = f"""
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How temperature, pressure, humidity, wind, cloud and visibility move together in each city."""
+    """How temperature, pressure, humidity, wind, cloud and visibility move together in each city.
+
+    One row per city and pair of measures that 30 or more clean readings have. A constant measure gives null.
+    """
     return dashboard.correlations(read_observations(spark, data_dir))
 
 
@@ -100,15 +125,24 @@ MEASURE_CORRELATIONS_SQL = f"WITH clean AS {sql.CLEAN}" + " UNION ALL ".join(
 
 
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable, weighted sample of up to 100 observations per city, for scatter plots."""
+    """A repeatable, weighted sample of up to 100 observations per city, for scatter plots.
+
+    ``weight`` is the number of the city's observations that a drawn one stands for.
+    """
     return dashboard.weighted_sample(read_observations(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of the main measures per country, for colour scales and alert thresholds."""
+    """Approximate quantiles of the main measures per country, for colour scales and alert thresholds.
+
+    Each ``estimate`` is a value that occurs, in stored units. ``readings`` is exact.
+    """
     return sketches.country_quantiles(read_observations(spark, data_dir))
 
 
 def approx_position_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate size of the reporting network per day, over 30 days and to date."""
+    """The approximate size of the reporting network per day, over 30 days and to date.
+
+    Distinct positions are counted with a standard error below one percent. ``readings`` is exact.
+    """
     return sketches.network_size(read_observations(spark, data_dir))

@@ -18,7 +18,10 @@ from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS
 
 
 def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every response that cannot be stored, with the reason and any error text."""
+    """Every response that cannot be stored, with the reason and any error text.
+
+    The reasons are explained in :mod:`skyledger.operators.responses`. Access keys in the text are masked.
+    """
     rejected = rejects(classify(read_responses(spark, data_dir)))
     return rejected.select("ingest_seq", "run_id", "place_id", "reason", "detail")
 
@@ -29,7 +32,11 @@ RESPONSE_REJECTS_SQL = f"""
 
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each well-formed response as 31 typed columns."""
+    """Each well-formed response as 31 typed columns.
+
+    ``schema.FIELDS`` says where each comes from and what stands in for an absent key. A JSON null stays null,
+    and a response is kept even if it gives no position or time.
+    """
     return flatten(read_responses(spark, data_dir))
 
 
@@ -37,7 +44,11 @@ FLATTEN_RESPONSES_SQL = f"SELECT ingest_seq, {', '.join(FIELD)} FROM {sql.WELL_F
 
 
 def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations after ingesting all responses, where one malformed document voids its whole run."""
+    """The observations after ingesting all responses, where one malformed document voids its whole run.
+
+    A failed fetch or a missing key costs one response and is quarantined. The others are upserted in arrival
+    order, as received and however old, so running the job again changes nothing.
+    """
     work = Workspace(spark, data_dir)
     observations = work.copy_observations()
     ingest_responses(read_responses(spark, data_dir), observations, work.quarantine, "void_run")
@@ -48,7 +59,10 @@ INGEST_POLLS_SQL = f"FROM {sql.upserted(sql.STORABLE_OF_SOUND_RUNS)}"
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations after ingesting all responses, where a malformed document costs only its own row."""
+    """The observations after ingesting all responses, where a malformed document costs only its own row.
+
+    Each response that is not stored goes to the quarantine once, with its reason and its body.
+    """
     work = Workspace(spark, data_dir)
     observations = work.copy_observations()
     ingest_responses(read_responses(spark, data_dir), observations, work.quarantine, "quarantine")
@@ -59,7 +73,11 @@ INGEST_WITH_QUARANTINE_SQL = f"FROM {sql.upserted(sql.STORABLE)}"
 
 
 def scheduled_runs_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after loading half of the runs, stopping, and resuming from what the ledger says."""
+    """The ledger after loading half of the runs, stopping, and resuming from what the ledger says.
+
+    Each planned or answered run is ``loaded``, ``void`` or ``empty``. A loaded run's keys count as inserted if
+    neither the table nor an earlier loaded run had them, and otherwise as matched.
+    """
     work = Workspace(spark, data_dir)
     runs, responses = read_runs(spark, data_dir), read_responses(spark, data_dir)
     observations, ledger = work.copy_observations(), work.table("ledger", LEDGER)
@@ -87,7 +105,10 @@ SCHEDULED_RUNS_RESUME_SQL = f"""
 
 
 def backfill_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the responses as JSON lines, then build an observation table from those files alone."""
+    """Archive the responses as JSON lines, then build an observation table from those files alone.
+
+    This is the drill for a lost table. Damaged lines and rejected responses are set aside one by one.
+    """
     work = Workspace(spark, data_dir, "poll_responses")
     archive, observations = f"{work.folder}/archive", work.table("observations", OBSERVATIONS)
     write_archive(read_responses(spark, data_dir), archive)
@@ -99,7 +120,10 @@ BACKFILL_FROM_JSON_FILES_SQL = f"FROM {sql.upserted(sql.STORABLE, '(FROM observa
 
 
 def collapse_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch of flat readings with one row per key: its last values and its first name."""
+    """Each batch of flat readings with one row per key: its last values and its first name.
+
+    This is the form that a set-based merge needs. Copies of a row count as one of the key's ``deliveries``.
+    """
     return collapse_batches(read_readings(spark, data_dir))
 
 
@@ -111,7 +135,10 @@ COLLAPSE_BATCH_SQL = f"""
 
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations, kept in a folder, after upserting all flat readings."""
+    """The observations, kept in a folder, after upserting all flat readings.
+
+    Readings without a position or time are reported and set aside. The new table appears whole or not at all.
+    """
     work = Workspace(spark, data_dir)
     observations = work.copy_observations()
     ingest_readings(read_readings(spark, data_dir), observations, work.table("keyless", KEYLESS_READINGS))
@@ -122,7 +149,10 @@ UPSERT_OBSERVATIONS_SQL = f"FROM {sql.upserted(sql.KEYED_READINGS)}"
 
 
 def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations, kept in an embedded database, after upserting all flat readings in one transaction."""
+    """The observations, kept in an embedded database, after upserting all flat readings in one transaction.
+
+    The rows are those that a folder would hold, except that NaN has become null. It needs a local session.
+    """
     with embedded_database(spark) as database:
         observations = DatabaseTable(database, "observations", OBSERVATIONS)
         observations.replace(read_observations(spark, data_dir))
@@ -136,7 +166,10 @@ DATABASE_UPSERT_SQL = f"""
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What upserting the flat readings would do to each key, without writing anything."""
+    """What upserting the flat readings would do to each key, without writing anything.
+
+    Use it to spot a batch that would erase values or whose renamings would be ignored, before it is applied.
+    """
     return preview_upsert(read_readings(spark, data_dir), read_observations(spark, data_dir))
 
 
@@ -145,7 +178,8 @@ MERGE_CHANGE_FEED_SQL = f"""
         SELECT latitude, longitude, dt, o.dt IS NOT NULL AS known, r.city_name IS DISTINCT FROM o.city_name AS renamed,
             {sql.listed({name: f"r.{name} IS DISTINCT FROM o.{name}" for name in UPDATED})} AS differing,
             {" + ".join(f"CAST(r.{name} IS NULL AND o.{name} IS NOT NULL AS INTEGER)" for name in UPDATED)} AS erased
-        FROM (FROM {sql.KEYED_READINGS} QUALIFY ingest_seq = max(ingest_seq) OVER (PARTITION BY latitude, longitude, dt)) r
+        FROM (FROM {sql.KEYED_READINGS}
+            QUALIFY ingest_seq = max(ingest_seq) OVER (PARTITION BY latitude, longitude, dt)) r
         LEFT JOIN observations o USING (latitude, longitude, dt))
     SELECT latitude, longitude, dt,
         CASE WHEN NOT known THEN 'insert' WHEN differing != '' THEN 'update' ELSE 'unchanged' END AS action,
@@ -154,7 +188,11 @@ MERGE_CHANGE_FEED_SQL = f"""
 
 
 def reading_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each flat reading, with the span in which it was current."""
+    """Every version of each flat reading, with the span in which it was current.
+
+    The upsert keeps only the last version; this shows how the others looked. A delivery that repeats the one
+    before it, or differs only in name, starts no new version.
+    """
     return revision_history(read_readings(spark, data_dir))
 
 

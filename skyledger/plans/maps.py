@@ -10,7 +10,10 @@ _WHOLE_METRES = f"CAST(round({sql.metres('a.latitude', 'a.longitude', 'b.latitud
 
 
 def weather_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily temperature tiles of one and ten degrees."""
+    """Daily temperature tiles of one and ten degrees.
+
+    A tile is named by its south and west edges, and summarizes the daily means of its positions.
+    """
     return maps.temperature_tiles(read_observations(spark, data_dir))
 
 
@@ -23,7 +26,10 @@ WEATHER_MAP_GRID_SQL = f"""
 
 
 def nearest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed place's three nearest others within 50 km."""
+    """Each listed place's three nearest others within 50 km, to stand in when its own request fails.
+
+    The search is exact. Distances are whole metres, and of equally distant places the first listed wins.
+    """
     return maps.nearest_places(read_locations(spark, data_dir))
 
 
@@ -31,7 +37,8 @@ NEAREST_LOCATIONS_SQL = f"""
     WITH places AS MATERIALIZED (
         SELECT place_id, lat AS latitude, lon AS longitude FROM poll_locations
         WHERE isfinite(lat + lon) AND abs(lat) <= 90 AND abs(lon) <= 180)
-    SELECT place_id, CAST(row_number() OVER (PARTITION BY place_id ORDER BY distance_m, neighbour_id) AS INTEGER) AS nearness,
+    SELECT place_id,
+        CAST(row_number() OVER (PARTITION BY place_id ORDER BY distance_m, neighbour_id) AS INTEGER) AS nearness,
         neighbour_id, distance_m
     FROM (SELECT a.place_id, b.place_id AS neighbour_id, {_WHOLE_METRES} AS distance_m
           FROM places a JOIN places b ON a.place_id != b.place_id)
@@ -39,7 +46,11 @@ NEAREST_LOCATIONS_SQL = f"""
 
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each position's daily temperature against its neighbours', to tell a faulty station from real weather."""
+    """Each position's daily temperature against its neighbours', to tell a faulty station from real weather.
+
+    The neighbours are the eight nearest positions within 50 km. ``deviation`` is measured from the median of
+    those that reported on the day, of which there must be two.
+    """
     return maps.against_neighbours(read_observations(spark, data_dir))
 
 
@@ -49,7 +60,8 @@ NEIGHBOUR_TEMPERATURE_CHECK_SQL = f"""
     links AS (
         SELECT a.*, b.latitude AS other_latitude, b.longitude AS other_longitude, {_WHOLE_METRES} AS distance_m
         FROM places a JOIN places b ON a != b WHERE distance_m <= 50000
-        QUALIFY row_number() OVER (PARTITION BY a.latitude, a.longitude ORDER BY distance_m, b.latitude, b.longitude) <= 8)
+        WINDOW nearest AS (PARTITION BY a.latitude, a.longitude ORDER BY distance_m, b.latitude, b.longitude)
+        QUALIFY row_number() OVER nearest <= 8)
     SELECT d.*, count(*) AS neighbours, median(n.temp_celsius) AS neighbour_median,
         d.temp_celsius - median(n.temp_celsius) AS deviation
     FROM days d JOIN links USING (latitude, longitude)
@@ -58,7 +70,10 @@ NEIGHBOUR_TEMPERATURE_CHECK_SQL = f"""
 
 
 def merge_drifting_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station behind each position, where reported coordinates drift in steps of up to 150 m."""
+    """The station behind each position, where reported coordinates drift in steps of up to 150 m.
+
+    The exact key splits such a station into several series. Joining on this result puts them together again.
+    """
     return maps.stations(read_observations(spark, data_dir))
 
 
@@ -76,7 +91,11 @@ MERGE_DRIFTING_POSITIONS_SQL = f"""
 
 
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rain areas traced across neighbouring map cells and successive days."""
+    """Rain areas traced across neighbouring map cells and successive days.
+
+    One row per system, named by the cell in which it began, with how long it lasted and how far it reached.
+    Cells that meet only at a corner or across the date line touch too.
+    """
     return maps.rain_areas(read_observations(spark, data_dir))
 
 

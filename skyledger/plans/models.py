@@ -9,25 +9,42 @@ from skyledger.sources.inputs import read_observations
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of cities with similar temperature, humidity and wind, to compare a city with its peers."""
+    """Five groups of cities with similar temperature, humidity and wind, to compare a city with its peers.
+
+    A city needs 20 clean readings to take part.
+    """
     return cluster_cities(read_observations(spark, data_dir))
 
 
 def seasonal_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's yearly temperature curve, the normal against which actual days are drawn."""
+    """Each city's yearly temperature curve, the normal against which actual days are drawn.
+
+    The curve is ``level_celsius + cos_term * cos(w) + sin_term * sin(w)``, where ``w`` turns once every 365.25
+    days from the start of 1970. A city needs 180 days of readings.
+    """
     return fit_seasons(read_observations(spark, data_dir))
 
 
 def next_day_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-day temperature forecasts for the last four weeks, from a model trained on the time before."""
+    """Next-day temperature forecasts for the last four weeks, from a model trained on the time before.
+
+    Each comes with the actual value and with that of the day before, which is the forecast to beat.
+    """
     return forecasts.forecast_temperature(read_observations(spark, data_dir))
 
 
 def rain_next_reading_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of rain at each next reading of the last four weeks, from a model trained on the time before."""
+    """The chance of rain at each next reading of the last four weeks, from a model trained on the time before.
+
+    It covers the readings that were followed by another within 18 hours; ``rained`` is what that one showed.
+    """
     return forecasts.forecast_rain(read_observations(spark, data_dir))
 
 
 def visibility_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of visibility, whose absence most often drops a row from the summary."""
+    """Estimates of visibility, whose absence most often drops a row from the summary.
+
+    Rows without a visibility get one to ``fill`` in. The last four weeks are kept out of training, and their
+    measured rows are returned too, to ``test`` the estimates.
+    """
     return forecasts.estimate_visibility(read_observations(spark, data_dir))

@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.functions.urls import request_url
 from skyledger.jobs.poll import ANSWERED_SCHEMA, NOTIFICATIONS, poll, poll_and_summarize, send_requests
@@ -27,7 +28,10 @@ LOCATION_TABLE_SQL = "SELECT *, row_number() OVER (ORDER BY place_id) AS poll_or
 
 
 def location_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places to poll, with those flagged that lack a usable position or repeat another's."""
+    """The places to poll, with those flagged that lack a usable position or repeat another's.
+
+    Run it before a poll to save requests. Only coordinates count; two places may share a label.
+    """
     return check_locations(read_locations(spark, data_dir))
 
 
@@ -41,7 +45,10 @@ LOCATION_LIST_CHECK_SQL = f"""
 
 
 def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address to ask about each place. The access key is added only when sending."""
+    """The address to ask about each place. The access key is added only when sending.
+
+    Coordinates are written with six decimals. A place without finite ones has a null ``url``.
+    """
     url = request_url(OFFLINE_ENDPOINT, units="metric")
     return read_locations(spark, data_dir).select("place_id", "city", url.alias("url"))
 
@@ -54,10 +61,15 @@ REQUEST_URLS_SQL = """
 
 
 def fetch_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poll every place once and land the answers, from a stand-in that repeats each place's last response."""
+    """Poll every place once and land the answers, from a stand-in that repeats each place's last response.
+
+    Returns the landed row of each place. A failure is caught and kept in ``error``, so it stops no other
+    request; ``ok`` says whether JSON came back with a successful status.
+    """
     locations = with_last_recording(read_locations(spark, data_dir), read_responses(spark, data_dir))
     landed = poll(locations, recorded_client(spark), Workspace(spark, data_dir, "poll_locations").folder)
-    return landed.selectExpr("place_id", "ingest_seq", "city", "http_status", "body", "error", "outcome = 'fetched' AS ok")
+    ok = F.col("outcome") == "fetched"
+    return landed.select("place_id", "ingest_seq", "city", "http_status", "body", "error", ok.alias("ok"))
 
 
 FETCH_OBSERVATIONS_SQL = f"""
@@ -71,7 +83,11 @@ FETCH_OBSERVATIONS_SQL = f"""
 
 
 def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every recorded request with up to three attempts, and list those given up or refused."""
+    """Replay every recorded request with up to three attempts, and list those given up or refused.
+
+    A request is a run and a place, and its recorded responses answer its attempts in turn. Lost connections,
+    bodies that are not JSON, throttling and server errors are worth another try; other error statuses are not.
+    """
     work, client = Workspace(spark, data_dir, "poll_responses"), recorded_client(spark, attempts=3)
     requests = recorded_requests(read_responses(spark, data_dir), client.attempts)
     landing = Landing(spark, f"{work.folder}/landing", ANSWERED_SCHEMA)
@@ -104,7 +120,9 @@ def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         client, locations = recorded_client(spark), with_last_recording(locations, read_responses(spark, data_dir))
     observations, landing = work.table("observations", OBSERVATIONS), f"{work.folder}/landing"
-    poll_and_summarize(locations, client, landing, observations, work.summary, work.quarantine, on_malformed="quarantine")
+    poll_and_summarize(
+        locations, client, landing, observations, work.summary, work.quarantine, on_malformed="quarantine"
+    )
     return work.summary.read()
 
 

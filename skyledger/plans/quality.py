@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.jobs.validate import IMPOSSIBLE_OBSERVATIONS, split_by_rules
 from skyledger.plans import sql
 from skyledger.plans.workspace import Workspace
-from skyledger.reports import quality, repair
+from skyledger.reports import quality, repair, units
 from skyledger.reports.repair import FILLED_MEASURES
 from skyledger.schema import KEY, MEASURES, REQUIRED
 from skyledger.sources.inputs import read_observations
@@ -13,7 +13,10 @@ from skyledger.sources.layouts import OBSERVATIONS
 
 
 def incomplete_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations that the summary drops, why, and where that costs a city its whole day."""
+    """The observations that the summary drops, why, and where that costs a city its whole day.
+
+    Only null and NaN count as missing. ``day_lost`` means that the city has no complete row on that UTC day.
+    """
     return quality.incomplete_rows(read_observations(spark, data_dir))
 
 
@@ -25,7 +28,11 @@ INCOMPLETE_OBSERVATIONS_SQL = f"""
 
 
 def range_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the observations into a clean table and a quarantine, and return the latter's broken rules."""
+    """Split the observations into a clean table and a quarantine, and return the latter's broken rules.
+
+    The rules are the limits in ``functions.quality.RANGES``, and that the minimum temperature does not exceed
+    the maximum. A missing value breaks none.
+    """
     work = Workspace(spark, data_dir)
     quarantine = work.table("impossible", IMPOSSIBLE_OBSERVATIONS)
     split_by_rules(read_observations(spark, data_dir), work.table("clean", OBSERVATIONS), quarantine)
@@ -33,11 +40,15 @@ def range_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANGE_VALIDATION_SQL = f"""
-    SELECT latitude, longitude, dt, city_name, {sql.BROKEN_RULES} AS broken_rules FROM observations WHERE broken_rules != ''"""
+    SELECT latitude, longitude, dt, city_name, {sql.BROKEN_RULES} AS broken_rules FROM observations
+    WHERE broken_rules != ''"""
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly profile of each measure, in which missing data, sentinel values and unit mix-ups show."""
+    """A monthly profile of each measure, in which missing data, sentinel values and unit mix-ups show.
+
+    One row per UTC month and measure, in stored units. Implausible values are counted like any others.
+    """
     return quality.monthly_profile(read_observations(spark, data_dir))
 
 
@@ -52,7 +63,10 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each position's twice-daily series, and the positions that have gone silent."""
+    """The holes in each position's twice-daily series, and the positions that have gone silent.
+
+    A hole is more than 18 hours without a reading; ``missed_polls`` estimates how many polls fell into it.
+    """
     return quality.gaps(read_observations(spark, data_dir))
 
 
@@ -65,7 +79,11 @@ OBSERVATION_GAPS_SQL = """
 
 
 def sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperatures that lie in range but are wrong: stuck sensors and lone spikes."""
+    """Temperatures that lie in range but are wrong: stuck sensors and lone spikes.
+
+    A sensor is stuck if it gives the same value four times running. A spike lies more than 15 K above, or
+    below, both the reading before and the one after, each at most a day away.
+    """
     return quality.faulty_temperatures(read_observations(spark, data_dir))
 
 
@@ -82,7 +100,11 @@ SENSOR_FAULTS_SQL = f"""
 
 
 def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City names that the summary wrongly splits by spelling or pools across countries."""
+    """City names that the summary wrongly splits by spelling or pools across countries.
+
+    Names are compared without case, outer spaces or differences of Unicode form. ``main_spelling`` is the most
+    used one, to which the others could be mapped.
+    """
     return quality.name_collisions(read_observations(spark, data_dir))
 
 
@@ -90,29 +112,58 @@ CITY_NAME_COLLISIONS_SQL = """
     SELECT plain_name, first(city_name ORDER BY uses DESC, city_name) AS main_spelling,
         count(DISTINCT city_name) AS spellings, count(DISTINCT nullif(country, '')) AS countries,
         count(DISTINCT (latitude, longitude)) AS positions, count(*) AS readings
-    FROM (SELECT *, nfc_normalize(lower(trim(city_name, ' '))) AS plain_name, count(*) OVER (PARTITION BY city_name) AS uses
+    FROM (SELECT *, nfc_normalize(lower(trim(city_name, ' '))) AS plain_name,
+              count(*) OVER (PARTITION BY city_name) AS uses
           FROM observations)
     WHERE plain_name != '' GROUP BY plain_name HAVING spellings > 1 OR countries > 1"""
 
 
+def celsius_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls that were stored in Celsius, and whose temperatures the summary therefore gets wrong.
+
+    A poll is known by the half of the UTC day in which its readings lie.
+    """
+    return units.polls_in_celsius(read_observations(spark, data_dir))
+
+
+CELSIUS_POLLS_SQL = f"""
+    SELECT make_timestamp(dt // 43200 * 43200000000) AS half_day,
+        count(*) FILTER (temp + 273.15 BETWEEN 170 AND 340) AS celsius_readings,
+        count(*) FILTER ({sql.possible("temp")}) AS kelvin_readings
+    FROM observations GROUP BY 1 HAVING celsius_readings > kelvin_readings"""
+
+
 def fill_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main measures of each observation, with holes filled from the position's past 24 hours."""
+    """The main measures of each observation, with holes filled from the position's past 24 hours.
+
+    This rescues rows that the summary would drop. Each measure is filled on its own and only from reported
+    values; ``filled`` and ``still_missing`` count the outcome.
+    """
     return repair.fill_forward(read_observations(spark, data_dir))
 
 
+_LAST_PRESENT = ", ".join(
+    f"arg_max({name}, dt) FILTER ({sql.present(name)}) OVER recent AS {name}" for name in FILLED_MEASURES
+)
 FILL_MISSING_MEASURES_SQL = f"""
     WITH carried AS (
         SELECT latitude, longitude, dt,
-            {", ".join(f"arg_max({name}, dt) FILTER ({sql.present(name)}) OVER recent AS {name}" for name in FILLED_MEASURES)},
+            {_LAST_PRESENT},
             {" + ".join(f"CAST(NOT {sql.present(name)} AS INTEGER)" for name in FILLED_MEASURES)} AS was_missing
         FROM observations WINDOW recent AS (PARTITION BY latitude, longitude ORDER BY dt RANGE 86400 PRECEDING)),
     counted AS (
-        SELECT *, {" + ".join(f"CAST({name} IS NULL AS INTEGER)" for name in FILLED_MEASURES)} AS is_missing FROM carried)
-    SELECT * EXCLUDE (was_missing, is_missing), was_missing - is_missing AS filled, is_missing AS still_missing FROM counted"""
+        SELECT *, {" + ".join(f"CAST({name} IS NULL AS INTEGER)" for name in FILLED_MEASURES)} AS is_missing
+        FROM carried)
+    SELECT * EXCLUDE (was_missing, is_missing), was_missing - is_missing AS filled, is_missing AS still_missing
+    FROM counted"""
 
 
 def resample_regular_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each position's temperature every six hours, so that places can be compared at the same instant."""
+    """Each position's temperature every six hours, so that places can be compared at the same instant.
+
+    Values are interpolated between readings at most a day apart. Longer holes and the ends of a series stay
+    empty.
+    """
     return repair.resample_temperature(read_observations(spark, data_dir))
 
 

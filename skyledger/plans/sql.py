@@ -58,14 +58,18 @@ KEYED_READINGS = f"(SELECT DISTINCT * FROM parsed_readings WHERE {HAS_KEY})"
 def _leaf(field: Field) -> str:
     value = f"json_extract_string(doc, '$.{field.path}')"
     if field.type != STRING:
-        value = f"CASE WHEN isfinite(try_cast({value} AS DOUBLE)) THEN try_cast({value} AS {field.type.simpleString()}) END"
+        number = f"try_cast({value} AS {field.type.simpleString()})"
+        value = f"CASE WHEN isfinite(try_cast({value} AS DOUBLE)) THEN {number} END"
     if field.default is not None:
         value = f"CASE WHEN json_exists(doc, '$.{field.path}') THEN {value} ELSE {field.default!r} END"
     return f"{value} AS {field.name}"
 
 
 BAD_SECTIONS = listed(
-    {name: f"json_type(doc, '$.{name}') IS DISTINCT FROM 'OBJECT'" for name in ("coord", "main", "wind", "clouds", "sys")}
+    {
+        name: f"json_type(doc, '$.{name}') IS DISTINCT FROM 'OBJECT'"
+        for name in ("coord", "main", "wind", "clouds", "sys")
+    }
     | {"weather": "json_type(doc, '$.weather[0]') IS DISTINCT FROM 'OBJECT'"}
     | {"rain": "json_type(doc, '$.rain') != 'OBJECT'"}
 )

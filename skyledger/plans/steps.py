@@ -37,7 +37,8 @@ def skip_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SKIP_FAILED_FETCHES_SQL = f"""
-    SELECT ingest_seq, run_id, place_id, city, fetched_at, http_status, body FROM {sql.CLASSIFIED} WHERE failure IS NULL"""
+    SELECT ingest_seq, run_id, place_id, city, fetched_at, http_status, body FROM {sql.CLASSIFIED}
+    WHERE failure IS NULL"""
 
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DECODE_JSON_SQL = f"""
     SELECT ingest_seq,
-        CASE WHEN json_type(doc) = 'OBJECT' THEN coalesce(array_to_string(list_sort(json_keys(doc)), ','), '') END AS members
+        CASE WHEN json_type(doc) = 'OBJECT'
+            THEN coalesce(array_to_string(list_sort(json_keys(doc)), ','), '') END AS members
     FROM {sql.CLASSIFIED} WHERE failure IS NULL"""
 
 

@@ -1,5 +1,7 @@
 """Queries that replay a recorded table through a streaming job and return the table that the job keeps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.summarize import rebuild_summary
@@ -11,7 +13,10 @@ from skyledger.streaming.runner import replay
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations after the responses have streamed in."""
+    """The observations after the responses have streamed in.
+
+    The result is that of ``ingest_with_quarantine``, however the responses were cut into deliveries.
+    """
     work = Workspace(spark, data_dir)
     recorded, observations = read_responses(spark, data_dir), work.copy_observations()
     replay(recorded, lambda stream: ingest.upsert_responses(stream, observations, work.quarantine), work.folder)
@@ -22,11 +27,15 @@ STREAM_UPSERT_SQL = f"FROM {sql.upserted(sql.STORABLE)}"
 
 
 def stream_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary, kept right while new, late and corrected responses stream in."""
+    """The daily summary, kept right while new, late and corrected responses stream in.
+
+    After each delivery only the days it touched are recomputed. A correction can also remove a city's day.
+    """
     work = Workspace(spark, data_dir)
     recorded, observations, summary = read_responses(spark, data_dir), work.copy_observations(), work.summary
     rebuild_summary(observations.read(), summary)
-    replay(recorded, lambda stream: ingest.upsert_and_refresh(stream, observations, summary, work.quarantine), work.folder)
+    job = partial(ingest.upsert_and_refresh, observations=observations, summary=summary, quarantine=work.quarantine)
+    replay(recorded, job, work.folder)
     return summary.read()
 
 
@@ -34,7 +43,10 @@ STREAM_DAILY_REFRESH_SQL = f"FROM {sql.summarized(sql.upserted(sql.STORABLE))}"
 
 
 def stream_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An append-only feed in which each new reading appears once, however often it is delivered."""
+    """An append-only feed in which each new reading appears once, however often it is delivered.
+
+    Consumers get a key's first delivery and no corrections. Keys among the observations are not new.
+    """
     work = Workspace(spark, data_dir, "parsed_readings")
     known, feed = read_observations(spark, data_dir), work.table("feed", ingest.FEED)
     replay(read_readings(spark, data_dir), lambda stream: ingest.feed_new_readings(stream, known, feed), work.folder)
@@ -48,7 +60,10 @@ STREAM_NEW_READINGS_SQL = f"""
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live table of the newest reading at every position."""
+    """A live table of the newest reading at every position.
+
+    A correction of that reading replaces its values; an older reading changes nothing, whenever it comes.
+    """
     work = Workspace(spark, data_dir, "parsed_readings")
     latest = work.table("latest", monitors.LATEST_READINGS)
     replay(read_readings(spark, data_dir), lambda stream: monitors.track_latest_readings(stream, latest), work.folder)
@@ -64,7 +79,10 @@ STREAM_CURRENT_CONDITIONS_SQL = f"""
 
 
 def stream_fetch_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of failing requests in sliding ten-minute windows, to catch throttling and outages."""
+    """The share of failing requests in sliding ten-minute windows, to catch throttling and outages.
+
+    A window starts every five minutes, and raises ``alert`` when more than a fifth of its fetches failed.
+    """
     work = Workspace(spark, data_dir, "poll_responses")
     windows = work.table("windows", monitors.FAILURE_WINDOWS)
     replay(read_responses(spark, data_dir), lambda stream: monitors.track_fetch_failures(stream, windows), work.folder)
@@ -72,7 +90,8 @@ def stream_fetch_failure_windows(spark: SparkSession, data_dir: str) -> DataFram
 
 
 STREAM_FETCH_FAILURE_WINDOWS_SQL = f"""
-    SELECT window_start, count(*) AS responses, count(failure) AS failed, count(*) FILTER (http_status = 429) AS throttled,
+    SELECT window_start, count(*) AS responses, count(failure) AS failed,
+        count(*) FILTER (http_status = 429) AS throttled,
         count(failure) / count(*) AS failure_share, 5 * count(failure) > count(*) AS alert
     FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, fetched_at) - to_minutes(unnest([0, 5])) AS window_start
           FROM {sql.CLASSIFIED})
@@ -80,7 +99,10 @@ STREAM_FETCH_FAILURE_WINDOWS_SQL = f"""
 
 
 def stream_rain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each position's rain episodes, which late readings can extend or join."""
+    """Each position's rain episodes, which late readings can extend or join.
+
+    Wet readings at most 18 hours apart belong together. Dry readings play no part, even as corrections.
+    """
     work = Workspace(spark, data_dir, "parsed_readings")
     episodes, wet_keys = work.table("episodes", events.EPISODES), work.table("wet_keys", events.WET_KEYS)
     recorded = read_readings(spark, data_dir)
@@ -99,7 +121,10 @@ STREAM_RAIN_EPISODES_SQL = f"""
 
 
 def stream_pressure_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live list of sharp pressure falls, without those that late or corrected readings disproved."""
+    """A live list of sharp pressure falls, without those that late or corrected readings disproved.
+
+    A fall is sharp if a position loses 8 hPa or more from one reading to the next, within 18 hours.
+    """
     work = Workspace(spark, data_dir, "parsed_readings")
     alerts, pressures = work.table("alerts", events.PRESSURE_ALERTS), work.table("pressures", events.PRESSURES)
     recorded = read_readings(spark, data_dir)
@@ -108,7 +133,8 @@ def stream_pressure_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 STREAM_PRESSURE_DROP_ALERTS_SQL = f"""
-    SELECT latitude, longitude, dt, lag(dt) OVER series AS previous_dt, pressure, lag(pressure) OVER series - pressure AS fall
+    SELECT latitude, longitude, dt, lag(dt) OVER series AS previous_dt, pressure,
+        lag(pressure) OVER series - pressure AS fall
     FROM (FROM {sql.KEYED_READINGS} QUALIFY ingest_seq = max(ingest_seq) OVER (PARTITION BY latitude, longitude, dt))
     WHERE {sql.possible("pressure")} WINDOW series AS (PARTITION BY latitude, longitude ORDER BY dt)
     QUALIFY dt - previous_dt <= 64800 AND fall >= 8"""

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.quality import RANGES
 from skyledger.jobs import summarize
 from skyledger.operators.summary import daily_means, enrich
 from skyledger.plans import sql
+from skyledger.plans.quality import CELSIUS_POLLS_SQL
 from skyledger.plans.workspace import Workspace
 from skyledger.reports.summaries import local_daily_means, period_means, unit_aware_daily_means
+from skyledger.reports.units import restore_kelvin
 from skyledger.schema import REQUIRED, TEMPERATURES
 from skyledger.session import materialize
 from skyledger.sources.database import DatabaseTable, embedded_database
@@ -16,7 +19,10 @@ from skyledger.sources.layouts import OBSERVATIONS, SUMMARY
 
 
 def enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each observation with Celsius temperatures, wind in km/h, UTC times and calendar fields."""
+    """Each observation with Celsius temperatures, wind in km/h, UTC times and calendar fields.
+
+    Incomplete and implausible rows are kept and nothing is rounded. Gusts and rain are left out.
+    """
     return enrich(read_observations(spark, data_dir))
 
 
@@ -29,7 +35,11 @@ ENRICH_OBSERVATIONS_SQL = f"""
 
 
 def daily_summary_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary job: write and return the nine means of each city's complete rows per UTC day."""
+    """The summary job: write and return the nine means of each city's complete rows per UTC day.
+
+    A row is complete if it lacks nothing but perhaps gusts and rain. Places are pooled by their exact name,
+    whatever their country, and a day without a complete row is absent.
+    """
     summary = Workspace(spark, data_dir).summary
     summarize.rebuild_summary(read_observations(spark, data_dir), summary)
     return summary.read()
@@ -39,7 +49,11 @@ DAILY_SUMMARY_REBUILD_SQL = f"FROM {sql.summarized('observations')}"
 
 
 def ingest_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twice-daily job from end to end: ingest the responses, then rebuild and return the summary."""
+    """The twice-daily job from end to end: ingest the responses, then rebuild and return the summary.
+
+    The summary is computed from the table as written, so a corrected reading counts once and a late one counts
+    on its own day. If the ingest fails, the earlier summary stays.
+    """
     work = Workspace(spark, data_dir)
     responses = read_responses(spark, data_dir)
     summarize.ingest_and_summarize(responses, work.copy_observations(), work.summary, work.quarantine)
@@ -50,7 +64,10 @@ INGEST_AND_SUMMARIZE_SQL = f"FROM {sql.summarized(sql.upserted(sql.STORABLE_OF_S
 
 
 def database_summary_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary job with both of its tables in an embedded database."""
+    """The summary job with both of its tables in an embedded database.
+
+    Spark does the grouping, so the database's collation cannot pool names. It needs a local session.
+    """
     with embedded_database(spark) as database:
         observations = DatabaseTable(database, "observations", OBSERVATIONS)
         summary = DatabaseTable(database, "daily_summary", SUMMARY)
@@ -63,17 +80,25 @@ DATABASE_SUMMARY_REPLACE_SQL = DAILY_SUMMARY_REBUILD_SQL
 
 
 def summary_export_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the summary as CSV files ordered by city and day, and read it back with its row numbers."""
+    """Export the summary as CSV files ordered by city and day, and read it back with its row numbers.
+
+    Names sort by code point. ``row_no`` follows the files as they lie, so it shows that they are in order.
+    """
     folder = Workspace(spark, data_dir).folder
     write_export(daily_means(read_observations(spark, data_dir)), folder)
     return read_export(spark, folder)
 
 
-SUMMARY_EXPORT_SORTED_SQL = f"SELECT row_number() OVER (ORDER BY city_name, day) AS row_no, * {DAILY_SUMMARY_REBUILD_SQL}"
+SUMMARY_EXPORT_SORTED_SQL = f"""
+    SELECT row_number() OVER (ORDER BY city_name, day) AS row_no, * {DAILY_SUMMARY_REBUILD_SQL}"""
 
 
 def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the flat readings, refresh the days they touch, and return the summary rows that this affected."""
+    """Upsert the flat readings, refresh the days they touch, and return the summary rows that this affected.
+
+    A consumer that holds the old summary gets the new one by applying these rows: ``added`` and ``refreshed``
+    ones carry the new means, and a ``removed`` one has lost its last complete reading.
+    """
     work = Workspace(spark, data_dir)
     observations = work.copy_observations()
     summarize.rebuild_summary(observations.read(), work.summary)
@@ -83,7 +108,8 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 SUMMARY_INCREMENTAL_REFRESH_SQL = f"""
     WITH merged AS {sql.upserted(sql.KEYED_READINGS)},
     touched AS (
-        SELECT DISTINCT city_name, {sql.DAY} AS day FROM merged SEMI JOIN parsed_readings USING (latitude, longitude, dt))
+        SELECT DISTINCT city_name, {sql.DAY} AS day
+        FROM merged SEMI JOIN parsed_readings USING (latitude, longitude, dt))
     SELECT city_name, day,
         CASE WHEN o.day IS NULL THEN 'added' WHEN n.day IS NULL THEN 'removed' ELSE 'refreshed' END AS change,
         n.* EXCLUDE (city_name, day)
@@ -94,7 +120,10 @@ SUMMARY_INCREMENTAL_REFRESH_SQL = f"""
 
 
 def daily_summary_unit_aware(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily means of the responses, converting only those of runs that asked for kelvin."""
+    """Daily means of the responses, converting only those of runs that asked for kelvin.
+
+    A reading has the unit of the run that delivered it last. Runs of unknown units are taken for kelvin.
+    """
     return unit_aware_daily_means(read_responses(spark, data_dir), read_runs(spark, data_dir))
 
 
@@ -109,18 +138,46 @@ DAILY_SUMMARY_UNIT_AWARE_SQL = f"""
     FROM readings WHERE {sql.COMPLETE} GROUP BY ALL"""
 
 
+def daily_summary_unit_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary after converting the stored polls that hold Celsius.
+
+    This is for history whose runs are no longer on record. The polls are those that ``celsius_polls`` finds.
+    """
+    return daily_means(restore_kelvin(read_observations(spark, data_dir)))
+
+
+_IN_KELVIN = ", ".join(
+    f"{name} + IF(is_metric AND {name} + 273.15 BETWEEN {RANGES[name][0]} AND {RANGES[name][1]}, 273.15, 0) AS {name}"
+    for name in TEMPERATURES
+)
+DAILY_SUMMARY_UNIT_REPAIRED_SQL = f"""
+    WITH marked AS (
+        SELECT *, dt - dt % 43200 IN (SELECT epoch(half_day) FROM ({CELSIUS_POLLS_SQL})) AS is_metric
+        FROM observations),
+    repaired AS (SELECT * REPLACE ({_IN_KELVIN}) FROM marked)
+    FROM {sql.summarized("repaired")}"""
+
+
 def daily_summary_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily means by the local calendar day."""
+    """Daily means by the local calendar day.
+
+    Far from Greenwich a UTC day cuts the local one in two. Here each reading is dated with its own
+    ``timezone``.
+    """
     return local_daily_means(read_observations(spark, data_dir))
 
 
 DAILY_SUMMARY_LOCAL_DAY_SQL = f"""
-    SELECT city_name, CAST(make_timestamp((dt + timezone) * 1000000) AS DATE) AS local_day, count(*) AS readings, {sql.MEANS}
+    SELECT city_name, CAST(make_timestamp((dt + timezone) * 1000000) AS DATE) AS local_day, count(*) AS readings,
+        {sql.MEANS}
     FROM observations WHERE {sql.COMPLETE} GROUP BY ALL"""
 
 
 def interval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine means per city over weeks, months, quarters and years."""
+    """The nine means per city over weeks, months, quarters and years.
+
+    Weeks start on Monday. ``readings`` and ``days`` tell how well a period is covered.
+    """
     return period_means(read_observations(spark, data_dir))
 
 

@@ -59,7 +59,8 @@ def monthly_climate(observations: DataFrame, base_celsius: float = DEGREE_DAY_BA
 def wind_sectors(observations: DataFrame, sectors: int = 16) -> DataFrame:
     """How often and how hard the wind blows from each sector. Sector 0 is centred on north; -1 is calm."""
     direction = F.floor(F.col("wind_deg") / (360 / sectors) + 0.5) % sectors
-    sector = F.when(F.col("wind_speed") < CALM_BELOW_METRES_PER_SECOND, CALM_SECTOR).when(in_range("wind_deg"), direction)
+    is_calm = F.col("wind_speed") < CALM_BELOW_METRES_PER_SECOND
+    sector = F.when(is_calm, CALM_SECTOR).when(in_range("wind_deg"), direction)
     readings = F.count("*")
     return (
         city_readings(observations, "wind_speed")

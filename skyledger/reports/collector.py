@@ -1,21 +1,18 @@
-"""How well the collector works: its runs, its places and the documents it receives."""
+"""How well the collector works: its runs, its places and the answers it receives."""
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import is_on_earth, point_in_space, surface_metres
-from skyledger.functions.times import HOUR, epoch_micros
+from skyledger.functions.times import HOUR, POLL_INTERVAL, epoch_micros, utc_day
 from skyledger.operators.responses import classify, decode, storable
 from skyledger.operators.series import accumulate, even_cuts, with_block
 from skyledger.operators.skew import salted_join
+from skyledger.operators.upsert import collapse
 from skyledger.schema import POSITION
 from skyledger.session import materialize
 
 _FAILURE_COUNTS = {"network_errors": "network", "http_errors": "http", "not_json": "not_json"}
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
 def _requests(responses: DataFrame) -> DataFrame:
@@ -111,7 +108,8 @@ def fallback_readings(responses: DataFrame, max_age_seconds: int = 48 * HOUR) ->
     return (
         carried.where("failed")
         .withColumn("reading", F.when(fresh, F.col("reading")))
-        .selectExpr("run_id", "place_id", "fetched_at AS failed_at", "reading.fallback_seq", "reading.dt", "reading.temp")
+        .withColumnRenamed("fetched_at", "failed_at")
+        .select("run_id", "place_id", "failed_at", "reading.fallback_seq", "reading.dt", "reading.temp")
     )
 
 
@@ -131,49 +129,28 @@ def identity_drift(locations: DataFrame, responses: DataFrame) -> DataFrame:
     return listed.fillna(0, ["answers", "positions", "other_names"])
 
 
-def _shape(body: str) -> Column:
-    """Valid JSON with every number set to 0 and every string value to "0", so that most bodies coincide."""
-    up_to_next_value = rf'(?:[^"\d-]++|"{_STRING_CONTENT}"\s*+:)*+'
-    string_or_number = rf'(?:("){_STRING_CONTENT}(")|[\d-][\d.eE+-]*+)'
-    return F.regexp_replace(body, rf"\G({up_to_next_value}){string_or_number}", r"$1$2\0$3")
-
-
-def _typed_paths(text: str) -> list[dict[str, str]]:
-    """The distinct paths of a JSON text, each with the type of its value."""
-    types = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
-    found, pending = set(), [("$", json.loads(text))]
-    while pending:
-        path, value = pending.pop()
-        found.add((path, types[type(value)]))
-        if isinstance(value, dict):
-            pending.extend((f"{path}.{key}", member) for key, member in value.items())
-        elif isinstance(value, list):
-            pending.extend((f"{path}[]", element) for element in value)
-    return [{"path": path.encode(errors="replace").decode(), "json_type": json_type} for path, json_type in found]
-
-
-def _typed_paths_of_each(texts: pd.Series) -> pd.Series:
-    return texts.map(_typed_paths)
-
-
-def json_paths(responses: DataFrame) -> DataFrame:
-    """Every JSON path and type that the service sent, in how many documents, and in which runs first and last.
-
-    Bodies are grouped by shape inside the JVM, so Python walks each distinct shape only once.
-    """
-    shapes = (
-        decode(responses)
-        .where(F.isnull("failure"))
-        .groupBy(_shape("body").alias("shape"))
-        .agg(F.count("*").alias("documents"), F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"))
-    )
-    typed_paths = F.pandas_udf(_typed_paths_of_each, "array<struct<path: string, json_type: string>>")
+def reading_ages(responses: DataFrame, late_after_seconds: int = POLL_INTERVAL) -> DataFrame:
+    """Per run, how old its storable readings were when fetched, and over how many days they spread."""
+    age = epoch_micros("fetched_at") / 1e6 - F.col("dt")
+    day = utc_day("dt")
     return (
-        shapes.select("*", F.inline(typed_paths("shape")))
-        .groupBy("path", "json_type")
+        storable(responses)
+        .groupBy("run_id")
         .agg(
-            F.sum("documents").alias("documents"),
-            F.min("first_run").alias("first_run_id"),
-            F.max("last_run").alias("last_run_id"),
+            F.count("*").alias("readings"),
+            F.count_if(age > late_after_seconds).alias("late_readings"),
+            F.avg(age).alias("mean_age_seconds"),
+            F.max(age).alias("max_age_seconds"),
+            F.min(day).alias("oldest_day"),
+            F.count_distinct(day).alias("days_touched"),
         )
     )
+
+
+def places_answered_alike(locations: DataFrame, responses: DataFrame) -> DataFrame:
+    """The listed places whose latest answer gave the same position as that of an earlier place, ``same_as``."""
+    answered = collapse(storable(responses), ["place_id"], last=POSITION, first=[])
+    listed = materialize(locations.select("place_id", "city").join(answered, "place_id"))
+    shared = listed.groupBy(*POSITION).agg(F.min("place_id").alias("same_as"), F.count("*").alias("places"))
+    compared = salted_join(listed, shared.where("places > 1"), POSITION)
+    return compared.where("place_id != same_as").select(*listed.columns, "same_as", "places")

@@ -29,7 +29,8 @@ CORRELATED_MEASURES = ("clouds_all", "humidity", "pressure", "temp", "visibility
 
 def latest_per_city(observations: DataFrame) -> DataFrame:
     """Each city's newest reading with a possible temperature, and its age against the table's newest."""
-    newest_first = F.struct((-F.col("dt")).alias("age"), *POSITION, "dt", "country", "temp", "wind_speed", "pressure", "humidity")
+    shown = ["dt", "country", "temp", "wind_speed", "pressure", "humidity"]
+    newest_first = F.struct((-F.col("dt")).alias("age"), *POSITION, *shown)
     latest = city_readings(observations).groupBy("city_name").agg(F.min(newest_first).alias("reading"))
     return latest.select("city_name", "reading.*").select(
         "city_name",

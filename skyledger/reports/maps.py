@@ -41,7 +41,8 @@ def temperature_tiles(observations: DataFrame, cell_sizes: Sequence[int] = (1, 1
 
 def nearest_places(locations: DataFrame, count: int = 3, max_metres: int = NEIGHBOURHOOD_METRES) -> DataFrame:
     """Each listed place's nearest others, whose readings can stand in for its own."""
-    places = locations.where(is_on_earth("lat", "lon")).selectExpr("place_id AS id", "lat AS latitude", "lon AS longitude")
+    usable = locations.where(is_on_earth("lat", "lon"))
+    places = usable.selectExpr("place_id AS id", "lat AS latitude", "lon AS longitude")
     return nearest_others(places, count, max_metres).withColumnsRenamed({"id": "place_id", "neighbour": "neighbour_id"})
 
 
@@ -99,7 +100,8 @@ def rain_areas(observations: DataFrame) -> DataFrame:
 
     cell_days = materialize(
         observations.where(is_wet())
-        .groupBy(day_number("dt").alias("day"), south_edge("latitude").alias("south"), west_edge("longitude").alias("west"))
+        .withColumns({"day": day_number("dt"), "south": south_edge("latitude"), "west": west_edge("longitude")})
+        .groupBy("day", "south", "west")
         .agg(F.count("*").alias("readings"), F.max("rain_1h").alias("peak"))
         .withColumn("node", node(0, 0, 0))
     )

@@ -37,7 +37,9 @@ def fill_forward(
     )
 
 
-def resample_temperature(observations: DataFrame, step_seconds: int = 6 * HOUR, max_span_seconds: int = DAY) -> DataFrame:
+def resample_temperature(
+    observations: DataFrame, step_seconds: int = 6 * HOUR, max_span_seconds: int = DAY
+) -> DataFrame:
     """Temperature at every multiple of the step, interpolated linearly between readings close enough together."""
 
     def following(rows: WindowSpec) -> dict[str, Column]:

@@ -56,7 +56,11 @@ def broken_records(observations: DataFrame, min_earlier_days: int = 30) -> DataF
         " 'low', low < lowest.low, low, lowest.low, lowest.day) AS (kind, broken, new, old, previous_day)",
     )
     return both_kinds.where("broken").select(
-        *CITY_DAY, "kind", celsius("new").alias("temp_celsius"), celsius("old").alias("previous_celsius"), "previous_day"
+        *CITY_DAY,
+        "kind",
+        celsius("new").alias("temp_celsius"),
+        celsius("old").alias("previous_celsius"),
+        "previous_day",
     )
 
 

@@ -13,7 +13,8 @@ _IDENTITY = ("ingest_seq", "run_id", "place_id", "fetched_at")
 def write_archive(responses: DataFrame, folder: str) -> None:
     """Add responses to the archive. Bodies are kept unchanged; access keys in error text are masked."""
     lines = responses.select(*RESPONSE_SCHEMA.names).withColumns({"error": mask_keys("error"), "run": F.col("run_id")})
-    writer = lines.hint("rebalance", "run").write.mode("append").partitionBy("run")
+    # Ranges keep a small run in one file and spread a large one over many tasks.
+    writer = lines.repartitionByRange("run", "ingest_seq").write.mode("append").partitionBy("run")
     writer.options(timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", ignoreNullFields=False).json(folder)
 
 

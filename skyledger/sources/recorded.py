@@ -23,7 +23,8 @@ def recorded_service(request: Request) -> Answer:
 
 def recorded_client(spark: SparkSession, attempts: int = 1) -> Client:
     """A client for the stand-in, which needs no key, no pause and no limit on the rate."""
-    return Client(OFFLINE_ENDPOINT, "", recorded_service, tasks=task_count(spark), threads=1, attempts=attempts, pause=0)
+    tasks = task_count(spark)
+    return Client(OFFLINE_ENDPOINT, "", recorded_service, tasks=tasks, threads=1, attempts=attempts, pause=0)
 
 
 def with_last_recording(locations: DataFrame, responses: DataFrame) -> DataFrame:

@@ -94,7 +94,9 @@ def pressure_falls(pressures: DataFrame, min_fall: int, within_seconds: int) ->
     def predecessor(rows: WindowSpec) -> dict[str, Column]:
         return {"previous_dt": F.lag("dt").over(rows), "fall": F.lag("pressure").over(rows) - F.col("pressure")}
 
-    paired = over_nearby_readings(pressures.where(in_range("pressure")), predecessor, look_back=within_seconds)
+    # A delivery covers few days, so only short blocks split a busy position.
+    possible = pressures.where(in_range("pressure"))
+    paired = over_nearby_readings(possible, predecessor, look_back=within_seconds, block_seconds=2 * DAY)
     sharp = (F.col("dt") - F.col("previous_dt") <= within_seconds) & (F.col("fall") >= min_fall)
     return paired.where(sharp).select(*PRESSURE_ALERTS.schema.names)
 

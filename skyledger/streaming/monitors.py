@@ -64,7 +64,11 @@ def track_latest_readings(readings: DataFrame, table: FolderTable) -> DataStream
 
 
 def track_fetch_failures(
-    responses: DataFrame, table: FolderTable, length: str = "10 minutes", slide: str = "5 minutes", alert_percent: int = 20
+    responses: DataFrame,
+    table: FolderTable,
+    length: str = "10 minutes",
+    slide: str = "5 minutes",
+    alert_percent: int = 20,
 ) -> DataStreamWriter:
     """Count failed and throttled fetches in sliding windows. The state is one row per window."""
     responded, failed = F.count("*"), F.count("failure")

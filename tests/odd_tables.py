@@ -38,7 +38,8 @@ EDGE_POSITIONS = [
     (-0.5, -10.0),
 ]
 STEPS = [1, 600, 21_600, 43_200, 43_200, 43_200, 43_217, 64_800, 64_801, 86_400, 86_401, 108_000]
-DAMAGED_BODIES = [None, "", " ", "<html>", '{"coord":', "404 Not Found", "{} trailing", "{}{}", "1,2", "null", "[]", '"x"', "7"]
+NOT_JSON = [None, "", " ", "<html>", '{"coord":', "404 Not Found", "{} trailing", "{}{}", "1,2"]
+DAMAGED_BODIES = [*NOT_JSON, "null", "[]", '"x"', "7"]
 BAD_SECTIONS = [("weather", []), ("weather", {}), ("weather", [None]), ("wind", []), ("rain", None), ("sys", "{}")]
 
 
@@ -77,7 +78,8 @@ def _observations(rng: random.Random, positions: list) -> list[dict]:
         dt = {0: MORNING - 500 * 86_400, 1: 0}.get(index, MORNING)
         for _ in range(length):
             temp = round(temp + rng.choice([0, 0, 0, 0, rng.gauss(0, 4) + (288 - temp) / 20]), 2)
-            values = _values(rng, name, temp + rng.choice([0] * 25 + [15, -15.01, 20]), [None, math.nan, math.inf, -math.inf])
+            spike = rng.choice([0] * 25 + [15, -15.01, 20])
+            values = _values(rng, name, temp + spike, [None, math.nan, math.inf, -math.inf])
             sun = rng.choice([(dt, dt + 40_000), (dt - 40_000, dt), (dt + 5, dt + 9), (0, 0), (dt, dt)])
             sun_times = {"sunrise": max(sun[0], 0), "sunset": sun[1]}
             result.append(rows.observation(latitude=latitude, longitude=longitude, dt=dt, **sun_times | values))
@@ -96,7 +98,10 @@ def _readings(rng: random.Random, stored: list[dict]) -> list[dict]:
         if rng.random() < 0.02:
             key[rng.choice(schema.KEY)] = None
         changed = _values(rng, rng.choice(NAMES), 280.0, [None, math.nan, math.inf]) if rng.random() < 0.5 else {}
-        envelope = {"batch_id": rng.randint(1, 4), "received_at": datetime(2024, 3, 1) + timedelta(hours=rng.random() * 99)}
+        envelope = {
+            "batch_id": rng.randint(1, 4),
+            "received_at": datetime(2024, 3, 1) + timedelta(hours=rng.random() * 99),
+        }
         result += [rows.reading(seq, **base | changed | key | envelope)] * rng.choice([1] * 9 + [3])
     return result
 
@@ -109,11 +114,13 @@ def _body(rng: random.Random, base: dict) -> str | None:
     if rng.random() < 0.15:
         values[rng.choice(["temp", "humidity", "rain_1h", "cod"])] = rng.choice(["77", "n/a", "", "72F", "NaN"])
     content = rows.document(**values)
-    content["weather"] += rng.choice([[], [], [{"main": "Mist"}], [None, {"main": "Rain"}, {"main": ""}, {"main": 5}, "Fog"]])
+    odd_conditions = [None, {"main": "Rain"}, {"main": ""}, {"main": 5}, "Fog"]
+    content["weather"] += rng.choice([[], [], [{"main": "Mist"}], odd_conditions])
     content |= rng.choice([{}, {}, {"Name": "x"}, {"a.b": [[1e-7, {'q"1': [True, None]}], -2], "": {"1": "\\"}}])
     if rng.random() < 0.2:
         del content["rain"]
-    return json.dumps(content, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5, sort_keys=rng.random() < 0.5)
+    layout = {"indent": rng.choice([None, 1]), "ensure_ascii": rng.random() < 0.5, "sort_keys": rng.random() < 0.5}
+    return json.dumps(content, **layout)
 
 
 def _responses(rng: random.Random, stored: list[dict]) -> list[dict]:
@@ -132,7 +139,7 @@ def _responses(rng: random.Random, stored: list[dict]) -> list[dict]:
         elif luck < 0.24:
             columns["http_status"] = rng.choice([None, 399, 400, 404, 429, 500, 503])
         elif luck < 0.3:
-            columns["body"] = rng.choice(DAMAGED_BODIES if run % 5 == 0 else DAMAGED_BODIES[:-4])
+            columns["body"] = rng.choice(DAMAGED_BODIES if run % 5 == 0 else NOT_JSON)
         elif luck < 0.4 and run % 5 == 0:
             columns["body"] = json.dumps(rows.document() | dict([rng.choice(BAD_SECTIONS)]))
         result.append(rows.response(index * 3, run_id=run, place_id=place, fetched_at=fetched_at, **columns))

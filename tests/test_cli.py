@@ -19,7 +19,11 @@ from tests.compare import assert_matches_sql
 @pytest.fixture
 def command(spark, small_data, tmp_path):
     """Runs a command line in which IN/ stands for the data folder and OUT/ for the test's own."""
-    return lambda line: main([word.replace("IN/", f"{small_data}/").replace("OUT/", f"{tmp_path}/") for word in line.split()])
+
+    def run(line):
+        main([word.replace("IN/", f"{small_data}/").replace("OUT/", f"{tmp_path}/") for word in line.split()])
+
+    return run
 
 
 def test_ingest_and_summarize_in_a_database_then_export(spark, command, small_data, tmp_path, monkeypatch):
@@ -34,7 +38,8 @@ def test_ingest_and_summarize_in_a_database_then_export(spark, command, small_da
 
 
 def test_catching_up_in_two_steps(command, small_data, table):
-    tables = {name: table(name, layout, partitions_per_folder=500) for name, layout in (("o", OBSERVATIONS), ("s", SUMMARY))}
+    layouts = {"o": OBSERVATIONS, "s": SUMMARY}
+    tables = {name: table(name, layout, partitions_per_folder=500) for name, layout in layouts.items()}
     for created in tables.values():
         created.note({})
     command("load --history IN/observations.parquet --observations OUT/o")

@@ -153,7 +153,9 @@ def test_an_interrupted_load_is_finished_whole_even_under_a_smaller_limit(spark,
 
 def test_runs_that_overlap_in_arrival_order_are_loaded_together(spark, table, store, summary):
     arrivals = [(2, "first", 1.0), (1, "second", 2.0), (3, "third", 3.0)]
-    rows = [response(seq, document(city_name=name, temp=temp), run_id=run) for seq, (run, name, temp) in enumerate(arrivals)]
+    rows = [
+        response(seq, document(city_name=name, temp=temp), run_id=run) for seq, (run, name, temp) in enumerate(arrivals)
+    ]
     runs = frame(spark, [], RUN_SCHEMA)
     assert catch_up(runs, responses(spark, *rows), store, summary, table("ledger", LEDGER), max_runs=1) == 2
     assert_same_rows(store.read().select("city_name", "temp"), [("first", 2.0)])
@@ -169,7 +171,8 @@ def test_a_run_entered_as_empty_is_loaded_when_its_responses_come(spark, table,
 def test_responses_survive_the_archive_but_for_access_keys(spark, odd_data, tmp_path):
     recorded = read_responses(spark, odd_data)
     write_archive(recorded, str(tmp_path))
-    assert_same_rows(read_archive(spark, str(tmp_path)).select(*RESPONSE_SCHEMA.names).drop("error"), recorded.drop("error"))
+    restored = read_archive(spark, str(tmp_path)).select(*RESPONSE_SCHEMA.names)
+    assert_same_rows(restored.drop("error"), recorded.drop("error"))
     assert len(list(tmp_path.glob("run=*"))) == recorded.select("run_id").distinct().count()
     assert not any("made-up" in file.read_text() for file in tmp_path.glob("*/*.json"))
 

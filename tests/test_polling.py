@@ -63,7 +63,8 @@ def places(spark, *latitudes):
 
 
 def test_coordinates_get_six_decimals_and_no_exponent(spark):
-    texts = {0.0005: "0.000500", -74.006: "-74.006000", -1e-9: "0.000000", 1e9: "1000000000.000000", 0.1234567: "0.123457"}
+    texts = {0.0005: "0.000500", -74.006: "-74.006000", 0.1234567: "0.123457"}
+    texts |= {-1e-9: "0.000000", 1e9: "1000000000.000000"}
     urls = places(spark, *texts, None, float("nan")).orderBy("place_id").select(request_url(ENDPOINT, "metric"))
     expected = [f"{ENDPOINT}?lat={text}&lon=2.000000&units=metric" for text in texts.values()]
     assert [row[0] for row in urls.collect()] == [*expected, None, None]
@@ -105,7 +106,8 @@ def test_later_runs_arrive_after_earlier_ones(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("units", "temp_unit", "expected"), [("standard", None, 20.0), ("metric", None, 20.0), ("metric", "kelvin", -253.15)]
+    ("units", "temp_unit", "expected"),
+    [("standard", None, 20.0), ("metric", None, 20.0), ("metric", "kelvin", -253.15)],
 )
 def test_a_whole_run_converts_from_the_units_it_asked_for(spark, table, tmp_path, units, temp_unit, expected):
     store, summary = table("observations", OBSERVATIONS), table("summary", SUMMARY)

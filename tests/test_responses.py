@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from skyledger.operators.responses import classify, decode, flatten, rejects, storable
-from skyledger.reports.collector import json_paths
+from skyledger.reports.json_paths import json_paths
 from skyledger.schema import FIELD, FIELDS
 from skyledger.sources.inputs import read_responses
 from tests.compare import assert_same_rows, plan_of
@@ -39,7 +39,7 @@ def test_an_absent_key_takes_its_default_but_a_null_does_not(spark):
 
 
 def test_quoted_numbers_convert_and_words_do_not(spark):
-    cases = {"54": 54, " 54 ": 54, "54.0": 54, "5.4e1": 54, "n/a": None, "": None, "72F": None, "NaN": None, "inf": None}
+    cases = dict.fromkeys(["54", " 54 ", "54.0", "5.4e1"], 54) | dict.fromkeys(["n/a", "", "72F", "NaN", "inf"])
     rows = flattened(spark, *(document(temp=text, humidity=text, rain_1h=text) for text in cases))
     assert [(row["temp"], row["humidity"], row["rain_1h"]) for row in rows] == [(n, n, n) for n in cases.values()]
 

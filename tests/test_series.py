@@ -50,7 +50,8 @@ def test_nearby_readings_are_found_across_a_cut(points):
 def test_running_values_carry_over_from_block_to_block(points, blocks, combine):
     blocked = series.with_block(points, "dt", series.even_cuts(points, "dt", blocks))
     running = series.accumulate(blocked, POSITION, ["dt"], "so_far", F.col("value"), combine, total="in_all")
-    plain = {"so_far": combine("value").over(whole_series()), "in_all": combine("value").over(Window.partitionBy(*POSITION))}
+    value = combine("value")
+    plain = {"so_far": value.over(whole_series()), "in_all": value.over(Window.partitionBy(*POSITION))}
     assert_same_rows(running.drop("block"), points.withColumns(plain))
 
 

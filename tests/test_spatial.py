@@ -39,7 +39,8 @@ def whole_metres(positions):
 
 def scattered(rng, lat, lon, metres, count):
     spread = metres * DEGREES_PER_METRE
-    return [(lat + rng.uniform(-1, 1) * spread, (lon + rng.uniform(-1, 1) * spread + 180) % 360 - 180) for _ in range(count)]
+    shifts = [(rng.uniform(-1, 1) * spread, rng.uniform(-1, 1) * spread) for _ in range(count)]
+    return [(lat + north, (lon + east + 180) % 360 - 180) for north, east in shifts]
 
 
 def places(spark, positions):
@@ -66,14 +67,16 @@ def test_components_of_paths_stars_and_random_graphs(spark, edges_per_task):
 @pytest.mark.parametrize(("count", "max_metres"), [(3, 50_000), (8, 900), (1, 20_100_000)])
 def test_nearest_places_at_every_density(spark, count, max_metres):
     rng = random.Random(count)
-    positions = EDGE_POSITIONS + [(48.0, 11.0)] * 300 + [(rng.uniform(89, 90), rng.uniform(-180, 180)) for _ in range(80)]
+    polar = [(rng.uniform(89, 90), rng.uniform(-180, 180)) for _ in range(80)]
+    positions = EDGE_POSITIONS + [(48.0, 11.0)] * 300 + polar
     for metres in (1, 30, 2_000, 300_000):
         positions += scattered(rng, 48, 11, metres, 150) + scattered(rng, -20, 180, metres, 50)
     rng.shuffle(positions)
     expected = []
     for place, distances in enumerate(whole_metres(positions).tolist()):
-        others = sorted((metres, other) for other, metres in enumerate(distances) if other != place and metres <= max_metres)
-        expected += [(place, nearness, other, metres) for nearness, (metres, other) in enumerate(others[:count], start=1)]
+        others = [(metres, other) for other, metres in enumerate(distances) if other != place and metres <= max_metres]
+        nearest = enumerate(sorted(others)[:count], start=1)
+        expected += [(place, nearness, other, metres) for nearness, (metres, other) in nearest]
     assert_same_rows(nearest_others(places(spark, positions), count, max_metres), expected)
 
 
