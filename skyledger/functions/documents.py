@@ -70,7 +70,8 @@ def _document_type(fields: Sequence[Field]) -> str:
     def leaves(section: str) -> list[str]:
         return [f"`{field.key}`: {field.type.simpleString()}" for field in fields if field.section == section]
 
-    sections = {name: f"struct<{', '.join(leaves(name))}>" for name in (*REQUIRED_SECTIONS, OPTIONAL_SECTION)}
+    names = (*REQUIRED_SECTIONS, OPTIONAL_SECTION, *(field.section for field in fields if field.section))
+    sections = {name: f"struct<{', '.join(leaves(name))}>" for name in names}
     sections["weather"] = f"array<{sections['weather']}>"
     members = leaves("") + [f"{name}: {section_type}" for name, section_type in sections.items()]
     return f"struct<{', '.join(members)}>"

@@ -1,4 +1,4 @@
-"""Conversions from the stored units (kelvin, m/s) to the reported ones (Celsius, km/h)."""
+"""Conversions between the stored units (kelvin, m/s) and the reported ones (Celsius, km/h)."""
 
 from pyspark.sql import Column
 
@@ -16,6 +16,11 @@ def celsius(temperature: Column | str, unit: str = "kelvin") -> Column:
     return as_column(temperature) - FREEZING_POINT[unit]
 
 
+def kelvin(degrees_celsius: Column | str) -> Column:
+    """A temperature in kelvin."""
+    return as_column(degrees_celsius) + FREEZING_POINT["kelvin"]
+
+
 def kmph(metres_per_second: Column | str) -> Column:
     """A speed in km/h."""
     return as_column(metres_per_second) * KMPH_PER_METRE_PER_SECOND

@@ -20,19 +20,23 @@ SEQUENCE_PER_RUN = 10**12
 # The unit in which the service gives temperatures, by the units that a request asks for.
 TEMP_UNIT = {"standard": "kelvin", "metric": "celsius"}
 
+# A run's landed responses, with how each request went.
 POLLED_SCHEMA = StructType([*RESPONSE_SCHEMA, *struct_of(attempts=INT, outcome=STRING)])
-ANSWERED_SCHEMA = struct_of(
-    run_id=BIGINT,
-    place_id=BIGINT,
-    fetched_at=TIMESTAMP,
-    attempts=INT,
-    outcome=STRING,
-    answer_seq=BIGINT,
-    http_status=INT,
-    error=STRING,
-    body=STRING,
+
+# The requests that were given up or refused, for whoever must be told.
+NOTIFICATIONS = Layout(
+    struct_of(
+        run_id=BIGINT,
+        place_id=BIGINT,
+        fetched_at=TIMESTAMP,
+        attempts=INT,
+        outcome=STRING,
+        http_status=INT,
+        error=STRING,
+    ),
+    ["run_id", "place_id"],
+    "run_id",
 )
-NOTIFICATIONS = Layout(ANSWERED_SCHEMA[:-1], ["run_id", "place_id"], "run_id")
 
 
 def build_requests(locations: DataFrame, client: Client, run_id: int) -> DataFrame:

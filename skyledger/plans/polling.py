@@ -4,12 +4,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.urls import request_url
-from skyledger.jobs.poll import ANSWERED_SCHEMA, NOTIFICATIONS, poll, poll_and_summarize, send_requests
+from skyledger.jobs.poll import NOTIFICATIONS, poll, poll_and_summarize, send_requests
 from skyledger.operators.locations import check_locations, in_poll_order
 from skyledger.plans import sql
 from skyledger.plans.workspace import Workspace
+from skyledger.schema import BIGINT, STRING, struct_of
 from skyledger.sources.inputs import read_locations, read_responses
 from skyledger.sources.landing import Landing
 from skyledger.sources.layouts import OBSERVATIONS
@@ -18,6 +20,8 @@ from skyledger.sources.service import ACCESS_KEY_VARIABLE, Client
 
 ENDPOINT_SETTING = "spark.skyledger.endpoint"
 
+_REPLAYED_SCHEMA = StructType([*NOTIFICATIONS.schema, *struct_of(answer_seq=BIGINT, body=STRING)])
+
 
 def location_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places to poll, numbered in the order in which they are asked."""
@@ -90,7 +94,7 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work, client = Workspace(spark, data_dir, "poll_responses"), recorded_client(spark, attempts=3)
     requests = recorded_requests(read_responses(spark, data_dir), client.attempts)
-    landing = Landing(spark, f"{work.folder}/landing", ANSWERED_SCHEMA)
+    landing = Landing(spark, f"{work.folder}/landing", _REPLAYED_SCHEMA)
     landed = send_requests(requests, client, landing, landing.next_number(), work.table("notifications", NOTIFICATIONS))
     return landed.select("run_id", "place_id", "attempts", "outcome", "answer_seq", "http_status")
 

@@ -118,19 +118,18 @@ CITY_NAME_COLLISIONS_SQL = """
     WHERE plain_name != '' GROUP BY plain_name HAVING spellings > 1 OR countries > 1"""
 
 
-def celsius_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The polls that were stored in Celsius, and whose temperatures the summary therefore gets wrong.
+def celsius_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which readings were stored in Celsius, and whose temperatures the summary therefore gets wrong.
 
-    A poll is known by the half of the UTC day in which its readings lie.
+    A reading is taken for Celsius if ``temp`` is possible as such and none of its temperatures is as kelvin.
     """
-    return units.polls_in_celsius(read_observations(spark, data_dir))
+    return units.days_with_celsius(read_observations(spark, data_dir))
 
 
-CELSIUS_POLLS_SQL = f"""
-    SELECT make_timestamp(dt // 43200 * 43200000000) AS half_day,
-        count(*) FILTER (temp + 273.15 BETWEEN 170 AND 340) AS celsius_readings,
-        count(*) FILTER ({sql.possible("temp")}) AS kelvin_readings
-    FROM observations GROUP BY 1 HAVING celsius_readings > kelvin_readings"""
+CELSIUS_DAYS_SQL = f"""
+    SELECT {sql.DAY} AS day, count(*) AS readings, count(DISTINCT city_name) AS cities,
+        min(dt) AS first_dt, max(dt) AS last_dt
+    FROM observations WHERE {sql.IN_CELSIUS} GROUP BY 1"""
 
 
 def fill_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ plainest way, with no regard for scale, and the tests compare each query with it
 """
 
 from skyledger.functions.quality import RANGES
-from skyledger.schema import DOUBLE, FIELD, FIELDS, REQUIRED, STORED, STRING, UPDATED, Field
+from skyledger.schema import DOUBLE, FIELD, FIELDS, REQUIRED, STORED, STRING, TEMPERATURES, UPDATED, Field
 
 STORED_COLUMNS = ", ".join(STORED)
 DAY = "(DATE '1970-01-01' + CAST(floor(dt / 86400) AS INTEGER))"
@@ -45,6 +45,7 @@ BROKEN_RULES = listed(
     {name: f"{present(name)} AND NOT {possible(name)}" for name in RANGES}
     | {"min_above_max": f"{present('temp_min')} AND {present('temp_max')} AND temp_min > temp_max"}
 )
+IN_CELSIUS = f"temp + 273.15 BETWEEN 170 AND 340 AND NOT ({' OR '.join(map(possible, TEMPERATURES))})"
 CLEAN = f"(SELECT * FROM observations WHERE {BROKEN_RULES} = '')"
 CITY_READINGS = f"""(SELECT *, {DAY} AS day, {MONTH} AS month FROM observations
     WHERE city_name IS NOT NULL AND {possible("temp")})"""

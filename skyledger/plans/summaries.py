@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.quality import RANGES
 from skyledger.jobs import summarize
 from skyledger.operators.summary import daily_means, enrich
 from skyledger.plans import sql
-from skyledger.plans.quality import CELSIUS_POLLS_SQL
 from skyledger.plans.workspace import Workspace
 from skyledger.reports.summaries import local_daily_means, period_means, unit_aware_daily_means
 from skyledger.reports.units import restore_kelvin
@@ -139,23 +137,16 @@ DAILY_SUMMARY_UNIT_AWARE_SQL = f"""
 
 
 def daily_summary_unit_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary after converting the stored polls that hold Celsius.
+    """The daily summary after converting the stored readings that hold Celsius.
 
-    This is for history whose runs are no longer on record. The polls are those that ``celsius_polls`` finds.
+    This is for history whose runs are no longer on record. The readings are those that ``celsius_days`` counts.
     """
     return daily_means(restore_kelvin(read_observations(spark, data_dir)))
 
 
-_IN_KELVIN = ", ".join(
-    f"{name} + IF(is_metric AND {name} + 273.15 BETWEEN {RANGES[name][0]} AND {RANGES[name][1]}, 273.15, 0) AS {name}"
-    for name in TEMPERATURES
-)
+_IN_KELVIN = ", ".join(f"{name} + IF({sql.IN_CELSIUS}, 273.15, 0) AS {name}" for name in TEMPERATURES)
 DAILY_SUMMARY_UNIT_REPAIRED_SQL = f"""
-    WITH marked AS (
-        SELECT *, dt - dt % 43200 IN (SELECT epoch(half_day) FROM ({CELSIUS_POLLS_SQL})) AS is_metric
-        FROM observations),
-    repaired AS (SELECT * REPLACE ({_IN_KELVIN}) FROM marked)
-    FROM {sql.summarized("repaired")}"""
+    WITH repaired AS (SELECT * REPLACE ({_IN_KELVIN}) FROM observations) FROM {sql.summarized("repaired")}"""
 
 
 def daily_summary_local_day(spark: SparkSession, data_dir: str) -> DataFrame:

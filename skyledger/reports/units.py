@@ -1,45 +1,43 @@
-"""Finding and undoing polls that were stored in Celsius.
+"""Finding and converting readings that were stored in Celsius.
 
-The table keeps no unit. A poll that asked for metric units therefore lies among the kelvin ones, and
-the summary takes a further 273.15 off it. One odd value may be a broken sensor, so the unit is decided
-for a whole poll, by the majority of its readings.
+The table keeps no unit. Readings from a poll that asked for metric units therefore lie among the kelvin
+ones, and the summary takes a further 273.15 off them. No temperature is possible in both units, so the
+values themselves tell which it is.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.quality import RANGES, in_range
-from skyledger.functions.times import POLL_INTERVAL, utc_time
-from skyledger.functions.units import FREEZING_POINT
+from skyledger.functions.times import utc_day
+from skyledger.functions.units import kelvin
 from skyledger.schema import TEMPERATURES
 
 
-def _half_day() -> Column:
-    """The start of the reading's half of the UTC day, in the middle of which a poll is scheduled."""
-    return utc_time(F.col("dt") - F.pmod("dt", POLL_INTERVAL))
-
-
-def _looks_like_celsius(name: str) -> Column:
-    return (F.col(name) + FREEZING_POINT["kelvin"]).between(*RANGES[name])
+def _is_in_celsius() -> Column:
+    """True if ``temp`` is possible as Celsius. A lone odd value beside kelvin ones is a fault and not a unit."""
+    has_kelvin = reduce(or_, (in_range(name).eqNullSafe(True) for name in TEMPERATURES))
+    return kelvin("temp").between(*RANGES["temp"]) & ~has_kelvin
 
 
-def polls_in_celsius(observations: DataFrame) -> DataFrame:
-    """The half-days in which more temperatures are possible as Celsius than as kelvin, with both counts."""
-    counts = observations.groupBy(_half_day().alias("half_day")).agg(
-        F.count_if(_looks_like_celsius("temp")).alias("celsius_readings"),
-        F.count_if(in_range("temp")).alias("kelvin_readings"),
+def days_with_celsius(observations: DataFrame) -> DataFrame:
+    """Per UTC day with readings in Celsius: how many there are, in how many cities, and their span of time."""
+    return (
+        observations.where(_is_in_celsius())
+        .groupBy(utc_day("dt").alias("day"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_distinct("city_name").alias("cities"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+        )
     )
-    return counts.where("celsius_readings > kelvin_readings")
 
 
 def restore_kelvin(observations: DataFrame) -> DataFrame:
-    """The observations with the Celsius temperatures of those polls converted, and all else unchanged."""
-    # The calendar bounds this broadcast: 130 years have fewer than 100,000 half-days.
-    polls = F.broadcast(polls_in_celsius(observations).select("half_day"))
-
-    def in_kelvin(name: str) -> Column:
-        is_celsius = F.isnotnull("half_day") & _looks_like_celsius(name)
-        return F.when(is_celsius, F.col(name) + FREEZING_POINT["kelvin"]).otherwise(F.col(name))
-
-    marked = observations.join(polls, _half_day() == F.col("half_day"), "left")
-    return marked.withColumns({name: in_kelvin(name) for name in TEMPERATURES}).drop("half_day")
+    """The observations with the temperatures of those readings converted, and all else unchanged."""
+    converted = {name: F.when(F.col("_celsius"), kelvin(name)).otherwise(F.col(name)) for name in TEMPERATURES}
+    return observations.withColumn("_celsius", _is_in_celsius()).withColumns(converted).drop("_celsius")

@@ -7,13 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SETTINGS = {
+    # Otherwise a stream that keeps running fills the shared folder with each batch's intermediate results.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("skyledger").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("skyledger").config(map={**_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def task_count(spark: SparkSession) -> int:

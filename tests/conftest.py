@@ -12,11 +12,11 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone far from UTC, so that any dependence on the zone shows."""
+    """A local session in a zone far from UTC, so that any dependence on the zone shows. Tasks get two tries."""
     root = str(Path(__file__).parent.parent)
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -1,9 +1,14 @@
 """The commands, from their arguments to the tables they leave. The access key is made up."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
-from skyledger.cli import main
+from skyledger.cli import main, options
 from skyledger.jobs.catch_up import LEDGER
 from skyledger.jobs.poll import NOTIFICATIONS
 from skyledger.plans.catalog import sql_of
@@ -13,6 +18,10 @@ from skyledger.sources.export import read_export
 from skyledger.sources.inputs import read_responses
 from skyledger.sources.landing import Landing
 from skyledger.sources.layouts import OBSERVATIONS, SUMMARY
+from skyledger.sources.service import Answer, Client
+from skyledger.streaming.events import EPISODES, PRESSURE_ALERTS
+from skyledger.streaming.ingest import FEED
+from skyledger.streaming.monitors import FAILURE_WINDOWS, LATEST_READINGS
 from tests.compare import assert_matches_sql
 
 
@@ -38,17 +47,13 @@ def test_ingest_and_summarize_in_a_database_then_export(spark, command, small_da
 
 
 def test_catching_up_in_two_steps(command, small_data, table):
-    layouts = {"o": OBSERVATIONS, "s": SUMMARY}
-    tables = {name: table(name, layout, partitions_per_folder=500) for name, layout in layouts.items()}
-    for created in tables.values():
-        created.note({})
-    command("load --history IN/observations.parquet --observations OUT/o")
-    line = "catch-up --runs IN/poll_runs.parquet --responses IN/poll_responses.parquet"
+    command("load --history IN/observations.parquet --observations OUT/o --days-per-folder 500")
+    line = "catch-up --runs IN/poll_runs.parquet --responses IN/poll_responses.parquet --days-per-folder 500"
     for limit in ("--max-runs 7", ""):
         command(f"{line} --observations OUT/o --summary OUT/s --ledger OUT/ledger {limit}")
     assert_matches_sql(table("ledger", LEDGER).read(), sql_of("scheduled_runs_resume"), small_data)
-    assert_matches_sql(tables["o"].read(), sql_of("ingest_polls"), small_data)
-    assert_matches_sql(tables["s"].read(), sql_of("ingest_and_summarize"), small_data)
+    assert_matches_sql(table("o", OBSERVATIONS).read(), sql_of("ingest_polls"), small_data)
+    assert_matches_sql(table("s", SUMMARY).read(), sql_of("ingest_and_summarize"), small_data)
 
 
 def test_a_backfill_and_a_stream_build_the_same_tables(spark, command, small_data, table, tmp_path):
@@ -64,6 +69,40 @@ def test_a_backfill_and_a_stream_build_the_same_tables(spark, command, small_dat
         assert_matches_sql(table(f"{name}_means", SUMMARY).read(), means, small_data)
 
 
+@pytest.mark.parametrize(
+    ("job", "layout", "query"),
+    [
+        ("feed --observations IN/observations.parquet", FEED, "stream_new_readings"),
+        ("watch --table latest-readings", LATEST_READINGS, "stream_current_conditions"),
+        ("watch --table rain-episodes", EPISODES, "stream_rain_episodes"),
+        ("watch --table pressure-falls", PRESSURE_ALERTS, "stream_pressure_drop_alerts"),
+    ],
+)
+def test_landed_readings_reach_the_live_tables(command, small_data, table, job, layout, query):
+    command("land --readings IN/parsed_readings.parquet --landing OUT/landing")
+    command(f"{job} --landing OUT/landing --output OUT/live --checkpoint OUT/progress")
+    assert_matches_sql(table("live", layout).read(), sql_of(query), small_data)
+
+
+def test_a_stream_that_keeps_running_takes_up_later_deliveries(spark, command, small_data, table, tmp_path):
+    landing, recorded = Landing(spark, f"{tmp_path}/landing", RESPONSE_SCHEMA), read_responses(spark, small_data)
+    landing.land(recorded.where("place_id % 2 = 0"), 1)
+    line = "watch --table fetch-failures --landing OUT/landing --output OUT/live --checkpoint OUT/progress --every 1"
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(command, line)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            landing.land(recorded.where("place_id % 2 != 0"), 2)
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+        running.result()
+    assert_matches_sql(table("live", FAILURE_WINDOWS).read(), sql_of("stream_fetch_failure_windows"), small_data)
+
+
 def test_queries_read_a_table_that_the_jobs_keep(spark, command, table, tmp_path):
     command("upsert --readings IN/parsed_readings.parquet --observations OUT/all")
     command("validate --observations OUT/all --clean OUT/observations.parquet --quarantine OUT/impossible")
@@ -82,6 +121,23 @@ def test_a_run_in_which_every_request_fails_reports_them_all(command, table, mon
     assert sorted(map(tuple, failed.collect())) == [(1, 1, "gave_up", 20), (2, 2, "gave_up", 20)]
 
 
+def test_a_void_run_ends_with_an_error(command, table, monkeypatch):
+    monkeypatch.setenv("SKYLEDGER_ACCESS_KEY", "made-up")
+    monkeypatch.setattr(options, "Client", partial(Client, service=lambda request: Answer(200, "{}")))
+    with pytest.raises(SystemExit, match="run 1 was not stored because of 20 malformed"):
+        command("run --endpoint offline://weather.invalid --landing OUT/landing --observations OUT/o --summary OUT/s")
+    assert table("o", OBSERVATIONS).read().isEmpty()
+
+
+def test_only_replaced_folders_are_listed_as_superseded(command, table, capsys):
+    line = "summarize --observations IN/observations.parquet --summary OUT/s --days-per-folder 500"
+    command(line)
+    earlier = {Path(name.removeprefix("file://")).parent for name in table("s", SUMMARY).read().inputFiles()}
+    command(line)
+    command("superseded --folder OUT/s")
+    assert set(map(Path, capsys.readouterr().out.split())) == earlier
+
+
 def test_a_mistyped_source_does_not_empty_the_summary(command, table):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         command("summarize --observations OUT/typo --summary OUT/s")

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import time
 import urllib.error
 import urllib.request
@@ -58,6 +59,14 @@ def unreliable(request):
     return Answer(429, "") if request.attempt < latitude else weather(request)
 
 
+def crashing(folder, request):
+    """Ends its own process at the first request for latitude 3, as the loss of an executor would."""
+    if float(parameters(request)["lat"]) == 3 and not Path(folder, "crashed").exists():
+        Path(folder, "crashed").touch()
+        os._exit(1)
+    return weather(request)
+
+
 def places(spark, *latitudes):
     return frame(spark, [{"place_id": n, "lat": lat, "lon": 2.0} for n, lat in enumerate(latitudes)], LOCATION_SCHEMA)
 
@@ -98,6 +107,13 @@ def test_a_place_without_coordinates_does_not_stop_the_others(spark, tmp_path):
     assert_same_rows(landed.select("place_id", "outcome"), [(0, "refused"), (1, "fetched")])
 
 
+def test_a_lost_task_neither_loses_nor_repeats_a_landed_row(spark, tmp_path):
+    client = Client(ENDPOINT, ACCESS_KEY, partial(crashing, tmp_path), tasks=2)
+    landed = poll(places(spark, *map(float, range(8))), client, str(tmp_path / "landing"))
+    assert (tmp_path / "crashed").exists()
+    assert_same_rows(landed.select("place_id", "outcome"), [(place, "fetched") for place in range(8)])
+
+
 def test_later_runs_arrive_after_earlier_ones(spark, tmp_path):
     for latitudes in ([1.0, 2.0], [1.0]):
         poll(places(spark, *latitudes), Client(ENDPOINT, ACCESS_KEY, weather), str(tmp_path))

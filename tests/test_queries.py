@@ -1,18 +1,23 @@
 """Every named query against the SQL that states its result."""
 
+import re
+
 import pytest
 
 from skyledger.plans.catalog import QUERIES, sql_of
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
+UNSCALABLE_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
 def test_query_matches_its_sql(spark, request, data, name):
     data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert not UNSCALABLE_OPERATORS.findall(plan_of(result))
+    assert_matches_sql(result, sql_of(name), data_dir)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL)))

@@ -4,9 +4,10 @@ import json
 
 from pyspark.sql import functions as F
 
+from skyledger.functions.documents import read_body
 from skyledger.operators.responses import classify, decode, flatten, rejects, storable
 from skyledger.reports.json_paths import json_paths
-from skyledger.schema import FIELD, FIELDS
+from skyledger.schema import DOUBLE, FIELD, FIELDS, Field
 from skyledger.sources.inputs import read_responses
 from tests.compare import assert_same_rows, plan_of
 from tests.rows import ABSENT, document, flat, response, responses
@@ -96,6 +97,13 @@ def test_a_body_is_parsed_once_however_many_filters_use_it(spark, small_data):
     assert plan.count("from_json(") == 1
 
 
+def test_a_further_field_needs_only_its_description(spark):
+    snowfalls = [{"snow": {"1h": 1.5}}, {"snow": {"1h": "2"}}, {"snow": {"1h": None}}, {}]
+    rows = responses(spark, *(response(seq, document() | snow) for seq, snow in enumerate(snowfalls)))
+    read = rows.select("ingest_seq", read_body("body", [Field("snow_1h", DOUBLE, "snow.1h", 0)]))
+    assert_same_rows(read.select("ingest_seq", "snow_1h"), enumerate([1.5, 2.0, None, 0.0]))
+
+
 def test_rejects_hold_no_access_key(spark):
     rows = responses(spark, response(1, error="/a?appid=made-up&lat=1 then\nappid=made-up\tand appid=made-up"))
     rejected = rejects(classify(rows))
