@@ -17,15 +17,19 @@ SUCCESSIVE_POLLS = 18 * HOUR
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def utc_time(seconds: Column | str) -> Column:
     """The UTC wall time, as a timestamp without zone."""
-    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH))
 
 
 def epoch_micros(wall_time: Column | str) -> Column:
     """Microseconds since 1970 of a zone-less timestamp that holds UTC."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), wall_time)
+    # ``timestamp_diff`` goes through the session's zone, and so moves the times that its clocks skip.
+    seconds = (as_column(wall_time) - F.expr(_EPOCH)).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def day_number(seconds: Column | str) -> Column:

@@ -50,7 +50,7 @@ def run_health(runs: DataFrame, responses: DataFrame, locations: DataFrame) -> D
             F.count("listed").alias("listed_asked"),
         )
     )
-    delay = F.timestamp_diff("MICROSECOND", "scheduled_at", "started_at") / 1e6
+    delay = (epoch_micros("started_at") - epoch_micros("scheduled_at")) / 1e6
     return (
         runs.select("run_id", delay.alias("start_delay_seconds"))
         .join(counts, "run_id", "full_outer")

@@ -3,10 +3,10 @@
 from datetime import date, datetime
 
 from skyledger.functions.times import DAY
-from skyledger.reports.collector import places_answered_alike, reading_ages
+from skyledger.reports.collector import fallback_readings, places_answered_alike, reading_ages, run_health
 from skyledger.reports.summaries import period_means
 from skyledger.reports.units import days_with_celsius, restore_kelvin
-from skyledger.schema import LOCATION_SCHEMA, TEMPERATURES
+from skyledger.schema import LOCATION_SCHEMA, RUN_SCHEMA, TEMPERATURES
 from tests.compare import assert_same_rows
 from tests.rows import MORNING, document, frame, observation, observations, response, responses
 
@@ -46,6 +46,16 @@ def test_a_reading_is_late_once_it_is_older_than_a_poll_interval(spark):
     assert_same_rows(reading_ages(rows), [(1, 3, 1, 28_801.0, 43_203.0, date(2023, 12, 31), 2)])
 
 
+def test_a_time_that_the_sessions_clocks_skip_is_taken_as_it_stands(spark, configured):
+    configured("spark.sql.session.timeZone", "America/Los_Angeles")
+    skipped, two_days_before = datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 8, 2, 30)
+    runs = frame(spark, [{"run_id": 2, "scheduled_at": datetime(2024, 3, 10, 1), "started_at": skipped}], RUN_SCHEMA)
+    good, failed = response(1, fetched_at=two_days_before), response(2, run_id=2, fetched_at=skipped, http_status=500)
+    health = run_health(runs, responses(spark, failed), frame(spark, [], LOCATION_SCHEMA))
+    assert_same_rows(health.select("start_delay_seconds"), [(5_400.0,)])
+    assert_same_rows(fallback_readings(responses(spark, good, failed)).select("fallback_seq"), [(1,)])
+
+
 def test_only_the_latest_answers_of_listed_places_make_one_redundant(spark):
     listed = frame(spark, [{"place_id": place} for place in (1, 2, 3)], LOCATION_SCHEMA)
     answers = responses(

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.ingest import ingest_readings
 from skyledger.operators import sieve
+from skyledger.operators.summary import daily_means
 from skyledger.schema import KEY, STORED
 from skyledger.sources import files
 from skyledger.sources.database import DatabaseTable, embedded_database
 from skyledger.sources.folder_table import FolderTable
-from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS
+from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS, SUMMARY
 from tests.compare import assert_same_rows
 from tests.rows import MORNING, observation, observations, reading, readings
 
@@ -183,6 +184,15 @@ def test_the_database_returns_values_unchanged_but_for_nan(spark, database):
     assert [row.asDict() for row in store.read().orderBy("dt").collect()] == [*rows[:-1], rows[-1] | {"temp": None}]
 
 
+def test_a_stray_date_does_not_leave_the_reading_of_a_database_to_one_task(spark, database):
+    rows = observations(spark, *(observation(dt=dt) for dt in (0, *range(MORNING, MORNING + 79 * DAY, DAY))))
+    for name, layout, content in (("observations", OBSERVATIONS, rows), ("summary", SUMMARY, daily_means(rows))):
+        store = DatabaseTable(database, name, layout)
+        store.replace(content)
+        assert_same_rows(store.read(), content)
+        assert_same_rows(store.read().groupBy(F.spark_partition_id()).count(), [(task, 10) for task in range(8)])
+
+
 def test_a_merge_that_the_database_refuses_is_undone(spark, database):
     store = DatabaseTable(database, "observations", OBSERVATIONS)
     store.replace(observations(spark, observation()))
