@@ -48,7 +48,7 @@ def triage(responses: DataFrame, quarantine: FolderTable | None, on_malformed: O
         runs = materialize(run_outcomes(parsed).withColumn("status", F.when(is_void, "void").otherwise("loaded")))
         void_runs = _log_runs(runs)
         if quarantine:
-            quarantine.append_new(rejects(parsed).dropDuplicates(["ingest_seq"]))
+            quarantine.append_new(rejects(parsed))
         readings = parsed.where(~rejected).selectExpr("ingest_seq", "run_id", *STORED)
         if void_runs:
             void_ids = broadcast_if_small(runs.where(is_void).select("run_id"), count=void_runs)
@@ -87,8 +87,8 @@ def ingest_responses(
 
 def keyed_readings(readings: DataFrame, quarantine: FolderTable | None = None) -> DataFrame:
     """Report and set aside the flat readings that lack a key, and return the others."""
-    keyless = readings.where(~has_key()).dropDuplicates(["ingest_seq"])
-    if count := keyless.count():
+    keyless = readings.where(~has_key())
+    if count := keyless.select("ingest_seq").distinct().count():
         log.warning("%d readings lack a position or a time and are left out", count)
         if quarantine:
             quarantine.append_new(keyless)
@@ -106,5 +106,5 @@ def backfill(
     """Load an archive of raw responses. Damaged lines and rejected responses cost only themselves."""
     damaged = F.col("unreadable_line").isNotNull()
     with cached(read_archive(spark, archive)) as lines:
-        unreadable.append_new(lines.where(damaged).select(*UNREADABLE_LINES.keys).distinct())
+        unreadable.append_new(lines.where(damaged))
         ingest_responses(lines.where(~damaged), observations, quarantine, "quarantine")

@@ -13,7 +13,7 @@ from skyledger.schema import FIELD, UPDATED
 from skyledger.session import materialize
 from skyledger.sources.archive import write_archive
 from skyledger.sources.database import DatabaseTable, embedded_database
-from skyledger.sources.inputs import read_observations, read_readings, read_responses, read_runs
+from skyledger.sources.inputs import read_observations, read_readings, read_recordings, read_responses, read_runs
 from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS
 
 
@@ -111,7 +111,7 @@ def backfill_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir, "poll_responses")
     archive, observations = f"{work.folder}/archive", work.table("observations", OBSERVATIONS)
-    write_archive(read_responses(spark, data_dir), archive)
+    write_archive(read_recordings(spark, data_dir), archive)
     backfill(spark, archive, observations, work.quarantine, work.table("unreadable", UNREADABLE_LINES))
     return observations.read()
 

@@ -12,7 +12,7 @@ from skyledger.operators.locations import check_locations, in_poll_order
 from skyledger.plans import sql
 from skyledger.plans.workspace import Workspace
 from skyledger.schema import BIGINT, STRING, struct_of
-from skyledger.sources.inputs import read_locations, read_responses
+from skyledger.sources.inputs import read_locations, read_recordings
 from skyledger.sources.landing import Landing
 from skyledger.sources.layouts import OBSERVATIONS
 from skyledger.sources.recorded import OFFLINE_ENDPOINT, recorded_client, recorded_requests, with_last_recording
@@ -70,7 +70,7 @@ def fetch_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the landed row of each place. A failure is caught and kept in ``error``, so it stops no other
     request; ``ok`` says whether JSON came back with a successful status.
     """
-    locations = with_last_recording(read_locations(spark, data_dir), read_responses(spark, data_dir))
+    locations = with_last_recording(read_locations(spark, data_dir), read_recordings(spark, data_dir))
     landed = poll(locations, recorded_client(spark), Workspace(spark, data_dir, "poll_locations").folder)
     ok = F.col("outcome") == "fetched"
     return landed.select("place_id", "ingest_seq", "city", "http_status", "body", "error", ok.alias("ok"))
@@ -93,7 +93,7 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     bodies that are not JSON, throttling and server errors are worth another try; other error statuses are not.
     """
     work, client = Workspace(spark, data_dir, "poll_responses"), recorded_client(spark, attempts=3)
-    requests = recorded_requests(read_responses(spark, data_dir), client.attempts)
+    requests = recorded_requests(read_recordings(spark, data_dir), client.attempts)
     landing = Landing(spark, f"{work.folder}/landing", _REPLAYED_SCHEMA)
     landed = send_requests(requests, client, landing, landing.next_number(), work.table("notifications", NOTIFICATIONS))
     return landed.select("run_id", "place_id", "attempts", "outcome", "answer_seq", "http_status")
@@ -122,7 +122,7 @@ def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     if endpoint := spark.conf.get(ENDPOINT_SETTING, None):
         client = Client(endpoint, os.environ[ACCESS_KEY_VARIABLE], attempts=3)
     else:
-        client, locations = recorded_client(spark), with_last_recording(locations, read_responses(spark, data_dir))
+        client, locations = recorded_client(spark), with_last_recording(locations, read_recordings(spark, data_dir))
     observations, landing = work.table("observations", OBSERVATIONS), f"{work.folder}/landing"
     poll_and_summarize(
         locations, client, landing, observations, work.summary, work.quarantine, on_malformed="quarantine"

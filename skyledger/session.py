@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 _SETTINGS = {
     # Otherwise a stream that keeps running fills the shared folder with each batch's intermediate results.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Room for the generated code of all of a stream's steps, so that later batches can reuse it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -141,13 +141,15 @@ class FolderTable:
         return self.fold(batch, partial(merge, keys=self.layout.keys, insert_only=self.layout.insert_only, order=order))
 
     def append_new(self, batch: DataFrame) -> None:
-        """Add the rows whose key is not stored yet, rewriting no file. ``batch`` holds each key once."""
+        """Add the rows whose key is not stored yet, rewriting no file. Of copies, one is added."""
         state, sieve = self._state(), self.sieve(batch)
         if not sieve.partitions:
             return
+        keys = list(self.layout.keys)
+        new_rows = batch.dropDuplicates(keys)
         if touched := state.folders_of(sieve.partitions):
-            batch = batch.join(sieve.candidates(self._scan(touched)), list(self.layout.keys), "left_anti")
-        if written := self._write(self._filed(state, batch, self._would_scatter(state, sieve.partitions))):
+            new_rows = new_rows.join(sieve.candidates(self._scan(touched)), keys, "left_anti")
+        if written := self._write(self._filed(state, new_rows, self._would_scatter(state, sieve.partitions))):
             self._publish(state, state.folders + written)
 
     def note(self, notes: dict) -> None:

@@ -44,6 +44,11 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_response_files(spark, table_path(data_dir, "poll_responses"))
 
 
+def read_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses as they lie in their files, for a job that regroups them before any is parsed."""
+    return read_parquet(spark, table_path(data_dir, "poll_responses"), schema.RESPONSE_SCHEMA)
+
+
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat readings that wait for the upsert; rows with the same ``ingest_seq`` are copies."""
     return read_parquet(spark, table_path(data_dir, "parsed_readings"), schema.READING_SCHEMA)

@@ -1,9 +1,7 @@
 """Comparing DataFrames with each other and with SQL run by DuckDB."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -57,7 +55,5 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The physical plan that ``explain`` would print. Capturing the print would not be safe among threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn400m",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,7 @@
 """Every named query against the SQL that states its result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,15 +12,30 @@ WITH_SQL = [name for name in QUERIES if sql_of(name)]
 UNSCALABLE_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
-def test_query_matches_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
+def compare(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert not UNSCALABLE_OPERATORS.findall(plan_of(result))
     assert_matches_sql(result, sql_of(name), data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts the selected comparisons, several at a time, since one small query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["data"], case["name"]): pool.submit(compare, spark, case["name"], request.getfixturevalue(case["data"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
+def test_query_matches_its_sql(comparisons, data, name):
+    comparisons[data, name].result()
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL)))
 def test_query_without_sql_gives_no_rows_for_none(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
