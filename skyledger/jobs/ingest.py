@@ -59,7 +59,7 @@ def triage(responses: DataFrame, quarantine: FolderTable | None, on_malformed: O
 def _log_runs(runs: DataFrame) -> int:
     """Log one line per run, as a warning if the run is void, and return how many are."""
     void_runs = 0
-    for run in runs.toLocalIterator():
+    for run in runs.sortWithinPartitions("run_id").toLocalIterator():
         void_runs += run.status == "void"
         log.log(
             logging.WARNING if run.status == "void" else logging.INFO,

@@ -9,7 +9,6 @@ from skyledger.session import task_count
 
 # The most rows of one or two numbers each that are ever broadcast: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
-MAX_HOT_KEYS = 1_000
 
 
 def broadcast_if_small(ids: DataFrame, max_rows: int = BROADCAST_ROWS, count: int | None = None) -> DataFrame:
@@ -18,18 +17,29 @@ def broadcast_if_small(ids: DataFrame, max_rows: int = BROADCAST_ROWS, count: in
     return F.broadcast(ids) if count <= max_rows else ids
 
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition for the keys that hold more than half of a task's fair share of ``rows``, if there are any.
+
+    Only hashes are shuffled to count them, and fewer than two per task can qualify.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    sizes = rows.groupBy(key_hash.alias("key")).agg(F.count("*").alias("size"))
+    fair_share = sizes.agg(F.sum("size")).scalar() / task_count(rows.sparkSession)
+    hot = [row.key for row in sizes.where(F.col("size") > fair_share / 2).collect()]
+    return key_hash.isin(hot) if hot else None
+
+
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join that spreads the hot keys of ``rows`` over all tasks.
 
-    One pass over ``rows`` finds the keys that would overfill a task. Only their rows are salted, and
-    only their matches in ``other``, which must be few per key, are copied.
+    Only the rows of those keys are salted, and only their matches in ``other``, which must be few per
+    key, are copied. Finding them reads ``rows`` once more.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    salts = max(task_count(rows.sparkSession), 2)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / min(salts, MAX_HOT_KEYS)).first()[0]
-    copies = F.when(key_hash.isin(hot), salts).otherwise(1)
+    if (is_hot := find_hot_keys(rows, keys)) is None:
+        return rows.join(other, list(keys), how)
+    copies = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), copies).cast("int"))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,16 +1,22 @@
 """What upserts do to readings: a preview, and the versions that they overwrite."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions import names_where
 from skyledger.functions.quality import has_key
 from skyledger.operators.series import accumulate, even_cuts, over_adjacent_rows, with_block
 from skyledger.operators.sieve import observations_near_keys
+from skyledger.operators.skew import find_hot_keys
 from skyledger.operators.upsert import collapse
 from skyledger.schema import KEY, UPDATED
 from skyledger.session import materialize
 
+# The values that the history shows of each version.
+_SHOWN = ["temp", "humidity", "visibility"]
+
 
 def preview_upsert(readings: DataFrame, observations: DataFrame) -> DataFrame:
     """For each incoming key, whether an upsert would ``insert`` it, ``update`` it or leave it ``unchanged``.
@@ -33,28 +39,36 @@ def preview_upsert(readings: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(readings: DataFrame) -> DataFrame:
-    """One row per version of each key, with the span in which it was current.
+def _deliveries(readings: DataFrame) -> DataFrame:
+    """Each delivery once, with the values that an upsert would overwrite as its ``content``."""
+    distinct = readings.select(*KEY, "ingest_seq", "received_at", *UPDATED).distinct()
+    return distinct.select(*KEY, "ingest_seq", "received_at", *_SHOWN, F.struct(*UPDATED).alias("content"))
+
+
+def _beside(deliveries: WindowSpec) -> dict[str, Column]:
+    """Whether a delivery ``starts`` a version, and when the one after it came."""
+    return {
+        "starts": ~F.col("content").eqNullSafe(F.lag("content").over(deliveries)),
+        "next_received_at": F.lead("received_at").over(deliveries),
+    }
+
+
+def _with_version(deliveries: DataFrame) -> DataFrame:
+    """Add the number of the ``version`` that each delivery belongs to."""
+    in_order = Window.partitionBy(*KEY).orderBy("ingest_seq")
+    return deliveries.withColumns(_beside(in_order)).withColumn("version", F.count_if("starts").over(in_order))
 
-    A delivery starts a version if any overwritable value differs from the delivery before it. A key's
-    deliveries are cut into ranges of ``ingest_seq``, so one that keeps coming does not fill a task.
-    """
 
-    def beside(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "starts": ~F.col("content").eqNullSafe(F.lag("content").over(window)),
-            "next_received_at": F.lead("received_at").over(window),
-        }
-
-    deliveries = readings.where(has_key()).select(*KEY, "ingest_seq", "received_at", *UPDATED).distinct()
-    deliveries = deliveries.select(*KEY, "ingest_seq", "received_at", F.struct(*UPDATED).alias("content"))
-    blocked = with_block(deliveries, "ingest_seq", even_cuts(readings, "ingest_seq"))
-    shown = ["temp", "humidity", "visibility"]
-    marked = over_adjacent_rows(blocked, KEY, "ingest_seq", "block", beside)
-    marked = materialize(marked.select("*", *(f"content.{name}" for name in shown)).drop("content"))
-    numbered = accumulate(marked, KEY, ["ingest_seq"], "version", F.col("starts").cast("bigint"))
+def _with_version_in_blocks(deliveries: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    """The same for keys that keep coming, whose deliveries are cut into ranges of ``ingest_seq``."""
+    blocked = with_block(deliveries, "ingest_seq", cuts)
+    marked = materialize(over_adjacent_rows(blocked, KEY, "ingest_seq", "block", _beside).drop("content"))
+    return accumulate(marked, KEY, ["ingest_seq"], "version", F.col("starts").cast("bigint"))
+
+
+def _one_row_per_version(deliveries: DataFrame) -> DataFrame:
     totals = [F.min("ingest_seq").alias("from_seq"), F.count("*").alias("deliveries")]
-    versions = collapse(numbered, [*KEY, "version"], ["next_received_at"], ["received_at", *shown], totals)
+    versions = collapse(deliveries, [*KEY, "version"], ["next_received_at"], ["received_at", *_SHOWN], totals)
     return versions.selectExpr(
         *KEY,
         "int(version) AS version",
@@ -63,5 +77,18 @@ def revision_history(readings: DataFrame) -> DataFrame:
         "next_received_at AS valid_to",
         "next_received_at IS NULL AS is_current",
         "deliveries",
-        *shown,
+        *_SHOWN,
     )
+
+
+def revision_history(readings: DataFrame) -> DataFrame:
+    """One row per version of each key, with the span in which it was current.
+
+    A delivery starts a version if any overwritable value differs from the delivery before it.
+    """
+    keyed = readings.where(has_key())
+    if (is_hot := find_hot_keys(keyed, KEY)) is None:
+        return _one_row_per_version(_with_version(_deliveries(keyed)))
+    ordinary, hot = keyed.where(~is_hot), keyed.where(is_hot)
+    in_blocks = _with_version_in_blocks(_deliveries(hot), even_cuts(hot, "ingest_seq"))
+    return _one_row_per_version(_with_version(_deliveries(ordinary))).unionByName(_one_row_per_version(in_blocks))

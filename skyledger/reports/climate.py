@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.quality import in_range
 from skyledger.functions.times import HOUR
 from skyledger.functions.units import celsius, kmph
-from skyledger.operators.daily import city_days, city_readings
+from skyledger.operators.daily import city_readings
 from skyledger.operators.series import accumulate, even_cuts, with_block
 
 CITY_MONTH = ["city_name", "month"]
@@ -19,40 +19,45 @@ def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", F.trunc("day", "month"))
 
 
-def _monthly_temperatures(readings: DataFrame) -> DataFrame:
-    """Least, exact median and greatest temperature per city and month, and when the extremes first came.
+def _monthly_medians(readings: DataFrame) -> DataFrame:
+    """The exact median temperature per city and month.
 
-    The median is read off running counts of the distinct values, so no task holds a city's readings.
+    It is read off running counts of the distinct values, so no task holds a city's readings.
     """
-    values = readings.groupBy(*CITY_MONTH, "temp").agg(F.count("*").alias("times"), F.min("dt").alias("first_dt"))
+    values = readings.groupBy(*CITY_MONTH, "temp").agg(F.count("*").alias("times"))
     blocked = with_block(values, "temp", even_cuts(readings, "temp"))
     counted = accumulate(blocked, CITY_MONTH, ["temp"], "up_to", F.col("times"), total="size")
     # One value, or two that tie, reaches the half-way mark from both sides.
-    in_middle = F.expr("2 * up_to >= size AND 2 * (up_to - times) <= size")
-    return counted.groupBy(*CITY_MONTH).agg(
-        celsius(F.min("temp")).alias("min_temp_celsius"),
-        celsius(F.avg(F.when(in_middle, F.col("temp")))).alias("median_temp_celsius"),
-        celsius(F.max("temp")).alias("max_temp_celsius"),
-        F.min_by("first_dt", "temp").alias("coldest_dt"),
-        F.max_by("first_dt", "temp").alias("hottest_dt"),
-    )
+    middles = counted.where("2 * up_to >= size AND 2 * (up_to - times) <= size")
+    return middles.groupBy(*CITY_MONTH).agg(celsius(F.avg("temp")).alias("median_temp_celsius"))
 
 
 def monthly_climate(observations: DataFrame, base_celsius: float = DEGREE_DAY_BASE_CELSIUS) -> DataFrame:
-    """Per city and month: temperature extremes and median, and heating and cooling degree days."""
-    excess = F.col("temp_celsius") - base_celsius
-    degree_days = (
-        _with_month(city_days(observations))
-        .groupBy(*CITY_MONTH)
-        .agg(
-            F.count("*").alias("days"),
-            F.sum(F.greatest(-excess, F.lit(0.0))).alias("heating_degree_days"),
-            F.sum(F.greatest(excess, F.lit(0.0))).alias("cooling_degree_days"),
-        )
+    """Per city and month: temperature extremes and when they first came, the median, and degree days."""
+    readings = _with_month(city_readings(observations))
+    # The smallest struct holds the extreme and, of equal extremes, the earliest time.
+    days = readings.groupBy(*CITY_MONTH, "day").agg(
+        (F.avg(celsius("temp")) - base_celsius).alias("excess"),
+        F.min(F.struct("temp", "dt")).alias("coldest"),
+        F.min(F.struct((-F.col("temp")).alias("order"), "dt", "temp")).alias("hottest"),
+    )
+    months = days.groupBy(*CITY_MONTH).agg(
+        F.count("*").alias("days"),
+        F.min("coldest").alias("coldest"),
+        F.min("hottest").alias("hottest"),
+        F.expr("sum(greatest(-excess, 0)) AS heating_degree_days"),
+        F.expr("sum(greatest(excess, 0)) AS cooling_degree_days"),
     )
-    temperatures = _monthly_temperatures(_with_month(city_readings(observations)))
-    return degree_days.join(temperatures, CITY_MONTH).select(
-        *CITY_MONTH, "days", *temperatures.drop(*CITY_MONTH).columns, "heating_degree_days", "cooling_degree_days"
+    return months.join(_monthly_medians(readings), CITY_MONTH).select(
+        *CITY_MONTH,
+        "days",
+        celsius("coldest.temp").alias("min_temp_celsius"),
+        "median_temp_celsius",
+        celsius("hottest.temp").alias("max_temp_celsius"),
+        F.col("coldest.dt").alias("coldest_dt"),
+        F.col("hottest.dt").alias("hottest_dt"),
+        "heating_degree_days",
+        "cooling_degree_days",
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.sieve import KeySieve, in_partitions
 from skyledger.operators.upsert import merge
 from skyledger.schema import require_columns
-from skyledger.session import task_count
+from skyledger.session import default_setting, task_count
 from skyledger.sources import files
 from skyledger.sources.layouts import Layout
 
@@ -216,7 +216,9 @@ class FolderTable:
 
     def _write(self, filed: DataFrame) -> list[str]:
         write = f"data/{uuid.uuid4().hex}"
-        filed.write.partitionBy("part").parquet(f"{self.path}/{write}")
+        # A task writes to few folders. Keeping a file open for each saves it from sorting all its rows first.
+        with default_setting(filed.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "16"):
+            filed.write.partitionBy("part").parquet(f"{self.path}/{write}")
         return self._folders_in(write)
 
     def _folders_in(self, write: str) -> list[str]:

@@ -12,7 +12,7 @@ from skyledger.operators.summary import daily_means
 from skyledger.operators.upsert import apply_readings
 from skyledger.reports.dashboard import weighted_sample
 from skyledger.reports.trends import rolling_means
-from skyledger.session import materialize, shared_folder
+from skyledger.session import default_setting, materialize, shared_folder
 from skyledger.sources.database import embedded_database
 from skyledger.sources.inputs import read_observations, read_readings
 from skyledger.sources.recorded import recorded_client
@@ -62,6 +62,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert len(saved_parts() - before) == 3 and kept.count() == 9
 
 
+def test_a_default_setting_neither_stays_nor_overrides_a_chosen_one(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with default_setting(spark, name, "3"), default_setting(spark, name, "5"):
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name, None) is None
+
+
 def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="executors cannot reach"), embedded_database(spark):

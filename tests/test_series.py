@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import series
-from skyledger.operators.skew import broadcast_if_small, salted_join
+from skyledger.operators.skew import broadcast_if_small, find_hot_keys, salted_join
 from skyledger.schema import BIGINT, DOUBLE, POSITION, struct_of
 from tests.compare import assert_same_rows
 from tests.rows import frame
@@ -79,6 +79,12 @@ def test_a_salted_join_is_exact_and_spreads_a_hot_key(spark, configured, how):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_only_keys_that_would_crowd_a_task_are_hot(spark):
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    assert_same_rows(rows.where(find_hot_keys(rows, ["key"])).distinct(), [(-1,)])
+    assert find_hot_keys(rows.where("key >= 0"), ["key"]) is None
+
+
 def test_only_few_rows_are_marked_for_broadcast(spark):
     ids = spark.range(10)
     assert broadcast_if_small(ids, max_rows=9) is ids
