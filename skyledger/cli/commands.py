@@ -17,7 +17,7 @@ from skyledger.sources.folder_table import FolderTable
 from skyledger.sources.inputs import read_parquet, read_response_files
 from skyledger.sources.landing import Landing
 from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS, REJECTED_RESPONSES, SUMMARY
-from skyledger.streaming.ingest import FEED, feed_new_readings, upsert_and_refresh
+from skyledger.streaming.ingest import FEED, feed_new_readings, keep_summary_current
 from skyledger.streaming.runner import drain
 
 Action = Callable[[Invocation], None]
@@ -136,7 +136,7 @@ def _catch_up(call: Invocation) -> None:
 )
 def _stream(call: Invocation) -> None:
     """Apply the responses landed since the checkpoint, refreshing only the days they touch."""
-    writer = upsert_and_refresh(
+    writer = keep_summary_current(
         Landing(call.spark, call.args.landing, RESPONSE_SCHEMA).stream(),
         call.folder_table(call.args.observations, OBSERVATIONS),
         call.folder_table(call.args.summary, SUMMARY),

@@ -57,12 +57,12 @@ def triage(responses: DataFrame, quarantine: FolderTable | None, on_malformed: O
 
 
 def _log_runs(runs: DataFrame) -> int:
-    """Log one line per run, as a warning if the run is void, and return how many are."""
+    """Log one line per run, as a warning if it is void or fetched nothing, and return how many are void."""
     void_runs = 0
     for run in runs.sortWithinPartitions("run_id").toLocalIterator():
         void_runs += run.status == "void"
         log.log(
-            logging.WARNING if run.status == "void" else logging.INFO,
+            logging.WARNING if run.status == "void" or run.failed_fetches == run.responses else logging.INFO,
             "run %(run_id)d is %(status)s: %(responses)d responses, %(failed_fetches)d failed fetches, "
             "%(malformed)d malformed, %(null_keys)d without a key",
             run.asDict(),

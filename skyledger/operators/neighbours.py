@@ -58,7 +58,8 @@ def nearest_to_positions(places: DataFrame, count: int, max_metres: int) -> Data
 
     ``places`` has a position and a unique ``id``, which breaks ties. The result has the position,
     ``neighbour`` and ``distance_m``. Each position searches a grid whose cubes suit its own radius, so
-    crowded places look at as few candidates as lonely ones.
+    crowded places look at as few candidates as lonely ones. The exception is different positions within
+    about a metre of each other, which tie after rounding and are all compared.
     """
     # Further places at the same position always lose the tie.
     eligible = top_per_group(places, POSITION, ["id"], count)

@@ -34,7 +34,7 @@ def stream_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     recorded, observations, summary = read_responses(spark, data_dir), work.copy_observations(), work.summary
     rebuild_summary(observations.read(), summary)
-    job = partial(ingest.upsert_and_refresh, observations=observations, summary=summary, quarantine=work.quarantine)
+    job = partial(ingest.keep_summary_current, observations=observations, summary=summary, quarantine=work.quarantine)
     replay(recorded, job, work.folder)
     return summary.read()
 

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Room for the generated code of all of a stream's steps, so that later batches can reuse it.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task writes to few folders. Keeping a file open for each saves it from sorting all its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.ui.enabled": "false",
 }
 
@@ -22,19 +24,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting this value for the length of the block, unless the session has chosen one."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
 def task_count(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle; hot groups are split as many ways."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
