@@ -21,6 +21,18 @@ from skyledger.session import materialize
 EDGES_PER_TASK = 2_000_000
 
 
+def smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each number below ``size``, the smallest one that the edges ``a`` to ``b`` connect it with."""
+    parent = np.arange(size)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        a, b = parent[a], parent[b]
+    return parent
+
+
 def _contract(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Map every node of one task's edges to a random ``root`` of its component among these edges."""
     if not (held := list(batches)):
@@ -28,14 +40,7 @@ def _contract(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     edges = pa.Table.from_batches(held)
     nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
     rank = np.random.default_rng(seed).permutation(len(nodes))
-    a, b = rank[ends].reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        a, b = parent[a], parent[b]
+    parent = smallest_connected(len(nodes), *rank[ends].reshape(2, -1))
     yield pa.record_batch([nodes, nodes[np.argsort(rank)][parent[rank]]], ["node", "root"])
 
 
@@ -46,8 +51,9 @@ def label_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = E
     layers = []
     while count := (edges := materialize(edges)).count():
         tasks = max(math.ceil(count / edges_per_task), 1 if layers else least_tasks)
-        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange(tasks, "a", "b")
-        roots = materialize(both_ways.mapInArrow(partial(_contract, len(layers)), "node bigint, root bigint"))
+        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        dealt = edges.repartition(1) if tasks == 1 else both_ways.repartitionByRange(tasks, "a", "b")
+        roots = materialize(dealt.mapInArrow(partial(_contract, len(layers)), "node bigint, root bigint"))
         layers.append(roots.groupBy("node").agg(F.min("root").alias("label")))
         if tasks == 1:
             break
