@@ -11,6 +11,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 WHITE_SPACE = b" \t\n\v\f\r"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# Rows that hold whole groups, and the offsets at which the groups start and the last one ends.
+Groups = tuple[pa.RecordBatch, np.ndarray]
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a bijection on 64-bit numbers whose results look independent."""
@@ -109,10 +112,10 @@ def by_slices(work: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int)
     return pa.concat_arrays([work(texts[part]) for part in text_slices(texts, limit)])
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut batches that are sorted by ``key`` so that no group is split; each comes with its groups' offsets."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Groups]:
+    """Recut batches that are sorted by ``key`` so that no group is split."""
 
-    def joined(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
+    def joined(parts: list[pa.RecordBatch]) -> Groups:
         rows = pa.concat_batches(parts)
         return rows, np.append(np.flatnonzero(changes(rows[key].to_numpy())), len(rows))
 
@@ -128,14 +131,17 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[
         yield joined(held)
 
 
-def group_slices(
-    batches: Iterable[pa.RecordBatch], key: str, text: str, limit: int
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def recut(rows: pa.RecordBatch, offsets: np.ndarray, sizes: np.ndarray, limit: int) -> Iterator[Groups]:
+    """Slices of whole groups whose ``sizes`` add up to about ``limit``."""
+    for part in bounded_slices(sizes, limit):
+        own = offsets[part.start : part.stop + 1]
+        yield rows[own[0] : own[-1]], own - own[0]
+
+
+def group_slices(batches: Iterable[pa.RecordBatch], key: str, text: str, limit: int) -> Iterator[Groups]:
     """As `whole_groups`, in slices of about ``limit`` bytes of the column ``text``."""
     for rows, offsets in whole_groups(batches, key):
-        for part in bounded_slices(np.diff(bytes_of(rows[text])[1][offsets]), limit):
-            own = offsets[part.start : part.stop + 1]
-            yield rows[own[0] : own[-1]], own - own[0]
+        yield from recut(rows, offsets, np.diff(bytes_of(rows[text])[1][offsets]), limit)
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:

@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.frames import spread
 from skyledger.sources.inputs import table_path
 
 FOLDS = 5
+GRADES = 3
+# The sources weigh this much in turn, in order of their names.
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
-
-    Text is slow to process, so a file too small to split is shared out among the cores.
-    """
-    documents, cores = spark.read.parquet(table_path(data_dir, "documents")), spark.sparkContext.defaultParallelism
-    return documents.repartition(cores, "doc_id") if documents.rdd.getNumPartitions() * 2 <= cores else documents
+    """The texts: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
+    return spread(spark.read.parquet(table_path(data_dir, "documents")))
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,12 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
+def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both labels as one ``grade``: 0 for junk, 1 for sound prose that is toxic, and 2 for the rest."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, F.when(F.col("toxic") == 1, 1).otherwise(2))
+    return read_labels(spark, data_dir).select("doc_id", grade.alias("grade"))
+
+
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors: ``vec_id`` and ``embedding``."""
     return spark.read.parquet(table_path(data_dir, "embeddings"))

@@ -38,12 +38,21 @@ def unused_name() -> str:
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any that have the same names."""
+    """Add the fields of a struct as columns, in place of any that have the same names.
+
+    The struct comes out of a generator, so that a later filter on a field does not compute it a second time.
+    """
     name = unused_name()
-    rows = rows.withColumn(name, struct)
+    rows = rows.withColumn(name, F.explode_outer(F.array(struct)))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def spread(documents: DataFrame) -> DataFrame:
+    """Text is slow to process, so documents from a file too small to split are shared out among the cores."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores, "doc_id") if documents.rdd.getNumPartitions() * 2 <= cores else documents
+
+
 def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, which outlives any executor.
 
@@ -59,9 +68,9 @@ def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def sorted_groups(rows: DataFrame, key: str) -> DataFrame:
+def sorted_groups(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """Bring the rows of each ``key`` together, for a task that then reads one group after another."""
-    return rows.repartition(key).sortWithinPartitions(key)
+    return rows.repartition(key).sortWithinPartitions(key, *order)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:

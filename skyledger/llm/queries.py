@@ -3,19 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import read_documents
+from skyledger.llm.corpus import (
+    GRADES,
+    SOURCE_WEIGHTS,
+    in_fold,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    read_ratings,
+)
+from skyledger.llm.embedding_dedup import near_duplicate_vectors
 from skyledger.llm.frames import text_bytes
 from skyledger.llm.line_rules import clean_lines
+from skyledger.llm.lm_scoring import score_documents
+from skyledger.llm.minhash import MinHash
+from skyledger.llm.minhash_dedup import near_duplicate_groups
 from skyledger.llm.mixing import cycling_weights, plan_mix
+from skyledger.llm.quality_classifier import fit_quality_model, grade_documents
 from skyledger.llm.sharding import assign_shards
 from skyledger.llm.substring_dedup import remove_repeats
 from skyledger.llm.tokenization import decode, encode
+from skyledger.llm.toxicity import fit_toxicity_model, score_toxicity
 from skyledger.llm.vocabulary import Vocabulary
 
-SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 40
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under an attention model and under word counts, both learned on four folds."""
+    return score_documents(read_documents(spark, data_dir), in_fold(1), Vocabulary.load())
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document, with sources weighing 1, 2, 3 in turn."""
     planned = plan_mix(read_documents(spark, data_dir), cycling_weights(SOURCE_WEIGHTS))
@@ -30,6 +48,40 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of others within a cosine of 0.9, its group, and whether it is the one kept."""
+    return near_duplicate_vectors(read_embeddings(spark, data_dir))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of being better than junk, and whether it is kept for that.
+
+    The ratings of one fold are held out, so that the verdicts on it show how well the classifier does.
+    """
+    documents = read_documents(spark, data_dir)
+    model = fit_quality_model(documents, read_ratings(spark, data_dir).where(~in_fold(0)), GRADES)
+    graded = grade_documents(documents, model)
+    return graded.select("doc_id", "kept", "tail_probability", "expected_grade", in_fold(0).alias("held_out"))
+
+
+def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 80 percent of their four-word shingles, and whether it is kept."""
+    return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words=4))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned without the labels of one fold, and the words behind it."""
+    documents = read_documents(spark, data_dir)
+    model = fit_toxicity_model(documents, read_labels(spark, data_dir).where(~in_fold(0)))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        in_fold(0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join("matches", " ").alias("matches"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 40 shards of equal row counts, with its stored size and a checksum."""
     return assign_shards(read_documents(spark, data_dir), SHARDS).select(
