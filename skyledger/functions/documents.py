@@ -6,9 +6,10 @@ variant type. That is several times slower, but it lets each value be judged on
 an absent key (which may take a default) from an explicit null (which never does).
 
 Both parsers stop after the first value and would take ``404 Not Found`` for a number. A body is
-therefore parsed inside an array, followed by an end mark.
+therefore parsed inside an array, followed by an end mark. The mark is random, so no body can forge it.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -24,7 +25,7 @@ OPTIONAL_SECTION = "rain"
 
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"""
-_END_MARK = "end of body"
+_MARK = f"mark_{uuid.uuid4().hex[:16]}"
 # Stricter than a cast, which takes words such as "NaN" and "72F" for numbers.
 _NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
@@ -36,13 +37,13 @@ def read_body(body: str, fields: Sequence[Field]) -> Column:
     result is a generator, through which filters are not pushed, so a body is parsed only once.
     """
     regular = f"""from_json(
-        CASE WHEN NOT contains({body}, 'null') THEN concat('{{"items":[', {body}, ',null]}}') END,
-        'items array<{_document_type(fields)}>, misfit string', {_STRICT_JSON})"""
-    irregular = f"""try_parse_json(concat('[', {body}, ',"{_END_MARK}"]'))"""
+        CASE WHEN NOT contains({body}, 'null') THEN concat('{{"{_MARK}":[', {body}, ',null]}}') END,
+        '{_MARK} array<{_document_type(fields)}>, misfit string', {_STRICT_JSON})"""
+    irregular = f"""try_parse_json(concat('[', {body}, ',"{_MARK}"]'))"""
     return F.inline(
         F.expr(
             f"""transform(array({regular}), typed -> IF(
-                typed.misfit IS NULL AND array_size(typed.items) = 2 AND get(typed.items, 1) IS NULL,
+                typed.misfit IS NULL AND array_size(typed.{_MARK}) = 2 AND get(typed.{_MARK}, 1) IS NULL,
                 {_from_typed(fields)},
                 transform(array({irregular}), document -> {_from_variant(fields)})[0]))"""
         )
@@ -81,7 +82,8 @@ def _from_typed(fields: Sequence[Field]) -> str:
     """The reading of a regular body, in which null can only mean absent."""
 
     def section(name: str) -> str:
-        return {"": "typed.items[0]", "weather": "get(typed.items[0].weather, 0)"}.get(name, f"typed.items[0].{name}")
+        document = f"typed.{_MARK}[0]"
+        return {"": document, "weather": f"get({document}.weather, 0)"}.get(name, f"{document}.{name}")
 
     def value(field: Field) -> str:
         leaf = f"{section(field.section)}.`{field.key}`"
@@ -109,5 +111,5 @@ def _from_variant(fields: Sequence[Field]) -> str:
 
     faults = {name: is_no_object(name) for name in REQUIRED_SECTIONS}
     faults[OPTIONAL_SECTION] = f"{get(OPTIONAL_SECTION, 'variant')} IS NOT NULL AND {is_no_object(OPTIONAL_SECTION)}"
-    is_json = f"try_variant_get(document, '$[1]', 'string') <=> '{_END_MARK}'"
+    is_json = f"try_variant_get(document, '$[1]', 'string') <=> '{_MARK}'"
     return _reading(is_json, faults, {field.name: value(field) for field in fields})

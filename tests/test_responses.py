@@ -86,7 +86,8 @@ def test_text_that_lenient_parsers_accept_is_not_json(spark):
         sound.replace('"all": 75', '"all": 75,'),
         sound.replace('"all": 75', '"all": 075'),
         sound.replace('"all": 75', '"all": 75 /* percent */'),
-        *(sound + tail for tail in (",{}", ',"x":1', "]}", ",{}]}", "}")),
+        *(sound + tail for tail in (",{}", ',"x":1', "]}", ",{}]}", "}", ',"end of body"')),
+        '{}],"items":[' + sound,
     ]
     rows = responses(spark, *(response(seq, body=body) for seq, body in enumerate(bodies)))
     assert [row.failure for row in decode(rows).collect()] == ["not_json"] * len(bodies)
