@@ -87,4 +87,6 @@ def cluster_cities(observations: DataFrame, clusters: int = 5, min_readings: int
         if moved <= SETTLED_SHARE * count and len(next_centres) <= len(centres):
             break
         centres, assigned = next_centres, nearest
+    else:
+        raise RuntimeError(f"the groups have not settled after {MAX_PASSES} passes")
     return cities.select("city_name", *FEATURES, assigned.alias("cluster_id"))

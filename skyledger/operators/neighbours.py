@@ -9,7 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import AXES, chord, chord_of, cube_of, length, point_in_space, surface_metres, z_order
+from skyledger.functions.geo import (
+    AXES,
+    EARTH_RADIUS_M,
+    chord,
+    chord_of,
+    cube_of,
+    length,
+    point_in_space,
+    surface_metres,
+    z_order,
+)
 from skyledger.operators.components import label_components
 from skyledger.operators.series import even_cuts, with_block
 from skyledger.operators.skew import salted_join, top_per_group
@@ -20,6 +30,7 @@ from skyledger.session import materialize
 _INDEX_BITS = 21
 # After this many quarterings a cube is as small as the rounding error of its coordinates.
 _MAX_DEPTH = 18
+_CUBE = ["side", "cube"]
 
 
 def _whole_metres(a: Column | str, b: Column | str) -> Column:
@@ -53,13 +64,37 @@ def _search_radii(targets: DataFrame, count: int, max_metres: int) -> DataFrame:
     return sampled.groupBy(*POSITION).agg(F.min(radius).alias("radius"))
 
 
+def _bounding_box() -> list[Column]:
+    ends = {"low": F.min, "high": F.max}
+    return [_per_axis(lambda axis, end=end: end(F.col("point")[axis])).alias(name) for name, end in ends.items()]
+
+
+def _thin_ties(gridded: DataFrame, probes: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Mark as ``tied`` the probes from which a crowded cube lies at one rounded distance, and that cube's first ids.
+
+    Only those ids can win such a tie, so a tied probe need not meet the cube's other places.
+    """
+    cubes = gridded.groupBy(*_CUBE).agg(F.count("*").alias("places"), *_bounding_box())
+    tight = materialize(cubes.where((F.col("places") > 2 * count) & (chord("low", "high") <= 1)))
+    plain = gridded.withColumn("tied", F.lit(False))
+    if tight.isEmpty():
+        return plain, probes.withColumn("tied", F.lit(False))
+    middle = surface_metres("origin", _per_axis(lambda axis: (F.col("low")[axis] + F.col("high")[axis]) / 2))
+    # A step along the surface is longer than its change to the chord, the more so the farther away it is.
+    slack = (chord("low", "high") / 2 + 1e-6) / F.cos(middle / (2 * EARTH_RADIUS_M)) * 1.01
+    tied = F.col("low").isNotNull() & (F.floor(middle - slack + 0.5) == F.floor(middle + slack + 0.5))
+    firsts = top_per_group(gridded, _CUBE, ["neighbour"], count).join(tight, _CUBE, "left_semi").drop("rank")
+    marked = salted_join(probes, tight, _CUBE, "left").select(*probes.columns, tied.alias("tied"))
+    return plain.unionByName(firsts.withColumn("tied", F.lit(True))), materialize(marked)
+
+
 def nearest_to_positions(places: DataFrame, count: int, max_metres: int) -> DataFrame:
     """For each position of ``places``, the ``count`` nearest of them, its own included, within ``max_metres``.
 
     ``places`` has a position and a unique ``id``, which breaks ties. The result has the position,
     ``neighbour`` and ``distance_m``. Each position searches a grid whose cubes suit its own radius, so
-    crowded places look at as few candidates as lonely ones. The exception is different positions within
-    about a metre of each other, which tie after rounding and are all compared.
+    crowded places look at as few candidates as lonely ones. Places that all but coincide, as at a pole,
+    are thinned to their first ids. Only a crowd spread over about a metre is still compared in full.
     """
     # Further places at the same position always lose the tie.
     eligible = top_per_group(places, POSITION, ["id"], count)
@@ -75,7 +110,7 @@ def nearest_to_positions(places: DataFrame, count: int, max_metres: int) -> Data
     gridded = gridded.withColumn("cube", cube_of("point", F.col("side")))
     probes = _with_cubes_near(searches, "origin", "origin", F.col("radius"), F.col("side"))
     candidates = (
-        salted_join(gridded, probes, ["side", "cube"])
+        salted_join(*_thin_ties(gridded, probes, count), [*_CUBE, "tied"])
         .where(chord("origin", "point") <= F.col("radius"))
         .select(*POSITION, "neighbour", _whole_metres("origin", "point").alias("distance_m"))
         .where(F.col("distance_m") <= max_metres)
@@ -124,10 +159,10 @@ def _links_between_cubes(points: DataFrame, side: float, reach: float) -> DataFr
     filed = cubes.select(cube_of("sample", tile).alias("cube"), piece.alias("b"))
     pairs = _judged(near.join(filed, "cube").where("a.node < b.node"), reach)
     links = pairs.where("linked").select("edge")
-    for depth in range(1, _MAX_DEPTH + 1):
+    for depth in range(1, _MAX_DEPTH + 2):
         undecided = materialize(pairs.where("NOT linked").join(pairs.where("linked"), "edge", "left_anti"))
         if undecided.isEmpty():
-            break
+            return links.select("edge.*")
         involved = undecided.select(F.explode(F.array("a.node", "b.node")).alias("node")).distinct()
         points = materialize(salted_join(points, involved, ["node"]))
         parent = _per_axis(lambda axis: F.shiftright(F.col("index")[axis], 2))
@@ -137,7 +172,7 @@ def _links_between_cubes(points: DataFrame, side: float, reach: float) -> DataFr
             pairs = pairs.join(smaller.toDF(f"parent_{end}", end), f"parent_{end}")
         pairs = _judged(pairs, reach)
         links = links.unionByName(pairs.where("linked").select("edge").distinct())
-    return links.select("edge.*")
+    raise RuntimeError("the distance of some positions differs from the limit by less than its rounding error")
 
 
 def label_chains(positions: DataFrame, link_metres: int) -> DataFrame:

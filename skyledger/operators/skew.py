@@ -22,7 +22,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     Only hashes are shuffled to count them, and fewer than two per task can qualify.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
     sizes = rows.groupBy(key_hash.alias("key")).agg(F.count("*").alias("size"))
     fair_share = sizes.agg(F.sum("size")).scalar() / task_count(rows.sparkSession)
     hot = [row.key for row in sizes.where(F.col("size") > fair_share / 2).collect()]

@@ -51,10 +51,10 @@ def against_neighbours(observations: DataFrame, count: int = 8, max_metres: int
     days = materialize(position_days(observations))
     positions = materialize(days.select(*POSITION).distinct())
     links = nearest_others(positions.withColumn("id", F.struct(*POSITION)), count, max_metres)
-    # A position has one row per day and, by geometry, is the neighbour of only a few others.
-    lent = days.join(links.select("id", "neighbour.*"), POSITION).selectExpr("id.*", "day", "temp_celsius AS nearby")
+    # Where many positions tie, the same few are everybody's neighbours.
+    lent = salted_join(materialize(links.select("id", "neighbour.*")), days, POSITION)
     gathered = (
-        days.unionByName(lent, allowMissingColumns=True)
+        days.unionByName(lent.selectExpr("id.*", "day", "temp_celsius AS nearby"), allowMissingColumns=True)
         .groupBy(*POSITION, "day")
         .agg(
             F.max("temp_celsius").alias("temp_celsius"),

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from skyledger.operators import neighbours
 from skyledger.operators.components import label_components
 from skyledger.operators.neighbours import label_chains, nearest_others
 from skyledger.schema import BIGINT, DOUBLE, struct_of
@@ -69,6 +70,9 @@ def test_nearest_places_at_every_density(spark, count, max_metres):
     rng = random.Random(count)
     polar = [(rng.uniform(89, 90), rng.uniform(-180, 180)) for _ in range(80)]
     positions = EDGE_POSITIONS + [(48.0, 11.0)] * 300 + polar
+    # Crowds that tie, and places from which one of them lies right between two whole metres.
+    positions += [(90.0, lon / 2) for lon in range(-60, 60)] + scattered(rng, 5, 5, 0.01, 60)
+    positions += [(5 + metres * DEGREES_PER_METRE, 5.0) for metres in (0.5, -7.5, 30)]
     for metres in (1, 30, 2_000, 300_000):
         positions += scattered(rng, 48, 11, metres, 150) + scattered(rng, -20, 180, metres, 50)
     rng.shuffle(positions)
@@ -80,6 +84,22 @@ def test_nearest_places_at_every_density(spark, count, max_metres):
     assert_same_rows(nearest_others(places(spark, positions), count, max_metres), expected)
 
 
+def test_places_at_a_pole_are_not_all_compared(spark, monkeypatch):
+    ranked, top = [], neighbours.top_per_group
+    monkeypatch.setattr(neighbours, "top_per_group", lambda rows, *others: ranked.append(rows) or top(rows, *others))
+    nearest = nearest_others(places(spark, [(90.0, lon / 10) for lon in range(-1_000, 1_000)]), 3, 50_000)
+    assert_same_rows(nearest.where("id = 1999"), [(1999, 1 + other, other, 0) for other in range(3)])
+    assert ranked[-1].count() <= 2_000 * 16
+
+
+def test_chains_that_cannot_be_decided_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_DEPTH", 0)
+    rng = random.Random(8)
+    crowds = [place for lat in (60, 60 + 150.6 * DEGREES_PER_METRE) for place in scattered(rng, lat, 0, 0.08, 25)]
+    with pytest.raises(RuntimeError, match="rounding error"):
+        label_chains(places(spark, crowds), 150)
+
+
 def test_chains_link_exactly_the_positions_within_reach(spark):
     rng = random.Random(8)
     positions = EDGE_POSITIONS + scattered(rng, 0, 180, 1_800, 700) + scattered(rng, 40, 9, 100, 400)
