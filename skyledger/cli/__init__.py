@@ -1,8 +1,8 @@
 """Collect weather readings, keep them by position and time, and report on them.
 
 A TABLE is a folder, or ``db:NAME`` for a table in the database that SKYLEDGER_JDBC_URL,
-SKYLEDGER_JDBC_USER and SKYLEDGER_JDBC_PASSWORD give access to. The service's access key is read from
-SKYLEDGER_ACCESS_KEY.
+SKYLEDGER_JDBC_USER, SKYLEDGER_JDBC_PASSWORD and SKYLEDGER_JDBC_DRIVER give access to. The service's
+access key is read from SKYLEDGER_ACCESS_KEY.
 """
 
 import inspect

@@ -3,21 +3,26 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from skyledger.cli.options import LIVE_TABLES, Invocation
+from skyledger.cli.options import GROWING_TABLES, LIVE_TABLES, Invocation
 from skyledger.jobs.catch_up import LEDGER, catch_up
+from skyledger.jobs.consolidate import CONSOLIDATED, consolidate
 from skyledger.jobs.ingest import UNREADABLE_LINES, backfill, ingest_readings, ingest_responses
 from skyledger.jobs.poll import NOTIFICATIONS, poll, poll_and_summarize
-from skyledger.jobs.summarize import rebuild_summary
+from skyledger.jobs.retract import retract
+from skyledger.jobs.summarize import rebuild_summary, refresh_days
+from skyledger.jobs.tiers import Tiers
+from skyledger.jobs.traced import FINISHED_RUNS, TRACED_OBSERVATIONS, TRACED_SUMMARY, catch_up_traced
 from skyledger.jobs.validate import IMPOSSIBLE_OBSERVATIONS, split_by_rules
 from skyledger.plans.catalog import QUERIES
+from skyledger.reports.versions import SUMMARY_VERSIONS, summary_as_of, summary_versions
 from skyledger.schema import READING_SCHEMA, RESPONSE_SCHEMA, RUN_SCHEMA
 from skyledger.sources.archive import write_archive
 from skyledger.sources.export import write_export
 from skyledger.sources.folder_table import FolderTable
 from skyledger.sources.inputs import read_parquet, read_response_files
 from skyledger.sources.landing import Landing
-from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS, REJECTED_RESPONSES, SUMMARY
-from skyledger.streaming.ingest import FEED, feed_new_readings, keep_summary_current
+from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS, REJECTED_RESPONSES, SUMMARY, Table
+from skyledger.streaming.ingest import FEED, feed_new_readings, keep_current_in_any_order, keep_summary_current
 from skyledger.streaming.runner import drain
 
 Action = Callable[[Invocation], None]
@@ -33,7 +38,7 @@ class Command(NamedTuple):
 
 COMMANDS: dict[str, Command] = {}
 
-_POLL_OPTIONS = ["locations", "notifications", "units", "timeout", "tasks", "threads", "attempts", "pause"]
+_POLL_OPTIONS = ["locations", "notifications", "runs", "units", "timeout", "tasks", "threads", "attempts", "pause"]
 
 
 def _command(name: str, required: Sequence[str], optional: Sequence[str] = ()) -> Callable[[Action], Action]:
@@ -47,7 +52,7 @@ def _command(name: str, required: Sequence[str], optional: Sequence[str] = ()) -
 @_command(
     "run",
     ["endpoint", "landing", "observations", "summary"],
-    ["quarantine", "on-malformed", "temp-unit", *_POLL_OPTIONS, "days-per-folder"],
+    ["quarantine", "on-malformed", "temp-unit", "as-received", *_POLL_OPTIONS, "days-per-folder"],
 )
 def _run(call: Invocation) -> None:
     """Poll the service, ingest the answers and rebuild the summary.
@@ -62,7 +67,7 @@ def _run(call: Invocation) -> None:
         call.table(call.args.summary, SUMMARY),
         call.folder_table(call.args.quarantine, REJECTED_RESPONSES),
         call.folder_table(call.args.notifications, NOTIFICATIONS),
-        **call.given("on_malformed", "temp_unit"),
+        **call.given("on_malformed", "temp_unit", "as_received", "runs"),
     )
     if void := runs.where("status = 'void'").first():
         raise SystemExit(f"skyledger: run {void.run_id} was not stored because of {void.malformed} malformed documents")
@@ -71,7 +76,8 @@ def _run(call: Invocation) -> None:
 @_command("poll", ["endpoint", "landing"], [*_POLL_OPTIONS, "days-per-folder"])
 def _poll(call: Invocation) -> None:
     """Poll the service and land the answers as the next run."""
-    poll(call.locations(), call.client(), call.args.landing, call.folder_table(call.args.notifications, NOTIFICATIONS))
+    notifications = call.folder_table(call.args.notifications, NOTIFICATIONS)
+    poll(call.locations(), call.client(), call.args.landing, notifications, call.args.runs)
 
 
 @_command(
@@ -100,14 +106,14 @@ def _load(call: Invocation) -> None:
     call.table(call.args.observations, OBSERVATIONS).load(call.rows(call.args.history, OBSERVATIONS))
 
 
-@_command("upsert", ["readings", "observations"], ["quarantine", "days-per-folder"])
+@_command("upsert", ["readings", "observations"], ["summary", "quarantine", "temp-unit", "days-per-folder"])
 def _upsert(call: Invocation) -> None:
-    """Upsert flat readings into the observations."""
-    ingest_readings(
-        read_parquet(call.spark, call.args.readings, READING_SCHEMA),
-        call.table(call.args.observations, OBSERVATIONS),
-        call.folder_table(call.args.quarantine, KEYLESS_READINGS),
-    )
+    """Upsert flat readings into the observations, and refresh the days they touch if a summary is named."""
+    readings = read_parquet(call.spark, call.args.readings, READING_SCHEMA)
+    observations = call.table(call.args.observations, OBSERVATIONS)
+    days = ingest_readings(readings, observations, call.folder_table(call.args.quarantine, KEYLESS_READINGS))
+    if call.args.summary:
+        refresh_days(observations, call.table(call.args.summary, SUMMARY), days, **call.given("temp_unit"))
 
 
 @_command(
@@ -116,17 +122,24 @@ def _upsert(call: Invocation) -> None:
     ["runs", "quarantine", "max-runs", "temp-unit", "days-per-folder"],
 )
 def _catch_up(call: Invocation) -> None:
-    """Load the runs that the ledger does not list yet."""
+    """Load the runs that the ledger does not list yet.
+
+    In a database, the tables gain columns that trace each row's runs, and only runs with responses are entered.
+    """
     responses = read_response_files(call.spark, call.args.responses)
-    catch_up(
-        read_parquet(call.spark, call.args.runs, RUN_SCHEMA) if call.args.runs else responses.limit(0),
-        responses,
-        call.folder_table(call.args.observations, OBSERVATIONS),
-        call.table(call.args.summary, SUMMARY),
-        call.folder_table(call.args.ledger, LEDGER),
-        call.folder_table(call.args.quarantine, REJECTED_RESPONSES),
-        **call.given("max_runs", "temp_unit"),
-    )
+    quarantine, limits = call.folder_table(call.args.quarantine, REJECTED_RESPONSES), call.given("max_runs", "temp_unit")
+    if call.in_database(call.args.observations):
+        finished = call.prepared_table(call.args.ledger, FINISHED_RUNS)
+        catch_up_traced(responses, *_traced_tables(call), finished, quarantine, **limits)
+    else:
+        runs = read_parquet(call.spark, call.args.runs, RUN_SCHEMA) if call.args.runs else responses.limit(0)
+        tables = call.folder_table(call.args.observations, OBSERVATIONS), call.table(call.args.summary, SUMMARY)
+        catch_up(runs, responses, *tables, call.folder_table(call.args.ledger, LEDGER), quarantine, **limits)
+
+
+def _traced_tables(call: Invocation) -> tuple[Table, Table]:
+    observations = call.prepared_table(call.args.observations, TRACED_OBSERVATIONS)
+    return observations, call.table(call.args.summary, TRACED_SUMMARY)
 
 
 @_command(
@@ -138,14 +151,24 @@ def _stream(call: Invocation) -> None:
     """Apply the responses landed since the checkpoint, refreshing only the days they touch."""
     writer = keep_summary_current(
         Landing(call.spark, call.args.landing, RESPONSE_SCHEMA).stream(),
-        call.folder_table(call.args.observations, OBSERVATIONS),
-        call.folder_table(call.args.summary, SUMMARY),
+        call.table(call.args.observations, OBSERVATIONS),
+        call.table(call.args.summary, SUMMARY),
         call.folder_table(call.args.quarantine, REJECTED_RESPONSES),
         **call.given("temp_unit"),
     )
     drain(writer, call.args.checkpoint, call.args.every)
 
 
+@_command(
+    "stream-readings", ["landing", "observations", "summary", "checkpoint"], ["quarantine", "every", "days-per-folder"]
+)
+def _stream_readings(call: Invocation) -> None:
+    """Apply landed flat readings, which may come in any order, and refresh the days they touch."""
+    readings = Landing(call.spark, call.args.landing, READING_SCHEMA).stream()
+    quarantine = call.folder_table(call.args.quarantine, KEYLESS_READINGS)
+    drain(keep_current_in_any_order(readings, *_traced_tables(call), quarantine), call.args.checkpoint, call.args.every)
+
+
 @_command("land", ["readings", "landing"])
 def _land(call: Invocation) -> None:
     """Add flat readings to a landing folder as its next delivery."""
@@ -209,6 +232,68 @@ def _export(call: Invocation) -> None:
     write_export(call.rows(call.args.summary, SUMMARY), call.args.output)
 
 
+@_command("retract", ["run-ids", "responses", "observations", "summary"], ["history", "temp-unit", "days-per-folder"])
+def _retract(call: Invocation) -> None:
+    """Take runs back out of the observations and the summary. Name the history if the table was loaded from one."""
+    observations = call.folder_table(call.args.observations, OBSERVATIONS)
+    retract(
+        call.spark.createDataFrame([(run_id,) for run_id in call.args.run_ids], "run_id bigint"),
+        read_response_files(call.spark, call.args.responses),
+        call.rows(call.args.history, OBSERVATIONS) if call.args.history else observations.read(version=0),
+        observations,
+        call.table(call.args.summary, SUMMARY),
+        **call.given("temp_unit"),
+    )
+
+
+@_command(
+    "consolidate", ["history", "responses", "runs", "readings", "output"], ["quarantine", "keyless", "days-per-folder"]
+)
+def _consolidate(call: Invocation) -> None:
+    """Merge a history, polled responses and flat readings into one table in kelvin."""
+    consolidate(
+        call.rows(call.args.history, OBSERVATIONS),
+        read_response_files(call.spark, call.args.responses),
+        read_parquet(call.spark, call.args.runs, RUN_SCHEMA),
+        read_parquet(call.spark, call.args.readings, READING_SCHEMA),
+        call.table(call.args.output, CONSOLIDATED),
+        call.folder_table(call.args.quarantine, REJECTED_RESPONSES),
+        call.folder_table(call.args.keyless, KEYLESS_READINGS),
+    )
+
+
+@_command("versions", ["history", "readings", "versions"], ["days-per-folder"])
+def _versions(call: Invocation) -> None:
+    """Reconstruct what the summary said after each batch of flat readings."""
+    readings = read_parquet(call.spark, call.args.readings, READING_SCHEMA)
+    versions = summary_versions(call.rows(call.args.history, OBSERVATIONS), readings)
+    call.folder_table(call.args.versions, SUMMARY_VERSIONS).replace(versions)
+
+
+@_command("as-of", ["versions", "summary"], ["batch", "days-per-folder"])
+def _as_of(call: Invocation) -> None:
+    """Write the summary as it stood after a batch."""
+    versions = call.rows(call.args.versions, SUMMARY_VERSIONS)
+    call.table(call.args.summary, SUMMARY).replace(summary_as_of(versions, call.args.batch))
+
+
+@_command("retire", ["observations", "archived"], ["months", "readings", "quarantine", "file-mb", "days-per-folder"])
+def _retire(call: Invocation) -> None:
+    """Move old months to an archive table, upsert any flat readings into the right one, and merge small files."""
+    tiers = Tiers(*(call.folder_table(path, OBSERVATIONS) for path in (call.args.observations, call.args.archived)))
+    tiers.retire(**call.given("months"))
+    if call.args.readings:
+        readings = read_parquet(call.spark, call.args.readings, READING_SCHEMA)
+        tiers.upsert(readings, call.folder_table(call.args.quarantine, KEYLESS_READINGS))
+    tiers.compact(call.args.file_mb << 20)
+
+
+@_command("compact", ["folder", "kind"], ["file-mb"])
+def _compact(call: Invocation) -> None:
+    """Merge the small files that repeated loads have left in a table. Run it while no job writes."""
+    FolderTable(call.spark, call.args.folder, GROWING_TABLES[call.args.kind]).compact(call.args.file_mb << 20)
+
+
 @_command("superseded", ["folder"])
 def _superseded(call: Invocation) -> None:
     """List a table's data folders that its current version does not use. Run it while no job writes."""

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.jobs.poll import TEMP_UNIT
 from skyledger.plans.catalog import QUERIES
 from skyledger.schema import LOCATION_SCHEMA, READING_SCHEMA, RESPONSE_SCHEMA
-from skyledger.sources.database import Database, DatabaseTable
+from skyledger.sources.database import DatabaseTable, configured_database
 from skyledger.sources.folder_table import FolderTable
 from skyledger.sources.inputs import read_folder, read_parquet
-from skyledger.sources.layouts import Layout, Table
+from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS, REJECTED_RESPONSES, Layout, Table
 from skyledger.sources.locations import default_locations
 from skyledger.sources.service import ACCESS_KEY_VARIABLE, Client
 from skyledger.streaming import events, monitors
+from skyledger.streaming.ingest import FEED
 
 _DATABASE_PREFIX = "db:"
 
@@ -27,22 +28,32 @@ LIVE_TABLES = {
     "rain-episodes": (READING_SCHEMA, events.track_rain_episodes, events.EPISODES, events.WET_KEYS),
 }
 
+# The tables that gain a few files with every load.
+GROWING_TABLES = {"observations": OBSERVATIONS, "feed": FEED, "quarantine": REJECTED_RESPONSES, "keyless": KEYLESS_READINGS}
+
 # Defaults are shown in brackets and applied by the jobs themselves.
 OPTIONS = {
     "archive": {"help": "folder of JSON lines"},
     "attempts": {"help": "tries per request after passing faults (1)", "type": int},
+    "archived": {"help": "folder for the observations of old months"},
+    "as-received": {"help": "store temperatures without converting them", "action": "store_true"},
+    "batch": {"help": "the last batch that the summary includes (none)", "type": int},
     "checkpoint": {"help": "folder for the stream's progress"},
     "clean": {"help": "TABLE for the rows that break no rule"},
     "data": {"help": "folder that holds the input tables as NAME.parquet"},
     "days-per-folder": {"help": "days that a new table files together; raise it for few places (1)", "type": int},
     "endpoint": {"help": "address of the current-weather service"},
     "every": {"help": "keep running, and look for deliveries after so many seconds", "type": int},
+    "file-mb": {"help": "size of the merged files (128)", "type": int, "default": 128},
     "folder": {"help": "folder of a table that the jobs keep"},
     "history": {"help": "TABLE or Parquet files with one row per position and time"},
+    "keyless": {"help": "folder for the flat readings that lack a position or time"},
+    "kind": {"help": "what the table holds", "choices": GROWING_TABLES},
     "landing": {"help": "folder of numbered deliveries"},
-    "ledger": {"help": "folder for the list of finished runs"},
+    "ledger": {"help": "TABLE of finished runs, of the same kind as the observations"},
     "locations": {"help": "Parquet files of places to poll (twenty financial centres)"},
     "max-runs": {"help": "stop after this many runs", "type": int},
+    "months": {"help": "months before the newest that stay current (3)", "type": int},
     "name": {"help": "one of the queries below", "choices": QUERIES, "metavar": "NAME"},
     "notifications": {"help": "folder for the requests given up or refused"},
     "observations": {"help": "TABLE of observations"},
@@ -52,15 +63,17 @@ OPTIONS = {
     "quarantine": {"help": "folder for the rows that are set aside"},
     "readings": {"help": "Parquet files of flat readings"},
     "responses": {"help": "Parquet files of responses, such as a landing folder"},
-    "runs": {"help": "Parquet files of planned runs, to enter missed ones in the ledger"},
+    "run-ids": {"help": "all runs to take out, earlier retractions included", "type": int, "nargs": "+"},
+    "runs": {"help": "Parquet files of runs and their units; a poll records them (in LANDING-runs)"},
     "summary": {"help": "TABLE of daily means"},
     "table": {"help": "fetch-failures reads responses, the others flat readings", "choices": LIVE_TABLES},
     "tasks": {"help": "tasks that send requests (4)", "type": int},
-    "temp-unit": {"help": "unit of the stored temperatures (kelvin, or as polled)", "choices": ("kelvin", "celsius")},
+    "temp-unit": {"help": "unit of the stored temperatures (kelvin)", "choices": ("kelvin", "celsius")},
     "threads": {"help": "requests under way in each task (4)", "type": int},
     "timeout": {"help": "seconds allowed per request (30)", "type": float},
     "units": {"help": "units to ask the service for (standard)", "choices": TEMP_UNIT},
     "unreadable": {"help": "folder for damaged archive lines"},
+    "versions": {"help": "folder for the versions of the summary"},
 }
 
 
@@ -85,22 +98,30 @@ class Invocation:
         """The table in a folder, or none if the option was left out."""
         if not path:
             return None
-        if path.startswith(_DATABASE_PREFIX):
+        if self.in_database(path):
             raise SystemExit(f"skyledger: this command needs a folder in place of {path}")
         return FolderTable(self.spark, path, layout, self.args.days_per_folder or 1)
 
     def table(self, name: str, layout: Layout) -> Table:
         """The table in a folder or in the database."""
-        if not name.startswith(_DATABASE_PREFIX):
+        if not self.in_database(name):
             return self.folder_table(name, layout)
-        variables = {"user": "SKYLEDGER_JDBC_USER", "password": "SKYLEDGER_JDBC_PASSWORD"}
-        login = {key: os.environ[variable] for key, variable in variables.items() if variable in os.environ}
-        database = Database(self.spark, _variable("SKYLEDGER_JDBC_URL"), login)
+        if not (database := configured_database(self.spark)):
+            raise SystemExit("skyledger: the environment variable SKYLEDGER_JDBC_URL is not set")
         return DatabaseTable(database, name.removeprefix(_DATABASE_PREFIX), layout)
 
+    def prepared_table(self, name: str, layout: Layout) -> Table:
+        """A table that a job reads before writing it. In the database it is first created, or given missing columns."""
+        table = self.table(name, layout)
+        return table.prepared() if isinstance(table, DatabaseTable) else table
+
+    def in_database(self, name: str) -> bool:
+        """Whether a name stands for a table in the database."""
+        return name.startswith(_DATABASE_PREFIX)
+
     def rows(self, name: str, layout: Layout) -> DataFrame:
         """The rows of a table that must exist, which may also be plain Parquet files."""
-        if name.startswith(_DATABASE_PREFIX):
+        if self.in_database(name):
             return self.table(name, layout).read()
         return read_folder(self.spark, name, layout)
 

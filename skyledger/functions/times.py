@@ -67,13 +67,20 @@ def day_of(column: str) -> str:
     return f"unix_date(CAST({column} AS DATE))"
 
 
+def day_spans(days: Collection[int], max_gaps: int | None = None) -> list[tuple[int, int]]:
+    """Runs of consecutive days, each as its first and the one after its last. Only the widest ``max_gaps`` part them."""
+    if not days:
+        return []
+    gaps = [(before + 1, after) for before, after in pairwise(sorted(days)) if after > before + 1]
+    widest = nlargest(len(gaps) if max_gaps is None else max_gaps, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = [min(days), *(edge for gap in sorted(widest) for edge in gap), max(days) + 1]
+    return list(zip(edges[::2], edges[1::2]))
+
+
 def spanning_days(days: Collection[int], max_gaps: int = 8) -> Column:
     """True for a ``dt`` on these numbered days or between them, except in their widest gaps.
 
     It is spelled as a few plain comparisons, by which a Parquet scan can skip whole row groups.
     """
-    if not days:
-        return F.lit(False)
-    gaps = nlargest(max_gaps, pairwise(sorted(days)), key=lambda gap: gap[1] - gap[0])
-    outside_gaps = [f"(dt < {(before + 1) * DAY} OR dt >= {after * DAY})" for before, after in gaps]
-    return F.expr(" AND ".join([f"dt >= {min(days) * DAY}", f"dt < {(max(days) + 1) * DAY}", *outside_gaps]))
+    spans = [f"dt >= {low * DAY} AND dt < {high * DAY}" for low, high in day_spans(days, max_gaps)]
+    return F.expr(" OR ".join(spans) or "false")

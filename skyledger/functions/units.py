@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 
 from skyledger.functions import as_column
+from skyledger.schema import TEMPERATURES
 
 # What each temperature unit reads at 0 degrees Celsius.
 FREEZING_POINT = {"kelvin": 273.15, "celsius": 0.0}
@@ -21,6 +22,11 @@ def kelvin(degrees_celsius: Column | str) -> Column:
     return as_column(degrees_celsius) + FREEZING_POINT["kelvin"]
 
 
+def shifted_temperatures(degrees: Column | float) -> dict[str, Column]:
+    """The four temperatures of a reading, each raised by ``degrees``, for ``withColumns``."""
+    return {name: as_column(name) + degrees for name in TEMPERATURES}
+
+
 def kmph(metres_per_second: Column | str) -> Column:
     """A speed in km/h."""
     return as_column(metres_per_second) * KMPH_PER_METRE_PER_SECOND

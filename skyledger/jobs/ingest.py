@@ -49,7 +49,7 @@ def triage(responses: DataFrame, quarantine: FolderTable | None, on_malformed: O
         void_runs = _log_runs(runs)
         if quarantine:
             quarantine.append_new(rejects(parsed))
-        readings = parsed.where(~rejected).selectExpr("ingest_seq", "run_id", *STORED)
+        readings = parsed.where(~rejected).selectExpr("ingest_seq", "run_id", "fetched_at", *STORED)
         if void_runs:
             void_ids = broadcast_if_small(runs.where(is_void).select("run_id"), count=void_runs)
             readings = readings.join(void_ids, "run_id", "left_anti")
@@ -95,9 +95,9 @@ def keyed_readings(readings: DataFrame, quarantine: FolderTable | None = None) -
     return readings.where(has_key())
 
 
-def ingest_readings(readings: DataFrame, observations: Table, quarantine: FolderTable | None = None) -> None:
-    """Upsert flat readings in ``ingest_seq`` order, all or nothing."""
-    observations.upsert(keyed_readings(readings, quarantine), "ingest_seq")
+def ingest_readings(readings: DataFrame, observations: Table, quarantine: FolderTable | None = None) -> list[int]:
+    """Upsert flat readings in ``ingest_seq`` order, all or nothing, and return the days they touch."""
+    return observations.upsert(keyed_readings(readings, quarantine), "ingest_seq")
 
 
 def backfill(

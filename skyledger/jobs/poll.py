@@ -1,14 +1,17 @@
 """Polling the weather service and landing its answers."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.units import FREEZING_POINT, shifted_temperatures
 from skyledger.functions.urls import request_url
-from skyledger.jobs.ingest import OnMalformed
-from skyledger.jobs.summarize import ingest_and_summarize
+from skyledger.jobs.ingest import OnMalformed, triage
+from skyledger.jobs.summarize import rebuild_summary
 from skyledger.operators.locations import in_poll_order
-from skyledger.schema import BIGINT, INT, RESPONSE_SCHEMA, STRING, TIMESTAMP, struct_of
+from skyledger.schema import BIGINT, INT, RESPONSE_SCHEMA, RUN_SCHEMA, STRING, TIMESTAMP, struct_of
 from skyledger.sources.folder_table import FolderTable
 from skyledger.sources.landing import Landing
 from skyledger.sources.layouts import Layout, Table
@@ -57,11 +60,21 @@ def send_requests(
     return landed
 
 
-def poll(locations: DataFrame, client: Client, landing: str, notifications: FolderTable | None = None) -> DataFrame:
-    """Ask about every place and land the responses as the next run in the folder ``landing``."""
-    target = Landing(locations.sparkSession, landing, POLLED_SCHEMA)
-    run_id = target.next_number()
-    return send_requests(build_requests(locations, client, run_id), client, target, run_id, notifications)
+def poll(
+    locations: DataFrame, client: Client, landing: str, notifications: FolderTable | None = None, runs: str | None = None
+) -> DataFrame:
+    """Ask about every place and land the responses as the next run in the folder ``landing``.
+
+    The run's start and units are recorded first, in the folder ``runs`` or else beside the landing folder, so a run
+    that dies halfway is on record too.
+    """
+    spark = locations.sparkSession
+    target = Landing(spark, landing, POLLED_SCHEMA)
+    record = Landing(spark, runs or f"{target.path}-runs", RUN_SCHEMA)
+    run_id = max(record.next_number(), target.next_number())
+    run = (run_id, None, datetime.now(UTC).replace(tzinfo=None), client.units)
+    record.land(spark.createDataFrame([run], RUN_SCHEMA).coalesce(1), run_id)
+    return send_requests(build_requests(locations, client, run_id), client, target, target.next_number(), notifications)
 
 
 def poll_and_summarize(
@@ -73,12 +86,17 @@ def poll_and_summarize(
     quarantine: FolderTable | None = None,
     notifications: FolderTable | None = None,
     on_malformed: OnMalformed = "void_run",
-    temp_unit: str | None = None,
+    temp_unit: str = "kelvin",
+    as_received: bool = False,
+    runs: str | None = None,
 ) -> DataFrame:
     """One whole scheduled run: poll, ingest, summarize. Returns what became of the run.
 
-    Stored temperatures are taken to be in the unit that the client asks for, unless ``temp_unit`` is given.
+    ``temp_unit`` is the unit of the table. Whatever the client asks for is converted to it, so that one poll cannot
+    change the meaning of the history; ``as_received`` stores the numbers unconverted all the same.
     """
-    temp_unit = temp_unit or TEMP_UNIT[client.units]
-    responses = poll(locations, client, landing, notifications)
-    return ingest_and_summarize(responses, observations, summary, quarantine, on_malformed, temp_unit)
+    shift = FREEZING_POINT[temp_unit] - FREEZING_POINT[TEMP_UNIT[client.units]]
+    with triage(poll(locations, client, landing, notifications, runs), quarantine, on_malformed) as (readings, outcomes):
+        observations.upsert(readings if as_received else readings.withColumns(shifted_temperatures(shift)), "ingest_seq")
+    rebuild_summary(observations.read(), summary, temp_unit)
+    return outcomes

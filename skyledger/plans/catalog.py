@@ -9,6 +9,7 @@ from skyledger.plans import (
     climate,
     collector,
     dashboard,
+    databases,
     ingestion,
     maps,
     models,
@@ -17,13 +18,17 @@ from skyledger.plans import (
     steps,
     streams,
     summaries,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_JOBS = (polling, ingestion, summaries, streams, databases, upkeep)
+_REPORTS = (collector, quality, dashboard, climate, maps, models, steps)
+
 QUERIES: dict[str, Query] = {
     name: member
-    for module in (polling, ingestion, summaries, streams, collector, quality, dashboard, climate, maps, models, steps)
+    for module in (*_JOBS, *_REPORTS)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -19,6 +19,8 @@ from skyledger.sources.recorded import OFFLINE_ENDPOINT, recorded_client, record
 from skyledger.sources.service import ACCESS_KEY_VARIABLE, Client
 
 ENDPOINT_SETTING = "spark.skyledger.endpoint"
+# The client's options that settings of the same prefix can give.
+_CLIENT_SETTINGS = {"units": str, "timeout": float, "tasks": int, "threads": int, "attempts": int, "pause": float}
 
 _REPLAYED_SCHEMA = StructType([*NOTIFICATIONS.schema, *struct_of(answer_seq=BIGINT, body=STRING)])
 
@@ -71,7 +73,7 @@ def fetch_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     request; ``ok`` says whether JSON came back with a successful status.
     """
     locations = with_last_recording(read_locations(spark, data_dir), read_recordings(spark, data_dir))
-    landed = poll(locations, recorded_client(spark), Workspace(spark, data_dir, "poll_locations").folder)
+    landed = poll(locations, recorded_client(spark), f"{Workspace(spark, data_dir).folder}/landing")
     ok = F.col("outcome") == "fetched"
     return landed.select("place_id", "ingest_seq", "city", "http_status", "body", "error", ok.alias("ok"))
 
@@ -92,7 +94,7 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     A request is a run and a place, and its recorded responses answer its attempts in turn. Lost connections,
     bodies that are not JSON, throttling and server errors are worth another try; other error statuses are not.
     """
-    work, client = Workspace(spark, data_dir, "poll_responses"), recorded_client(spark, attempts=3)
+    work, client = Workspace(spark, data_dir), recorded_client(spark, attempts=3)
     requests = recorded_requests(read_recordings(spark, data_dir), client.attempts)
     landing = Landing(spark, f"{work.folder}/landing", _REPLAYED_SCHEMA)
     landed = send_requests(requests, client, landing, landing.next_number(), work.table("notifications", NOTIFICATIONS))
@@ -112,26 +114,34 @@ FETCH_WITH_RETRIES_SQL = f"""
     QUALIFY attempt = coalesce(min(attempt) FILTER (outcome != 'gave_up') OVER request, max(attempt) OVER request)"""
 
 
-def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def _configured_client(spark: SparkSession) -> Client | None:
+    if not (endpoint := spark.conf.get(ENDPOINT_SETTING, None)):
+        return None
+    texts = {name: spark.conf.get(f"spark.skyledger.{name}", None) for name in _CLIENT_SETTINGS}
+    settings = {name: _CLIENT_SETTINGS[name](text) for name, text in texts.items() if text is not None}
+    return Client(endpoint, os.environ[ACCESS_KEY_VARIABLE], **{"attempts": 3} | settings)
+
+
+def poll_live_service(spark: SparkSession, data_dir: str, client: Client | None = None) -> DataFrame:
     """One scheduled run into new tables: poll every place, ingest the answers and return their daily summary.
 
-    It asks the service that the setting ``spark.skyledger.endpoint`` names. Without that setting it is
-    a rehearsal that uses no network, in which each place answers with its last recorded response.
+    It asks through ``client``, or the service that the setting ``spark.skyledger.endpoint`` names. With neither it is a
+    rehearsal without a network, in which each place answers with its last recorded response and ``live`` is false.
     """
-    work, locations = Workspace(spark, data_dir, "poll_locations"), read_locations(spark, data_dir)
-    if endpoint := spark.conf.get(ENDPOINT_SETTING, None):
-        client = Client(endpoint, os.environ[ACCESS_KEY_VARIABLE], attempts=3)
-    else:
+    work, locations = Workspace(spark, data_dir), read_locations(spark, data_dir)
+    client = live = client or _configured_client(spark)
+    if not live:
         client, locations = recorded_client(spark), with_last_recording(locations, read_recordings(spark, data_dir))
     observations, landing = work.table("observations", OBSERVATIONS), f"{work.folder}/landing"
     poll_and_summarize(
         locations, client, landing, observations, work.summary, work.quarantine, on_malformed="quarantine"
     )
-    return work.summary.read()
+    return work.summary.read().withColumn("live", F.lit(live is not None))
 
 
 _LAST_ANSWERS = f"""(
     SELECT * REPLACE (place_id AS ingest_seq)
     FROM (SELECT * FROM {sql.CLASSIFIED} QUALIFY ingest_seq = max(ingest_seq) OVER (PARTITION BY place_id))
     WHERE reason IS NULL AND place_id IN (SELECT place_id FROM poll_locations))"""
-POLL_LIVE_SERVICE_SQL = f"FROM {sql.summarized(sql.upserted(_LAST_ANSWERS, '(FROM observations LIMIT 0)'))}"
+POLL_LIVE_SERVICE_SQL = f"""
+    SELECT *, false AS live FROM {sql.summarized(sql.upserted(_LAST_ANSWERS, "(FROM observations LIMIT 0)"))}"""

@@ -9,11 +9,8 @@ from skyledger.plans.workspace import Workspace
 from skyledger.reports.summaries import local_daily_means, period_means, unit_aware_daily_means
 from skyledger.reports.units import restore_kelvin
 from skyledger.schema import REQUIRED, TEMPERATURES
-from skyledger.session import materialize
-from skyledger.sources.database import DatabaseTable, embedded_database
 from skyledger.sources.export import read_export, write_export
 from skyledger.sources.inputs import read_observations, read_readings, read_responses, read_runs
-from skyledger.sources.layouts import OBSERVATIONS, SUMMARY
 
 
 def enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,22 +58,6 @@ def ingest_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_AND_SUMMARIZE_SQL = f"FROM {sql.summarized(sql.upserted(sql.STORABLE_OF_SOUND_RUNS))}"
 
 
-def database_summary_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary job with both of its tables in an embedded database.
-
-    Spark does the grouping, so the database's collation cannot pool names. It needs a local session.
-    """
-    with embedded_database(spark) as database:
-        observations = DatabaseTable(database, "observations", OBSERVATIONS)
-        summary = DatabaseTable(database, "daily_summary", SUMMARY)
-        observations.replace(read_observations(spark, data_dir))
-        summarize.rebuild_summary(observations.read(), summary)
-        return materialize(summary.read())
-
-
-DATABASE_SUMMARY_REPLACE_SQL = DAILY_SUMMARY_REBUILD_SQL
-
-
 def summary_export_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the summary as CSV files ordered by city and day, and read it back with its row numbers.
 

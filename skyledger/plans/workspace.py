@@ -3,25 +3,22 @@
 from pyspark.sql import SparkSession
 
 from skyledger.session import scratch_folder
-from skyledger.sources import files
 from skyledger.sources.folder_table import FolderTable
-from skyledger.sources.inputs import read_observations, table_path
+from skyledger.sources.inputs import read_observations
 from skyledger.sources.layouts import OBSERVATIONS, REJECTED_RESPONSES, SUMMARY, Layout
 
-# From this size on, a table of about a year fills a good-sized file with every day.
-_DAILY_FOLDERS_FROM_BYTES = 16 * 2**30
-_MOST_DAYS_PER_FOLDER = 64
+# How many days a working table files together. As on the command line, it is one unless it is set.
+DAYS_PER_FOLDER_SETTING = "spark.skyledger.daysPerFolder"
 
 
 class Workspace:
-    """A new folder below ``spark.checkpoint.dir``. The smaller the ``source`` table, the fewer files it makes."""
+    """A new folder below ``spark.checkpoint.dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, source: str = "observations"):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = scratch_folder(spark)
-        size = files.size_of(spark, table_path(data_dir, source))
-        self._days_per_folder = min(_DAILY_FOLDERS_FROM_BYTES // (size + 1) + 1, _MOST_DAYS_PER_FOLDER)
+        self._days_per_folder = int(spark.conf.get(DAYS_PER_FOLDER_SETTING, "1"))
 
     def table(self, name: str, layout: Layout) -> FolderTable:
         """A table in the workspace, empty at first."""

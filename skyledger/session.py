@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A task writes to few folders. Keeping a file open for each saves it from sorting all its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A table has a folder for each day. By default, listing them would take a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.ui.enabled": "false",
 }
 

@@ -1,5 +1,6 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Small file operations on any file system that Spark can reach. Nothing here overwrites."""
 
+import re
 import uuid
 from contextlib import closing
 
@@ -25,10 +26,32 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def last_number(spark: SparkSession, folder: str, pattern: str, known: int = 0) -> int:
+    """The last of a folder's consecutively numbered entries, or 0. ``pattern`` formats a number as a name.
+
+    The search goes forward from a ``known`` number in doubling steps, so it takes a few calls however many entries
+    there are. The folder is listed only if its early entries have been expired.
+    """
+
+    def is_there(number: int) -> bool:
+        return exists(spark, f"{folder}/{pattern.format(number)}")
+
+    found, step = max(known, 1), 1
+    if not is_there(found):
+        digits = filter(None, (re.search(r"\d+", name) for name in names_in(spark, folder)))
+        return max((int(own[0]) for own in digits if pattern.format(int(own[0])) == own.string), default=0)
+    while is_there(found + step):
+        found, step = found + step, 2 * step
+    while step := step // 2:
+        found += step * is_there(found + step)
+    return found
+
+
+def usage_of(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -56,3 +79,24 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
     move(spark, draft, path)
+
+
+class OwnFolders:
+    """Hands out new folder names, and can remove what was written below them, but nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._parent = spark, parent
+        self._made: set[str] = set()
+
+    def new_name(self) -> str:
+        """A name that is unused in the parent folder."""
+        self._made.add(name := uuid.uuid4().hex)
+        return name
+
+    def remove_all_but(self, needed: set[str]) -> None:
+        """Remove the subfolders of the names handed out, except those whose paths are ``needed``."""
+        for name in self._made:
+            paths = {f"{self._parent}/{name}/{child}" for child in names_in(self._spark, f"{self._parent}/{name}")}
+            for path in paths - needed if paths & needed else [f"{self._parent}/{name}"]:
+                system, location = _locate(self._spark, path)
+                system.delete(location, True)

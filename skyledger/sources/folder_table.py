@@ -2,14 +2,15 @@
 
 Overwriting Parquet in place loses the table if the job dies halfway. Here every write goes to a new
 folder below ``data/`` and takes effect when a small file below ``versions/``, which lists the current
-folders, is renamed into place. Partitions that a write does not touch keep their files.
+folders, is renamed into place. Folders in which a write changes no row keep their files.
 
-A table has one writer at a time. Nothing is ever deleted, so a DataFrame keeps showing the version it
+A table has one writer at a time. A write deletes nothing, so a DataFrame keeps showing the version it
 was read from; :meth:`FolderTable.superseded_folders` tells a retention policy what may go.
 """
 
 import json
-import uuid
+import math
+from collections import Counter
 from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
@@ -20,12 +21,15 @@ from pyspark.sql import functions as F
 from skyledger.operators.sieve import KeySieve, in_partitions
 from skyledger.operators.upsert import merge
 from skyledger.schema import require_columns
-from skyledger.session import task_count
+from skyledger.session import materialize, task_count
 from skyledger.sources import files
 from skyledger.sources.layouts import Layout
 
 # Rows are shuffled by folder before a write only if that cuts the number of files by about this factor.
 _FILES_SAVED_BY_SHUFFLE = 4
+# New keys are added in a folder of their own, until their partition has this many and is rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 8
+_VERSION_NAME = "{:010d}.json"
 
 
 class _Version(NamedTuple):
@@ -66,14 +70,16 @@ class FolderTable:
         self.path = path.rstrip("/")
         self.layout = layout
         self._unwritten = _Version(0, partitions_per_folder, [], {})
+        self._last_seen = 0
+        self._own_writes = files.OwnFolders(spark, f"{self.path}/data")
 
     def version(self) -> int:
         """How many writes have taken effect."""
-        names = files.names_in(self.spark, f"{self.path}/versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        self._last_seen = files.last_number(self.spark, f"{self.path}/versions", _VERSION_NAME, self._last_seen)
+        return self._last_seen
 
     def notes(self) -> dict:
-        """What the last write noted beside its rows."""
+        """What was last noted beside the rows."""
         return self._state().notes
 
     def partitions(self) -> list[int]:
@@ -88,6 +94,10 @@ class FolderTable:
         written = {folder for write in writes for folder in self._folders_in(f"data/{write}")}
         return [f"{self.path}/{folder}" for folder in sorted(written - set(self._state().folders))]
 
+    def discard_own_superseded(self) -> None:
+        """Remove the superseded folders that this very object wrote. Versions that used them become unreadable."""
+        self._own_writes.remove_all_but({f"{self.path}/{folder}" for folder in self._state().folders})
+
     def read(self, partitions: Collection[int] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some or all partitions, now or at an earlier version."""
         state = self._state(version)
@@ -119,26 +129,45 @@ class FolderTable:
         """Replace the rows of some partitions by ``change`` of them. A partition may end up empty."""
         if partitions:
             state = self._state()
-            self._rewrite(state, partitions, change(self._rows_of(state, partitions)), notes=notes)
+            touched = state.folders_of(partitions)
+            shared = self._scan(touched if state.partitions_per_folder > 1 else [])
+            kept = shared.where(~in_partitions(self.layout.partition, partitions))
+            self._rewrite(state, partitions, touched, change(self._rows_of(state, partitions)), kept, notes)
 
     def overwrite(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Replace some partitions by those of ``rows`` that belong to them."""
         self.update(partitions, lambda _: rows.where(in_partitions(self.layout.partition, partitions)))
 
-    def fold(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
+    def fold(
+        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict | None = None
+    ) -> list[int]:
         """Apply ``combine(stored, batch)``, which works key by key, and return the touched partitions.
 
-        The stored rows of those partitions that the batch cannot match are copied without a shuffle.
+        Only folders that hold one of the batch's keys are rewritten, and their other rows are copied without a shuffle.
         """
         state, sieve = self._state(), self.sieve(batch)
         if sieve.partitions:
-            stored = self._scan(state.folders_of(sieve.partitions))
-            self._rewrite(state, sieve.partitions, combine(sieve.candidates(stored), batch), sieve.others(stored))
+            outdated = self._outdated(state.folders_of(sieve.partitions), sieve, batch)
+            stored = self._scan(outdated)
+            changed = combine(sieve.candidates(stored), batch)
+            self._rewrite(state, sieve.partitions, outdated, changed, sieve.others(stored), notes)
         return sieve.partitions
 
-    def upsert(self, batch: DataFrame, order: str | None = None) -> list[int]:
+    def upsert(self, batch: DataFrame, order: str | None = None, notes: dict | None = None) -> list[int]:
         """Insert or overwrite rows by key and return the touched partitions. Repeated keys apply by ``order``."""
-        return self.fold(batch, partial(merge, keys=self.layout.keys, insert_only=self.layout.insert_only, order=order))
+        combine = partial(merge, keys=self.layout.keys, insert_only=self.layout.insert_only, order=order)
+        return self.fold(batch, combine, notes)
+
+    def exchange(self, old: DataFrame, new: DataFrame, notes: dict | None = None) -> None:
+        """Put the rows ``new`` in place of the stored rows ``old``. Rows that are in both cause no write."""
+        both = self._typed(old).withColumn("_sign", F.lit(-1)).union(self._typed(new).withColumn("_sign", F.lit(1)))
+        balance = both.groupBy(*self.layout.schema.names).agg(F.sum("_sign").alias("_sign"))
+
+        def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            left = stored.join(changes, list(self.layout.keys), "left_anti")
+            return left.unionByName(changes.where("_sign > 0").drop("_sign"))
+
+        self.fold(materialize(balance.where("_sign != 0")), apply, notes)
 
     def append_new(self, batch: DataFrame) -> None:
         """Add the rows whose key is not stored yet, rewriting no file. Of copies, one is added."""
@@ -152,13 +181,32 @@ class FolderTable:
         if written := self._write(self._filed(state, new_rows, self._would_scatter(state, sieve.partitions))):
             self._publish(state, state.folders + written)
 
+    def compact(self, file_bytes: int) -> None:
+        """Rewrite each folder's partitions as files of about ``file_bytes``, if they lie in more files than that takes."""
+        state, file_counts, sizes = self._state(), Counter(), Counter()
+        for folder in state.folders:
+            count, size = files.usage_of(self.spark, f"{self.path}/{folder}")
+            file_counts[_part(folder)] += count
+            sizes[_part(folder)] += size
+        needed = {part: math.ceil(size / file_bytes) for part, size in sizes.items()}
+        needed = {part: count for part, count in needed.items() if count < file_counts[part]}
+        if scattered := [folder for folder in state.folders if _part(folder) in needed]:
+            if self.spark.read.parquet(f"{self.path}/{scattered[0]}").columns != self.layout.schema.names:
+                raise ValueError(f"{self.path} has other columns than its layout, and would lose values")
+            # One row for each partition at most.
+            plan = F.broadcast(self.spark.createDataFrame(list(needed.items()), "part bigint, _files bigint"))
+            filed = self._filed(state, self._scan(scattered), regroup=False).join(plan, "part")
+            tasks = max(task_count(self.spark), sum(sizes[part] for part in needed) // file_bytes)
+            dealt = filed.repartition(tasks, "part", F.pmod(F.xxhash64(*self.layout.keys), "_files")).drop("_files")
+            self._publish(state, [*set(state.folders).difference(scattered), *self._write(dealt)])
+
     def note(self, notes: dict) -> None:
         """Record ``notes`` without changing any row."""
         state = self._state()
         self._publish(state, state.folders, notes)
 
     def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
+        return f"{self.path}/versions/{_VERSION_NAME.format(number)}"
 
     def _state(self, version: int | None = None) -> _Version:
         number = self.version() if version is None else version
@@ -168,7 +216,7 @@ class FolderTable:
 
     def _publish(self, base: _Version, folders: list[str], notes: dict | None = None) -> None:
         """Make the version after ``base`` current. This raises if another writer was first."""
-        state = _Version(base.number + 1, base.partitions_per_folder, sorted(folders), notes or {})
+        state = _Version(base.number + 1, base.partitions_per_folder, sorted(folders), notes or base.notes)
         files.publish_text(self.spark, self._version_file(state.number), json.dumps(state._asdict()))
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -181,22 +229,30 @@ class FolderTable:
     def _rows_of(self, state: _Version, partitions: Collection[int]) -> DataFrame:
         return self._scan(state.folders_of(partitions)).where(in_partitions(self.layout.partition, partitions))
 
+    def _outdated(self, folders: list[str], sieve: KeySieve, batch: DataFrame) -> list[str]:
+        """Those of the folders that hold a key of ``batch``, which a scan of the keys shows, or have too many peers."""
+        if not folders:
+            return []
+        keys, peers = list(self.layout.keys), Counter(map(_part, folders))
+        folder_of_row = F.regexp_extract("_file", r"(data/\w+/part=[^/]+)/[^/]+$", 1)
+        candidates = sieve.candidates(self._scan(folders).select(*keys, F.col("_metadata.file_path").alias("_file")))
+        matches = candidates.join(batch.select(*keys).distinct(), keys, "left_semi")
+        matched = {row[0] for row in matches.select(folder_of_row).distinct().collect()}
+        return [folder for folder in folders if folder in matched or peers[_part(folder)] >= MAX_FOLDERS_PER_PARTITION]
+
     def _rewrite(
         self,
         state: _Version,
         partitions: Collection[int],
+        outdated: list[str],
         changed: DataFrame,
-        kept: DataFrame | None = None,
-        notes: dict | None = None,
+        kept: DataFrame,
+        notes: dict | None,
     ) -> None:
-        """Replace the folders of ``partitions``. By default the rows of other partitions in them are ``kept``."""
-        touched = state.folders_of(partitions)
-        if kept is None:
-            shared = touched if state.partitions_per_folder > 1 else []
-            kept = self._scan(shared).where(~in_partitions(self.layout.partition, partitions))
+        """Replace some folders by the rows ``kept`` from them and the ``changed`` rows of ``partitions``."""
         new_rows = self._filed(state, changed, self._would_scatter(state, partitions))
         written = self._write(self._filed(state, kept, regroup=False).unionByName(new_rows))
-        self._publish(state, [*set(state.folders).difference(touched), *written], notes)
+        self._publish(state, [*set(state.folders).difference(outdated), *written], notes)
 
     def _would_scatter(self, state: _Version, partitions: Collection[int]) -> bool:
         """Whether it makes too many files if every task writes to the folders of all ``partitions``."""
@@ -215,7 +271,7 @@ class FolderTable:
         return filed.hint("rebalance", "part") if regroup else filed
 
     def _write(self, filed: DataFrame) -> list[str]:
-        write = f"data/{uuid.uuid4().hex}"
+        write = f"data/{self._own_writes.new_name()}"
         filed.write.partitionBy("part").parquet(f"{self.path}/{write}")
         return self._folders_in(write)
 

@@ -1,6 +1,6 @@
 """What jobs expect of a table they write to, and the layouts of the tables they share."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -34,8 +34,8 @@ class Layout:
 class Table(Protocol):
     """A table in a folder or a database. A write happens whole or not at all, and raises if it fails."""
 
-    def read(self) -> DataFrame:
-        """All rows."""
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of some or all partitions."""
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
@@ -43,8 +43,11 @@ class Table(Protocol):
     def load(self, rows: DataFrame) -> None:
         """Like :meth:`replace`, for rows that come straight from a scan."""
 
-    def upsert(self, batch: DataFrame, order: str | None = None) -> object:
-        """Insert or overwrite rows by key. If a key can come more than once, its rows apply by ``order``."""
+    def overwrite(self, partitions: Collection[int], rows: DataFrame) -> None:
+        """Replace some partitions by those of ``rows`` that belong to them."""
+
+    def upsert(self, batch: DataFrame, order: str | None = None) -> list[int]:
+        """Insert or overwrite rows by key and return the touched partitions. Repeated keys apply by ``order``."""
 
 
 OBSERVATIONS = Layout(schema.OBSERVATION_SCHEMA, schema.KEY, day_of_epoch("dt"), schema.INSERT_ONLY)

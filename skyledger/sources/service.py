@@ -1,7 +1,8 @@
 """Asking the weather service from the executors."""
 
+import http.client
+import threading
 import time
-import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +10,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import repeat
 from typing import Any, NamedTuple
-from urllib.parse import quote
+from urllib.parse import SplitResult, quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,23 +51,58 @@ class Answer(NamedTuple):
     answer_seq: int | None = None
 
 
-def http_get(request: Request) -> Answer:
-    """The real service. An error status is an answer like any other; a network failure raises."""
-    deadline = time.monotonic() + request.timeout
-    try:
-        reply = urllib.request.urlopen(request.url, timeout=request.timeout)
-    except urllib.error.HTTPError as refusal:
-        reply = refusal
-    with reply:
+def _connect(address: SplitResult, timeout: float) -> http.client.HTTPConnection:
+    """A connection to an address, tunnelled through the proxy that the environment names for it, if any."""
+    kinds = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
+    if address.scheme not in kinds:
+        raise ValueError(f"unknown protocol {address.scheme!r}")
+    proxy = urllib.request.getproxies().get(address.scheme)
+    if not proxy or urllib.request.proxy_bypass(address.hostname):
+        return kinds[address.scheme](address.netloc, timeout=timeout)
+    connection = kinds[address.scheme](urlsplit(proxy).netloc, timeout=timeout)
+    connection.set_tunnel(address.netloc)
+    return connection
+
+
+def _get(connection: http.client.HTTPConnection, address: SplitResult, timeout: float) -> Answer:
+    deadline = time.monotonic() + timeout
+    connection.request("GET", f"{address.path or '/'}?{address.query}")
+    with connection.getresponse() as reply:
         body = bytearray()
         # The socket's timeout restarts with every packet, so a trickling body needs its own deadline.
         while chunk := reply.read1(65_536):
             if time.monotonic() > deadline:
-                raise TimeoutError(f"no whole answer in {request.timeout:g} s")
+                raise TimeoutError(f"no whole answer in {timeout:g} s")
             body += chunk
         return Answer(reply.status, body.decode(reply.headers.get_content_charset("utf-8"), "replace"))
 
 
+class HttpService:
+    """The real service, over one lasting connection per thread. Any status is an answer; a network failure raises.
+
+    Redirects are not followed, since they would carry the access key to another address.
+    """
+
+    def __init__(self) -> None:
+        self._idle: dict[tuple, http.client.HTTPConnection] = {}
+
+    def __call__(self, request: Request) -> Answer:
+        address = urlsplit(request.url)
+        owner = (threading.get_ident(), address.scheme, address.netloc)
+        reused = self._idle.pop(owner, None)
+        connection = reused or _connect(address, request.timeout)
+        try:
+            answer = _get(connection, address, request.timeout)
+        except Exception as failure:
+            connection.close()
+            # A server may close an idle connection at any time, which is no fault of this request.
+            if reused and isinstance(failure, ConnectionError):
+                return self(request)
+            raise
+        self._idle[owner] = connection
+        return answer
+
+
 @dataclass(frozen=True)
 class Client:
     """How to reach the service. At most ``tasks`` times ``threads`` requests are under way at once.
@@ -76,7 +112,7 @@ class Client:
 
     endpoint: str
     access_key: str = field(repr=False)
-    service: Callable[[Request], Answer] = http_get
+    service: Callable[[Request], Answer] = field(default_factory=HttpService)
     units: str = "standard"
     timeout: float = 30.0
     tasks: int = 4
@@ -105,6 +141,8 @@ class Client:
 def _send(requests: DataFrame, client: Client, attempt: int) -> DataFrame:
     """Add an answer to every request. Each action on the result would send the requests again."""
     answer_schema = to_arrow_schema(_ANSWER_SCHEMA)
+    passed = [column for column in requests.schema if column.name != "context" or attempt < client.attempts]
+    names = [column.name for column in passed]
 
     def ask(url: str, context: Any) -> dict:
         return {**client.ask(url, attempt, context)._asdict(), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
@@ -115,15 +153,15 @@ def _send(requests: DataFrame, client: Client, attempt: int) -> DataFrame:
             for batch in batches:
                 contexts = batch["context"].to_pylist() if "context" in batch.schema.names else repeat(None)
                 answers = pa.RecordBatch.from_pylist(list(each(ask, batch["url"].to_pylist(), contexts)), answer_schema)
-                yield pa.record_batch(batch.columns + answers.columns, batch.schema.names + answer_schema.names)
+                yield pa.record_batch(batch.select(names).columns + answers.columns, names + answer_schema.names)
 
     spread = requests.repartition(client.tasks, "run_id", "place_id")
-    answered = spread.mapInArrow(ask_all, StructType([*requests.schema, *_ANSWER_SCHEMA]))
+    answered = spread.mapInArrow(ask_all, StructType([*passed, *_ANSWER_SCHEMA]))
     return answered.withColumns({"error": mask_keys("error"), "attempts": F.lit(attempt)})
 
 
 def fetch(requests: DataFrame, client: Client) -> DataFrame:
-    """Send each request (``run_id``, ``place_id``, ``url``) and add its last answer. Other columns stay.
+    """Send each request (``run_id``, ``place_id``, ``url``) and add its last answer. All but ``context`` stays.
 
     ``outcome`` is ``gave_up`` after a passing fault (no answer, no JSON, throttling or a server error),
     ``refused`` after any other error status, else ``fetched``. Each attempt's answers are saved before
@@ -136,11 +174,13 @@ def fetch(requests: DataFrame, client: Client) -> DataFrame:
 
     def answers_from(pending: DataFrame, attempt: int) -> DataFrame:
         judged = decode(_send(pending, client, attempt)).withColumn("outcome", outcome)
+        if "context" in judged.columns:
+            judged = judged.withColumn("context", F.when(unsettled, F.col("context")))
         answers = materialize(judged.drop("bad_sections", "failure"))
         if attempt == client.attempts or answers.where(unsettled).isEmpty():
-            return answers
+            return answers.drop("context")
         time.sleep(client.pause)
         later = answers_from(answers.where(unsettled).select(*requests.columns), attempt + 1)
-        return answers.where(~unsettled).unionByName(later)
+        return answers.where(~unsettled).drop("context").unionByName(later)
 
     return answers_from(requests, 1)

@@ -1,7 +1,8 @@
 """Weather events that late and corrected readings can extend, join or undo.
 
 Any past reading may matter again, so the state is kept in tables filed by day and not in the state
-store. A delivery reads and rewrites only the days that it can affect.
+store. A delivery shuffles only the stored rows near its own positions and times, and rewrites only the
+days on which an event changes.
 """
 
 import math
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.quality import has_key, in_range, is_wet
-from skyledger.functions.times import DAY, SUCCESSIVE_POLLS, day_of_epoch
+from skyledger.functions.times import DAY, SUCCESSIVE_POLLS, day_number, day_of_epoch
 from skyledger.operators.series import over_nearby_readings
+from skyledger.operators.sieve import KeySieve
 from skyledger.schema import BIGINT, DOUBLE, KEY, POSITION, struct_of, types_of
-from skyledger.session import cached
+from skyledger.session import cached, materialize
 from skyledger.sources.folder_table import FolderTable
 from skyledger.sources.layouts import Layout
 
@@ -36,6 +38,20 @@ def _days_around(days: Iterable[int], before_seconds: int = 0, after_seconds: in
     return {day + offset for day in days for offset in offsets}
 
 
+def _position_days(readings: DataFrame, before_seconds: int = 0, after_seconds: int = 0) -> DataFrame:
+    """The positions of some readings, each with the number of every ``day`` around them."""
+    offset = F.explode(F.lit(sorted(_days_around([0], before_seconds, after_seconds))))
+    days = readings.withColumn("offset", offset).select(*POSITION, (day_number("dt") + F.col("offset")).alias("day"))
+    return materialize(days.distinct())
+
+
+def _at(position_days: DataFrame, stored: DataFrame, day: Column) -> DataFrame:
+    """The stored rows whose position and ``day`` are listed. Hardly any others are shuffled."""
+    sieve = KeySieve(position_days, position_days.columns, "day")
+    candidates = sieve.candidates(stored.withColumn("day", day))
+    return candidates.join(position_days, position_days.columns, "left_semi").select(*stored.columns)
+
+
 def _as_episodes(pieces: DataFrame, group: Column | str) -> DataFrame:
     episodes = pieces.groupBy(*POSITION, group).agg(
         F.min("first_dt").alias("first_dt"),
@@ -81,9 +97,10 @@ def track_rain_episodes(
             wet_keys.append_new(wet)
             # Episodes are filed by their end, which may lie any time after a reading that joins them.
             earliest = min(_days_around(days, before_seconds=max_gap))
-            affected = {*days, *(day for day in episodes.partitions() if day >= earliest)}
-            notes = {"counted_version": wet_keys.version()}
-            episodes.update(affected, lambda stored: extend_episodes(stored, marked, max_gap), notes)
+            stored = episodes.read([day for day in episodes.partitions() if day >= earliest])
+            each_day = F.explode(F.sequence(day_number("first_dt"), day_number("last_dt")))
+            near = materialize(_at(_position_days(wet, max_gap, max_gap), stored, each_day).distinct())
+            episodes.exchange(near, extend_episodes(near, marked, max_gap), {"counted_version": wet_keys.version()})
 
     return readings.where(has_key() & is_wet()).select(*KEY, "rain_1h").writeStream.foreachBatch(apply)
 
@@ -114,12 +131,15 @@ def track_pressure_falls(
     min_fall: int = 8,
     within_seconds: int = SUCCESSIVE_POLLS,
 ) -> DataStreamWriter:
-    """Keep the list of sharp pressure falls, recomputing the days on which a delivery can add or undo one."""
+    """Keep the list of sharp pressure falls, recomputed for the positions and days where a delivery can change it."""
 
     def apply(delivery: DataFrame, _: int) -> None:
         days = pressures.fold(delivery, lambda stored, new: _last_pressures(stored.unionByName(new)))
         affected = _days_around(days, after_seconds=within_seconds)
+        changing, day = _position_days(delivery, after_seconds=within_seconds), day_number("dt")
         context = pressures.read(_days_around(affected, before_seconds=within_seconds))
-        alerts.overwrite(affected, pressure_falls(context, min_fall, within_seconds))
+        context = _at(_position_days(delivery, within_seconds, within_seconds), context, day)
+        falls = pressure_falls(context, min_fall, within_seconds).withColumn("day", day)
+        alerts.exchange(_at(changing, alerts.read(affected), day), falls.join(changing, changing.columns, "left_semi"))
 
     return readings.where(has_key()).select(*PRESSURES.schema.names).writeStream.foreachBatch(apply)

@@ -22,7 +22,9 @@ from skyledger.sources.service import Answer, Client
 from skyledger.streaming.events import EPISODES, PRESSURE_ALERTS
 from skyledger.streaming.ingest import FEED
 from skyledger.streaming.monitors import FAILURE_WINDOWS, LATEST_READINGS
-from tests.compare import assert_matches_sql
+from tests import odd_tables
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.rows import document, observation, reading, response
 
 
 @pytest.fixture
@@ -56,6 +58,39 @@ def test_catching_up_in_two_steps(command, small_data, table):
     assert_matches_sql(table("s", SUMMARY).read(), sql_of("ingest_and_summarize"), small_data)
 
 
+def test_catching_up_and_streaming_in_a_database(spark, command, tmp_path, monkeypatch):
+    polled = [response(run, document(dt=run * 86_400), run_id=run) for run in (1, 2)]
+    odd_tables.write(tmp_path, {"observations": [observation(dt=86_401)], "poll_responses": polled})
+    Landing(spark, f"{tmp_path}/landing", RESPONSE_SCHEMA).land(read_responses(spark, str(tmp_path)), 1)
+    with embedded_database(spark) as database:
+        monkeypatch.setenv("SKYLEDGER_JDBC_URL", database.url)
+        command("load --history OUT/observations.parquet --observations db:o")
+        for limit in ("--max-runs 1", ""):
+            command(f"catch-up --responses OUT/landing --observations db:o --summary db:s --ledger db:runs {limit}")
+        command("stream --landing OUT/landing --observations db:p --summary db:t --checkpoint OUT/progress")
+        assert_same_rows(database.read('"s"').select("readings", "last_run_id"), [(2, 1), (1, 2)])
+        assert_same_rows(*(DatabaseTable(database, name, SUMMARY).read() for name in "st"))
+
+
+def test_the_commands_that_repair_and_tidy(command, table, tmp_path):
+    stored, polled = [observation(dt=0), observation()], [response(1, document(dt=9))]
+    odd_tables.write(tmp_path, {"observations": stored, "poll_responses": polled, "parsed_readings": [reading(1, dt=5)]})
+    history, flat = "--history OUT/observations.parquet", "--readings OUT/parsed_readings.parquet"
+    answers, tables = "--responses OUT/poll_responses.parquet", "--observations OUT/o --summary OUT/s"
+    command(f"load {history} --observations OUT/o")
+    command(f"ingest {answers} --observations OUT/o")
+    command(f"retract --run-ids 1 {answers} {history} {tables}")
+    command(f"upsert {flat} {tables}")
+    assert table("s", SUMMARY).partitions() == [0]
+    command("compact --folder OUT/o --kind observations")
+    command(f"retire --observations OUT/o --archived OUT/old {flat}")
+    assert_same_rows(table("old", OBSERVATIONS).read().select("dt"), [(0,), (5,)])
+    command(f"versions {history} {flat} --versions OUT/v")
+    command("as-of --versions OUT/v --summary OUT/then --batch 1")
+    command(f"consolidate {history} {answers} {flat} --runs OUT/poll_runs.parquet --output OUT/all")
+    assert (table("then", SUMMARY).read().count(), table("all", OBSERVATIONS).read().count()) == (2, 4)
+
+
 def test_a_backfill_and_a_stream_build_the_same_tables(spark, command, small_data, table, tmp_path):
     command("archive --responses IN/poll_responses.parquet --archive OUT/archive")
     command("backfill --archive OUT/archive --observations OUT/a --quarantine OUT/q --unreadable OUT/u")

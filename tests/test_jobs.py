@@ -12,11 +12,14 @@ from skyledger.jobs.ingest import UNREADABLE_LINES, backfill, ingest_responses
 from skyledger.jobs.summarize import ingest_and_summarize, rebuild_summary, upsert_and_refresh
 from skyledger.jobs.validate import IMPOSSIBLE_OBSERVATIONS, split_by_rules
 from skyledger.operators.summary import daily_means
+from skyledger.plans import workspace
+from skyledger.plans.summaries import summary_incremental_refresh
 from skyledger.schema import RESPONSE_SCHEMA, RUN_SCHEMA, SUMMARY_SCHEMA
 from skyledger.sources.archive import read_archive, write_archive
 from skyledger.sources.export import read_export, write_export
 from skyledger.sources.inputs import read_observations, read_responses
 from skyledger.sources.layouts import OBSERVATIONS, REJECTED_RESPONSES, SUMMARY
+from tests import odd_tables
 from tests.compare import assert_same_rows
 from tests.rows import MORNING, document, frame, observation, observations, reading, readings, response, responses
 
@@ -123,6 +126,13 @@ def test_a_refresh_adds_recomputes_and_removes_rows(spark, store, summary):
     assert summary.read([2]).inputFiles() == untouched
 
 
+def test_the_refresh_query_keeps_the_files_of_untouched_days(spark, table, tmp_path, monkeypatch):
+    tables = {"observations": [observation(dt=day * DAY) for day in range(3)], "parsed_readings": [reading(1, dt=DAY)]}
+    monkeypatch.setattr(workspace, "scratch_folder", lambda _: str(tmp_path))
+    assert summary_incremental_refresh(spark, odd_tables.write(tmp_path, tables)).count() == 1
+    assert [Path(folder).name for folder in table("summary", SUMMARY).superseded_folders()] == ["part=1"]
+
+
 @pytest.mark.parametrize("dies_in", [None, "observations", "summary", "ledger"])
 def test_the_ledger_is_the_same_wherever_the_job_stops(spark, three_runs, table, store, summary, dies_in):
     ledger, runs = table("ledger", LEDGER), frame(spark, [{"run_id": 1}, {"run_id": 4}], RUN_SCHEMA)
@@ -168,6 +178,20 @@ def test_a_run_entered_as_empty_is_loaded_when_its_responses_come(spark, table,
     assert_same_rows(ledger.read(), [(1, "loaded", 1, 0, 1, 0)])
 
 
+def test_a_loaded_run_that_gains_responses_loads_only_those(spark, three_runs, table, store, summary):
+    ledger, runs = table("ledger", LEDGER), frame(spark, [], RUN_SCHEMA)
+    catch_up(runs, three_runs, store, summary, ledger)
+    grown = three_runs.union(responses(spark, response(8, document(dt=4), run_id=1), response(9, run_id=2)))
+    assert [catch_up(runs, grown, store, summary, ledger) for _ in range(2)] == [2, 0]
+    assert_same_rows(store.read().select("dt", "temp"), [(1, 290.0), (3, 283.15), (4, 283.15)])
+    assert_same_rows(ledger.read(), [(1, "loaded", 3, 1, 2, 0), (2, "void", 3, 0, 0, 0), (3, "loaded", 3, 0, 1, 1)])
+    version = store.version()
+    for late, complaint in ((response(0), "numbered below"), (response(10, {}), "late malformed")):
+        with pytest.raises(ValueError, match=complaint):
+            catch_up(runs, grown.union(responses(spark, late)), store, summary, ledger)
+    assert store.version() == version
+
+
 def test_responses_survive_the_archive_but_for_access_keys(spark, odd_data, tmp_path):
     recorded = read_responses(spark, odd_data)
     write_archive(recorded, str(tmp_path))

@@ -1,11 +1,10 @@
 """Making requests, against services that the tests make up. So is the access key."""
 
+import http.client
 import io
 import json
 import os
 import time
-import urllib.error
-import urllib.request
 import uuid
 from email.message import Message
 from functools import partial
@@ -16,13 +15,15 @@ import pytest
 
 from skyledger.functions.urls import request_url
 from skyledger.jobs.poll import NOTIFICATIONS, poll, poll_and_summarize
-from skyledger.schema import LOCATION_SCHEMA
-from skyledger.sources.inputs import read_response_files
+from skyledger.plans import polling
+from skyledger.reports.summaries import unit_aware_daily_means
+from skyledger.schema import LOCATION_SCHEMA, RUN_SCHEMA
+from skyledger.sources.inputs import read_parquet, read_response_files
 from skyledger.sources.layouts import OBSERVATIONS, SUMMARY
 from skyledger.sources.locations import default_locations
-from skyledger.sources.service import Answer, Client, Request, http_get
+from skyledger.sources.service import Answer, Client, HttpService, Request
 from tests.compare import assert_same_rows
-from tests.rows import document, frame
+from tests.rows import document, frame, observation, observations
 
 ENDPOINT = "https://weather.invalid/current"
 ACCESS_KEY = "made up/key"
@@ -103,7 +104,7 @@ def test_only_passing_faults_are_tried_again_and_the_key_is_stored_nowhere(spark
 
 
 def test_a_place_without_coordinates_does_not_stop_the_others(spark, tmp_path):
-    landed = poll(places(spark, None, 5.0), Client(ENDPOINT, ACCESS_KEY, weather), str(tmp_path))
+    landed = poll(places(spark, None, 5.0), Client(ENDPOINT, ACCESS_KEY, weather), str(tmp_path / "landing"))
     assert_same_rows(landed.select("place_id", "outcome"), [(0, "refused"), (1, "fetched")])
 
 
@@ -116,43 +117,102 @@ def test_a_lost_task_neither_loses_nor_repeats_a_landed_row(spark, tmp_path):
 
 def test_later_runs_arrive_after_earlier_ones(spark, tmp_path):
     for latitudes in ([1.0, 2.0], [1.0]):
-        poll(places(spark, *latitudes), Client(ENDPOINT, ACCESS_KEY, weather), str(tmp_path))
-    landed = read_response_files(spark, str(tmp_path)).orderBy("ingest_seq").collect()
+        poll(places(spark, *latitudes), Client(ENDPOINT, ACCESS_KEY, weather), str(tmp_path / "landing"))
+    landed = read_response_files(spark, str(tmp_path / "landing")).orderBy("ingest_seq").collect()
     assert [(row.run_id, row.place_id) for row in landed] == [(1, 0), (1, 1), (2, 0)]
 
 
 @pytest.mark.parametrize(
-    ("units", "temp_unit", "expected"),
-    [("standard", None, 20.0), ("metric", None, 20.0), ("metric", "kelvin", -253.15)],
+    ("units", "options", "expected"),
+    [
+        ("standard", {}, 20.0),
+        ("metric", {}, 20.0),
+        ("standard", {"temp_unit": "celsius"}, 20.0),
+        ("metric", {"as_received": True}, -253.15),
+    ],
 )
-def test_a_whole_run_converts_from_the_units_it_asked_for(spark, table, tmp_path, units, temp_unit, expected):
+def test_a_whole_run_converts_from_the_units_it_asked_for(spark, table, tmp_path, units, options, expected):
     store, summary = table("observations", OBSERVATIONS), table("summary", SUMMARY)
     client = Client(ENDPOINT, ACCESS_KEY, weather, units=units)
-    poll_and_summarize(default_locations(spark), client, str(tmp_path / "landing"), store, summary, temp_unit=temp_unit)
+    poll_and_summarize(default_locations(spark), client, str(tmp_path / "landing"), store, summary, **options)
     assert store.read().count() == 20
     assert_same_rows(summary.read().select("avg_temp_celsius"), [(expected,)])
 
 
+def test_a_metric_run_is_recorded_and_leaves_old_means_alone(spark, table, tmp_path):
+    store, summary, landing = table("observations", OBSERVATIONS), table("summary", SUMMARY), str(tmp_path / "landing")
+    store.replace(observations(spark, observation(dt=0, temp=283.15)))
+    poll_and_summarize(places(spark, 1.0), Client(ENDPOINT, ACCESS_KEY, weather, units="metric"), landing, store, summary)
+    assert_same_rows(summary.read().selectExpr("year(day)", "avg_temp_celsius"), [(1970, 10.0), (2024, 20.0)])
+    runs = read_parquet(spark, f"{landing}-runs", RUN_SCHEMA)
+    assert_same_rows(runs.selectExpr("run_id", "started_at IS NOT NULL", "units"), [(1, True, "metric")])
+    assert unit_aware_daily_means(read_response_files(spark, landing), runs).first().avg_temp_celsius == 20.0
+
+
+def test_a_live_poll_follows_the_settings_and_reads_no_recording(spark, tmp_path, monkeypatch):
+    places(spark, 1.0, 2.0).write.parquet(str(tmp_path / "poll_locations.parquet"))
+    session, clients = spark.newSession(), []
+    session.conf.set(polling.ENDPOINT_SETTING, ENDPOINT)
+    session.conf.set("spark.skyledger.threads", "9")
+    monkeypatch.setenv("SKYLEDGER_ACCESS_KEY", ACCESS_KEY)
+
+    def client_for(*arguments, **options):
+        clients.append(Client(*arguments, weather, **options))
+        return clients[-1]
+
+    monkeypatch.setattr(polling, "Client", client_for)
+    assert_same_rows(polling.poll_live_service(session, str(tmp_path)).select("avg_temp_celsius", "live"), [(20.0, True)])
+    assert clients == [Client(ENDPOINT, ACCESS_KEY, weather, threads=9, attempts=3)]
+
+
 class Reply(io.BytesIO):
-    status = 200
     headers = Message()
 
+    def __init__(self, status=200, text=""):
+        super().__init__(text.encode())
+        self.status = status
+
+
+@pytest.fixture
+def wire(monkeypatch):
+    """Stands in for HTTPS connections, which give the listed ``replies`` in turn and log what they are asked."""
+
+    class Connection:
+        replies, log = [], []
+
+        def __init__(self, host, timeout):
+            self.log.append(f"open {host} {timeout}")
+
+        def request(self, method, target):
+            self.log.append(f"{method} {target}")
+
+        def getresponse(self):
+            if isinstance(reply := self.replies.pop(0), Exception):
+                raise reply
+            return reply
+
+        def close(self):
+            self.log.append("close")
+
+    monkeypatch.setenv("no_proxy", "*")
+    monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
+    return Connection
 
-def test_http_answers_and_refusals_are_both_returned(monkeypatch):
-    def refuse(url, timeout):
-        raise urllib.error.HTTPError(url, 503, "busy", Message(), io.BytesIO(b"later"))
 
-    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Reply(f"{url} {timeout} é".encode()))
-    assert http_get(Request(ENDPOINT, 3)) == Answer(200, f"{ENDPOINT} 3 é")
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert http_get(Request(ENDPOINT, 3)) == Answer(503, "later")
+def test_answers_and_refusals_share_a_connection_until_the_server_drops_it(wire):
+    wire.replies += [Reply(200, "é"), Reply(503, "later"), ConnectionResetError(), Reply(200, "again")]
+    service = HttpService()
+    answers = [service(Request(f"{ENDPOINT}?n={number}", 3)) for number in range(3)]
+    assert answers == [Answer(200, "é"), Answer(503, "later"), Answer(200, "again")]
+    opening, asked = "open weather.invalid 3", [f"GET /current?n={number}" for number in range(3)]
+    assert wire.log == [opening, *asked, "close", opening, asked[2]]
 
 
-def test_a_body_that_never_ends_is_given_up(monkeypatch):
+def test_a_body_that_never_ends_is_given_up(wire):
     class Trickle(Reply):
         def read1(self, _):
             time.sleep(0.01)
             return b" "
 
-    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Trickle())
+    wire.replies.append(Trickle())
     assert Client(ENDPOINT, ACCESS_KEY, timeout=0.05).ask(ENDPOINT) == Answer(error="no whole answer in 0.05 s")

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from skyledger.plans.catalog import QUERIES, sql_of
+from skyledger.plans.workspace import DAYS_PER_FOLDER_SETTING
 from tests.compare import assert_matches_sql, plan_of
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
@@ -22,10 +23,13 @@ def compare(spark, name, data_dir):
 def comparisons(request, spark):
     """Starts the selected comparisons, several at a time, since one small query leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(5)
+    # The ordinary tables are filed by day, as by default. The awkward ones try the layout for few places.
+    sessions = {"odd_data": spark.newSession()}
+    sessions["odd_data"].conf.set(DAYS_PER_FOLDER_SETTING, "256")
+    pool = ThreadPoolExecutor(6)
     yield {
-        (case["data"], case["name"]): pool.submit(compare, spark, case["name"], request.getfixturevalue(case["data"]))
-        for case in selected
+        (data, name): pool.submit(compare, sessions.get(data, spark), name, request.getfixturevalue(data))
+        for data, name in ((case["data"], case["name"]) for case in selected)
     }
     pool.shutdown(cancel_futures=True)
 

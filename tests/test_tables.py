@@ -1,6 +1,8 @@
 """Upserts and replacements, in folders and in a database."""
 
 import math
+import sys
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -16,8 +18,8 @@ from skyledger.operators import sieve
 from skyledger.operators.summary import daily_means
 from skyledger.schema import KEY, STORED
 from skyledger.sources import files
-from skyledger.sources.database import DatabaseTable, embedded_database
-from skyledger.sources.folder_table import FolderTable
+from skyledger.sources.database import Database, DatabaseTable, embedded_database
+from skyledger.sources.folder_table import MAX_FOLDERS_PER_PARTITION, FolderTable
 from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS, SUMMARY
 from tests.compare import assert_same_rows
 from tests.rows import MORNING, observation, observations, reading, readings
@@ -129,6 +131,48 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, table):
     assert before.where("temp = 1").isEmpty() and store.read(version=1).where("temp = 1").isEmpty()
 
 
+def test_new_keys_are_appended_until_a_day_has_too_many_folders(spark, table):
+    store, file_counts = table("observations", OBSERVATIONS), []
+    for dt in range(MAX_FOLDERS_PER_PARTITION + 2):
+        store.upsert(observations(spark, observation(dt=dt)))
+        file_counts.append(len({Path(name).parent for name in store.read().inputFiles()}))
+    assert file_counts == [*range(1, MAX_FOLDERS_PER_PARTITION + 1), 1, 2]
+    with pytest.raises(ValueError, match="other columns"):
+        table("observations", KEYLESS_READINGS).compact(1 << 20)
+    store.compact(1 << 20)
+    assert len(store.read().inputFiles()) == 1
+    assert_same_rows(store.read(), values_of(observation(dt=dt) for dt in range(MAX_FOLDERS_PER_PARTITION + 2)))
+
+
+def test_only_folders_written_through_the_same_object_are_discarded(spark, table):
+    table("observations", OBSERVATIONS).replace(observations(spark, observation(dt=0)))
+    store = table("observations", OBSERVATIONS)
+    store.replace(observations(spark, observation(dt=DAY), observation(dt=2 * DAY)))
+    store.upsert(observations(spark, observation(dt=DAY, temp=1.0)))
+    store.discard_own_superseded()
+    assert [Path(folder).name for folder in store.superseded_folders()] == ["part=0"]
+    assert_same_rows(store.read().select("dt", "temp"), [(DAY, 1.0), (2 * DAY, 283.15)])
+
+
+@pytest.mark.parametrize("versions", [10, 10_000])
+def test_finding_the_current_version_takes_few_calls_at_any_age(table, tmp_path, monkeypatch, versions):
+    (folder := tmp_path / "old" / "versions").mkdir(parents=True)
+    for number in range(1, versions + 1):
+        (folder / f"{number:010d}.json").touch()
+    calls, exists, store = [], files.exists, table("old", OBSERVATIONS)
+    monkeypatch.setattr(files, "exists", lambda *arguments: calls.append(arguments) or exists(*arguments))
+    monkeypatch.delattr(files, "names_in")
+    assert store.version() == versions and len(calls) < 30
+    calls.clear()
+    assert store.version() == versions and len(calls) == 2
+
+
+def test_the_last_number_is_found_after_early_entries_have_expired(spark, tmp_path):
+    for name in ("delivery=7", "delivery=8", "delivery=9.draft", "_drafts"):
+        (tmp_path / name).mkdir()
+    assert files.last_number(spark, str(tmp_path), "delivery={}") == 8
+
+
 @pytest.mark.parametrize("day", ["id DIV 100", "id % 12"], ids=["in time order", "scattered"])
 def test_a_loaded_history_has_few_files_however_its_rows_lay(spark, table, day):
     values = [F.lit(value).alias(name) for name, value in observation().items() if name != "dt"]
@@ -176,8 +220,8 @@ def test_a_writer_that_was_overtaken_fails(spark, table):
 
 
 def test_the_database_returns_values_unchanged_but_for_nan(spark, database):
-    names = ["", None, "A", "A ", "a", "𠁠'\"", "x" * 40_000]
-    temps = [0.1 + 0.2, 5e-324, math.inf, -math.inf, None, -1e308, math.nan]
+    names = ["", None, "A", "A ", "a", "𠁠'\"", "x" * 40_000, "b", "c", "d"]
+    temps = [0.1 + 0.2, 5e-324, math.inf, -math.inf, None, -1e308, sys.float_info.max, -sys.float_info.max, 1.0, math.nan]
     rows = [observation(dt=dt, city_name=name, temp=temp) for dt, (name, temp) in enumerate(zip(names, temps))]
     store = DatabaseTable(database, 'odd "name"', OBSERVATIONS)
     store.upsert(observations(spark, *rows))
@@ -203,6 +247,40 @@ def test_a_merge_that_the_database_refuses_is_undone(spark, database):
     assert database.first_row("SELECT COUNT(*) FROM SYS.SYSTABLES WHERE TABLENAME LIKE 'staging%'") == ["0"]
 
 
+def test_a_constraint_holds_for_every_order_of_the_staged_rows(spark, database, monkeypatch):
+    store = DatabaseTable(database, "observations", OBSERVATIONS)
+    store.replace(observations(spark, observation(dt=1), observation(dt=2)))
+    database.execute('ALTER TABLE "observations" ADD CHECK ("humidity" <= 100)')
+    write = DataFrameWriter.jdbc
+    for order in [*permutations((1, 5, 6)), (2, 1), (1, 2)]:
+
+        def in_order(writer, *arguments, order=order):
+            write(writer._df.coalesce(1).sortWithinPartitions(F.array_position(F.lit(list(order)), F.col("dt"))).write, *arguments)
+
+        monkeypatch.setattr(DataFrameWriter, "jdbc", in_order)
+        with pytest.raises(Py4JJavaError, match="check constraint"):
+            store.upsert(observations(spark, *(observation(dt=dt, humidity=255 if dt == max(order) else 7) for dt in order)))
+    assert_same_rows(store.read(), values_of([observation(dt=1), observation(dt=2)]))
+
+
+def test_one_crowded_moment_is_read_by_many_tasks_through_a_named_driver(spark, database):
+    named = Database(spark, database.url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert named.first_row("VALUES 1") == ["1"]
+    rows = observations(spark, observation(dt=0), *(observation(latitude=place / 7) for place in range(400)))
+    store = DatabaseTable(database, "observations", OBSERVATIONS)
+    store.replace(rows)
+    assert_same_rows(store.read(), rows)
+    assert max(size for _, size in store.read().groupBy(F.spark_partition_id()).count().collect()) < 100
+
+
+def test_some_days_are_read_and_overwritten_on_their_own(spark, store):
+    store.replace(observations(spark, *(observation(dt=day * DAY) for day in range(5))))
+    store.overwrite([0, 1, 3], observations(spark, observation(dt=DAY + 1), observation(dt=2 * DAY + 1)))
+    assert_same_rows(store.read().select("dt"), [(DAY + 1,), (2 * DAY,), (4 * DAY,)])
+    assert_same_rows(store.read([0, 1, 4]).select("dt"), [(DAY + 1,), (4 * DAY,)])
+    assert store.read([]).isEmpty()
+
+
 def test_a_replacement_that_the_database_refuses_keeps_the_old_table(spark, database):
     store = DatabaseTable(database, "observations", OBSERVATIONS)
     store.replace(observations(spark, observation()))
