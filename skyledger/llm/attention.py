@@ -46,7 +46,8 @@ def cut_windows(lengths: np.ndarray, window: int, overlap: int) -> Windows:
     stride = window - overlap
     counts = np.maximum(1, -((overlap - lengths) // stride))
     text, skip = owners(counts), stride * ranges(np.zeros(len(lengths), np.int64), counts)
-    return Windows(offsets_of(lengths)[text] + skip, overlap * (skip > 0), np.minimum(lengths[text] - skip, window), text)
+    starts = offsets_of(lengths)[text] + skip
+    return Windows(starts, overlap * (skip > 0), np.minimum(lengths[text] - skip, window), text)
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,8 @@ class AttentionModel:
     def with_flat(self, flat: np.ndarray) -> "AttentionModel":
         """This model with weights that are views of ``flat``."""
         parts = np.split(flat, np.cumsum([values.size for values in self.weights.values()]))
-        return replace(self, weights={name: part.reshape(old.shape) for (name, old), part in zip(self.weights.items(), parts)})
+        weights = {name: part.reshape(old.shape) for (name, old), part in zip(self.weights.items(), parts)}
+        return replace(self, weights=weights)
 
 
 class Pass:
@@ -103,7 +105,8 @@ class Pass:
         self.distance = places[:, None] - places
 
         self.inputs = weights["embedding"].take(self.rows, axis=0)
-        self.query, self.key, self.value = (self._by_window(self.inputs @ weights[name]) for name in ("query", "key", "value"))
+        projected = (self.inputs @ weights[name] for name in ("query", "key", "value"))
+        self.query, self.key, self.value = map(self._by_window, projected)
         attention = self.query @ np.ascontiguousarray(self.key.swapaxes(1, 2))
         np.exp(np.clip(attention, -_CLIP, _CLIP, out=attention), out=attention)
         attention *= np.exp(weights["distance"])[self.distance] * (self.distance >= 0)

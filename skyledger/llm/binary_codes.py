@@ -49,7 +49,7 @@ class Quantizer:
 def tables_needed(key_bits: int, threshold: float, miss: float) -> int:
     """How many keys of ``key_bits`` random code bits a pair at the threshold needs to share one, but for ``miss``."""
     bits, flip = 2 * MIN_BITS, math.acos(threshold) / math.pi
-    chance = np.array([math.comb(bits, flips) * flip**flips * (1 - flip) ** (bits - flips) for flips in range(bits + 1)])
+    chance = np.array([math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits + 1)])
     fails, tables = 1 - (1 - np.arange(bits + 1) / bits) ** key_bits, 1
     while chance @ fails**tables > miss:
         tables += 1

@@ -44,7 +44,8 @@ class _Search:
         """The quantizer for a dimension, and which code bits form each table's key."""
         if dimension not in self.by_dimension:
             quantizer = Quantizer(dimension, self.seed)
-            picks = np.random.default_rng([self.seed, 1]).integers(2 * quantizer.bits, size=(self.tables, self.key_bits))
+            draws = np.random.default_rng([self.seed, 1])
+            picks = draws.integers(2 * quantizer.bits, size=(self.tables, self.key_bits))
             self.by_dimension[dimension] = quantizer, picks
         return self.by_dimension[dimension]
 

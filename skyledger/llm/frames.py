@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import scratch_folder, task_count
+from skyledger.sources import files
 
 WORD = r"[^\x20\x09-\x0D]+"
+# The usual size of a Parquet row group, which one task reads alone.
+_UNSPLIT_BYTES = 128 << 20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,9 +51,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Text is slow to process, so documents from a file too small to split are shared out among the cores."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores, "doc_id") if documents.rdd.getNumPartitions() * 2 <= cores else documents
+    """Text is slow to process, so documents from a few small files are shared out among the cores."""
+    spark, paths = documents.sparkSession, documents.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < 2 * len(paths) <= cores and all(files.usage_of(spark, path)[1] <= _UNSPLIT_BYTES for path in paths):
+        return documents.repartition(cores, "doc_id")
+    return documents
 
 
 def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

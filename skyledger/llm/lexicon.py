@@ -107,7 +107,7 @@ def learn_lexicon(usage: DataFrame, toxic_share: float, seeds: Mapping[str, floa
 
     Each toxic text nominates only a few words, so that many copies of one text cannot fill the lexicon with its
     vocabulary. A term's evidence is the logarithm of how many toxic texts use it for each clean one; a seed counts as
-    seen in the given number of further toxic texts. Misspellings count less, the more clean texts hold near misses.
+    seen in the given number of further toxic texts. For misspellings, the uses of near misses count as well.
     """
     is_toxic = F.col("toxic_text").isNotNull()
     counts = stored(
@@ -118,7 +118,8 @@ def learn_lexicon(usage: DataFrame, toxic_share: float, seeds: Mapping[str, floa
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     surprise = toxic * F.log(share / toxic_share) + F.coalesce(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
-    telling = counts.withColumn("surprise", surprise).where((share > (1 + toxic_share) / 2) & (surprise >= _MIN_SURPRISE))
+    is_telling = (share > (1 + toxic_share) / 2) & (surprise >= _MIN_SURPRISE)
+    telling = counts.withColumn("surprise", surprise).where(is_telling)
     order = [F.desc("surprise"), "word"]
     uses = usage.where(is_toxic).select("word", "toxic_text").join(telling, "word").distinct()
     nominated = top_per_group(uses, ["toxic_text"], order, _TERMS_PER_TEXT).select(*telling.columns).distinct()
@@ -127,11 +128,14 @@ def learn_lexicon(usage: DataFrame, toxic_share: float, seeds: Mapping[str, floa
     terms = sorted({*seen, *seeds})
     in_toxic, in_clean = np.array([seen.get(term, (0, 0)) for term in terms], float).reshape(-1, 2).T
     in_toxic += [seeds.get(term, 0) for term in terms]
-    near = stored(counts.mapInArrow(partial(_near_misses, Trie(terms)), "word string, toxic long, clean long, term long"))
+    near_misses = partial(_near_misses, Trie(terms))
+    near = stored(counts.mapInArrow(near_misses, "word string, toxic long, clean long, term long"))
     common = near.where(clean >= _ORDINARY_TEXTS).select("word", "clean").distinct()
     ordinary = common.orderBy(F.desc("clean"), "word").limit(10 * max_terms).select("word")
-    doubts = np.zeros(len(terms))
-    for term, texts in near.join(F.broadcast(ordinary), "word", "left_anti").groupBy("term").sum("clean").collect():
-        doubts[term] = texts
-    exact, misspelled = np.log1p(in_toxic / (in_clean + 1)), np.log1p(in_toxic / 2 / (in_clean + doubts + 1))
+    unusual = near.join(F.broadcast(ordinary), "word", "left_anti").groupBy("term").sum("toxic", "clean")
+    near_toxic, near_clean = np.zeros((2, len(terms)))
+    for term, *texts in unusual.collect():
+        near_toxic[term], near_clean[term] = texts
+    exact = np.log1p(in_toxic / (in_clean + 1))
+    misspelled = np.log1p((in_toxic / 2 + near_toxic) / (in_clean + near_clean + 1))
     return Lexicon(terms, exact, misspelled, [row.word for row in ordinary.collect()])

@@ -74,7 +74,8 @@ def _repeated_words(words: Column, width: int) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
-            return (window["words"] == F.get(ordered, i - 1)["words"]) | (window["words"] == F.get(ordered, i + 1)["words"])
+            before, after = (F.get(ordered, i + step)["words"] for step in (-1, 1))
+            return (window["words"] == before) | (window["words"] == after)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -39,7 +39,8 @@ def _token_counts(corpus: DataFrame, alphabet: Alphabet) -> np.ndarray:
                 counts += np.bincount(alphabet.unpack(batch["ids"][part])[0], minlength=len(counts))
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    ids, sums = corpus.select("ids").mapInArrow(count, "id long, count long").groupBy("id").sum("count").toArrow().columns
+    counted = corpus.select("ids").mapInArrow(count, "id long, count long")
+    ids, sums = counted.groupBy("id").sum("count").toArrow().columns
     return np.bincount(ids.to_numpy(), sums.to_numpy(), len(alphabet.kinds))
 
 
@@ -112,7 +113,7 @@ def score_documents(
 ) -> DataFrame:
     """Train on the documents that are not ``held_out``, and score all of them, whole.
 
-    Returns only these columns: ``doc_id``, ``held_out``, those of `unigram_scores`, the model's log10 probability of the
+    Returns just these columns: ``doc_id``, ``held_out``, those of `unigram_scores`, the log10 probability of the
     text's words and its end as ``score``, ``n_subwords``, and the ``perplexity`` per subword. The weights, and so the
     scores, depend a little on how the corpus is partitioned.
 

@@ -118,7 +118,8 @@ def plan_mix(
     draw, plan, source_id = unused_name(), unused_name(), unused_name()
     drawn = documents.withColumns({draw: _draw(quality, seed), source_id: _source_id()})
     draws = stored(drawn.select("source", F.col(source_id).alias("source_id"), f"{draw}.*"))
-    sources = draws.groupBy("source_id", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("members"))
+    totals = [F.sum("size").alias("source_size"), F.count("*").alias("members")]
+    sources = draws.groupBy("source_id", "source").agg(*totals)
     budgets = stored(_budgets(sources, source_weight, total_share, max_epochs))
     plans = stored(
         budgets.join(_last_keys(draws, budgets), "source_id", "left").select(

@@ -27,6 +27,12 @@ class Features(NamedTuple):
     values: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of_table(cls, table: np.ndarray) -> "Features":
+        """The rows of a dense matrix."""
+        rows, width = table.shape
+        return cls(np.tile(np.arange(width), rows), table.ravel(), np.full(rows, width))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
         return np.bincount(owners(self.counts), weights[self.columns] * self.values, len(self.counts))

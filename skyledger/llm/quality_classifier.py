@@ -30,7 +30,8 @@ _SHAPES = np.array([_shape_of(byte) for byte in range(256)], np.uint64)
 def _shapes(words: arrays.Words) -> np.ndarray:
     """Each word's first and last two bytes, with letters and digits reduced to their kind."""
     last = words.starts + words.lengths - 1
-    first, second_last, final = (_SHAPES[words.data[at]] for at in (words.starts, np.maximum(last - 1, words.starts), last))
+    places = (words.starts, np.maximum(last - 1, words.starts), last)
+    first, second_last, final = (_SHAPES[words.data[at]] for at in places)
     return (first << np.uint64(16)) | (second_last << np.uint64(8)) | final
 
 
@@ -46,7 +47,8 @@ def hashed_features(texts: pa.Array) -> Features:
     words = arrays.split_words(texts, fold_case=False)
     hashes, text = words.hashes(), arrays.owners(words.counts)
     kinds = np.stack([hashes, _shapes(words), _repetitions(hashes, text)])
-    keys = np.sort((text << FEATURE_BITS) | ((kinds * arrays.GOLDEN) >> np.uint64(64 - FEATURE_BITS)).view(np.int64), None)
+    hashed = (kinds * arrays.GOLDEN) >> np.uint64(64 - FEATURE_BITS)
+    keys = np.sort((text << FEATURE_BITS) | hashed.view(np.int64), axis=None)
     firsts = np.flatnonzero(arrays.changes(keys))
     owner, columns = np.divmod(keys[firsts], 1 << FEATURE_BITS)
     shares = np.diff(firsts, append=len(keys)) / words.counts[owner]

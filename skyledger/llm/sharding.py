@@ -38,7 +38,8 @@ class Permutation:
         return self._walk(positions, self._round_keys()[::-1])
 
     def _round_keys(self) -> np.ndarray:
-        return scramble(scramble(np.array([self.seed % 2**64], np.uint64)) + np.arange(ROUNDS, dtype=np.uint64) * GOLDEN)
+        start = scramble(np.array([self.seed % 2**64], np.uint64))
+        return scramble(start + np.arange(ROUNDS, dtype=np.uint64) * GOLDEN)
 
     def _walk(self, numbers: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Encipher until each number is below ``size`` again, which takes fewer than four turns on average."""

@@ -210,7 +210,7 @@ def _whole_characters(data: Column, spans: Column) -> Column:
         return F.coalesce(*starts, position)
 
     return F.transform(
-        spans, lambda span: F.struct(boundary(span["start"], -1).alias("start"), boundary(span["stop"], 1).alias("stop"))
+        spans, lambda own: F.struct(boundary(own["start"], -1).alias("start"), boundary(own["stop"], 1).alias("stop"))
     )
 
 

@@ -42,7 +42,8 @@ class Splitter:
         """The overlapping chunks of a text."""
 
         def overlapping(cores: Column) -> Column:
-            return F.transform(cores, lambda core, i: F.concat_ws("", core, F.get(cores, i + 1).substr(1, self.overlap)))
+            heads = F.transform(F.slice(cores, 2, F.size(cores)), lambda core: core.substr(1, self.overlap))
+            return F.zip_with(cores, heads, lambda core, head: F.concat_ws("", core, head))
 
         return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{self.chunk}}}+"), 0), overlapping)
 
@@ -116,7 +117,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, splitter: Splitter = Sp
         return pa.concat_arrays([encode_slice(texts[part], bitmaps[part]) for part in text_slices(texts, _BATCH_BYTES)])
 
     text, found = F.make_valid_utf8(text_or_empty()), unused_name()
-    return _with_boundaries(documents, text, found, splitter).withColumn("token_ids", token_ids(text, found)).drop(found)
+    seamed = _with_boundaries(documents, text, found, splitter)
+    return seamed.withColumn("token_ids", token_ids(text, found)).drop(found)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -103,7 +103,7 @@ def _features(lexicon: Lexicon, trie: Trie, context: Context, texts: pa.Array) -
     table = np.zeros((len(texts), _STRONGEST + 1))
     table[text[strongest], rank] = evidence[strongest]
     table[:, -1] = table.sum(axis=1) * np.sqrt(100 / (100 + tokens.words.counts))
-    features = Features(np.tile(np.arange(_STRONGEST + 1), len(texts)), table.ravel(), np.full(len(texts), _STRONGEST + 1))
+    features = Features.of_table(table)
     return features, arrays.list_array(tokens.forms.take(form[strongest]), np.minimum(counts, _STRONGEST))
 
 

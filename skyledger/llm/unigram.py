@@ -37,7 +37,8 @@ def _count(alphabet: Alphabet, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _common_words(counts: DataFrame, limit: int) -> pd.Series:
     """The training counts of at most ``limit`` words, the most used ones."""
     histogram = counts.groupBy("uses").agg(F.count("*").alias("words"))
-    fitting = histogram.withColumn("held", F.sum("words").over(Window.orderBy(F.desc("uses")))).where(f"held <= {limit}")
+    held = F.sum("words").over(Window.orderBy(F.desc("uses")))
+    fitting = histogram.withColumn("held", held).where(F.col("held") <= limit)
     common = counts.where(F.col("uses") >= fitting.agg(F.min("uses")).scalar()).toArrow()
     return pd.Series(common["count"].to_numpy(), common["word"].to_numpy())
 

@@ -39,7 +39,8 @@ def test_links_and_groups_equal_brute_force(spark, block_vectors):
         chain.append(at_cosine(rng, chain[-1], 0.92))
     near = [at_cosine(rng, lone[10:40], 0.9 + 1e-9), at_cosine(rng, lone[40:70], 0.9 - 1e-9)]
     crowd = at_cosine(rng, np.repeat(lone[1:2], 100, axis=0), 0.95)
-    vectors = rng.permutation(np.concatenate([lone, *chain, *near, crowd, np.repeat(crowd[:2], 40, axis=0), 7 * lone[2:5]]))
+    copies = [np.repeat(crowd[:2], 40, axis=0), 7 * lone[2:5]]
+    vectors = rng.permutation(np.concatenate([lone, *chain, *near, crowd, *copies]))
 
     linked, group = unit_rows(vectors) @ unit_rows(vectors).T >= 0.9, np.arange(len(vectors))
     while not np.array_equal(group, smaller := np.where(linked, group, len(group)).min(axis=1)):

@@ -38,7 +38,8 @@ def by_token(model, *texts):
 def test_each_token_counts_once_and_later_windows_have_context():
     lengths = np.arange(1, 30)
     windows = cut_windows(lengths, 6, 2)
-    assert [start + at for start, first, stop, _ in zip(*windows) for at in range(first, stop)] == list(range(sum(lengths)))
+    counted = [start + at for start, first, stop, _ in zip(*windows) for at in range(first, stop)]
+    assert counted == list(range(sum(lengths)))
     assert list(windows.first).count(0) == len(lengths) and set(windows.first) == {0, 2}
 
 
@@ -58,7 +59,8 @@ def test_earlier_tokens_matter_but_other_texts_do_not(model):
 def test_the_gradient_equals_finite_differences(model):
     texts, flat = ([1, 5, 2, 8, 8, 3, 0, 4, 6, END], [7, END]), model.flat()
     steps = 1e-6 * np.eye(len(flat))
-    lower, higher = ([by_token(model.with_flat(moved), *texts).mean() for moved in flat + sign * steps] for sign in (-1, 1))
+    lower = [by_token(model.with_flat(moved), *texts).mean() for moved in flat - steps]
+    higher = [by_token(model.with_flat(moved), *texts).mean() for moved in flat + steps]
     assert run(model, *texts).gradient() == pytest.approx(np.subtract(lower, higher) / 2e-6, abs=1e-7)
 
 

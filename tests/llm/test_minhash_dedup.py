@@ -30,7 +30,8 @@ def test_odd_sketches_estimate_high_similarities_closely():
     texts = [" ".join(own) for original in originals for own in (original, edited(rng, original, rng.randrange(10)))]
     sketches = minhash.odd_sketches(minhash.sample(minhash.shingle_sets(pa.array(texts))))
     sets = [shingles(text, 5) for text in texts]
-    errors = minhash.estimate(sketches[::2], sketches[1::2]) - [len(a & b) / len(a | b) for a, b in zip(sets[::2], sets[1::2])]
+    true = [len(a & b) / len(a | b) for a, b in zip(sets[::2], sets[1::2])]
+    errors = minhash.estimate(sketches[::2], sketches[1::2]) - true
     assert abs(errors.mean()) < 0.005 and errors.std() < 0.025
     bands, width = minhash.banding()
     assert (1 - 0.8**width) ** bands <= 1e-6 and 0.6 < minhash.lowest_estimate() < 0.7

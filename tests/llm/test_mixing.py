@@ -34,14 +34,16 @@ def test_the_mix_equals_sorting_each_source_by_key(spark, broadcast_sources):
     assert 2 < sum(targets[name] == 3 * sizes[name] for name in names) < 7
 
     expected, summed = {}, Counter()
-    for doc_id, source, (size, _) in sorted(rows.select("doc_id", "source", _draw(None, 0)).collect(), key=lambda r: r[2][1]):
+    draws = rows.select("doc_id", "source", _draw(None, 0).alias("draw")).collect()
+    for doc_id, source, (size, _) in sorted(draws, key=lambda row: row.draw.key):
         epochs, rest = divmod(targets[source], sizes[source] or 1)
         expected[doc_id] = size * (epochs + (summed[source] + size / 2 <= rest))
         summed[source] += size
     found = by_id(plan_mix(with_clashes(rows, "size"), cycling_weights([1, 2, 3]), broadcast_sources=broadcast_sources))
     assert [row.taken for row in found] == [expected[doc_id] for doc_id in range(len(texts))]
     assert [row.target for row in found] == pytest.approx([targets[source] for source in sources])
-    assert [(row.source_size, row.key, row["a.b"]) for row in found] == [(sizes[name], "mine", "mine") for name in sources]
+    assert [row.source_size for row in found] == [sizes[source] for source in sources]
+    assert {(row.key, row["a.b"]) for row in found} == {("mine", "mine")}
 
 
 def test_better_documents_are_taken_more_often_and_epochs_come_first(spark):
@@ -57,5 +59,6 @@ def test_better_documents_are_taken_more_often_and_epochs_come_first(spark):
 def test_repeated_rows_odd_qualities_and_no_rows(spark):
     rows = documents(spark, ["a b", "a b", "c", "d", "e"], ids=[1, 1, None, 2, 3], sources=[None] * 4 + ["unwanted"])
     quality = F.when(F.col("text") == "c", float("nan")).when(F.col("text") == "d", -1.0)
-    assert [row.taken for row in by_id(plan_mix(rows, named_weights({None: 1}), quality, total_share=9))] == [6, 6, 3, 0, 3]
+    planned = plan_mix(rows, named_weights({None: 1}), quality, total_share=9)
+    assert [row.taken for row in by_id(planned)] == [6, 6, 3, 0, 3]
     assert plan_mix(documents(spark, []), cycling_weights([1])).collect() == []

@@ -17,7 +17,7 @@ def ratings(spark, grades):
 
 def test_the_fit_recovers_weights_and_ordered_thresholds():
     rng = np.random.default_rng(1)
-    table, weights, thresholds = rng.standard_normal((20_000, 3)), np.array([1.5, -1.0, 0.0]), np.array([-2.0, 0.5, 1.0])
+    table, weights, thresholds = rng.standard_normal((20_000, 3)), [1.5, -1.0, 0.0], [-2.0, 0.5, 1.0]
     grades = np.searchsorted(thresholds, table @ weights + rng.logistic(size=len(table)))
     features = Features(np.tile([0, 1, 4], len(table)), table.ravel(), np.full(len(table), 3))
     model = fit_ordinal(features, grades, n_grades=4, dimension=5, penalty=0.1)
@@ -31,10 +31,12 @@ def test_held_out_texts_get_their_grades(spark):
 
     def text_of(grade):
         """Made-up spam: the lower the grade, the more words are shouted."""
-        return " ".join(f"{word.upper()}!!" if rng.random() < (0.9, 0.4, 0)[grade] else word for word in prose(rng).split())
+        shouted = (0.9, 0.4, 0)[grade]
+        return " ".join(f"{word.upper()}!!" if rng.random() < shouted else word for word in prose(rng).split())
 
     rows = documents(spark, [text_of(doc_id % 3) for doc_id in range(450)])
-    rated = ratings(spark, [*((doc_id, doc_id % 3) for doc_id in range(300)), (301, None), (302, 9), (None, 1), (-5, 0)])
+    unusable = [(301, None), (302, 9), (None, 1), (-5, 0)]
+    rated = ratings(spark, [(doc_id, doc_id % 3) for doc_id in range(300)] + unusable)
     held_out = by_id(grade_documents(rows, fit_quality_model(rows, rated, 3), min_grade=2))[300:]
     assert np.mean([round(row.expected_grade) == row.doc_id % 3 for row in held_out]) > 0.95
     assert all(row.kept == (row.doc_id % 3 == 2) for row in held_out)

@@ -38,7 +38,8 @@ def removed_spans(texts, length):
 def test_removal_equals_brute_force(spark, length, max_group_bytes):
     rng = random.Random(length)
     passage, exact = prose(rng, 12), "".join(rng.choices("ABCDEFGH", k=length))
-    texts = [*AWKWARD, AWKWARD[-1][5:], f"1{exact}2", f"3{exact[1:]}4", f"5{exact}6", exact[:5], exact[5:], *[passage] * 30]
+    texts = [*AWKWARD, AWKWARD[-1][5:], *[passage] * 30]
+    texts += [f"1{exact}2", f"3{exact[1:]}4", f"5{exact}6", exact[:5], exact[5:]]
     for _ in range(80):
         start = rng.randrange(len(passage))
         texts.append(prose(rng, 2) + passage[start : start + rng.randint(30, 300)] + prose(rng, 1) * rng.randint(0, 4))
@@ -56,5 +57,6 @@ def test_removal_equals_brute_force(spark, length, max_group_bytes):
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     text = prose(random.Random(1))
     rows = with_clashes(documents(spark, [text] * 4, ids=[-7, -7, 3, None]), "spans", "n_bytes")
-    assert [(row.kept_text, row.id) for row in by_id(remove_repeats(rows))] == [(own, "mine") for own in (text, text, "", text)]
+    found = by_id(remove_repeats(rows))
+    assert [(row.kept_text, row.id) for row in found] == [(own, "mine") for own in (text, text, "", text)]
     assert remove_repeats(documents(spark, [])).collect() == []

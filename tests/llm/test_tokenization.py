@@ -37,7 +37,8 @@ def test_merges_equal_those_of_the_library(vocabulary, library, text):
 def test_odd_rows_encode_like_the_library_and_come_back(spark, vocabulary, library, splitter):
     texts = [*AWKWARD, "<|endoftext|> we'll" + " " * 300 + "see", *["twice over, " * 20] * 2, "another text " * 20]
     rows = documents(spark, texts, ids=[*range(len(texts) - 4), None, 99, 99, 99])
-    found = decode(encode(with_clashes(rows, "token_ids", "decoded", "chunk"), vocabulary, splitter), vocabulary).collect()
+    rows = with_clashes(rows, "token_ids", "decoded", "chunk")
+    found = decode(encode(rows, vocabulary, splitter), vocabulary).collect()
     assert sorted(repr(row.text) for row in found) == sorted(map(repr, texts))
     for row in found:
         assert row.token_ids == library.encode_ordinary(row.text or "")

@@ -24,7 +24,7 @@ def distance(a, b):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(terms=st.lists(st.text("abé😀", min_size=1, max_size=7), unique=True), words=st.lists(st.text("abé😀c", max_size=8)))
+@given(st.lists(st.text("abé😀", min_size=1, max_size=7), unique=True), st.lists(st.text("abé😀c", max_size=8)))
 def test_the_automata_find_exactly_the_terms_within_reach(terms, words):
     found = Trie(terms, edit_lengths=(3, 5)).match(pa.array(words, pa.string()))
     assert sorted(zip(*found)) == [
