@@ -127,7 +127,8 @@ def _catch_up(call: Invocation) -> None:
     In a database, the tables gain columns that trace each row's runs, and only runs with responses are entered.
     """
     responses = read_response_files(call.spark, call.args.responses)
-    quarantine, limits = call.folder_table(call.args.quarantine, REJECTED_RESPONSES), call.given("max_runs", "temp_unit")
+    quarantine = call.folder_table(call.args.quarantine, REJECTED_RESPONSES)
+    limits = call.given("max_runs", "temp_unit")
     if call.in_database(call.args.observations):
         finished = call.prepared_table(call.args.ledger, FINISHED_RUNS)
         catch_up_traced(responses, *_traced_tables(call), finished, quarantine, **limits)

@@ -29,7 +29,12 @@ LIVE_TABLES = {
 }
 
 # The tables that gain a few files with every load.
-GROWING_TABLES = {"observations": OBSERVATIONS, "feed": FEED, "quarantine": REJECTED_RESPONSES, "keyless": KEYLESS_READINGS}
+GROWING_TABLES = {
+    "feed": FEED,
+    "keyless": KEYLESS_READINGS,
+    "observations": OBSERVATIONS,
+    "quarantine": REJECTED_RESPONSES,
+}
 
 # Defaults are shown in brackets and applied by the jobs themselves.
 OPTIONS = {

@@ -68,7 +68,7 @@ def day_of(column: str) -> str:
 
 
 def day_spans(days: Collection[int], max_gaps: int | None = None) -> list[tuple[int, int]]:
-    """Runs of consecutive days, each as its first and the one after its last. Only the widest ``max_gaps`` part them."""
+    """Runs of days, each as its first and the one after its last. Only the widest ``max_gaps`` gaps part them."""
     if not days:
         return []
     gaps = [(before + 1, after) for before, after in pairwise(sorted(days)) if after > before + 1]

@@ -48,7 +48,8 @@ def merge_sources(history: DataFrame, polled: DataFrame, fed: DataFrame) -> Data
     arrivals = arriving(polled, "poll", "fetched_at").union(arriving(fed, "feed", "received_at"))
     sieve, history = KeySieve(arrivals), history.withColumn("source", F.lit("history"))
     both = sieve.candidates(history).unionByName(arrivals, allowMissingColumns=True)
-    merged = collapse(both, last=[*UPDATED, "source"], totals=[last_of("poll"), last_of("feed")], order=F.struct("arrival"))
+    lasts = [last_of("poll"), last_of("feed")]
+    merged = collapse(both, last=[*UPDATED, "source"], totals=lasts, order=F.struct("arrival"))
     disputed = F.isnotnull("poll") & F.isnotnull("feed") & reduce(or_, map(_differs, UPDATED))
     untouched = sieve.others(history).withColumn("disputed", F.lit(False))
     return untouched.unionByName(merged.select(*STORED, "source", disputed.alias("disputed")))
@@ -63,7 +64,7 @@ def consolidate(
     rejected: FolderTable | None = None,
     keyless: FolderTable | None = None,
 ) -> None:
-    """Replace ``target`` by `merge_sources`, converting metric runs and setting aside what either source cannot store."""
+    """Replace ``target`` by `merge_sources`, converting metric runs and setting aside what cannot be stored."""
     shifts = runs.where(F.col("units") == "metric").select("run_id", F.lit(FREEZING_POINT["kelvin"]).alias("shift"))
     with triage(responses, rejected, "quarantine") as (polled, _):
         polled = polled.join(broadcast_if_small(shifts), "run_id", "left")

@@ -61,7 +61,11 @@ def send_requests(
 
 
 def poll(
-    locations: DataFrame, client: Client, landing: str, notifications: FolderTable | None = None, runs: str | None = None
+    locations: DataFrame,
+    client: Client,
+    landing: str,
+    notifications: FolderTable | None = None,
+    runs: str | None = None,
 ) -> DataFrame:
     """Ask about every place and land the responses as the next run in the folder ``landing``.
 
@@ -96,7 +100,9 @@ def poll_and_summarize(
     change the meaning of the history; ``as_received`` stores the numbers unconverted all the same.
     """
     shift = FREEZING_POINT[temp_unit] - FREEZING_POINT[TEMP_UNIT[client.units]]
-    with triage(poll(locations, client, landing, notifications, runs), quarantine, on_malformed) as (readings, outcomes):
-        observations.upsert(readings if as_received else readings.withColumns(shifted_temperatures(shift)), "ingest_seq")
+    responses = poll(locations, client, landing, notifications, runs)
+    with triage(responses, quarantine, on_malformed) as (readings, outcomes):
+        converted = readings if as_received else readings.withColumns(shifted_temperatures(shift))
+        observations.upsert(converted, "ingest_seq")
     rebuild_summary(observations.read(), summary, temp_unit)
     return outcomes

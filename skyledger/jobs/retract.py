@@ -36,7 +36,8 @@ def retract(
         remaining = sieve.candidates(readings.join(retracted, "run_id", "left_anti"))
         rebuilt = merge(sieve.candidates(history.where(spanning_days(sieve.partitions))), remaining)
         stored = sieve.candidates(observations.read(sieve.partitions))
-        old, new = (rows.select(*KEY, F.struct(*STORED).alias(name)) for rows, name in ((stored, "old"), (rebuilt, "new")))
+        old = stored.select(*KEY, F.struct(*STORED).alias("old"))
+        new = rebuilt.select(*KEY, F.struct(*STORED).alias("new"))
         changes = materialize(keys.join(old, KEY, "left").join(new, KEY, "left").where("NOT old <=> new"))
     observations.exchange(*(changes.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("old", "new")))
     # All the runs' days are refreshed, in case an earlier try died between the two writes.

@@ -21,7 +21,7 @@ _LOADS = 2
 def retract_runs(spark: SparkSession, data_dir: str, run_ids: DataFrame | None = None) -> DataFrame:
     """Ingest all runs, take some back out of the observations and the summary, and return the rows this changed.
 
-    By default they are the metric runs, whose Celsius values were stored as if they were kelvin. A ``deleted`` row shows
+    By default they are the metric runs, whose Celsius values were stored as kelvin. A ``deleted`` row shows
     what was removed, and a ``restored`` one what is stored now.
     """
     work, responses = Workspace(spark, data_dir), read_responses(spark, data_dir)
@@ -94,7 +94,8 @@ SUMMARY_AS_PUBLISHED_SQL = f"""
     moments AS (SELECT DISTINCT city_name, day, step AS moment, batch_id AS from_batch FROM deliveries),
     snapshots AS (
         FROM moments JOIN deliveries USING (city_name, day) WHERE step <= moment
-        QUALIFY row_number() OVER (PARTITION BY moment, latitude, longitude, dt ORDER BY step DESC, ingest_seq DESC) = 1),
+        WINDOW newest_first AS (PARTITION BY moment, latitude, longitude, dt ORDER BY step DESC, ingest_seq DESC)
+        QUALIFY row_number() OVER newest_first = 1),
     summaries AS (
         SELECT city_name, day, moment, list_sort(list(row({", ".join(REQUIRED)}))) AS content, count(*) AS readings,
             {sql.MEANS}

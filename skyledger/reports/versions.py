@@ -61,7 +61,7 @@ def summary_versions(observations: DataFrame, readings: DataFrame) -> DataFrame:
     sums = materialize(
         convert_units(_complete_states(observations, readings))
         .groupBy("city_name", utc_day("dt").alias("day"), "since", "until")
-        .agg(F.count("*").alias("rows"), *(F.expr(f"sum(double({source})) AS {name}") for name, source in MEANS.items()))
+        .agg(F.count("*").alias("rows"), *(F.expr(f"sum(double({MEANS[name]})) AS {name}") for name in MEANS))
     )
     starts = sums.select(*CITY_DAY, "since").union(sums.where("until IS NOT NULL").select(*CITY_DAY, "until"))
     in_order = Window.partitionBy(*CITY_DAY).orderBy("from_batch")

@@ -47,9 +47,9 @@ def last_number(spark: SparkSession, folder: str, pattern: str, known: int = 0)
     return found
 
 
-def usage_of(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """The number of files below a folder, and their bytes."""
-    system, location = _locate(spark, folder)
+def usage_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their bytes."""
+    system, location = _locate(spark, path)
     summary = system.getContentSummary(location)
     return summary.getFileCount(), summary.getLength()
 

@@ -182,7 +182,7 @@ class FolderTable:
             self._publish(state, state.folders + written)
 
     def compact(self, file_bytes: int) -> None:
-        """Rewrite each folder's partitions as files of about ``file_bytes``, if they lie in more files than that takes."""
+        """Rewrite partitions as files of about ``file_bytes``, where they lie in more files than that takes."""
         state, file_counts, sizes = self._state(), Counter(), Counter()
         for folder in state.folders:
             count, size = files.usage_of(self.spark, f"{self.path}/{folder}")

@@ -74,7 +74,8 @@ def test_catching_up_and_streaming_in_a_database(spark, command, tmp_path, monke
 
 def test_the_commands_that_repair_and_tidy(command, table, tmp_path):
     stored, polled = [observation(dt=0), observation()], [response(1, document(dt=9))]
-    odd_tables.write(tmp_path, {"observations": stored, "poll_responses": polled, "parsed_readings": [reading(1, dt=5)]})
+    fed = [reading(1, dt=5)]
+    odd_tables.write(tmp_path, {"observations": stored, "poll_responses": polled, "parsed_readings": fed})
     history, flat = "--history OUT/observations.parquet", "--readings OUT/parsed_readings.parquet"
     answers, tables = "--responses OUT/poll_responses.parquet", "--observations OUT/o --summary OUT/s"
     command(f"load {history} --observations OUT/o")

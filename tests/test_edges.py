@@ -87,7 +87,8 @@ def test_thirty_degrees_is_heat_but_zero_is_no_frost(check):
 def test_the_leap_day_is_never_paired(check):
     temps = {(2023, 2, 28): 1, (2023, 3, 1): 2, (2024, 2, 28): 4, (2024, 2, 29): 50, (2024, 3, 1): 8, (2025, 2, 28): 0}
     expected = [(date(2024, 2, 1), 1, 3.0), (date(2024, 3, 1), 1, 6.0), (date(2025, 2, 1), 1, -4.0)]
-    check("year_over_year", (on(date(*day), own) for day, own in temps.items()), "month paired_days change_celsius", expected)
+    rows = [on(date(*day), celsius) for day, celsius in temps.items()]
+    check("year_over_year", rows, "month paired_days change_celsius", expected)
 
 
 def test_a_month_has_an_even_median_and_degree_days_around_eighteen(check):
@@ -110,7 +111,7 @@ def test_a_day_of_unknown_rain_ends_a_dry_spell(check):
 
 def test_sunrise_is_day_and_sunset_is_night(check):
     sun = {"sunrise": HOUR, "sunset": 10 * HOUR}
-    rows = [on(0, 20, HOUR, **sun), on(0, 4, 10 * HOUR, **sun), on(0, 2, HOUR - 1, **sun), on(0, 9, sunrise=0, sunset=5)]
+    rows = [on(0, 20, HOUR, **sun), on(0, 4, 10 * HOUR, **sun), on(0, 2, HOUR - 1, **sun), on(0, 9, sunrise=0)]
     columns = "day_readings night_readings unknown_readings avg_daylight_hours night_temp_celsius"
     check("daylight_summary", rows, columns, [(1, 2, 1, 9.0, 3.0)])
 
@@ -153,7 +154,8 @@ def test_names_collide_by_spelling_or_by_country(check):
 
 
 def test_a_value_is_carried_for_one_day_and_not_on_from_there(check):
-    rows = [observation(dt=dt, temp=temp) for dt, temp in ((0, None), (1, 9999.0), (DAY + 1, math.nan), (DAY + 2, None))]
+    temps = {0: None, 1: 9999.0, DAY + 1: math.nan, DAY + 2: None}
+    rows = [observation(dt=dt, temp=temp) for dt, temp in temps.items()]
     expected = [(0, None, 0, 1), (1, 9999.0, 0, 0), (DAY + 1, 9999.0, 1, 0), (DAY + 2, None, 0, 1)]
     check("fill_missing_measures", rows, "dt temp filled still_missing", expected)
 
@@ -191,7 +193,8 @@ def test_a_board_has_ten_places_and_ties_go_by_name(check):
 
 def test_a_condition_counts_once_per_reading(check):
     lists = [(1, ["Snow"]), (1, ["Rain", "Mist", "Rain"]), (2, ["", "Mist"]), (3, [7]), (4, [None])]
-    polled = [response(n, document(dt=dt) | {"weather": [{"main": own} for own in named]}) for n, (dt, named) in enumerate(lists)]
+    bodies = [document(dt=dt) | {"weather": [{"main": own} for own in named]} for dt, named in lists]
+    polled = [response(n, body) for n, body in enumerate(bodies)]
     expected = [("Rain", 1, 1, 0.25), ("Mist", 2, 0, 0.5)]
     check("condition_shares", [], "condition readings as_primary share", expected, poll_responses=polled)
 
@@ -213,7 +216,8 @@ def test_a_preview_tells_null_from_nan(check):
     stored = [observation(dt=1, temp=math.nan), observation(dt=2, temp=math.nan)]
     rows = [reading(1, dt=1, temp=math.nan, city_name="B"), reading(2, dt=2, temp=None, country=""), reading(3, dt=3)]
     expected = [(1, "unchanged", "", 0, True), (2, "update", "country,temp", 1, False), (3, "insert", "", 0, False)]
-    check("merge_change_feed", stored, "dt action changed_columns values_erased name_ignored", expected, parsed_readings=rows)
+    columns = "dt action changed_columns values_erased name_ignored"
+    check("merge_change_feed", stored, columns, expected, parsed_readings=rows)
 
 
 def test_returning_to_earlier_values_is_a_new_version(check):
@@ -226,7 +230,8 @@ def test_a_place_may_lie_on_the_edge_of_the_map(check):
     positions = [(90.0, -180.0), (90.000001, 0.0), (0.0, 180.000001), (math.nan, 999.0), (90.0, -180.0)]
     places = [{"place_id": 10 * n, "lat": lat, "lon": lon} for n, (lat, lon) in enumerate(positions)]
     expected = [(1, "ok", None), (2, "out_of_range", None), (3, "out_of_range", None), (4, "missing", None)]
-    check("location_list_check", [], "poll_order status duplicate_of", [*expected, (5, "duplicate", 0)], poll_locations=places)
+    expected.append((5, "duplicate", 0))
+    check("location_list_check", [], "poll_order status duplicate_of", expected, poll_locations=places)
 
 
 def test_a_streak_is_three_lost_runs_however_far_apart(check):

@@ -142,7 +142,8 @@ def test_a_whole_run_converts_from_the_units_it_asked_for(spark, table, tmp_path
 def test_a_metric_run_is_recorded_and_leaves_old_means_alone(spark, table, tmp_path):
     store, summary, landing = table("observations", OBSERVATIONS), table("summary", SUMMARY), str(tmp_path / "landing")
     store.replace(observations(spark, observation(dt=0, temp=283.15)))
-    poll_and_summarize(places(spark, 1.0), Client(ENDPOINT, ACCESS_KEY, weather, units="metric"), landing, store, summary)
+    client = Client(ENDPOINT, ACCESS_KEY, weather, units="metric")
+    poll_and_summarize(places(spark, 1.0), client, landing, store, summary)
     assert_same_rows(summary.read().selectExpr("year(day)", "avg_temp_celsius"), [(1970, 10.0), (2024, 20.0)])
     runs = read_parquet(spark, f"{landing}-runs", RUN_SCHEMA)
     assert_same_rows(runs.selectExpr("run_id", "started_at IS NOT NULL", "units"), [(1, True, "metric")])
@@ -161,7 +162,8 @@ def test_a_live_poll_follows_the_settings_and_reads_no_recording(spark, tmp_path
         return clients[-1]
 
     monkeypatch.setattr(polling, "Client", client_for)
-    assert_same_rows(polling.poll_live_service(session, str(tmp_path)).select("avg_temp_celsius", "live"), [(20.0, True)])
+    summary = polling.poll_live_service(session, str(tmp_path))
+    assert_same_rows(summary.select("avg_temp_celsius", "live"), [(20.0, True)])
     assert clients == [Client(ENDPOINT, ACCESS_KEY, weather, threads=9, attempts=3)]
 
 

@@ -221,7 +221,8 @@ def test_a_writer_that_was_overtaken_fails(spark, table):
 
 def test_the_database_returns_values_unchanged_but_for_nan(spark, database):
     names = ["", None, "A", "A ", "a", "𠁠'\"", "x" * 40_000, "b", "c", "d"]
-    temps = [0.1 + 0.2, 5e-324, math.inf, -math.inf, None, -1e308, sys.float_info.max, -sys.float_info.max, 1.0, math.nan]
+    largest = sys.float_info.max
+    temps = [0.1 + 0.2, 5e-324, math.inf, -math.inf, None, -1e308, largest, -largest, 1.0, math.nan]
     rows = [observation(dt=dt, city_name=name, temp=temp) for dt, (name, temp) in enumerate(zip(names, temps))]
     store = DatabaseTable(database, 'odd "name"', OBSERVATIONS)
     store.upsert(observations(spark, *rows))
@@ -255,11 +256,13 @@ def test_a_constraint_holds_for_every_order_of_the_staged_rows(spark, database,
     for order in [*permutations((1, 5, 6)), (2, 1), (1, 2)]:
 
         def in_order(writer, *arguments, order=order):
-            write(writer._df.coalesce(1).sortWithinPartitions(F.array_position(F.lit(list(order)), F.col("dt"))).write, *arguments)
+            place = F.array_position(F.lit(list(order)), F.col("dt"))
+            write(writer._df.coalesce(1).sortWithinPartitions(place).write, *arguments)
 
         monkeypatch.setattr(DataFrameWriter, "jdbc", in_order)
         with pytest.raises(Py4JJavaError, match="check constraint"):
-            store.upsert(observations(spark, *(observation(dt=dt, humidity=255 if dt == max(order) else 7) for dt in order)))
+            rows = [observation(dt=dt, humidity=255 if dt == max(order) else 7) for dt in order]
+            store.upsert(observations(spark, *rows))
     assert_same_rows(store.read(), values_of([observation(dt=1), observation(dt=2)]))
 
 

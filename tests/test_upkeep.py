@@ -81,7 +81,11 @@ def test_an_interrupted_move_to_the_archive_loses_and_doubles_nothing(spark, tab
     tiers.compact(1 << 20)
     assert_same_rows(
         tiers.inventory().select("tier", "month", "readings", "complete_readings"),
-        [("archive", date(2023, 9, 1), 1, 0), ("current", date(2023, 10, 1), 2, 2), ("current", date(2024, 1, 1), 1, 1)],
+        [
+            ("archive", date(2023, 9, 1), 1, 0),
+            ("current", date(2023, 10, 1), 2, 2),
+            ("current", date(2024, 1, 1), 1, 1),
+        ],
     )
     assert len(tiers.current.read().inputFiles()) == 2 and not tiers.current.superseded_folders()
 
@@ -95,6 +99,7 @@ def test_a_database_catches_up_after_a_stop_and_a_late_run(spark):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
             patch.setattr(tables[1], "overwrite", die)
             catch_up_traced(responses(spark, second), *tables)
-        assert [catch_up_traced(responses(spark, first, second, void), *tables, max_runs=n) for n in (1, 5, 5)] == [1, 2, 0]
+        landed = responses(spark, first, second, void)
+        assert [catch_up_traced(landed, *tables, max_runs=limit) for limit in (1, 5, 5)] == [1, 2, 0]
         assert_same_rows(tables[1].read().select("city_name", "avg_temp_celsius", "last_run_id"), [("first", 2.0, 2)])
         assert_same_rows(tables[2].read().select("run_id", "status"), [(1, "loaded"), (2, "loaded"), (3, "void")])
