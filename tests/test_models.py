@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.models import forecasts
+from skyledger.models import clusters, forecasts
 from skyledger.models.clusters import FEATURES, cluster_cities
 from skyledger.models.seasons import fit_seasons
 from skyledger.plans import sql
@@ -153,6 +153,12 @@ def test_all_clusters_are_used_when_most_cities_are_alike(spark):
     assert_well_clustered(cluster_cities(observations(spark, *rows), min_readings=1).toPandas())
 
 
+def test_groups_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_cities(observations(spark, observation()), min_readings=1)
+
+
 def test_quantiles_lie_close_to_their_rank(spark, data):
     stored = run_sql("FROM observations", data).to_pandas().fillna({"country": ""})
     values = {
