@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.sieve import KeySieve, in_partitions
 from skyledger.operators.upsert import merge
 from skyledger.schema import require_columns
-from skyledger.session import materialize, task_count
+from skyledger.session import materialize, setting, task_count
 from skyledger.sources import files
 from skyledger.sources.layouts import Layout
 
@@ -116,12 +116,13 @@ class FolderTable:
         """Like :meth:`replace`, for rows that come straight from a scan.
 
         A history usually lies in time order already. A pass over its partition column tells whether it
-        does, and if so it is copied without a shuffle.
+        does, and if so it is copied without a shuffle, unless that would leave most cores idle.
         """
         state = self._state()
         pieces = self._filed(state, rows, regroup=False).select(F.spark_partition_id().alias("task"), "part").distinct()
         counts = pieces.selectExpr("count(*)", "approx_count_distinct(task)", "approx_count_distinct(part)").first()
-        self._publish(state, self._write(self._filed(state, rows, regroup=_is_scattered(*counts))))
+        regroup = _is_scattered(*counts) or 2 * counts[1] <= self.spark.sparkContext.defaultParallelism
+        self._publish(state, self._write(self._filed(state, rows, regroup)))
 
     def update(
         self, partitions: Collection[int], change: Callable[[DataFrame], DataFrame], notes: dict | None = None
@@ -272,7 +273,9 @@ class FolderTable:
 
     def _write(self, filed: DataFrame) -> list[str]:
         write = f"data/{self._own_writes.new_name()}"
-        filed.write.partitionBy("part").parquet(f"{self.path}/{write}")
+        # Opening a file for each day takes longer than filling a small one, so even few rows are worth many tasks.
+        with setting(filed.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+            filed.write.partitionBy("part").parquet(f"{self.path}/{write}")
         return self._folders_in(write)
 
     def _folders_in(self, write: str) -> list[str]:
