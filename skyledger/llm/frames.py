@@ -6,13 +6,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import scratch_folder, task_count
+from skyledger.session import scratch_folder, setting, task_count
 from skyledger.sources import files
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The usual size of a Parquet row group, which one task reads alone.
 _UNSPLIT_BYTES = 128 << 20
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_or_empty() -> Column:
@@ -64,13 +63,9 @@ def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     Nothing can need the shuffle files behind the table again, so Spark is told to free them at once.
     """
-    spark = rows.sparkSession
-    path, earlier = scratch_folder(spark), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, partitionBy=partition_by, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, earlier)
     return spark.read.schema(rows.schema).parquet(path)
 
 
