@@ -124,8 +124,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, splitter: Splitter = Sp
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``: the raw bytes of ``token_ids``, end to end. Null gives no bytes, and an unknown id raises."""
 
-    @F.arrow_udf("binary")
-    def decoded(ids: pa.Array) -> pa.Array:
-        return vocabulary.decode(ids)
-
-    return encoded.withColumn("decoded", decoded("token_ids"))
+    # Handing the ids back lets Spark run an encoding and its decoding in one Python worker.
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def with_bytes(ids: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    both = unused_name()
+    fields = {name: F.col(both)[name] for name in ("token_ids", "decoded")}
+    return encoded.withColumn(both, with_bytes("token_ids")).withColumns(fields).drop(both)

@@ -9,16 +9,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.llm.arrays import binary_array, bytes_of, list_array, offsets_of
+from skyledger.llm.arrays import binary_array, bounded_slices, bytes_of, list_array, offsets_of
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 _NO_MERGE = np.iinfo(np.int32).max
 # Pieces up to this many bytes are merged side by side; longer ones, where that would be quadratic, one by one.
 _MATRIX_WIDTH = 48
+_DECODE_IDS = 1 << 18
 
 
 class Vocabulary:
-    """Tokens by rank. Of all neighbours whose joined bytes are a token, the lowest rank merges first, leftmost first."""
+    """Tokens by rank. Of the neighbours that together form a token, the leftmost of lowest rank merges first."""
 
     def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -64,11 +65,16 @@ class Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list's tokens, end to end. They need not be valid UTF-8."""
+        lengths = ids.value_lengths().fill_null(0).to_numpy()
+        decoded = [self._decode_slice(ids[part], lengths[part]) for part in bounded_slices(lengths, _DECODE_IDS)]
+        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
+
+    def _decode_slice(self, ids: pa.ListArray, lengths: np.ndarray) -> pa.Array:
         tokens = self.tokens.take(ids.flatten())
         if tokens.null_count:
             raise ValueError("an id is null or not in the vocabulary")
         data, offsets = bytes_of(tokens)
-        return binary_array(data, np.diff(offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]))
+        return binary_array(data, np.diff(offsets[offsets_of(lengths)]))
 
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._results[self._pairs.get_indexer(left.astype(np.int64) * self.size + right)]
@@ -119,5 +125,6 @@ class Vocabulary:
             before[after[at]] = at
             for first, second in ((before[at], at), (at, after[at])):
                 if first >= 0 and second < size and (pair := ids[first] * self.size + ids[second]) in self._pairs:
-                    heapq.heappush(heap, (int(self._results[self._pairs.get_loc(pair)]), first, ids[first], ids[second]))
+                    merged = int(self._results[self._pairs.get_loc(pair)])
+                    heapq.heappush(heap, (merged, first, ids[first], ids[second]))
         return np.array([token for token in ids if token >= 0], np.int32)
