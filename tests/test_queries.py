@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger.plans.catalog import QUERIES, sql_of
 from skyledger.plans.workspace import DAYS_PER_FOLDER_SETTING
@@ -20,7 +21,25 @@ def compare(spark, name, data_dir):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
+def guarded_steps(spark):
+    """Also inspects the plans behind writes and checkpoints, of which a query's result shows only the scan."""
+
+    def guarded(action, rows_of):
+        def run(owner, *arguments, **options):
+            assert not UNSCALABLE_OPERATORS.findall(rows_of(owner)._jdf.queryExecution().sparkPlan().toString())
+            return action(owner, *arguments, **options)
+
+        return run
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", guarded(DataFrameWriter.parquet, lambda writer: writer._df))
+        patch.setattr(frame, "checkpoint", guarded(frame.checkpoint, lambda rows: rows))
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, guarded_steps):
     """Starts the selected comparisons, several at a time, since one small query leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     # The ordinary tables are filed by day, as by default. The awkward ones try the layout for few places.
