@@ -1,6 +1,7 @@
 """One Spark session and a few data folders, shared by all tests."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,13 @@ from skyledger.session import build_session
 from skyledger.sources.folder_table import FolderTable
 from tests import odd_tables
 
+_JAVA_OPTIONS = (
+    # Thousands of tiny jobs never repay the optimizing compiler.
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn400m",
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,8 +28,7 @@ def spark(tmp_path_factory):
         {
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # Thousands of tiny jobs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn400m",
+            "spark.driver.extraJavaOptions": " ".join(_JAVA_OPTIONS),
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
