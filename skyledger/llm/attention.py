@@ -1,12 +1,18 @@
 """A small causal self-attention language model over subword ids, with its gradients.
 
-One attention layer with a learned bias per distance reads a window of tokens. The output is factored (Goodman,
-"Classes for fast maximum entropy training", 2001): the network predicts the next token's class, and the token's share
-of its class comes from corpus counts. That is a proper distribution over the whole vocabulary at the price of a
-small softmax. The commonest tokens have classes of their own.
+One attention head with a learned bias per distance reads a window of tokens. With a single head, the key projection
+folds into that of the queries and the value projection into the output, so neither is kept.
+
+The output is factored (Goodman, "Classes for fast maximum entropy training", 2001): the network predicts the next
+token's group, then its class within that group, and the token's share of its class comes from corpus counts. That is
+a proper distribution over the whole vocabulary at the price of two small softmaxes. The commonest tokens have
+classes of their own.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +25,15 @@ _CLIP = np.float32(20)
 
 @dataclass(frozen=True)
 class Shape:
-    """The model's size. In scoring, a window repeats the last ``overlap`` tokens of the one before as context."""
+    """The model's size. There are up to ``branches`` groups of as many classes.
+
+    In scoring, a window repeats the last ``overlap`` tokens of the one before as context.
+    """
 
     window: int = 32
     overlap: int = 8
     width: int = 16
-    classes: int = 64
+    branches: int = 16
     embeddings: int = 4096
 
 
@@ -68,17 +77,20 @@ class AttentionModel:
         rank, own_rows = np.argsort(np.argsort(-counts, kind="stable")), shape.embeddings * 3 // 4
         row_of = np.where(rank < own_rows, rank, own_rows + rank % (shape.embeddings - own_rows))
         smoothed, order = counts + 0.05, np.lexsort((-counts, kinds))
+        # Each change of kind may cut a band in two.
+        bands, mass = shape.branches**2 - kinds.max(), smoothed[order] ** 0.75
         band = np.empty(len(counts), np.int64)
-        band[order] = (np.cumsum(smoothed[order]) - smoothed[order] / 2) / smoothed.sum() * shape.classes
-        class_of = np.unique(kinds * (shape.classes + 1) + band, return_inverse=True)[1]
+        band[order] = (np.cumsum(mass) - mass / 2) / mass.sum() * bands
+        class_of = np.unique(kinds * bands + band, return_inverse=True)[1]
         totals = np.bincount(class_of, smoothed)
+        bias = np.log(np.append(np.bincount(class_of // shape.branches, smoothed), totals) / totals.mean())
         normal, width = np.random.default_rng(seed).standard_normal, shape.width
         weights = {
             "embedding": 0.5 * normal((shape.embeddings, width)),
-            **{name: normal((width, width)) / width**0.5 for name in ("query", "key", "value")},
+            "query": normal((width, width)) / width**0.5,
             "distance": -np.log1p(np.arange(shape.window)),
-            "output": np.zeros((len(totals), 2 * width)),
-            "bias": np.log(totals / totals.mean()),
+            # A row for each group and then for each class, with the bias in the last column.
+            "output": np.column_stack([np.zeros((len(bias), 2 * width)), bias]),
         }
         weights = {name: values.astype(np.float32) for name, values in weights.items()}
         return cls(shape, row_of, class_of, np.log(smoothed / totals[class_of]), weights)
@@ -94,60 +106,91 @@ class AttentionModel:
         return replace(self, weights=weights)
 
 
+def _exponential(exponents: np.ndarray) -> np.ndarray:
+    """The exponentials, in place."""
+    return np.exp(np.clip(exponents, -_CLIP, _CLIP, out=exponents), out=exponents)
+
+
 class Pass:
     """The model run over a batch of windows. Each text in ``ids`` ends with the token that also precedes its first."""
 
     def __init__(self, model: AttentionModel, ids: np.ndarray, windows: Windows):
         weights, places = model.weights, np.arange(model.shape.window)
         tokens = ids.take(windows.starts[:, None] + np.arange(-1, len(places)), mode="wrap").astype(np.intp)
-        self.model, self.rows, self.targets = model, model.row_of[tokens[:, :-1]].ravel(), tokens[:, 1:].ravel()
+        self.model, self.rows = model, model.row_of[tokens[:, :-1]].ravel()
         self.counted = (places >= windows.first[:, None]) & (places < windows.stop[:, None])
         self.distance = places[:, None] - places
 
         self.inputs = weights["embedding"].take(self.rows, axis=0)
-        projected = (self.inputs @ weights[name] for name in ("query", "key", "value"))
-        self.query, self.key, self.value = map(self._by_window, projected)
-        attention = self.query @ np.ascontiguousarray(self.key.swapaxes(1, 2))
-        np.exp(np.clip(attention, -_CLIP, _CLIP, out=attention), out=attention)
-        attention *= np.exp(weights["distance"])[self.distance] * (self.distance >= 0)
-        attention /= self._row_sums(attention)
-        self.attention, self.attended = attention, (attention @ self.value).reshape(self.inputs.shape)
-
-        self.hidden = np.concatenate([self.inputs, self.attended], axis=1)
-        odds = weights["output"] @ self.hidden.T
-        odds += weights["bias"][:, None]
-        self.odds = np.exp(np.clip(odds, -_CLIP, _CLIP, out=odds), out=odds)
-        self.right = model.class_of[self.targets] * len(self.targets) + np.arange(len(self.targets))
+        self.query, self.values = self._by_window(self.inputs @ weights["query"]), self._by_window(self.inputs)
+        self.keys = np.ascontiguousarray(self.values.swapaxes(1, 2))
+        self.attention = _exponential(self.query @ self.keys)
+        self.attention *= np.exp(weights["distance"])[self.distance] * (self.distance >= 0)
+        # Rows of the attention are left unnormalized, since scaling its narrower result is cheaper.
+        self.scale = 1 / self._row_sums(self.attention)
+        self.attended = self.attention @ self.values * self.scale
+
+        # The places that count, sorted by the group of their token.
+        self.places, targets = np.flatnonzero(self.counted), tokens[:, 1:].ravel()
+        group = (model.class_of[targets[self.places]] // model.shape.branches).astype(np.int16)
+        self.places = self.places[np.argsort(group, kind="stable")]
+        self.targets, self.group_offsets = targets[self.places], offsets_of(np.bincount(group)).tolist()
+        parts = [self.inputs, self.attended.reshape(self.inputs.shape), np.ones_like(self.inputs[:, :1])]
+        self.hidden = np.concatenate(parts, axis=1).take(self.places, axis=0)
+
+        count, branches = len(self.places), model.shape.branches
+        exponents = np.full((2 * branches, count), -_CLIP, self.inputs.dtype)
+        for outputs, slots, own in self._softmaxes():
+            np.matmul(weights["output"][outputs], self.hidden[own].T, out=exponents[slots, own])
+        self.odds = _exponential(exponents).reshape(2, branches, count)
+        self.right = (np.divmod(model.class_of[self.targets], branches) + np.array([[0], [branches]])) * count
+        self.right += np.arange(count)
+
+    def _softmaxes(self) -> Iterator[tuple[slice, slice, slice]]:
+        """For the groups and then each group's classes: its rows of the output and of the odds, and its places."""
+        branches, outputs = self.model.shape.branches, len(self.model.weights["output"])
+        groups = math.ceil(outputs / (branches + 1))
+        yield slice(groups), slice(groups), slice(None)
+        for first, (start, stop) in zip(range(groups, outputs, branches), pairwise(self.group_offsets)):
+            size = min(branches, outputs - first)
+            yield slice(first, first + size), slice(branches, branches + size), slice(start, stop)
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each place's probability, and 0 where it does not count."""
-        of_class = np.log(self.odds.ravel()[self.right] / self.odds.sum(axis=0))
-        return (of_class + self.model.log_share[self.targets]).reshape(self.counted.shape) * self.counted
+        of_class = np.log(self.odds.take(self.right) / self.odds.sum(axis=1)).sum(axis=0)
+        found = np.zeros(self.counted.shape)
+        found.ravel()[self.places] = of_class + self.model.log_share[self.targets]
+        return found
 
     def gradient(self) -> np.ndarray:
         """The gradient of the mean negative log-probability of the places that count, in the order of `flat`."""
-        weights, width = self.model.weights, self.model.shape.width
-        share = (self.counted.ravel() / self.counted.sum()).astype(self.odds.dtype)
-        errors = self.odds * (share / self.odds.sum(axis=0))
-        errors.ravel()[self.right] -= share
-        found = {"output": errors @ self.hidden, "bias": errors.sum(axis=1)}
-        by_inputs = errors.T @ weights["output"][:, :width]
-        by_attended = self._by_window(errors.T @ weights["output"][:, width:])
-
-        by_scores = by_attended @ np.ascontiguousarray(self.value.swapaxes(1, 2))
-        by_scores -= self._row_sums(by_attended * self._by_window(self.attended))
+        weights, width, count = self.model.weights, self.model.shape.width, len(self.places)
+        errors = (self.odds * (1 / count / self.odds.sum(axis=1, keepdims=True))).reshape(-1, count)
+        errors.ravel()[self.right] -= 1 / count
+        by_output = np.zeros_like(weights["output"])
+        # The last row stays zero, for the places that do not count.
+        by_place, row_of_place = np.zeros((count + 1, 2 * width), errors.dtype), np.full(len(self.rows), count)
+        for outputs, slots, own in self._softmaxes():
+            by_output[outputs] = errors[slots, own] @ self.hidden[own]
+            by_place[:count][own] += errors[slots, own].T @ weights["output"][outputs, :-1]
+        row_of_place[self.places] = np.arange(count)
+        by_hidden = by_place.take(row_of_place, axis=0)
+        by_attended = self._by_window(by_hidden[:, width:]) * self.scale
+
+        by_scores = by_attended @ self.keys
+        by_scores -= self._row_sums(by_attended * self.attended)
         by_scores *= self.attention
-        found["distance"] = np.bincount(np.abs(self.distance).ravel(), by_scores.sum(axis=0).ravel())
-        by_projection = {
-            "query": by_scores @ self.key,
-            "key": by_scores.swapaxes(1, 2) @ self.query,
-            "value": self.attention.swapaxes(1, 2) @ by_attended,
+        by_query = (by_scores @ self.values).reshape(-1, width)
+        by_inputs = by_query @ weights["query"].T + by_hidden[:, :width]
+        by_inputs += (by_scores.swapaxes(1, 2) @ self.query).reshape(-1, width)
+        by_inputs += (self.attention.swapaxes(1, 2) @ by_attended).reshape(-1, width)
+        found = {
+            "embedding": np.zeros(weights["embedding"].size, by_inputs.dtype),
+            "query": self.inputs.T @ by_query,
+            "distance": np.bincount(np.abs(self.distance).ravel(), by_scores.sum(axis=0).ravel()),
+            "output": by_output,
         }
-        for name, values in by_projection.items():
-            found[name] = self.inputs.T @ values.reshape(-1, width)
-            by_inputs += values.reshape(-1, width) @ weights[name].T
-        columns = [np.bincount(self.rows, column, len(weights["embedding"])) for column in by_inputs.T]
-        found["embedding"] = np.stack(columns, axis=1)
+        np.add.at(found["embedding"], (self.rows[:, None] * width + np.arange(width)).ravel(), by_inputs.ravel())
         return np.concatenate([found[name].ravel() for name in weights], dtype=self.odds.dtype)
 
     def _by_window(self, values: np.ndarray) -> np.ndarray:

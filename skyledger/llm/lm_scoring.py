@@ -22,8 +22,9 @@ from skyledger.llm.unigram import unigram_scores
 from skyledger.llm.vocabulary import Vocabulary
 
 LEARNING_RATE = 0.02
-_STEP_WINDOWS = 96
-_SCORE_WINDOWS = 64
+# Early steps are small and many. Later ones take more windows, which steadies them and costs less per token.
+_FIRST_STEP_WINDOWS, _MAX_STEP_WINDOWS = 64, 320
+_SCORE_WINDOWS = 256
 _BATCH_BYTES = 2 << 20
 # A task that takes too few steps learns little, so small phases run in fewer tasks.
 _TASK_TOKENS = 1_000_000
@@ -55,7 +56,8 @@ def _descend(
             ids, lengths = alphabet.unpack(batch["ids"][part])
             windows = cut_windows(lengths, model.shape.window, overlap=0)
             order = np.random.default_rng(steps).permutation(len(windows.starts))
-            for chosen in np.array_split(order, math.ceil(len(order) / _STEP_WINDOWS)):
+            size = min(_FIRST_STEP_WINDOWS + (steps_before + steps) / 4, _MAX_STEP_WINDOWS)
+            for chosen in np.array_split(order, math.ceil(len(order) / size)):
                 # The small offset keeps the moments of unused embeddings out of the slow subnormal range.
                 gradient, steps = Pass(model, ids, windows.pick(chosen)).gradient() + 1e-15, steps + 1
                 mean += 0.1 * (gradient - mean)

@@ -14,7 +14,7 @@ from skyledger.llm.subwords import Alphabet, encode_corpus
 from skyledger.llm.unigram import unigram_scores
 from tests.llm.texts import AWKWARD, by_id, documents, folded_words, prose, with_clashes
 
-SHAPE = Shape(window=6, overlap=2, width=4, classes=4, embeddings=8)
+SHAPE = Shape(window=6, overlap=2, width=4, branches=3, embeddings=8)
 END = 9
 
 
