@@ -177,12 +177,15 @@ def _repeated_spans(texts: DataFrame, length: int, max_group_bytes: int) -> Data
     def spans(candidates: pa.Array, originals: pa.Array) -> pa.Array:
         return _spans(length, candidates, originals)
 
+    def cut(data: Column) -> Column:
+        def with_bytes(segment: Column) -> Column:
+            return segment.withField("bytes", data.substr(segment["start"] + 1, segment["windows"] + length - 1))
+
+        return F.transform("segments", with_bytes)
+
     candidates = stored(_candidates(texts, length))
-    segments = (
-        texts.join(candidates, _DOCUMENT)
-        .select(*_DOCUMENT, "bytes", F.inline("segments"))
-        .withColumn("bytes", F.expr(f"substring(bytes, start + 1, windows + {length - 1})"))
-    )
+    # A text's segments overlap, so they are small while they lie side by side. Storing them frees the join's shuffle.
+    segments = stored(texts.join(candidates, _DOCUMENT).select(*_DOCUMENT, F.inline_outer(let(F.col("bytes"), cut))))
     blocks = sorted_groups(_split_crowds(stored(_earliest_copies(segments)), length, max_group_bytes), "anchor")
     originals = (
         blocks.mapInArrow(partial(_originals, length), _RUNS)
@@ -233,6 +236,7 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, max_group_bytes:
     texts = texts.where(f"id IS NOT NULL AND length(bytes) >= {min_length}")
     *key, found = names = [unused_name() for _ in range(3)]
     repeats = _repeated_spans(texts, min_length, max_group_bytes).toDF(*names)
+    repeats = broadcast_if_small(repeats, count=repeats.agg(F.sum(F.size(found))).first()[0] or 0)
     spans = F.coalesce(found, F.array())
 
     def cut(data: Column) -> Column:
