@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import by_slices, list_array, owners
+from skyledger.llm.arrays import by_slices, list_array, offsets_of
 from skyledger.llm.frames import text_bytes
 
 _BATCH_BYTES = 2 << 20
@@ -35,7 +35,10 @@ class Features(NamedTuple):
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
-        return np.bincount(owners(self.counts), weights[self.columns] * self.values, len(self.counts))
+        products, sums, filled = weights[self.columns], np.zeros(len(self.counts)), self.counts > 0
+        products *= self.values
+        sums[filled] = np.add.reduceat(products, offsets_of(self.counts)[:-1][filled])
+        return sums
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -84,7 +87,8 @@ def fit_ordinal(
     Thresholds are a first one plus positive gaps, so they stay in order. Half an imagined example of each grade,
     without features, keeps them finite where a grade never occurs; without examples all grades are equally likely.
     """
-    used, columns = np.unique(features.columns, return_inverse=True)
+    occurs = np.bincount(features.columns, minlength=dimension) > 0
+    used, columns = np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[features.columns]
     features = Features(columns, features.values, np.append(features.counts, np.zeros(n_grades, np.int64)))
     trust = np.append(np.ones(len(grades)), np.full(n_grades, 0.5))
     grades = np.append(grades, np.arange(n_grades))
