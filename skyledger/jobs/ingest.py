@@ -88,10 +88,8 @@ def ingest_responses(
 def keyed_readings(readings: DataFrame, quarantine: FolderTable | None = None) -> DataFrame:
     """Report and set aside the flat readings that lack a key, and return the others."""
     keyless = readings.where(~has_key())
-    if count := keyless.select("ingest_seq").distinct().count():
-        log.warning("%d readings lack a position or a time and are left out", count)
-        if quarantine:
-            quarantine.append_new(keyless)
+    if count := quarantine.append_new(keyless) if quarantine else keyless.count():
+        log.warning("%d delivered rows lack a position or a time and are left out", count)
     return readings.where(has_key())
 
 

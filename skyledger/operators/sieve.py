@@ -40,8 +40,8 @@ def _smallest(sizes: dict[int, int], max_rows: int) -> set[int]:
 class KeySieve:
     """Splits stored rows into those that may share a key with ``batch`` and those that surely do not.
 
-    ``partitions`` lists those that the batch touches. The ones with the most incoming rows are left out
-    of the filter if they would overfill it, and all their stored rows then count as candidates.
+    ``partitions`` lists those that its ``batch_rows`` rows touch. The ones with the most incoming rows are
+    left out of the filter if they would overfill it, and all their stored rows then count as candidates.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str] = tuple(KEY), partition: str = day_of_epoch("dt")):
@@ -49,7 +49,7 @@ class KeySieve:
         filtered = _smallest(sizes, FILTER_CAPACITY)
         key_hash = f"xxhash64({', '.join(keys)})"
         bits = F.expr(f"shiftleft(1L, ({key_hash} >> 58) & 63) | shiftleft(1L, ({key_hash} >> 52) & 63)")
-        self.partitions = sorted(sizes)
+        self.partitions, self.batch_rows = sorted(sizes), sum(sizes.values())
         self._key_types = {key: batch.schema[key].dataType for key in keys}
         self._word = F.expr(f"{key_hash} & {FILTER_WORDS - 1}")
         self._filter = (

@@ -170,17 +170,18 @@ class FolderTable:
 
         self.fold(materialize(balance.where("_sign != 0")), apply, notes)
 
-    def append_new(self, batch: DataFrame) -> None:
-        """Add the rows whose key is not stored yet, rewriting no file. Of copies, one is added."""
+    def append_new(self, batch: DataFrame) -> int:
+        """Add one row for each key that is not stored yet, rewriting no file. Returns how many rows were offered."""
         state, sieve = self._state(), self.sieve(batch)
         if not sieve.partitions:
-            return
+            return 0
         keys = list(self.layout.keys)
         new_rows = batch.dropDuplicates(keys)
         if touched := state.folders_of(sieve.partitions):
             new_rows = new_rows.join(sieve.candidates(self._scan(touched)), keys, "left_anti")
         if written := self._write(self._filed(state, new_rows, self._would_scatter(state, sieve.partitions))):
             self._publish(state, state.folders + written)
+        return sieve.batch_rows
 
     def compact(self, file_bytes: int) -> None:
         """Rewrite partitions as files of about ``file_bytes``, where they lie in more files than that takes."""

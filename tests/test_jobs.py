@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.jobs.catch_up import LEDGER, catch_up
-from skyledger.jobs.ingest import UNREADABLE_LINES, backfill, ingest_responses
+from skyledger.jobs.ingest import UNREADABLE_LINES, backfill, ingest_responses, keyed_readings
 from skyledger.jobs.summarize import ingest_and_summarize, rebuild_summary, upsert_and_refresh
 from skyledger.jobs.validate import IMPOSSIBLE_OBSERVATIONS, split_by_rules
 from skyledger.operators.summary import daily_means
@@ -18,7 +18,7 @@ from skyledger.schema import RESPONSE_SCHEMA, RUN_SCHEMA, SUMMARY_SCHEMA
 from skyledger.sources.archive import read_archive, write_archive
 from skyledger.sources.export import read_export, write_export
 from skyledger.sources.inputs import read_observations, read_responses
-from skyledger.sources.layouts import OBSERVATIONS, REJECTED_RESPONSES, SUMMARY
+from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS, REJECTED_RESPONSES, SUMMARY
 from tests import odd_tables
 from tests.compare import assert_same_rows
 from tests.rows import MORNING, document, frame, observation, observations, reading, readings, response, responses
@@ -234,3 +234,12 @@ def test_an_export_is_ordered_across_files_and_replaces_the_last(spark, odd_data
     assert len(parts) > 1 and keys == sorted(map(tuple, means.select("city_name", "day").collect()))
     numbered = read_export(spark, str(tmp_path)).select("row_no", "city_name", "day")
     assert_same_rows(numbered, [(number, *key) for number, key in enumerate(keys, start=1)])
+
+
+def test_keyless_readings_are_reported_each_time_and_set_aside_once(spark, table, caplog):
+    quarantine = table("keyless", KEYLESS_READINGS)
+    batch = readings(spark, reading(1), reading(2, dt=None), reading(2, dt=None), reading(3, latitude=None))
+    for target in (quarantine, quarantine, None):
+        assert [row.ingest_seq for row in keyed_readings(batch, target).collect()] == [1]
+    assert caplog.text.count("3 delivered rows lack a position or a time") == 3
+    assert_same_rows(quarantine.read().select("ingest_seq"), [(2,), (3,)])
