@@ -58,12 +58,12 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents
 
 
-def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder, which outlives any executor.
+def stored(rows: DataFrame, partition_by: Sequence[str] = (), path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table, by default in the shared folder, which outlives any executor.
 
     Nothing can need the shuffle files behind the table again, so Spark is told to free them at once.
     """
-    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    spark, path = rows.sparkSession, path or scratch_folder(rows.sparkSession)
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

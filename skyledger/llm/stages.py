@@ -4,7 +4,10 @@ All but the last return the columns they were given. Nulls, repeated rows and em
 their operators describe.
 """
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +20,20 @@ from skyledger.llm.quality_classifier import fit_quality_model, grade_documents
 from skyledger.llm.substring_dedup import remove_repeats
 from skyledger.llm.tokenization import decode, encode
 from skyledger.llm.vocabulary import Vocabulary
+from skyledger.sources import files
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+class Finished(NamedTuple):
+    """A stage that ran to its end: the folder it read, the Parquet table it wrote, and that table's size."""
+
+    name: str
+    input: str
+    output: str
+    rows: int
+
+
 def _boxed(documents: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, and the others in a struct where its results cannot replace them."""
     others = [documents[f"`{name}`"] for name in documents.columns if name not in needed]
@@ -80,3 +93,28 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage], data_dir: str) -> D
     for stage in stages:
         documents = stored(stage(spark, documents, data_dir))
     return documents
+
+
+def resume_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, folder: str
+) -> list[Finished]:
+    """Apply named stages as `run_stages` does, but keep their tables below ``folder`` and skip the finished ones.
+
+    A stage is finished once its record is renamed into place, so a run may die at any point and be started again.
+    A half-written table is left where it is and never read. A record that was made from another input raises;
+    changes to the files of ``data_dir`` or to a stage's code are not noticed, and need a new ``folder``.
+    """
+    folder, source = folder.rstrip("/"), data_dir.rstrip("/")
+    documents, present, finished = read_documents(spark, data_dir), files.names_in(spark, folder), []
+    for name, stage in stages:
+        record = f"{name}.json"
+        if record not in present:
+            output = f"{folder}/{name}-{uuid.uuid4().hex}"
+            rows = stored(stage(spark, documents, data_dir), path=output).count()
+            files.publish_text(spark, f"{folder}/{record}", json.dumps(Finished(name, source, output, rows)._asdict()))
+        done = Finished(**json.loads(files.read_text(spark, f"{folder}/{record}")))
+        if done.input != source:
+            raise ValueError(f"{folder} holds {name} of {done.input}, not of {source}")
+        finished.append(done)
+        documents, source = spark.read.parquet(done.output), done.output
+    return finished

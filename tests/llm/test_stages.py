@@ -7,6 +7,7 @@ import pytest
 from skyledger.llm import queries, stages
 from skyledger.llm.corpus import read_labels
 from skyledger.llm.frames import stored
+from skyledger.sources import files
 from tests.llm.texts import AWKWARD, by_id, documents, prose, with_clashes
 
 STAGES = [
@@ -53,6 +54,31 @@ def test_no_documents_give_no_tokens(spark, tmp_path):
     assert stages.run_stages(spark, STAGES, data_folder(spark, tmp_path, documents(spark, []), [])).collect() == []
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data, output = data_folder(spark, tmp_path, documents(spark, ["a", "b", None, ""]), []), f"{tmp_path}/output"
+    calls, publish = [], files.publish_text
+
+    def keep(condition):
+        return lambda _, rows, __: calls.append(condition) or rows.where(condition)
+
+    def die_at_second(spark, path, text):
+        if path.endswith("second.json"):
+            raise OSError("stopped")
+        publish(spark, path, text)
+
+    chain = [("first", keep("doc_id > 0")), ("second", keep("doc_id < 3")), ("third", keep("false"))]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "publish_text", die_at_second)
+        stages.resume_stages(spark, chain, data, output)
+    finished = stages.resume_stages(spark, chain, data, output)
+    assert stages.resume_stages(spark, chain, data, output) == finished
+    assert calls == ["doc_id > 0", "doc_id < 3", "doc_id < 3", "false"]
+    assert [stage.rows for stage in finished] == [3, 2, 0]
+    assert [row.doc_id for row in by_id(spark.read.parquet(finished[1].output))] == [1, 2]
+    with pytest.raises(ValueError, match="holds second of"):
+        stages.resume_stages(spark, chain[1:], data, output)
+
+
 @pytest.mark.parametrize(
     ("query", "is_right", "accuracy"),
     [(queries.quality_grades, "int(kept) = quality", 0.97), (queries.toxicity_scores, "predicted = toxic", 0.95)],
