@@ -1,4 +1,9 @@
-"""Each operator applied to a whole table of a data folder, with a compact result that is easy to compare."""
+"""Each operator applied to a whole table of a data folder, with a compact result that is easy to compare.
+
+The DuckDB SQL beside a query states its exact columns by brute force, for small tables whose ids are distinct.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +33,14 @@ from skyledger.llm.vocabulary import Vocabulary
 
 SHARDS = 40
 
+_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_PLACED_WORDS = f"""(
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+    FROM (SELECT doc_id, {_WORDS} AS words FROM documents))"""
+_COMPONENTS_OF_LINKS = """
+    reached(id, other) AS (SELECT a, b FROM links UNION SELECT id, b FROM reached JOIN links ON other = a),
+    components AS (SELECT id, min(other) AS component_id FROM reached GROUP BY id)"""
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under an attention model and under word counts, both learned on four folds."""
@@ -40,6 +53,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+SOURCE_TARGETS_SQL = f"""
+    WITH RECURSIVE sized AS (SELECT doc_id, source, len({_WORDS}) AS size FROM documents),
+    sources AS (
+        SELECT source, CAST(sum(size) AS BIGINT) AS source_size,
+            1 + (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 AS weight
+        FROM sized GROUP BY source),
+    levels(level) AS (
+        SELECT CAST(0 AS DOUBLE)
+        UNION
+        SELECT sum(source_size * IF(is_full, 1 - 3, 1)) / sum(weight) FILTER (NOT is_full)
+        FROM (SELECT *, level * weight > 3 * source_size AS is_full FROM levels, sources) GROUP BY level)
+    SELECT doc_id, size, source_size, least(weight * (SELECT max(level) FROM levels), 3 * source_size) AS target
+    FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source"""
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, what line cleaning takes from it, and whether it is kept."""
     return clean_lines(read_documents(spark, data_dir)).select(
@@ -48,11 +76,45 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+TEXT_COUNTS_SQL = rf"""
+    WITH windows AS (
+        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS words
+        FROM {_PLACED_WORDS}),
+    judged AS (SELECT *, len(words) = 8 AND count(*) OVER (PARTITION BY doc_id, words) > 1 AS repeats FROM windows),
+    marked AS (
+        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 7 PRECEDING) AS hit FROM judged),
+    counted AS (
+        SELECT doc_id, count(word) AS n_words, CAST(coalesce(sum(length(word)), 0) AS BIGINT) AS word_chars,
+            count(*) FILTER (hit) AS n_repeat_words
+        FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id),
+    lined AS (
+        SELECT doc_id, len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+            [line FOR line IN split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents))
+    SELECT doc_id, n_words, word_chars, n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+    FROM counted JOIN lined USING (doc_id)"""
+
+
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of others within a cosine of 0.9, its group, and whether it is the one kept."""
     return near_duplicate_vectors(read_embeddings(spark, data_dir))
 
 
+VECTOR_GROUPS_SQL = f"""
+    WITH RECURSIVE usable AS MATERIALIZED (
+        SELECT vec_id, CAST(embedding AS DOUBLE[]) AS vector FROM embeddings
+        WHERE list_bool_and([isfinite(x) IS TRUE FOR x IN embedding]) AND list_bool_or([x != 0 FOR x IN embedding])),
+    links AS MATERIALIZED (
+        SELECT one.vec_id AS a, other.vec_id AS b
+        FROM usable one JOIN usable other ON len(one.vector) = len(other.vector)
+        WHERE list_cosine_similarity(one.vector, other.vector) >= 0.9),
+    {_COMPONENTS_OF_LINKS}
+    SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id AND b != a) AS n_links,
+        coalesce(component_id, vec_id) AS component_id, coalesce(component_id, vec_id) = vec_id AS kept
+    FROM embeddings LEFT JOIN components ON id = vec_id"""
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, its chance of being better than junk, and whether it is kept for that.
 
@@ -69,6 +131,21 @@ def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words=4))
 
 
+SHINGLE_GROUPS_SQL = f"""
+    WITH RECURSIVE shingles AS (
+        SELECT DISTINCT doc_id, list(translate(word, '{ascii_uppercase}', '{ascii_lowercase}'))
+            OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+        FROM {_PLACED_WORDS} QUALIFY place <= greatest(n_words - 3, 1)),
+    sized AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS MATERIALIZED (
+        SELECT one.doc_id AS a, other.doc_id AS b FROM sized one JOIN sized other USING (shingle)
+        GROUP BY a, b, one.size, other.size HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))),
+    {_COMPONENTS_OF_LINKS}
+    SELECT doc_id, (SELECT count(*) FROM sized WHERE sized.doc_id = documents.doc_id) AS n_shingles,
+        coalesce(component_id, doc_id) AS component_id, coalesce(component_id, doc_id) = doc_id AS kept
+    FROM documents LEFT JOIN components ON id = doc_id"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, learned without the labels of one fold, and the words behind it."""
     documents = read_documents(spark, data_dir)
@@ -116,3 +193,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+REPEATED_BYTES_SQL = """
+    WITH bytes AS (
+        SELECT doc_id, unnest(pairs) AS byte, generate_subscripts(pairs, 1) AS place
+        FROM (SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS pairs FROM documents)),
+    windows AS (
+        SELECT *, string_agg(byte, '')
+            OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 99 FOLLOWING) AS digits
+        FROM bytes),
+    judged AS (
+        SELECT doc_id, byte, place,
+            length(digits) = 200 AND row_number() OVER (PARTITION BY digits ORDER BY doc_id, place) > 1 AS repeats
+        FROM windows),
+    marked AS (
+        SELECT *, bool_or(repeats) OVER (own ROWS 99 PRECEDING) AS removed,
+            bool_or(repeats) OVER (own ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS follows_removed
+        FROM judged WINDOW own AS (PARTITION BY doc_id ORDER BY place))
+    SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (removed) AS n_removed,
+        count(*) FILTER (removed AND follows_removed IS NOT TRUE) AS n_spans,
+        sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+    FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""

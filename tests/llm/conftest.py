@@ -1,7 +1,9 @@
 """Settings and the vocabulary that the tests of the text operators share."""
 
 import pytest
+import tiktoken
 
+from skyledger.llm.tokenization import SPLIT_PATTERN
 from skyledger.llm.vocabulary import Vocabulary
 
 
@@ -13,3 +15,9 @@ def few_partitions(configured):
 @pytest.fixture(scope="session")
 def vocabulary():
     return Vocabulary.load()
+
+
+@pytest.fixture(scope="session")
+def library(vocabulary):
+    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

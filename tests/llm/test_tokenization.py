@@ -2,22 +2,15 @@
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm.tokenization import SPLIT_PATTERN, Splitter, decode, encode
+from skyledger.llm.tokenization import Splitter, decode, encode
 from tests.llm.texts import AWKWARD, documents, with_clashes
 
 tricky = st.lists(st.sampled_from([*"ab1 \n.é😀", "'", "'ll", "'re", "l", "   ", " ", "\x1c"]), max_size=60).map("".join)
 
 
-@pytest.fixture(scope="module")
-def library(vocabulary):
-    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 @settings(max_examples=600, deadline=None, database=None, derandomize=True)
 @given(text=tricky, chunk=st.integers(1, 16), overlap=st.integers(0, 10))
 def test_stitched_chunks_equal_the_whole_text(text, chunk, overlap):
