@@ -1,8 +1,12 @@
 """From raw documents to training tokens: filter, deduplicate documents and passages, mix sources, and tokenize."""
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import stages
+from skyledger.session import build_session
 
 STAGES = [
     ("quality_classifier", stages.keep_good_documents),
@@ -16,3 +20,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the mix made from the folder's documents, with a row for each copy that the mix takes."""
     return stages.run_stages(spark, [stage for _, stage in STAGES], sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that an output folder still lacks, and print each one's rows and table."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables; give it again to resume")
+    args = parser.parse_args(arguments)
+    for stage in stages.resume_stages(build_session(), STAGES, args.data, args.output):
+        print(stage.name, stage.rows, stage.output, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
