@@ -94,3 +94,15 @@ class Trie:
         places, edits = np.divmod(np.sort(((owner << 24) | node) * (self.max_edits + 1) + edits), self.max_edits + 1)
         cheapest = np.flatnonzero(changes(places))
         return places[cheapest] >> 24, places[cheapest] & 0xFFFFFF, edits[cheapest]
+
+
+class ShardedTrie:
+    """Any number of terms in tries of ``size`` each, which bounds the states that a match holds at once."""
+
+    def __init__(self, terms: Sequence[str], size: int = 2_000):
+        self.shards = {first: Trie(terms[first : first + size]) for first in range(0, len(terms) or 1, size)}
+
+    def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As `Trie.match`, over all shards."""
+        found = [np.stack(trie.match(words)) + [[0], [first], [0]] for first, trie in self.shards.items()]
+        return tuple(np.concatenate(found, axis=1))

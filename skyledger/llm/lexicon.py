@@ -1,7 +1,8 @@
 """Learning which words mark a text as toxic, and how far their misspellings can be trusted."""
 
+import math
 import string
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -9,26 +10,35 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skyledger.llm import arrays
-from skyledger.llm.frames import stored
-from skyledger.llm.fuzzy import Trie
-from skyledger.operators.skew import top_per_group
+from skyledger.llm.frames import stored, text_or_empty, unused_name, with_fields
+from skyledger.llm.fuzzy import ShardedTrie
+from skyledger.operators.skew import broadcast_if_small, salted_join
+from skyledger.schema import STRING, struct_of
 
+# A lexicon of up to so many words is sent to every task. A larger one is joined, with the same result.
+BROADCAST_WORDS = 50_000
 # Marks that stand in for letters in a disguised word, and so do not split it.
 _DISGUISES = "*@$!#'"
 _SEPARATORS = arrays.WHITE_SPACE + bytes(ord(mark) for mark in string.punctuation if mark not in _DISGUISES)
 _EDGES = _DISGUISES + "“”„‘’«»‹›…¡¿—–"
 _MAX_TERM_BYTES = 64
 _BATCH_BYTES = 4 << 20
-# A term must beat chance by this log-likelihood, and be among the so many most telling words of some toxic text.
+# A term must beat chance by this log-likelihood.
 _MIN_SURPRISE = 6.0
-_TERMS_PER_TEXT = 8
 # A near miss that so many clean texts use is a word of its own.
 _ORDINARY_TEXTS = 3
 
+# Gives the evidence of each of some words.
+Evidence = Callable[[pa.Array], np.ndarray]
+# Makes a struct of each of some texts, given the evidence of their words.
+TextWork = Callable[[Evidence, pa.Array], pa.Array]
+
 
 class Tokens(NamedTuple):
     """The ``words`` of some texts, their distinct lower-case ``forms`` without edge marks, and each word's form."""
@@ -46,6 +56,53 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(words, forms.dictionary, forms.indices.to_numpy()[spelling])
 
 
+def _valid_text() -> Column:
+    """The column ``text`` as `tokenize` needs it."""
+    return F.make_valid_utf8(text_or_empty())
+
+
+def _uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The forms in some texts, and each pair of a text and a form that it uses, by number and in order."""
+    words, forms, form = tokenize(texts)
+    uses = np.sort((arrays.owners(words.counts) << 32) | form)
+    return forms, *np.divmod(uses[arrays.changes(uses)], 1 << 32)
+
+
+def _forms_by_text(texts: pa.Array) -> pa.Array:
+    forms, text, form = _uses(texts)
+    return arrays.list_array(forms.take(form), np.bincount(text, minlength=len(texts)))
+
+
+def _match(terms: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    trie, spelled = ShardedTrie(terms), pa.array(terms, pa.string())
+    for batch in batches:
+        word, term, edits = trie.match(batch["word"])
+        chosen = (edits == 0) | ~np.isin(word, word[edits == 0])
+        yield batch.take(word[chosen]).append_column("term", spelled.take(term[chosen]))
+
+
+def _matches(words: DataFrame, terms: DataFrame, broadcast_words: int) -> DataFrame:
+    """Each row with the ``term`` that its ``word`` is, or else once for each term that it resembles.
+
+    Terms too many to broadcast are cut into shards, and each shard meets each block of the words in a tile.
+    """
+    schema, terms = StructType([*words.schema, *struct_of(term=STRING)]).toNullable(), terms.select("term")
+    if (n_terms := terms.count()) <= broadcast_words:
+        return words.mapInArrow(partial(_match, sorted(row.term for row in terms.collect())), schema)
+    parts = {"shard": math.ceil(n_terms / broadcast_words), "block": words.count() // broadcast_words + 1}
+
+    def tiles(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        dealt = rows.withColumn(own, F.pmod(F.hash(key), parts[own]))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1)))).groupBy(*parts)
+
+    def match_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+        found = _match(sorted(shard["term"].to_pylist()), block.drop_columns(list(parts)).to_batches())
+        return pa.Table.from_batches(found, to_arrow_schema(schema))
+
+    blocks, shards = tiles(words, "word", "block", "shard"), tiles(terms, "term", "shard", "block")
+    return blocks.cogroup(shards).applyInArrow(match_tile, schema)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Terms, the evidence that each gives when spelled right and wrong, and ordinary words that only resemble one."""
@@ -55,7 +112,7 @@ class Lexicon:
     misspelled: np.ndarray
     ordinary: list[str]
 
-    def evidence(self, trie: Trie, forms: pa.Array) -> np.ndarray:
+    def evidence(self, trie: ShardedTrie, forms: pa.Array) -> np.ndarray:
         """For each word, that of the term it is, or else the strongest of the terms it may be a misspelling of."""
         word, term, edits = trie.match(forms)
         evidence = np.zeros(len(forms))
@@ -64,78 +121,118 @@ class Lexicon:
         evidence[word[edits == 0]] = self.exact[term[edits == 0]]
         return evidence
 
+    def apply(self, documents: DataFrame, work: TextWork, fields: str) -> DataFrame:
+        """Add the ``fields`` that ``work`` makes of each text."""
+        work_slice = partial(work, partial(self.evidence, ShardedTrie(self.terms)))
 
-def _usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in arrays.text_slices(batch["bytes"], _BATCH_BYTES):
-            rows = batch[part]
-            words, forms, form = tokenize(rows["bytes"])
-            uses = np.sort((arrays.owners(words.counts) << 32) | form)
-            text, form = np.divmod(uses[arrays.changes(uses)], 1 << 32)
-            toxic, reserved = (rows[name].to_numpy(zero_copy_only=False)[text] for name in ("toxic", "reserved"))
-            sample, kind = arrays.distinct((np.where(toxic, text + 2, reserved) << 32) | form)
-            yield pa.record_batch(
-                {
-                    "word": forms.take(form[sample]),
-                    "toxic_text": pa.array(rows["digest"].to_numpy()[text[sample]], mask=~toxic[sample]),
-                    "reserved": reserved[sample],
-                    "texts": np.bincount(kind),
-                }
-            )
+        @F.arrow_udf(fields)
+        def results(texts: pa.Array) -> pa.Array:
+            return arrays.by_slices(work_slice, texts, _BATCH_BYTES)
 
+        return with_fields(documents, results(_valid_text()))
 
-def word_usage(examples: DataFrame) -> DataFrame:
-    """Which words all ``examples`` (``bytes``, ``toxic``, ``reserved``) use.
 
-    A toxic text has a row for each of its words, under its hash as ``toxic_text``. Clean ``texts`` are only counted.
-    """
-    rows = examples.select("bytes", "toxic", "reserved", F.xxhash64("bytes").alias("digest"))
-    usage = rows.mapInArrow(_usage, "word string, toxic_text long, reserved boolean, texts long")
-    return stored(usage.where(F.octet_length("word").between(1, _MAX_TERM_BYTES)))
+@dataclass(frozen=True)
+class StoredLexicon:
+    """A `Lexicon` too large to broadcast, as tables: ``term``, ``exact`` and ``misspelled``, and ordinary ``word``."""
+
+    terms: DataFrame
+    ordinary: DataFrame
+    broadcast_words: int
+
+    def evidence(self, words: DataFrame) -> DataFrame:
+        """As `Lexicon.evidence`, for each ``word`` that has any."""
+        found = _matches(words, self.terms, self.broadcast_words)
+        hits = found.join(broadcast_if_small(self.ordinary, self.broadcast_words), "word", "left_anti")
+        evidence = F.when(F.col("word") == F.col("term"), F.col("exact")).otherwise(F.col("misspelled"))
+        return hits.join(self.terms, "term").groupBy("word").agg(F.max(evidence).alias("evidence"))
+
+    def apply(self, documents: DataFrame, work: TextWork, fields: str) -> DataFrame:
+        """As `Lexicon.apply`. Joins bring each text the evidence of its own words."""
+
+        @F.arrow_udf("array<string>")
+        def forms_of(texts: pa.Array) -> pa.Array:
+            return arrays.by_slices(_forms_by_text, texts, _BATCH_BYTES)
+
+        @F.arrow_udf(fields)
+        def results(texts: pa.Array, hits: pa.Array) -> pa.Array:
+            words, values = hits.flatten().flatten()
 
+            def evidence_of(forms: pa.Array) -> np.ndarray:
+                return values.take(pc.index_in(forms, words)).fill_null(0).to_numpy()
 
-def _near_misses(trie: Trie, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row whose word is no term, once for each ``term`` that it resembles."""
+            return arrays.by_slices(partial(work, evidence_of), texts, _BATCH_BYTES)
+
+        digest, found = unused_name(), unused_name()
+        keyed = documents.withColumn(digest, F.unhex(F.sha2(_valid_text(), 256)))
+        distinct = keyed.select(digest, _valid_text().alias("text")).dropDuplicates([digest])
+        uses = stored(distinct.select(digest, F.explode(forms_of("text")).alias("word")))
+        evidence = stored(self.evidence(stored(uses.select("word").distinct())))
+        listed = F.collect_list(F.struct("word", "evidence")).alias(found)
+        joined = keyed.join(stored(salted_join(uses, evidence, ["word"]).groupBy(digest).agg(listed)), digest, "left")
+        return with_fields(joined, results(_valid_text(), found)).drop(digest, found)
+
+
+def _usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each word of each group of ``copies``. The ``texts`` without copies are only counted."""
     for batch in batches:
-        word, term, edits = trie.match(batch["word"])
-        inexact = ~np.isin(word, word[edits == 0])
-        yield batch.take(word[inexact]).append_column("term", pa.array(term[inexact]))
+        for part in arrays.text_slices(batch["bytes"], _BATCH_BYTES):
+            rows = batch[part]
+            forms, text, form = _uses(rows["bytes"])
+            toxic, reserved = (rows[name].to_numpy(zero_copy_only=False) for name in ("toxic", "reserved"))
+            group = rows["copies"].dictionary_encode().indices.fill_null(-1).to_numpy().astype(np.int64)
+            sample, kind = arrays.distinct((np.where(group < 0, 2 * toxic + reserved, group + 4)[text] << 32) | form)
+            used = rows.select(["copies", "toxic", "reserved"]).take(text[sample])
+            texts = np.where(group[text[sample]] < 0, np.bincount(kind), 1)
+            yield used.append_column("word", forms.take(form[sample])).append_column("texts", pa.array(texts))
 
 
-def learn_lexicon(usage: DataFrame, toxic_share: float, seeds: Mapping[str, float], max_terms: int) -> Lexicon:
-    """The ``max_terms`` words that toxic texts favour most clearly, and the ``seeds``.
+def word_usage(examples: DataFrame) -> DataFrame:
+    """How many ``toxic`` and ``clean`` texts use each ``word``, among those that are ``reserved`` and the others.
 
-    Each toxic text nominates only a few words, so that many copies of one text cannot fill the lexicon with its
-    vocabulary. A term's evidence is the logarithm of how many toxic texts use it for each clean one; a seed counts as
-    seen in the given number of further toxic texts. For misspellings, the uses of near misses count as well.
+    ``examples`` have ``text``, ``toxic``, ``reserved`` and ``copies``, which is null or the id of a group. A group
+    counts as one text that has the words of all its members.
+    """
+    rows = examples.select(_valid_text().cast("binary").alias("bytes"), "copies", "toxic", "reserved")
+    usage = rows.mapInArrow(_usage, "copies long, toxic boolean, reserved boolean, word string, texts long")
+    usage = stored(usage.where(F.octet_length("word").between(1, _MAX_TERM_BYTES)))
+    once = usage.where("copies IS NULL").union(usage.where("copies IS NOT NULL").distinct())
+    toxic = F.when(F.col("toxic"), F.col("texts")).otherwise(0)
+    sums = F.sum(toxic).alias("toxic"), F.sum(F.col("texts") - toxic).alias("clean")
+    return stored(once.groupBy("word", "reserved").agg(*sums))
+
+
+def learn_lexicon(
+    usage: DataFrame, toxic_share: float, seeds: Mapping[str, float], broadcast_words: int = BROADCAST_WORDS
+) -> Lexicon | StoredLexicon:
+    """All words that toxic texts clearly favour, and the ``seeds``.
+
+    A term's evidence is the logarithm of how many toxic texts use it for each clean one; a seed counts as seen in the
+    given number of further toxic texts. For misspellings, the uses of near misses count as well. A lexicon of more
+    than ``broadcast_words`` words stays in tables.
     """
-    is_toxic = F.col("toxic_text").isNotNull()
-    counts = stored(
-        usage.groupBy("word").agg(
-            F.count("toxic_text").alias("toxic"), F.sum(F.when(is_toxic, 0).otherwise(F.col("texts"))).alias("clean")
-        )
-    )
     toxic, clean = F.col("toxic"), F.col("clean")
+    sums = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
+    counts = stored(usage.groupBy("word").agg(*sums))
     share = toxic / (toxic + clean)
     surprise = toxic * F.log(share / toxic_share) + F.coalesce(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
     is_telling = (share > (1 + toxic_share) / 2) & (surprise >= _MIN_SURPRISE)
-    telling = counts.withColumn("surprise", surprise).where(is_telling)
-    order = [F.desc("surprise"), "word"]
-    uses = usage.where(is_toxic).select("word", "toxic_text").join(telling, "word").distinct()
-    nominated = top_per_group(uses, ["toxic_text"], order, _TERMS_PER_TEXT).select(*telling.columns).distinct()
-    seen = {row.word: (row.toxic, row.clean) for row in nominated.orderBy(*order).limit(max_terms).collect()}
-
-    terms = sorted({*seen, *seeds})
-    in_toxic, in_clean = np.array([seen.get(term, (0, 0)) for term in terms], float).reshape(-1, 2).T
-    in_toxic += [seeds.get(term, 0) for term in terms]
-    near_misses = partial(_near_misses, Trie(terms))
-    near = stored(counts.mapInArrow(near_misses, "word string, toxic long, clean long, term long"))
+    seen = counts.where(is_telling).withColumnRenamed("word", "term")
+    if seeds:
+        rows = [(term, float(texts), 0) for term, texts in seeds.items()]
+        given = usage.sparkSession.createDataFrame(rows, "term string, toxic double, clean long")
+        seen = seen.union(given).groupBy("term").agg(*sums)
+    seen = stored(seen)
+
+    near = stored(_matches(counts, seen, broadcast_words).where("word != term"))
     common = near.where(clean >= _ORDINARY_TEXTS).select("word", "clean").distinct()
-    ordinary = common.orderBy(F.desc("clean"), "word").limit(10 * max_terms).select("word")
-    unusual = near.join(F.broadcast(ordinary), "word", "left_anti").groupBy("term").sum("toxic", "clean")
-    near_toxic, near_clean = np.zeros((2, len(terms)))
-    for term, *texts in unusual.collect():
-        near_toxic[term], near_clean[term] = texts
-    exact = np.log1p(in_toxic / (in_clean + 1))
-    misspelled = np.log1p((in_toxic / 2 + near_toxic) / (in_clean + near_clean + 1))
-    return Lexicon(terms, exact, misspelled, [row.word for row in ordinary.collect()])
+    ordinary = stored(common.orderBy(F.desc("clean"), "word").limit(20_000).select("word"))
+    unusual = near.join(F.broadcast(ordinary), "word", "left_anti").groupBy("term").agg(*sums)
+    both = seen.join(unusual.toDF("term", "near_toxic", "near_clean"), "term", "left").fillna(0)
+    exact = F.log1p(toxic / (clean + 1))
+    misspelled = F.log1p((toxic / 2 + F.col("near_toxic")) / (clean + F.col("near_clean") + 1))
+    terms = both.select("term", exact.alias("exact"), misspelled.alias("misspelled"))
+    if seen.count() + ordinary.count() > broadcast_words:
+        return StoredLexicon(stored(terms), ordinary, broadcast_words)
+    spelled, *weights = terms.toArrow().sort_by("term").columns
+    return Lexicon(spelled.to_pylist(), *map(np.array, weights), sorted(row.word for row in ordinary.collect()))

@@ -16,10 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import arrays
-from skyledger.llm.frames import text_or_empty, with_fields
-from skyledger.llm.fuzzy import Trie
-from skyledger.llm.lexicon import Lexicon, Tokens, learn_lexicon, tokenize, word_usage
-from skyledger.llm.ordinal import Features, OrdinalModel, fit_ordinal, sample_examples
+from skyledger.llm.frames import join_groups, stored
+from skyledger.llm.lexicon import (
+    BROADCAST_WORDS,
+    Evidence,
+    Lexicon,
+    StoredLexicon,
+    Tokens,
+    learn_lexicon,
+    tokenize,
+    word_usage,
+)
+from skyledger.llm.minhash_dedup import near_duplicate_groups
+from skyledger.llm.ordinal import Features, OrdinalModel, fit_ordinal
 from skyledger.operators.skew import broadcast_if_small
 
 # Words in English, German, French and Spanish that report speech, deny, and address the reader.
@@ -32,7 +41,6 @@ ADDRESSES = ("you", "you're", "your", "bist", "dich", "toi", "tu", "vous", "eres
 OPENING_QUOTES, CLOSING_QUOTES = '"“„«', '"”“»'
 
 _STRONGEST = 4
-_BATCH_BYTES = 4 << 20
 # One labelled text in so many is kept from the first lexicon, to show how that does on texts it has not seen.
 _RESERVE = 3
 
@@ -87,10 +95,10 @@ def _is_quoted(words: arrays.Words, up_to: np.ndarray, onwards: np.ndarray) -> n
     return (opened > closed) & closes(onwards).any(axis=1)
 
 
-def _features(lexicon: Lexicon, trie: Trie, context: Context, texts: pa.Array) -> tuple[Features, pa.Array]:
+def _features(evidence_of: Evidence, context: Context, texts: pa.Array) -> tuple[Features, pa.Array]:
     """Per text: the evidence of its strongest distinct hits and of all hits per word, and the words that were hit."""
     tokens = tokenize(texts)
-    by_form = lexicon.evidence(trie, tokens.forms)
+    by_form = evidence_of(tokens.forms)
     hits = np.flatnonzero((by_form > 0)[tokens.form])
     text, form = np.searchsorted(arrays.offsets_of(tokens.words.counts), hits, "right") - 1, tokens.form[hits]
     evidence = by_form[form] * context.factors(tokens, hits, text)
@@ -111,39 +119,67 @@ def _features(lexicon: Lexicon, trie: Trie, context: Context, texts: pa.Array) -
 class ToxicityModel:
     """What `score_toxicity` needs."""
 
-    lexicon: Lexicon
+    lexicon: Lexicon | StoredLexicon
     context: Context
     calibration: OrdinalModel
 
 
+def _copy_groups(texts: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``group`` of each ``doc_id`` that has words, and a row for each group of exact or near copies with one label.
+
+    Copies are ``reserved`` together, so that no text is tried on a lexicon that has seen a copy of it.
+    """
+    linked = near_duplicate_groups(texts).where("n_shingles > 0").groupBy("doc_id", "component_id").count()
+    columns = {"group": F.xxhash64("component_id", "toxic"), "reserved": F.pmod(F.hash("component_id"), _RESERVE) == 0}
+    members = stored(linked.join(labels.distinct(), "doc_id").withColumns(columns))
+    summary = F.min("doc_id").alias("first_id"), F.sum("count").alias("members")
+    return members.select("doc_id", "group"), stored(members.groupBy("group", "toxic", "reserved").agg(*summary))
+
+
+def _calibrate(sample: DataFrame, lexicon: Lexicon | StoredLexicon, context: Context) -> OrdinalModel:
+    """Fit the logistic model to texts that are ``toxic`` or not. Of texts that share an id, the worst counts."""
+
+    def featurize(evidence_of: Evidence, texts: pa.Array) -> pa.Array:
+        features, _ = _features(evidence_of, context, texts)
+        return pa.StructArray.from_arrays([arrays.list_array(features.values, features.counts)], ["features"])
+
+    rows = lexicon.apply(sample, featurize, "features array<double>").groupBy("doc_id", "toxic")
+    rows = sorted(rows.agg(F.max("features").alias("features")).collect())
+    table = np.array([row.features for row in rows]).reshape(-1, _STRONGEST + 1)
+    grades = np.array([row.toxic for row in rows], np.int64)
+    return fit_ordinal(Features.of_table(table), grades, 2, _STRONGEST + 1, penalty=1.0)
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     seeds: Mapping[str, float] | None = None,
     context: Context = Context(),
-    max_terms: int = 2_000,
+    broadcast_words: int = BROADCAST_WORDS,
     max_examples: int = 10_000,
 ) -> ToxicityModel:
     """Learn from ``labels``, which mark some ``doc_id`` as ``toxic`` (1) or not (0); other values are ignored.
 
-    The lexicon comes from all labelled texts, and from lower-case ``seeds`` as `learn_lexicon` describes. The few
-    weights of the logistic model are fitted on at most ``max_examples`` reserved texts, against a lexicon learned
-    without them. With no labels every score is one half.
+    Exact and near copies with the same label count as one text, so their harmless words do not pass for terms. The
+    lexicon comes from all labelled texts, and from lower-case ``seeds`` as `learn_lexicon` describes. The few weights
+    of the logistic model are fitted on at most ``max_examples`` reserved texts, against a lexicon learned without
+    them. With no labels every score is one half. ``broadcast_words`` changes no score.
     """
-    reserved = (F.pmod(F.hash("doc_id"), _RESERVE) == 0).alias("reserved")
-    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("toxic"), reserved)
-    n_labels, n_toxic = labels.agg(F.count("*"), F.count_if("toxic")).first()
-    texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    examples = texts.join(broadcast_if_small(labels, count=n_labels), "doc_id")
-    usage = word_usage(examples.withColumn("bytes", F.col("text").cast("binary")))
-    learn = partial(learn_lexicon, toxic_share=(n_toxic + 1) / (n_labels + 2), seeds=seeds or {}, max_terms=max_terms)
-
-    trial = learn(usage.where("NOT reserved"))
-    featurize = partial(_features, trial, Trie(trial.terms), context)
-    ratings = labels.where("reserved").select("doc_id", F.col("toxic").cast("int").alias("grade"))
-    entries = max_examples * (_STRONGEST + 1)
-    features, grades = sample_examples(texts, ratings, lambda own: featurize(own)[0], max_examples, entries)
-    return ToxicityModel(learn(usage), context, fit_ordinal(features, grades, 2, _STRONGEST + 1, penalty=1.0))
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    if_small = partial(broadcast_if_small, count=labels.count())
+    texts = stored(documents.select("doc_id", "text").join(if_small(labels.select("doc_id")), "doc_id", "left_semi"))
+    members, groups = _copy_groups(texts, labels)
+    copies = F.when(F.col("members") > 1, F.col("group")).alias("copies")
+    examples = join_groups(members, groups, "group", "doc_id").select("doc_id", copies, "toxic", "reserved")
+    usage = word_usage(texts.join(if_small(examples), "doc_id"))
+    n_groups, n_toxic = groups.agg(F.count("*"), F.count_if("toxic")).first()
+    toxic_share = (n_toxic + 1) / (n_groups + 2)
+    learn = partial(learn_lexicon, toxic_share=toxic_share, seeds=seeds or {}, broadcast_words=broadcast_words)
+
+    reserved = groups.where("reserved").select(F.col("first_id").alias("doc_id"), "toxic")
+    chosen = reserved.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
+    calibration = _calibrate(texts.join(F.broadcast(chosen), "doc_id"), learn(usage.where("NOT reserved")), context)
+    return ToxicityModel(learn(usage), context, calibration)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -152,14 +188,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text enters a score. One that is null or empty scores like any other without a hit. Repeated rows get
     equal results, and no rows give none.
     """
-    trie = Trie(model.lexicon.terms)
-
-    def score_slice(texts: pa.Array) -> pa.Array:
-        features, matches = _features(model.lexicon, trie, model.context, texts)
-        return pa.StructArray.from_arrays([model.calibration.tails(features)[:, 0], matches], ["score", "matches"])
+    context, calibration = model.context, model.calibration
 
-    @F.arrow_udf("score double, matches array<string>")
-    def score(texts: pa.Array) -> pa.Array:
-        return arrays.by_slices(score_slice, texts, _BATCH_BYTES)
+    def score(evidence_of: Evidence, texts: pa.Array) -> pa.Array:
+        features, matches = _features(evidence_of, context, texts)
+        return pa.StructArray.from_arrays([calibration.tails(features)[:, 0], matches], ["score", "matches"])
 
-    return with_fields(documents, score(F.make_valid_utf8(text_or_empty())))
+    return model.lexicon.apply(documents, score, "score double, matches array<string>")

@@ -1,13 +1,15 @@
 """Fuzzy matching against the edit distance, and scores on held-out texts. The insults are made up."""
 
 import random
+import string
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm.fuzzy import Trie
+from skyledger.llm.fuzzy import ShardedTrie, Trie
+from skyledger.llm.lexicon import StoredLexicon, learn_lexicon
 from skyledger.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.texts import AWKWARD, by_id, documents, prose, with_clashes
 
@@ -40,13 +42,18 @@ def labels(spark, toxic):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def examples(spark):
     rng = random.Random(1)
     toxic = [int(n % 5 == 0) for n in range(900)]
     texts = [f"{prose(rng, 2)} {rng.choice(INSULTS) if own else 'gnorm'} {prose(rng, 2)}" for own in toxic]
     # Many copies of one toxic text, whose other words are harmless.
     texts += [" ".join(f"plain{n}" for n in range(300)) + " gnorf"] * 12
-    return fit_toxicity_model(documents(spark, texts + AWKWARD), labels(spark, toxic + [1] * 12 + [0, 0, None, 7]))
+    return documents(spark, texts + AWKWARD), labels(spark, toxic + [1] * 12 + [0, 0, None, 7])
+
+
+@pytest.fixture(scope="module")
+def model(examples):
+    return fit_toxicity_model(*examples)
 
 
 def test_the_lexicon_holds_the_insults_and_not_the_words_of_copies(model):
@@ -85,3 +92,40 @@ def test_without_labels_every_score_is_one_half(spark):
     untrained = fit_toxicity_model(documents(spark, []), labels(spark, []), seeds={"gnorf": 10})
     found = by_id(score_toxicity(documents(spark, ["gnorff", None]), untrained))
     assert [(row.score, row.matches) for row in found] == [(0.5, ["gnorff"]), (0.5, [])]
+
+
+def made_up_terms(rng, count, length=8):
+    return ["".join(rng.choices(string.ascii_lowercase, k=length)) for _ in range(count)]
+
+
+def usage(spark, rows):
+    return spark.createDataFrame(rows, "word string, toxic long, clean long")
+
+
+def test_a_third_of_copies_neither_adds_terms_nor_pushes_any_out(spark):
+    rng = random.Random(3)
+    insults, harmless = made_up_terms(rng, 12), " ".join(made_up_terms(rng, 300))
+    texts = [prose(rng, 3) for _ in range(180)] + [f"{prose(rng, 3)} {' '.join(insults)}" for _ in range(19)]
+    texts += [f"{harmless} {insults[0]}"] * 50 + [f"{harmless} {insults[0]} copy{n}" for n in range(51)]
+    learned = fit_toxicity_model(documents(spark, texts), labels(spark, [0] * 180 + [1] * 120))
+    assert learned.lexicon.terms == sorted(insults)
+    found = by_id(score_toxicity(documents(spark, [harmless, *insults]), learned))
+    assert [row.matches for row in found] == [[], *([insult] for insult in insults)]
+
+
+def test_every_telling_word_is_a_term(spark):
+    terms = sorted(made_up_terms(random.Random(4), 4_500))
+    lexicon = learn_lexicon(usage(spark, [(term, 5, 0) for term in terms]), 0.1, {})
+    assert lexicon.terms == terms
+    word, term, edits = ShardedTrie(terms).match(pa.array([f"{term}é" for term in terms[::500]]))
+    assert sorted(zip(word, term, edits)) == [(n, 500 * n, 1) for n in range(9)]
+
+
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_scores(spark, examples, model):
+    joined = fit_toxicity_model(*examples, broadcast_words=3)
+    assert isinstance(joined.lexicon, StoredLexicon)
+    texts = [*AWKWARD, "you gnorf", "you gnorf", "a gnorm", 'He said "pl1mpsy"', "snaglewhumpp DRÜXEL gnorf gnorf"]
+    rows = with_clashes(documents(spark, texts), "score", "word")
+    found, expected = (by_id(score_toxicity(rows, own)) for own in (joined, model))
+    assert [row.asDict() for row in found] == [row.asDict() | {"score": pytest.approx(row.score)} for row in expected]
+    assert score_toxicity(documents(spark, []), joined).collect() == []
