@@ -225,9 +225,8 @@ def learn_lexicon(
     seen = stored(seen)
 
     near = stored(_matches(counts, seen, broadcast_words).where("word != term"))
-    common = near.where(clean >= _ORDINARY_TEXTS).select("word", "clean").distinct()
-    ordinary = stored(common.orderBy(F.desc("clean"), "word").limit(20_000).select("word"))
-    unusual = near.join(F.broadcast(ordinary), "word", "left_anti").groupBy("term").agg(*sums)
+    ordinary = stored(near.where(clean >= _ORDINARY_TEXTS).select("word").distinct())
+    unusual = near.where(clean < _ORDINARY_TEXTS).groupBy("term").agg(*sums)
     both = seen.join(unusual.toDF("term", "near_toxic", "near_clean"), "term", "left").fillna(0)
     exact = F.log1p(toxic / (clean + 1))
     misspelled = F.log1p((toxic / 2 + F.col("near_toxic")) / (clean + F.col("near_clean") + 1))

@@ -2,6 +2,7 @@
 
 import random
 import string
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -129,3 +130,12 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_scores(spark, examples,
     found, expected = (by_id(score_toxicity(rows, own)) for own in (joined, model))
     assert [row.asDict() for row in found] == [row.asDict() | {"score": pytest.approx(row.score)} for row in expected]
     assert score_toxicity(documents(spark, []), joined).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_words", [50_000, 1_000])
+def test_no_ordinary_word_passes_for_a_misspelling_however_many_there_are(spark, model, broadcast_words):
+    ordinary = [f"{term}{chr(0x4E00 + n)}" for term in ("gnorf", "plimpsy") for n in range(10_500)]
+    counts = usage(spark, [("gnorf", 40, 0), ("plimpsy", 40, 0), *((word, 0, 3) for word in ordinary)])
+    learned = replace(model, lexicon=learn_lexicon(counts, 0.1, {}, broadcast_words))
+    found = by_id(score_toxicity(documents(spark, [" ".join(ordinary), "gn0rf", "pl1mpsy"]), learned))
+    assert [(row.matches, row.score >= 0.5) for row in found] == [([], False), (["gn0rf"], True), (["pl1mpsy"], True)]
