@@ -110,7 +110,7 @@ def _features(evidence_of: Evidence, context: Context, texts: pa.Array) -> tuple
     strongest, rank = order[rank < _STRONGEST], rank[rank < _STRONGEST]
     table = np.zeros((len(texts), _STRONGEST + 1))
     table[text[strongest], rank] = evidence[strongest]
-    table[:, -1] = table.sum(axis=1) * np.sqrt(100 / (100 + tokens.words.counts))
+    table[:, -1] = np.bincount(text, evidence, len(texts)) * np.sqrt(100 / (100 + tokens.words.counts))
     features = Features.of_table(table)
     return features, arrays.list_array(tokens.forms.take(form[strongest]), np.minimum(counts, _STRONGEST))
 

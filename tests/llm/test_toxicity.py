@@ -139,3 +139,11 @@ def test_no_ordinary_word_passes_for_a_misspelling_however_many_there_are(spark,
     learned = replace(model, lexicon=learn_lexicon(counts, 0.1, {}, broadcast_words))
     found = by_id(score_toxicity(documents(spark, [" ".join(ordinary), "gn0rf", "pl1mpsy"]), learned))
     assert [(row.matches, row.score >= 0.5) for row in found] == [([], False), (["gn0rf"], True), (["pl1mpsy"], True)]
+
+
+def test_repeats_and_hits_beyond_the_strongest_add_to_the_score(spark, model):
+    strongest = [*INSULTS, "gnorff"]
+    hits = [["gn0rf"], ["gn0rf"] * 300, strongest, [*strongest, "gn0rf"]]
+    texts = [" ".join(own + ["la"] * (2_000 - len(own))) for own in hits]
+    once, often, five, six = (row.score for row in by_id(score_toxicity(documents(spark, texts), model)))
+    assert once < often and five < six
