@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.urls import request_url
+from skyledger.jobs.ingest import ingest_responses
 from skyledger.jobs.poll import NOTIFICATIONS, poll, poll_and_summarize, send_requests
+from skyledger.jobs.summarize import rebuild_summary
 from skyledger.operators.locations import check_locations, in_poll_order
 from skyledger.plans import sql
 from skyledger.plans.workspace import Workspace
@@ -122,20 +124,29 @@ def _configured_client(spark: SparkSession) -> Client | None:
     return Client(endpoint, os.environ[ACCESS_KEY_VARIABLE], **{"attempts": 3} | settings)
 
 
+def _last_responses(locations: DataFrame, responses: DataFrame) -> DataFrame:
+    """The latest response of each listed place that has one, as a single run that arrives in poll order."""
+    last = F.max_by(F.struct("fetched_at", "http_status", "body", "error"), "ingest_seq").alias("last")
+    answered = locations.join(responses.groupBy("place_id").agg(last), "place_id")
+    return answered.selectExpr("place_id AS ingest_seq", "1L AS run_id", "place_id", "city", "last.*")
+
+
 def poll_live_service(spark: SparkSession, data_dir: str, client: Client | None = None) -> DataFrame:
     """One scheduled run into new tables: poll every place, ingest the answers and return their daily summary.
 
     It asks through ``client``, or the service that the setting ``spark.skyledger.endpoint`` names. With neither it is a
-    rehearsal without a network, in which each place answers with its last recorded response and ``live`` is false.
+    rehearsal that sends no request: each place's last recorded response is ingested, and ``live`` is false.
     """
     work, locations = Workspace(spark, data_dir), read_locations(spark, data_dir)
-    client = live = client or _configured_client(spark)
-    if not live:
-        client, locations = recorded_client(spark), with_last_recording(locations, read_recordings(spark, data_dir))
     observations, landing = work.table("observations", OBSERVATIONS), f"{work.folder}/landing"
-    poll_and_summarize(
-        locations, client, landing, observations, work.summary, work.quarantine, on_malformed="quarantine"
-    )
+    if live := client or _configured_client(spark):
+        poll_and_summarize(
+            locations, live, landing, observations, work.summary, work.quarantine, on_malformed="quarantine"
+        )
+    else:
+        responses = _last_responses(locations, read_recordings(spark, data_dir))
+        ingest_responses(responses, observations, work.quarantine, on_malformed="quarantine")
+        rebuild_summary(observations.read(), work.summary)
     return work.summary.read().withColumn("live", F.lit(live is not None))
 
 

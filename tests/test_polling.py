@@ -23,7 +23,7 @@ from skyledger.sources.layouts import OBSERVATIONS, SUMMARY
 from skyledger.sources.locations import default_locations
 from skyledger.sources.service import Answer, Client, HttpService, Request
 from tests.compare import assert_same_rows
-from tests.rows import document, frame, observation, observations
+from tests.rows import document, frame, observation, observations, response, responses
 
 ENDPOINT = "https://weather.invalid/current"
 ACCESS_KEY = "made up/key"
@@ -167,6 +167,26 @@ def test_a_live_poll_follows_the_settings_and_reads_no_recording(spark, tmp_path
     assert clients == [Client(ENDPOINT, ACCESS_KEY, weather, threads=9, attempts=3)]
 
 
+def test_a_rehearsal_ingests_the_last_responses_and_sends_no_request(spark, tmp_path, monkeypatch):
+    listed = frame(spark, [{"place_id": place} for place in range(1, 6)], LOCATION_SCHEMA)
+    listed.write.parquet(str(tmp_path / "poll_locations.parquet"))
+    # Made up for the test: 2 and 3 share a key, 4 failed in the end, 5 never answered and 6 is not listed.
+    recorded = responses(
+        spark,
+        response(1, document(latitude=1.0, temp=253.15), place_id=1),
+        response(2, document(latitude=1.0, temp=283.15), place_id=1),
+        response(3, document(latitude=2.0, temp=303.15), place_id=3),
+        response(4, document(latitude=2.0, temp=253.15), place_id=2),
+        response(5, document(latitude=4.0, temp=253.15), place_id=4),
+        response(6, place_id=4, http_status=None, body=None, error="timed out"),
+        response(7, document(latitude=6.0, temp=253.15), place_id=6),
+    )
+    recorded.write.parquet(str(tmp_path / "poll_responses.parquet"))
+    monkeypatch.setattr("skyledger.jobs.poll.fetch", lambda *_: pytest.fail("a rehearsal has nobody to ask"))
+    summary = polling.poll_live_service(spark, str(tmp_path))
+    assert_same_rows(summary.select("avg_temp_celsius", "live"), [(20.0, False)])
+
+
 class Reply(io.BytesIO):
     headers = Message()
 
