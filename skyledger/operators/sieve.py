@@ -18,6 +18,9 @@ from skyledger.schema import KEY
 FILTER_WORDS = 2**20
 # With this many keys, about one in seven unrelated rows passes the filter.
 FILTER_CAPACITY = 16 * FILTER_WORDS
+# Below its greatest size the filter has a word for so many keys, and about one in twenty unrelated rows passes.
+_KEYS_PER_WORD = 8
+_MIN_WORDS = 2**12
 
 
 def partition_sizes(rows: DataFrame, partition: str) -> dict[int, int]:
@@ -47,11 +50,12 @@ class KeySieve:
     def __init__(self, batch: DataFrame, keys: Sequence[str] = tuple(KEY), partition: str = day_of_epoch("dt")):
         sizes = partition_sizes(batch, partition)
         filtered = _smallest(sizes, FILTER_CAPACITY)
+        words = min(FILTER_WORDS, max(_MIN_WORDS, sum(map(sizes.get, filtered)) // _KEYS_PER_WORD))
         key_hash = f"xxhash64({', '.join(keys)})"
         bits = F.expr(f"shiftleft(1L, ({key_hash} >> 58) & 63) | shiftleft(1L, ({key_hash} >> 52) & 63)")
         self.partitions, self.batch_rows = sorted(sizes), sum(sizes.values())
         self._key_types = {key: batch.schema[key].dataType for key in keys}
-        self._word = F.expr(f"{key_hash} & {FILTER_WORDS - 1}")
+        self._word = F.expr(f"pmod({key_hash}, {words})")
         self._filter = (
             batch.where(in_partitions(partition, filtered))
             .groupBy(self._word.alias("_word"))

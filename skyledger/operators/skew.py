@@ -17,6 +17,11 @@ def broadcast_if_small(ids: DataFrame, max_rows: int = BROADCAST_ROWS, count: in
     return F.broadcast(ids) if count <= max_rows else ids
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows that grow with the input for a shuffle join. Judged by their compressed files, they can look few."""
+    return rows.hint("merge")
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition for the keys that hold more than half of a task's fair share of ``rows``, if there are any.
 

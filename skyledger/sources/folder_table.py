@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.sieve import KeySieve, in_partitions
+from skyledger.operators.skew import never_broadcast
 from skyledger.operators.upsert import merge
 from skyledger.schema import require_columns
 from skyledger.session import materialize, setting, task_count
@@ -165,7 +166,7 @@ class FolderTable:
         balance = both.groupBy(*self.layout.schema.names).agg(F.sum("_sign").alias("_sign"))
 
         def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            left = stored.join(changes, list(self.layout.keys), "left_anti")
+            left = stored.join(never_broadcast(changes), list(self.layout.keys), "left_anti")
             return left.unionByName(changes.where("_sign > 0").drop("_sign"))
 
         self.fold(materialize(balance.where("_sign != 0")), apply, notes)
@@ -238,7 +239,7 @@ class FolderTable:
         keys, peers = list(self.layout.keys), Counter(map(_part, folders))
         folder_of_row = F.regexp_extract("_file", r"(data/\w+/part=[^/]+)/[^/]+$", 1)
         candidates = sieve.candidates(self._scan(folders).select(*keys, F.col("_metadata.file_path").alias("_file")))
-        matches = candidates.join(batch.select(*keys).distinct(), keys, "left_semi")
+        matches = candidates.join(never_broadcast(batch.select(*keys).distinct()), keys, "left_semi")
         matched = {row[0] for row in matches.select(folder_of_row).distinct().collect()}
         return [folder for folder in folders if folder in matched or peers[_part(folder)] >= MAX_FOLDERS_PER_PARTITION]
 

@@ -16,6 +16,7 @@ from skyledger.functions.quality import has_key, in_range, is_wet
 from skyledger.functions.times import DAY, SUCCESSIVE_POLLS, day_number, day_of_epoch
 from skyledger.operators.series import over_nearby_readings
 from skyledger.operators.sieve import KeySieve
+from skyledger.operators.skew import never_broadcast
 from skyledger.schema import BIGINT, DOUBLE, KEY, POSITION, struct_of, types_of
 from skyledger.session import cached, materialize
 from skyledger.sources.folder_table import FolderTable
@@ -45,11 +46,15 @@ def _position_days(readings: DataFrame, before_seconds: int = 0, after_seconds:
     return materialize(days.distinct())
 
 
+def _listed_in(position_days: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(never_broadcast(position_days), position_days.columns, "left_semi")
+
+
 def _at(position_days: DataFrame, stored: DataFrame, day: Column) -> DataFrame:
     """The stored rows whose position and ``day`` are listed. Hardly any others are shuffled."""
     sieve = KeySieve(position_days, position_days.columns, "day")
     candidates = sieve.candidates(stored.withColumn("day", day))
-    return candidates.join(position_days, position_days.columns, "left_semi").select(*stored.columns)
+    return _listed_in(position_days, candidates).select(*stored.columns)
 
 
 def _as_episodes(pieces: DataFrame, group: Column | str) -> DataFrame:
@@ -140,6 +145,6 @@ def track_pressure_falls(
         context = pressures.read(_days_around(affected, before_seconds=within_seconds))
         context = _at(_position_days(delivery, within_seconds, within_seconds), context, day)
         falls = pressure_falls(context, min_fall, within_seconds).withColumn("day", day)
-        alerts.exchange(_at(changing, alerts.read(affected), day), falls.join(changing, changing.columns, "left_semi"))
+        alerts.exchange(_at(changing, alerts.read(affected), day), _listed_in(changing, falls))
 
     return readings.where(has_key()).select(*PRESSURES.schema.names).writeStream.foreachBatch(apply)

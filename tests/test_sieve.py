@@ -32,6 +32,14 @@ def test_few_unrelated_rows_pass_a_filter_at_its_capacity(stored, monkeypatch):
     assert KeySieve(batch).candidates(stored).exceptAll(batch).count() < 20_000 / 5
 
 
+def test_the_filter_is_much_smaller_than_the_keys_it_stands_for(spark):
+    rows = spark.range(160_000).selectExpr("id", "id / 10000 AS latitude", "0D AS longitude", "0L AS dt")
+    split = KeySieve(rows.where("id % 2 = 0"))
+    matches, unrelated = split.candidates(rows).selectExpr("count_if(id % 2 = 0)", "count_if(id % 2 = 1)").first()
+    assert split._filter.count() <= 10_000
+    assert matches == 80_000 and unrelated < 80_000 / 15
+
+
 def test_only_the_fullest_days_are_taken_whole_when_the_filter_cannot_hold_all_keys(stored, monkeypatch):
     monkeypatch.setattr(sieve, "FILTER_CAPACITY", 10)
     split = KeySieve(stored.where("id IN (5, 2005) OR id BETWEEN 18000 AND 18100"))
