@@ -20,7 +20,7 @@ from skyledger.schema import KEY, STORED
 from skyledger.sources import files
 from skyledger.sources.database import Database, DatabaseTable, embedded_database
 from skyledger.sources.folder_table import MAX_FOLDERS_PER_PARTITION, FolderTable
-from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS, SUMMARY
+from skyledger.sources.layouts import KEYLESS_READINGS, OBSERVATIONS, SUMMARY, Layout
 from tests.compare import assert_same_rows
 from tests.rows import MORNING, observation, observations, reading, readings
 
@@ -183,6 +183,20 @@ def test_a_loaded_history_has_few_files_however_its_rows_lay(spark, table, day):
     assert_same_rows(store.read(), history.select(*STORED))
 
 
+def test_a_large_copy_is_shared_out_whatever_the_session_says_and_its_settings_stay(spark, table, tmp_path, configured):
+    settings = {"spark.sql.files.openCostInBytes": "128m", "spark.sql.maxConcurrentOutputFileWriters": "0"}
+    for name, value in settings.items():
+        configured(name, value)
+    rows = spark.range(200_000, numPartitions=1).selectExpr("id", "sha2(string(id), 512) AS digest")
+    rows.write.option("parquet.block.size", 2**20).parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    store = table("copy", Layout(history.schema, ["id"]))
+    store.overwrite([0], history)
+    assert history.rdd.getNumPartitions() == 1 < len(store.read().inputFiles())
+    assert store.read().count() == 200_000 and history.exceptAll(store.read()).isEmpty()
+    assert {name: spark.conf.get(name) for name in settings} == settings
+
+
 def test_the_smallest_possible_sequence_number_still_follows_the_stored_row(spark, store):
     store.replace(observations(spark, observation()))
     ingest_readings(readings(spark, reading(-(2**63), city_name="B", temp=1.0)), store)
