@@ -112,6 +112,12 @@ def by_slices(work: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int)
     return pa.concat_arrays([work(texts[part]) for part in text_slices(texts, limit)])
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and numpy have freed. A Python worker outlives its task, and would keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Groups]:
     """Recut batches that are sorted by ``key`` so that no group is split."""
 

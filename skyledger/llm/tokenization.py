@@ -6,7 +6,7 @@ first boundary that it shares with its predecessor all further ones are right, a
 pieces between the boundaries are then encoded, each distinct one once per batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import list_array, offsets_of, text_slices
+from skyledger.llm.arrays import list_array, offsets_of, release_memory, text_slices
 from skyledger.llm.frames import let, text_or_empty, unused_name
 from skyledger.llm.vocabulary import Vocabulary
 
@@ -112,9 +112,13 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, splitter: Splitter = Sp
         ids = vocabulary.encode(pieces.dictionary).take(pieces.indices)
         return list_array(ids.flatten(), np.diff(ids.offsets.to_numpy()[offsets_of([len(own) for own in split])]))
 
+    # Each slice is handed on as soon as it is done, so the ids of a whole batch are never held at once.
     @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encode_slice(texts[part], bitmaps[part]) for part in text_slices(texts, _BATCH_BYTES)])
+    def token_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, bitmaps in batches:
+            for part in text_slices(texts, _BATCH_BYTES):
+                yield encode_slice(texts[part], bitmaps[part])
+        release_memory()
 
     text, found = F.make_valid_utf8(text_or_empty()), unused_name()
     seamed = _with_boundaries(documents, text, found, splitter)
@@ -126,8 +130,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     # Handing the ids back lets Spark run an encoding and its decoding in one Python worker.
     @F.arrow_udf("token_ids array<int>, decoded binary")
-    def with_bytes(ids: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+    def with_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            yield pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+        release_memory()
 
     both = unused_name()
     fields = {name: F.col(both)[name] for name in ("token_ids", "decoded")}

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import queries, stages
@@ -86,3 +87,38 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, mo
 def test_accuracy_on_held_out_labels(spark, medium_data, query, is_right, accuracy):
     judged = query(spark, medium_data).where("held_out").join(read_labels(spark, medium_data), "doc_id")
     assert judged.selectExpr(f"avg(int({is_right}))").first()[0] >= accuracy
+
+
+@pytest.fixture
+def usual_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
+def largest_batch(spark):
+    """The most bytes that reach Python at once, of 8 MB of text in one partition."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    texts = spark.range(800, numPartitions=1).selectExpr("id || repeat(' word', 2000) AS text")
+    return max(row.size for row in texts.mapInArrow(sizes, "size long").collect())
+
+
+@pytest.mark.parametrize(
+    "stage", [stages.keep_good_documents, stages.keep_one_of_each_group, stages.cut_repeated_passages, stages.tokenize]
+)
+def test_a_stage_has_texts_sent_to_python_in_small_batches(spark, small_data, usual_batches, stage):
+    stage(spark, stages.read_documents(spark, small_data).limit(3), small_data)
+    assert largest_batch(spark) < 4 << 20
+
+
+def test_a_run_leaves_the_size_of_batches_as_it_was(spark, small_data, usual_batches, tmp_path):
+    stages.run_stages(spark, [stages.tokenize], small_data)
+    stages.resume_stages(spark, [("tokens", stages.tokenize)], small_data, str(tmp_path))
+    assert largest_batch(spark) > 8_000_000
+    spark.conf.set(stages.BATCH_SETTING, "1m")
+    stages.run_stages(spark, [stages.tokenize], small_data)
+    assert largest_batch(spark) < 2 << 20

@@ -1,11 +1,14 @@
 """Encoding against the tiktoken library, and the round trip."""
 
+from copy import copy
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm.tokenization import Splitter, decode, encode
+from tests.compare import plan_of
 from tests.llm.texts import AWKWARD, documents, with_clashes
 
 tricky = st.lists(st.sampled_from([*"ab1 \n.é😀", "'", "'ll", "'re", "l", "   ", " ", "\x1c"]), max_size=60).map("".join)
@@ -38,6 +41,22 @@ def test_odd_rows_encode_like_the_library_and_come_back(spark, vocabulary, libra
         assert (row.decoded, row.chunk) == ((row.text or "").encode(), "mine")
 
 
+def test_a_large_batch_passes_through_one_worker_in_slices(spark, vocabulary, configured):
+    def decode_a_slice(ids):
+        decoded = vocabulary.decode(ids)
+        assert decoded.nbytes < 4 << 20
+        return decoded
+
+    configured("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    watched = copy(vocabulary)
+    watched.decode = decode_a_slice
+    rows = spark.range(600, numPartitions=1).selectExpr("id AS doc_id", "id || repeat(' temperature', 1000) AS text")
+    found = decode(encode(rows, vocabulary), watched)
+    steps = [line for line in plan_of(found).splitlines() if "with_bytes(" in line]
+    assert steps and all("with_bytes(token_ids(" in step for step in steps)
+    assert found.selectExpr("count_if(decoded = binary(text))").first()[0] == 600
+
+
 def test_no_rows_and_unknown_ids(spark, vocabulary):
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).collect() == []
     assert vocabulary.decode(pa.array([None, [127]], pa.list_(pa.int32()))).to_pylist() == [b"", b"\xc3"]
