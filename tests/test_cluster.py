@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from skyledger.operators.summary import daily_means
 from skyledger.operators.upsert import apply_readings
 from skyledger.reports.dashboard import weighted_sample
 from skyledger.reports.trends import rolling_means
-from skyledger.session import materialize, shared_folder
+from skyledger.session import materialize, setting, shared_folder
 from skyledger.sources.database import embedded_database
 from skyledger.sources.inputs import read_observations, read_readings
 from skyledger.sources.recorded import recorded_client
@@ -76,3 +77,18 @@ def test_task_code_runs_where_the_package_is_not_installed(spark):
     script = "import pickle, sys; sys.modules['skyledger'] = None; print(pickle.load(sys.stdin.buffer).ask('').error)"
     client = cloudpickle.dumps(recorded_client(spark))
     assert subprocess.check_output([sys.executable, "-c", script], input=client, timeout=60).strip() == b"no answer"
+
+
+def test_a_setting_is_restored_when_one_block_ends_as_another_begins(spark, monkeypatch):
+    name, read, first = "spark.sql.files.maxPartitionBytes", spark.conf.get, ExitStack()
+    original = read(name)
+
+    def read_and_end_the_first(key):
+        with first:
+            return read(key)
+
+    first.enter_context(setting(spark, name, "16m"))
+    monkeypatch.setattr(spark.conf, "get", read_and_end_the_first)
+    with setting(spark, name, "16m"):
+        pass
+    assert read(name) == original
